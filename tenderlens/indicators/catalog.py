@@ -1,7 +1,7 @@
 """The ten batch indicators: what each reads and how it counts."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,12 @@ class Indicator:
     inputs: Mapping[Dataset, tuple[str, ...]]
     one_row_per: str | None = None
 
+    def with_distinct_list(self) -> "Indicator":
+        """The same indicator, except that repeats in its list never add to the counts."""
+        if not isinstance(self.measure, measures.ListMatch):
+            return self
+        return replace(self, measure=replace(self.measure, distinct_list=True))
+
     def evaluate(
         self,
         loads: Mapping[Dataset, DataFrame],

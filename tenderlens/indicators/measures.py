@@ -68,18 +68,22 @@ class ListMatch:
     """Suppliers found on a watchlist.
 
     ``candidates`` prepares the process side, given the column to match on, and ``tallies``
-    gives the aggregates for hits, contracts and amount over the matches.
+    gives the aggregates for hits, contracts and amount over the matches. With
+    ``distinct_list``, whoever is listed several times is taken to be listed once.
     """
 
     watchlist: Watchlist
     candidates: Callable[[DataFrame, str], DataFrame]
     tallies: Callable[[], tuple[Column, Column, Column]]
+    distinct_list: bool = False
 
     def __call__(self, processes: DataFrame, listed: DataFrame, *by: str) -> DataFrame:
         """With ``by``, one row for each value of those list columns that has a match."""
         column = "id_nit_proveedor" if self.watchlist.kind == "id" else "nombre_proveedor"
         candidates = self.candidates(processes, column).withColumnRenamed(column, "match_value")
         entries = self.watchlist.entries(listed, *by)
+        if self.distinct_list:
+            entries = entries.withColumn("entries", F.lit(1))
         hits, contracts, amount = self.tallies()
         return (
             lookup(candidates, entries, "match_value", how="inner")
@@ -97,16 +101,12 @@ def latest_award_per_supplier(watchlist: Watchlist) -> ListMatch:
     )
 
 
-def award_and_entry_pairs(watchlist: Watchlist, distinct_list: bool = False) -> ListMatch:
-    """Each pair of a process and a list row is a hit, so a person listed twice counts twice.
-
-    With ``distinct_list``, a person counts once per process however often they are listed.
-    """
+def award_and_entry_pairs(watchlist: Watchlist) -> ListMatch:
+    """Each pair of a process and a list row is a hit, so a person listed twice counts twice."""
 
     def tallies() -> tuple[Column, Column, Column]:
-        entries = F.lit(1) if distinct_list else F.col("entries")
-        pairs = total_count(F.col("awards") * entries)
-        return pairs, pairs, total_amount(F.try_multiply(F.col("prices"), entries))
+        pairs = total_count(F.col("awards") * F.col("entries"))
+        return pairs, pairs, total_amount(F.col("prices") * F.col("entries"))
 
     def candidates(rows: DataFrame, key: str) -> DataFrame:
         return rows.groupBy(key).agg(F.count("*").alias("awards"), F.sum(PRICE).alias("prices"))

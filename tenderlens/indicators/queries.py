@@ -12,6 +12,7 @@ from tenderlens.indicators.job import (
     run_indicator,
 )
 from tenderlens.indicators.results import read_results
+from tenderlens.operators.combine import union_all
 from tenderlens.sources.archive import Archive
 from tenderlens.sources.scratch import scratch_folder
 
@@ -79,6 +80,13 @@ def all_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_all(archive.loads(input_datasets()), archive.cut_date)
 
 
+def persons_counted_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The two indicators on persons, without the double counting of those listed repeatedly."""
+    archive = Archive(spark, folder)
+    chosen = (INDICATORS[name].with_distinct_list() for name in ("exposed_persons", "sensitive_posts"))
+    return union_all(one.evaluate(archive.loads(one.inputs), archive.cut_date) for one in chosen)
+
+
 def backfill_results(archive: Archive) -> str:
     """Run the backfill on an archive and return the folder of its results."""
     columns = {}

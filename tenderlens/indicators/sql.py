@@ -28,7 +28,7 @@ def _current(key: str) -> str:
             PARTITION BY {key}
             ORDER BY fecha_actualizacion DESC, monto_precio_base DESC, id_nit_proveedor DESC,
                      nombre_proveedor DESC, id_nit_entidad DESC, fecha_publicacion DESC,
-                     id_portafolio DESC, monto_total_adjudicado DESC) = 1
+                     id_portafolio DESC, monto_total_adjudicado DESC, id_codigo_categoria DESC) = 1
     """
 
 
@@ -196,6 +196,22 @@ FISCAL_LIABILITY = _listed_suppliers(
     "fiscal",
 )
 
+
+def _listed_once(name: str, rows: str, list_name: str) -> str:
+    tallies = f"""
+        SELECT count(*), count(*), sum(monto_precio_base), {_ALL_ROWS} FROM ({rows})
+        JOIN ({WATCHLIST}) ON id_nit_proveedor = match_value AND list_name = '{list_name}'
+    """
+    return _result("otros indicadores", name, tallies)
+
+
+PERSONS_COUNTED_ONCE = " UNION ALL ".join(
+    [
+        _listed_once("contratos con proveedores PEP", CURRENT_PROCESSES, "exposed"),
+        _listed_once("contratos con proveedores con puestos sensibles", TYPED_PROCESSES, "post"),
+    ]
+)
+
 ALL_INDICATORS = " UNION ALL ".join(
     [
         CONCENTRATION,

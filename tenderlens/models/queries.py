@@ -1,4 +1,6 @@
-"""The models trained and applied on an archive."""
+"""The models on a folder: a snapshot zone or an archive, as of the cut date ``day``."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,21 +8,21 @@ from tenderlens.cleaning.datasets import CANCELLED_CONTRACTS, DELIVERIES, OFFERS
 from tenderlens.models.cancellation import score_cancellation_risk
 from tenderlens.models.price import estimate_prices
 from tenderlens.models.segments import segment_suppliers, supplier_behaviour
-from tenderlens.sources.archive import Archive
+from tenderlens.sources.loads import open_loads
 
 
-def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def cancellation_risk_model(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """How likely each recent award is to be cancelled, judging by earlier ones."""
-    archive = Archive(spark, folder)
-    return score_cancellation_risk(archive.load(PROCESSES), archive.load(CANCELLED_CONTRACTS))
+    source = open_loads(spark, folder, day)
+    return score_cancellation_risk(source.load(PROCESSES), source.load(CANCELLED_CONTRACTS))
 
 
-def expected_price_model(spark: SparkSession, folder: str) -> DataFrame:
+def expected_price_model(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """What each recent process would usually cost, judging by earlier ones."""
-    return estimate_prices(Archive(spark, folder).load(PROCESSES))
+    return estimate_prices(open_loads(spark, folder, day).load(PROCESSES))
 
 
-def supplier_segments(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_segments(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Every supplier in a segment of like behaviour, with the unusual segments marked."""
-    loads = Archive(spark, folder).loads([PROCESSES, OFFERS, DELIVERIES, CANCELLED_CONTRACTS])
+    loads = open_loads(spark, folder, day).loads([PROCESSES, OFFERS, DELIVERIES, CANCELLED_CONTRACTS])
     return segment_suppliers(supplier_behaviour(*loads.values()))

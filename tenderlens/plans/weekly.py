@@ -84,7 +84,7 @@ def run_weekly(
         for dataset in indicator.inputs:
             cleaned[dataset].result()
         current = shared[indicator.one_row_per].result() if indicator.one_row_per else None
-        run_indicator(spark, name, zones.snapshots, zones.results, run_date, current)
+        run_indicator(spark, name, zones.snapshots, zones.results, run_date, current=current)
         files.mark(f"{progress}/indicator-{name}")
 
     # Steps start in the order given and wait only for earlier ones, so the pool cannot deadlock.

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.identifiers import NOT_DEFINED
+from tenderlens.functions.numbers import total_amount
+from tenderlens.indicators import awards
+from tenderlens.operators.combine import lookup
 from tenderlens.operators.graph import connected_components, nearest_sources
 
 
@@ -20,6 +23,26 @@ def company_groups(registry: DataFrame) -> DataFrame:
     return components.select("node", "component", "size").toDF("party_id", "group_id", "group_size")
 
 
+def group_concentration(processes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Buyers that give three or more awards in a year to several members of one company group.
+
+    A case is ``hidden`` if no member reaches three alone, so the concentration indicator misses it.
+    """
+    won = awards.awarded(awards.current_rows(processes, "fecha_publicacion"))
+    members = company_groups(registry).withColumnRenamed("party_id", "id_nit_proveedor")
+    return (
+        lookup(awards.award_groups(won), members, "id_nit_proveedor", how="inner")
+        .groupBy("id_nit_entidad", "group_id", "publication_year")
+        .agg(
+            F.count("*").alias("suppliers"),
+            F.sum("awards").alias("awards"),
+            total_amount("amount").alias("amount"),
+            F.bool_and(~awards.is_concentrated()).alias("hidden"),
+        )
+        .where(awards.is_concentrated() & (F.col("suppliers") > 1))
+    )
+
+
 def hops_to_cancelled_contractor(registry: DataFrame, cancelled: DataFrame) -> DataFrame:
     """How few links separate each party from the supplier of a cancelled contract."""
     sources = cancelled.select(F.col("id_proveedor").alias("node"))

@@ -1,13 +1,13 @@
 """Listings of processes, their prices and their cancellations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlens.functions.identifiers import NOT_DEFINED
+from tenderlens.functions.identifiers import NOT_DEFINED, is_real_supplier
 from tenderlens.functions.numbers import AMOUNT, total_amount
 from tenderlens.indicators import awards
 from tenderlens.operators.combine import lookup
-from tenderlens.operators.dedupe import grouped
+from tenderlens.operators.dedupe import grouped, keep_greatest
 from tenderlens.operators.ranking import number_rows
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -43,6 +43,31 @@ def concentration_ranking(processes: DataFrame) -> DataFrame:
     return number_rows(groups, order).select("position", *awards.AWARD_GROUP, "awards", "amount")
 
 
+def split_purchases(processes: DataFrame, days: int = 30) -> DataFrame:
+    """Days that end a run of three or more awards of one category between the same parties.
+
+    Cutting a purchase up keeps each part below the threshold for an open tender. ``awards`` and
+    ``amount`` cover the ``days`` up to and including the row's date. Awards are first summed per
+    day, so a window holds at most one row per calendar day.
+    """
+    run = ("id_nit_entidad", "id_nit_proveedor", "id_codigo_categoria")
+    current = keep_greatest(processes, ["id_proceso"], [*awards.RECENCY, "id_codigo_categoria"])
+    daily = (
+        current.where(is_real_supplier())
+        .dropna(subset=[*run, "fecha_publicacion"])
+        .groupBy(*run, "fecha_publicacion")
+        .agg(F.count("*").alias("awards"), F.sum("monto_precio_base").alias("amount"))
+    )
+    recent = Window.partitionBy(*run).orderBy(F.unix_date("fecha_publicacion"))
+    recent = recent.rangeBetween(1 - days, Window.currentRow)
+    return daily.select(
+        *run,
+        "fecha_publicacion",
+        F.sum("awards").over(recent).alias("awards"),
+        F.sum("amount").over(recent).try_cast(AMOUNT).alias("amount"),
+    ).where(awards.is_concentrated())
+
+
 def price_quantiles(processes: DataFrame) -> DataFrame:
     """Typical and extreme positive base prices per procedure and year, from mergeable sketches.
 

@@ -1,4 +1,6 @@
-"""The reports run on an archive, whose exports are cleaned as they are read."""
+"""The reports on a folder: a snapshot zone or an archive, as of the cut date ``day``."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,130 +14,152 @@ from tenderlens.cleaning.datasets import (
 )
 from tenderlens.indicators.watchlists import NAME_LISTS
 from tenderlens.reports import cases, competition, names, networks, processes, risk
-from tenderlens.sources.archive import Archive
+from tenderlens.sources.loads import open_loads
 
 
-def dedupe_processes(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_processes(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """One current row per process."""
-    return processes.deduplicated(Archive(spark, folder).load(PROCESSES))
+    return processes.deduplicated(open_loads(spark, folder, day).load(PROCESSES))
 
 
-def concentration_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def concentration_ranking(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Buyer, supplier and year groups with three or more awards, most awards first."""
-    return processes.concentration_ranking(Archive(spark, folder).load(PROCESSES))
+    return processes.concentration_ranking(open_loads(spark, folder, day).load(PROCESSES))
+
+
+def split_purchases(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Like purchases from one supplier in quick succession, which may be one purchase cut up."""
+    return processes.split_purchases(open_loads(spark, folder, day).load(PROCESSES))
 
 
-def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The median, 90th and 99th percentile of base prices per procedure and year."""
-    return processes.price_quantiles(Archive(spark, folder).load(PROCESSES))
+    return processes.price_quantiles(open_loads(spark, folder, day).load(PROCESSES))
 
 
-def cancellations_per_representative(spark: SparkSession, folder: str) -> DataFrame:
+def cancellations_per_representative(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
     """What was cancelled under each legal representative."""
-    cancelled = Archive(spark, folder).load(CANCELLED_CONTRACTS)
+    cancelled = open_loads(spark, folder, day).load(CANCELLED_CONTRACTS)
     return processes.cancellations_per_representative(cancelled)
 
 
-def offer_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def offer_ranking(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """All bids, ranked within their purchases."""
-    return competition.offer_ranking(Archive(spark, folder).load(OFFERS))
+    return competition.offer_ranking(open_loads(spark, folder, day).load(OFFERS))
 
 
-def lowest_offer_per_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+def lowest_offer_per_portfolio(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
     """The cheapest bid of each purchase."""
-    return competition.lowest_offers(Archive(spark, folder).load(OFFERS))
+    return competition.lowest_offers(open_loads(spark, folder, day).load(OFFERS))
 
 
-def single_bid_share(spark: SparkSession, folder: str) -> DataFrame:
+def single_bid_share(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """How often each buyer's purchases drew a single bidder."""
-    return competition.single_bid_share(Archive(spark, folder).load(OFFERS))
+    return competition.single_bid_share(open_loads(spark, folder, day).load(OFFERS))
 
 
-def approx_supplier_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_supplier_counts(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """About how many different bidders each buyer has seen."""
-    return competition.bidder_estimates(Archive(spark, folder).load(OFFERS))
+    return competition.bidder_estimates(open_loads(spark, folder, day).load(OFFERS))
 
 
-def co_bidding_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def co_bidding_pairs(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Suppliers that keep bidding against each other."""
-    archive = Archive(spark, folder)
-    return competition.co_bidding_pairs(archive.load(OFFERS), archive.load(PROCESSES))
+    source = open_loads(spark, folder, day)
+    return competition.co_bidding_pairs(source.load(OFFERS), source.load(PROCESSES))
 
 
-def related_bidders(spark: SparkSession, folder: str) -> DataFrame:
+def related_bidders(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Rival bidders with one legal representative."""
-    archive = Archive(spark, folder)
-    return competition.related_bidders(archive.load(OFFERS), archive.load(REGISTRY))
+    source = open_loads(spark, folder, day)
+    return competition.related_bidders(source.load(OFFERS), source.load(REGISTRY))
 
 
-def costly_offer_cases(spark: SparkSession, folder: str) -> DataFrame:
+def costly_offer_cases(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The awards that passed over a cheaper bid."""
-    archive = Archive(spark, folder)
-    return cases.costly_offer_cases(archive.load(PROCESSES), archive.load(OFFERS))
+    source = open_loads(spark, folder, day)
+    return cases.costly_offer_cases(source.load(PROCESSES), source.load(OFFERS))
 
 
-def inactive_supplier_cases(spark: SparkSession, folder: str) -> DataFrame:
+def inactive_supplier_cases(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The processes won by suppliers with a cancelled registration."""
-    archive = Archive(spark, folder)
-    return cases.inactive_supplier_cases(archive.load(PROCESSES), archive.load(REGISTRY))
+    source = open_loads(spark, folder, day)
+    return cases.inactive_supplier_cases(source.load(PROCESSES), source.load(REGISTRY))
 
 
-def delivery_shortfall_cases(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_shortfall_cases(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
     """The contracts whose deliveries fell short."""
-    archive = Archive(spark, folder)
-    return cases.delivery_shortfall_cases(archive.load(DELIVERIES), archive.load(PROCESSES))
+    source = open_loads(spark, folder, day)
+    return cases.delivery_shortfall_cases(source.load(DELIVERIES), source.load(PROCESSES))
 
 
-def unregistered_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+def unregistered_suppliers(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The winners missing from the business register."""
-    archive = Archive(spark, folder)
-    return cases.unregistered_suppliers(archive.load(PROCESSES), archive.load(REGISTRY))
+    source = open_loads(spark, folder, day)
+    return cases.unregistered_suppliers(source.load(PROCESSES), source.load(REGISTRY))
 
 
-def awards_during_office(spark: SparkSession, folder: str) -> DataFrame:
+def awards_during_office(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The processes that exposed persons won while in office."""
-    archive = Archive(spark, folder)
-    return cases.awards_during_office(archive.load(PROCESSES), archive.load(EXPOSED_PERSONS))
+    source = open_loads(spark, folder, day)
+    return cases.awards_during_office(source.load(PROCESSES), source.load(EXPOSED_PERSONS))
 
 
-def _flagged(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.flag_processes(Archive(spark, folder).loads(risk.INPUTS))
+def _flagged(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    return risk.flag_processes(open_loads(spark, folder, day).loads(risk.INPUTS))
 
 
-def process_risk_flags(spark: SparkSession, folder: str) -> DataFrame:
+def process_risk_flags(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Every awarded process screened against the seven lists and for concentration."""
-    return _flagged(spark, folder).drop("publication_year")
+    return _flagged(spark, folder, day).drop("publication_year")
 
 
-def supplier_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_risk_profile(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The flags summed up per supplier."""
-    return risk.supplier_profiles(_flagged(spark, folder))
+    return risk.supplier_profiles(_flagged(spark, folder, day))
 
 
-def buyer_risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def buyer_risk_rollup(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The flags summed up per buyer and year, with subtotals."""
-    return risk.buyer_rollup(_flagged(spark, folder))
+    return risk.buyer_rollup(_flagged(spark, folder, day))
 
 
-def near_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+def near_name_matches(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Winners whose names almost match a listed name."""
     datasets = [PROCESSES, *(watchlist.dataset for watchlist in NAME_LISTS)]
-    return names.near_name_matches(Archive(spark, folder).loads(datasets))
+    return names.near_name_matches(open_loads(spark, folder, day).loads(datasets))
 
 
-def supplier_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_identity_resolution(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
     """One key per supplier for all its ids and spellings, older register loads included."""
-    archive = Archive(spark, folder)
-    return names.resolve_identities({d: archive.all_loads(d) for d in names.MENTIONS})
+    source = open_loads(spark, folder, day)
+    loads = source.loads(names.MENTIONS) | {REGISTRY: source.all_loads(REGISTRY)}
+    return names.resolve_identities(loads)
 
 
-def company_groups(spark: SparkSession, folder: str) -> DataFrame:
+def company_groups(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Groups of companies that any load of the register ties together by representatives."""
-    return networks.company_groups(Archive(spark, folder).all_loads(REGISTRY))
+    return networks.company_groups(open_loads(spark, folder, day).all_loads(REGISTRY))
+
+
+def group_concentration(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Concentration of awards that is spread over several companies of one group."""
+    source = open_loads(spark, folder, day)
+    return networks.group_concentration(source.load(PROCESSES), source.all_loads(REGISTRY))
 
 
-def hops_to_cancelled_contractor(spark: SparkSession, folder: str) -> DataFrame:
+def hops_to_cancelled_contractor(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
     """Each party's distance from a supplier that had a contract cancelled."""
-    archive = Archive(spark, folder)
-    registry, cancelled = archive.all_loads(REGISTRY), archive.load(CANCELLED_CONTRACTS)
+    source = open_loads(spark, folder, day)
+    registry, cancelled = source.all_loads(REGISTRY), source.load(CANCELLED_CONTRACTS)
     return networks.hops_to_cancelled_contractor(registry, cancelled)

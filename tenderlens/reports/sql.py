@@ -34,6 +34,17 @@ CONCENTRATION_RANKING = f"""
     FROM ({AWARD_GROUPS}) WHERE awards >= 3
 """
 
+SPLIT_PURCHASES = f"""
+    WITH won AS MATERIALIZED (SELECT * FROM ({CURRENT_PROCESSES}) WHERE {REAL_SUPPLIER})
+    SELECT id_nit_entidad, id_nit_proveedor, id_codigo_categoria, days.fecha_publicacion,
+           count(*) AS awards, sum(monto_precio_base)::DECIMAL(30, 3) AS amount
+    FROM (SELECT DISTINCT id_nit_entidad, id_nit_proveedor, id_codigo_categoria, fecha_publicacion
+          FROM won) days
+    JOIN won USING (id_nit_entidad, id_nit_proveedor, id_codigo_categoria)
+    WHERE days.fecha_publicacion - won.fecha_publicacion BETWEEN 0 AND 29
+    GROUP BY ALL HAVING awards >= 3
+"""
+
 CANCELLATIONS_PER_REPRESENTATIVE = f"""
     SELECT id_nit_rep_legal, count(*) AS row_count, count(DISTINCT id_contrato) AS contracts,
            count(DISTINCT nullif(id_proveedor, 'No Definido')) AS suppliers,
@@ -216,6 +227,14 @@ COMPANY_GROUPS = f"""
     FROM reach GROUP BY party_id
 """
 
+GROUP_CONCENTRATION = f"""
+    SELECT id_nit_entidad, group_id, publication_year, count(*) AS suppliers,
+           sum(a.awards)::BIGINT AS awards, sum(amount)::DECIMAL(30, 3) AS amount,
+           max(a.awards) < 3 AS hidden
+    FROM ({AWARD_GROUPS}) a JOIN ({COMPANY_GROUPS}) ON party_id = id_nit_proveedor
+    GROUP BY ALL HAVING count(*) > 1 AND sum(a.awards) >= 3
+"""
+
 HOPS_TO_CANCELLED = f"""
     WITH RECURSIVE arcs AS MATERIALIZED ({_ARCS}),
     walks (party_id, path) AS (

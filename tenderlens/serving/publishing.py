@@ -20,18 +20,18 @@ def publish_results(
     results: str,
     serving: str,
     run_date: date,
-    schema: TableSchema = INDICATOR_TABLE,
+    table_schema: TableSchema = INDICATOR_TABLE,
 ) -> DataFrame:
     """Make one run date's stored results the whole content of the table at ``serving``.
 
     One row that does not fit refuses the lot and leaves the table as it was.
     """
     rows = read_results(spark, results, run_date)
-    judged = rows.withColumn("verdict", schema.verdict(rows))
+    judged = rows.withColumn("verdict", table_schema.verdict(rows))
     if refused := judged.where(F.col("verdict") != ACCEPTED).first():
         raise SchemaViolation(f"the results of {run_date} cannot be published: {refused.asDict()}")
-    table = VersionedTable(spark, serving, schema.struct)
-    table.replace(schema.conform(rows))
+    table = VersionedTable(spark, serving, table_schema.struct)
+    table.replace(table_schema.conform(rows))
     return table.read()
 
 

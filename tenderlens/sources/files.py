@@ -32,6 +32,10 @@ class Files:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
+    def total_bytes(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

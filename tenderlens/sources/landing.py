@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tenderlens.cleaning import rules
 from tenderlens.cleaning.layout import CUT_DATE, Dataset, column_name_for
 from tenderlens.sources.files import Files
+from tenderlens.sources.quoted_csv import read_csv
 
 MARKER_POLL_SECONDS = 30
 
@@ -74,18 +75,19 @@ class LandedExport:
         ``field_names`` maps a column to the source field that feeds it, in place of the usual
         one or as a further column. ``keep_other_fields`` adds all remaining fields.
         """
-        read = self._read_csv if self.export_format == ExportFormat.CSV else self._read_json
-        rows, sources = read(spark, field_names or {}, keep_other_fields)
+        if self.export_format == ExportFormat.CSV:
+            rows, sources = self._read_csv(spark, field_names or {})
+        else:
+            rows, sources = self._read_json(spark, field_names or {}, keep_other_fields)
         if keep_other_fields:
             sources |= self._other_fields(rows.columns, sources)
         types = {field.name: field for field in rows.schema}
         return rows.select([_text(types[name]).alias(column) for column, name in sources.items()])
 
     def _read_csv(
-        self, spark: SparkSession, field_names: Mapping[str, str], keep_other_fields: bool
+        self, spark: SparkSession, field_names: Mapping[str, str]
     ) -> tuple[DataFrame, dict[str, str]]:
-        reader = spark.read.option("recursiveFileLookup", True)
-        rows = reader.csv(self.path, header=True, multiLine=True, escape='"', enforceSchema=False)
+        rows = read_csv(spark, self.path)
         headers = {header.strip().casefold(): header for header in rows.columns}
         accepted = {f.column: (f.header, f.api_name, f.column) for f in self.dataset.fields}
         accepted |= {column: (name,) for column, name in field_names.items()}

@@ -1,4 +1,4 @@
-"""The typed contract stream: its schema, its event time and each contract's first event."""
+"""The typed contract stream: its schema and its event time."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from pyspark.sql.types import (
 
 from tenderlens.functions.dates import instant_of
 from tenderlens.functions.numbers import AMOUNT
-from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_batch, read_files
-from tenderlens.streaming.sinks import BatchLog
+from tenderlens.streaming.runtime import CATCH_UP, Pace, read_files
 
 CONTRACT = "id_no_contrato"
 WINDOW_SECONDS = 300
@@ -37,6 +36,7 @@ STORED_SCHEMA = StructType(
     + [StructField(name, StringType()) for name in TEXT_FIELDS]
     + [StructField("monto_contrato", AMOUNT), StructField("event_date", DateType())]
 )
+CONTRACT_SCHEMA = StructType([STORED_SCHEMA[name] for name in CONTRACT_COLUMNS])
 
 
 def read_contracts(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -52,38 +52,3 @@ def timed(events: DataFrame) -> DataFrame:
 
 def yes_or_no(condition: Column) -> Column:
     return F.when(condition, "Si").otherwise("No").alias("tipo_alerta_irregularidad")
-
-
-def first_events(events: DataFrame) -> DataFrame:
-    """Each contract's event with the lowest sequence number, in the batch that brings it.
-
-    ``dropDuplicates`` would keep an arbitrary event of a batch and send all copies to one task;
-    an aggregate picks the right one and combines copies before the shuffle. The batch's time,
-    which Spark keeps when it replays a batch, tells a new first event from a remembered one.
-    """
-    others = [column for column in events.columns if column not in (CONTRACT, "sequence_no")]
-    known = events.where(F.col(CONTRACT).isNotNull()).withColumn("taken_at", F.current_timestamp())
-    firsts = known.groupBy(F.xxhash64(CONTRACT), CONTRACT).agg(
-        F.min(F.struct("sequence_no", "taken_at", *others)).alias("event")
-    )
-    new = firsts.where(F.col("event.taken_at") == F.current_timestamp())
-    return new.select(CONTRACT, "event.*").select(events.columns)
-
-
-def deduplicated_log(spark: SparkSession, path: str) -> BatchLog:
-    schema = StructType([STORED_SCHEMA[name] for name in CONTRACT_COLUMNS])
-    return BatchLog(spark, path, schema, "parquet")
-
-
-def start_deduplication(
-    spark: SparkSession, contracts: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamJob:
-    """Pass each contract on once, however late it is sent again and across restarts."""
-    events = read_contracts(spark, contracts, pace).select(*CONTRACT_COLUMNS)
-    log = deduplicated_log(spark, output)
-    return StreamJob(for_each_batch(first_events(events), log.write, checkpoint, pace))
-
-
-def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
-    """One row per contract, even if files were read out of order and a first event was revised."""
-    return deduplicated_log(spark, output).latest(F.col(CONTRACT))

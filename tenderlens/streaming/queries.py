@@ -11,7 +11,7 @@ from tenderlens.cleaning.datasets import PROCESSES
 from tenderlens.sources.archive import DEFAULT_CUT_DATE, Archive
 from tenderlens.sources.partitioned import read_partition
 from tenderlens.sources.scratch import scratch_folder
-from tenderlens.streaming import alerts, contracts, messages, refresh, reloading, running, totals
+from tenderlens.streaming import alerts, dedupe, messages, refresh, reloading, running, totals
 from tenderlens.streaming.chain import StreamZones, run_chain
 from tenderlens.streaming.checks import CHECKS
 from tenderlens.streaming.contracts import CONTRACT, CONTRACT_COLUMNS, STORED_SCHEMA
@@ -97,8 +97,8 @@ def deduplicated_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """The first event of each contract."""
     zones = _zones(spark)
     events = Archive(spark, folder).stream_path(EVENTS)
-    contracts.start_deduplication(spark, events, zones.results, zones.checkpoints).wait()
-    return contracts.read_deduplicated(spark, zones.results)
+    dedupe.start_deduplication(spark, events, zones.results, zones.checkpoints).wait()
+    return dedupe.read_deduplicated(spark, zones.results)
 
 
 def buyer_window_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -57,13 +59,29 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     return columns, connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """Same column names, order and types, and the same rows, repeats included."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """Same column names, order and types, and the same rows with repeats; returns their number."""
     columns, rows = run_sql(folder, sql)
     assert result.dtypes == columns
     actual, expected = Counter(tuples(result)), Counter(rows)
     surplus, missing = list(actual - expected), list(expected - actual)
     assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
+    return len(rows)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def final_plan(rows: DataFrame) -> str:
