@@ -6,10 +6,12 @@ files are read as plain lines, which do split, and the lines are put back togeth
 by counting the quotes that come before them.
 """
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tenderlens.functions.text import empty_as_null
 from tenderlens.sources.files import Files
 from tenderlens.sources.scratch import materialize
 
@@ -20,17 +22,43 @@ _BLOCK = ("file", "block")
 _OPENS_A_VALUE = r'^(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
-def read_csv(spark: SparkSession, path: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
-    """A file or folder of CSV with a header, all columns as text; differing headers fail."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    unsplit = reader.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    if Files(spark).total_bytes(path) <= max_unsplit_bytes:
-        return unsplit
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    if listing.where(F.col("length") > max_unsplit_bytes).isEmpty():
-        return unsplit
+def read_csv(
+    spark: SparkSession, path: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
+) -> DataFrame:
+    """A file or folder of CSV with a header, all columns as text; differing headers fail.
+
+    A field without a name of its own is called ``campo_<position>``.
+    """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return _parsed(_records(lines), unsplit.schema)
+    first = lines.first()
+    if first is None:
+        raise ValueError(f"{path} has no header")
+    header = next(csv.reader([first.value.removeprefix("\ufeff")]))
+    names = [
+        name if name and name not in header[:at] else f"campo_{at + 1}"
+        for at, name in enumerate(header)
+    ]
+    # Spark cannot compare headers that have such fields, so those go line by line as well.
+    if names != header or _has_larger_file(spark, path, max_unsplit_bytes):
+        return _parsed(_records(lines), names)
+    return _unsplit(spark, path, first.value.endswith("\r")).toDF(*names)
+
+
+def _has_larger_file(spark: SparkSession, path: str, size: int) -> bool:
+    if Files(spark).total_bytes(path) <= size:
+        return False
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return not listing.where(F.col("length") > size).isEmpty()
+
+
+def _unsplit(spark: SparkSession, path: str, has_carriage_returns: bool) -> DataFrame:
+    """One task per file. Left to detect CRLF itself, Spark would rewrite it inside values too."""
+    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n", enforceSchema=False)
+    rows = reader.csv(path, header=True, multiLine=True, escape='"')
+    if not has_carriage_returns:
+        return rows
+    rows = rows.toDF(*rows.columns[:-1], "_last")
+    return rows.withColumn("_last", empty_as_null(F.regexp_replace("_last", r"\r\z", "")))
 
 
 def _records(text: DataFrame) -> DataFrame:
@@ -83,8 +111,8 @@ def _checked(start: Column) -> Column:
     return F.when(F.col("value").rlike(_OPENS_A_VALUE), start).otherwise(fault)
 
 
-def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = ", ".join(f"_{index} string" for index in range(len(schema)))
+def _parsed(records: DataFrame, names: list[str]) -> DataFrame:
+    fields = ", ".join(f"_{index} string" for index in range(len(names)))
     options = {"escape": '"', "multiLine": "true"}
     record = F.rtrim("value", F.lit("\r"))
     rows = records.where(record != "").select(
@@ -93,4 +121,4 @@ def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
     headers = rows.where("is_header").select("row").distinct()
     differing = F.raise_error(F.lit("the files of one load have different headers"))
     agreed = F.when(headers.agg(F.count("*")).scalar() > 1, differing).otherwise(F.col("row"))
-    return rows.where("NOT is_header").select(F.inline(F.array(agreed))).toDF(*schema.names)
+    return rows.where("NOT is_header").select(F.inline(F.array(agreed))).toDF(*names)

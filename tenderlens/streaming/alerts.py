@@ -14,8 +14,9 @@ from tenderlens.serving.publishing import fitting_rows
 from tenderlens.serving.schemas import ALERT_TABLE
 from tenderlens.sources.snapshots import Snapshots
 from tenderlens.sources.versioned import VersionedTable
-from tenderlens.streaming.checks import CHECKS, Screen
+from tenderlens.streaming.checks import CHECKS, Check, Screen
 from tenderlens.streaming.contracts import (
+    ALERT,
     CONTRACT,
     WINDOW_SECONDS,
     read_contracts,
@@ -58,6 +59,7 @@ def contract_states(events: DataFrame, screen: Screen) -> DataFrame:
         first_or("hits", F.bit_or("hits")),
         F.min_by("has_supplier", "sequence_no").alias("has_supplier"),
         F.min_by("taken_at", "sequence_no").alias("taken_at"),
+        (F.min("taken_at") != F.max("taken_at")).alias("seen_before"),
         utc_date(F.min("event_at")).alias("first_day"),
         utc_date(F.max("event_at")).alias("last_day"),
     )
@@ -65,24 +67,27 @@ def contract_states(events: DataFrame, screen: Screen) -> DataFrame:
 
 
 def alert_rows(states: DataFrame, screen: Screen) -> DataFrame:
-    """A "Si" or "No" row in the alert table's columns for each state and check that applies."""
-    verdicts = [
-        F.struct(
+    """A "Si" or "No" row in the alert table's columns for each state and check that applies.
+
+    If files come out of order, a contract's true first event may show that a check did not apply
+    after all. A row without a verdict then withdraws the earlier one.
+    """
+
+    def verdict(check: Check) -> Column:
+        in_scope = F.isnull("scope") == check.first_event_only
+        judged = F.col("has_supplier") if check.needs_supplier else F.lit(True)
+        return F.struct(
             F.lit(check.label.group).alias("nombre_grupo_indicador"),
             F.lit(check.label.name).alias("nombre_indicador"),
-            yes_or_no(screen.matched(check)),
-            (
-                (F.isnull("scope") == check.first_event_only)
-                & (F.col("has_supplier") | (not check.needs_supplier))
-            ).alias("applies"),
+            F.when(judged, yes_or_no(screen.matched(check))).alias(ALERT),
+            (in_scope & (judged | F.col("seen_before"))).alias("applies"),
         )
-        for check in screen.checks
-    ]
+
     start = _window_start("event_at")
     return (
         states.select(
             CONTRACT,
-            F.inline(F.array(*verdicts)),
+            F.inline(F.array(*map(verdict, screen.checks))),
             "monto_contrato",
             start.alias("window_start"),
             F.timestamp_seconds(F.unix_seconds(start) + WINDOW_SECONDS).alias("window_end"),
@@ -123,7 +128,8 @@ def start_alerts(
         log.write(alerts, batch_id)
         set_aside = partial(quarantine(spark, serving).write, batch_id=batch_id)
         spans = states.select("first_day", "last_day").distinct().collect()
-        upsert_by_day(table, fitting_rows(alerts, ALERT_TABLE, set_aside), _key(), batch_id, spans)
+        fitting = fitting_rows(alerts, ALERT_TABLE, set_aside)
+        upsert_by_day(table, fitting, _key(), batch_id, spans, withdrawn=F.isnull(ALERT))
 
     states = contract_states(read_contracts(spark, contracts, pace), screen)
     return StreamJob(for_each_batch(states, record_and_publish if table else record, checkpoint, pace))
@@ -131,7 +137,7 @@ def start_alerts(
 
 def read_alerts(spark: SparkSession, results: str) -> DataFrame:
     """The current state of every alert in a folder of JSON results."""
-    return BatchLog(spark, results, ALERT_TABLE.struct, "json").latest(_key())
+    return BatchLog(spark, results, ALERT_TABLE.struct, "json").latest(_key()).dropna(subset=ALERT)
 
 
 def alert_table(spark: SparkSession, serving: str) -> VersionedTable:

@@ -16,6 +16,7 @@ from tenderlens.functions.numbers import AMOUNT
 from tenderlens.streaming.runtime import CATCH_UP, Pace, read_files
 
 CONTRACT = "id_no_contrato"
+ALERT = "tipo_alerta_irregularidad"
 WINDOW_SECONDS = 300
 
 TEXT_FIELDS = (
@@ -51,4 +52,4 @@ def timed(events: DataFrame) -> DataFrame:
 
 
 def yes_or_no(condition: Column) -> Column:
-    return F.when(condition, "Si").otherwise("No").alias("tipo_alerta_irregularidad")
+    return F.when(condition, "Si").otherwise("No").alias(ALERT)

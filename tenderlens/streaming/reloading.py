@@ -12,7 +12,7 @@ from tenderlens.operators.combine import lookup, union_all
 from tenderlens.sources.partitioned import no_rows
 from tenderlens.sources.snapshots import Snapshots
 from tenderlens.streaming.checks import PROBES
-from tenderlens.streaming.contracts import CONTRACT, read_contracts, yes_or_no
+from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, computed_once, for_each_batch
 from tenderlens.streaming.sinks import BatchLog
 
@@ -21,7 +21,7 @@ SCREENED_SCHEMA = (
     .add("sequence_no", LongType())
     .add(CONTRACT, StringType())
     .add(CUT_DATE, DateType())
-    .add("tipo_alerta_irregularidad", StringType())
+    .add(ALERT, StringType())
 )
 
 

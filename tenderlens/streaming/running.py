@@ -15,7 +15,7 @@ from tenderlens.operators.ranking import number_within
 from tenderlens.sources.scratch import materialize, temporary_scratch
 from tenderlens.sources.snapshots import Snapshots
 from tenderlens.sources.versioned import VersionedTable
-from tenderlens.streaming.contracts import CONTRACT, read_contracts, yes_or_no
+from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
 from tenderlens.streaming.dedupe import first_events
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_batch
 from tenderlens.streaming.sinks import BatchLog
@@ -29,7 +29,7 @@ RUNNING_SCHEMA = (
     .add("id_nit_entidad", StringType())
     .add("id_nit_proveedor", StringType())
     .add("awards_so_far", LongType())
-    .add("tipo_alerta_irregularidad", StringType())
+    .add(ALERT, StringType())
 )
 
 

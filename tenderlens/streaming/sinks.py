@@ -49,8 +49,9 @@ def upsert_by_day(
     key: Column,
     batch_id: int,
     spans: Collection[tuple[date, date]] | None = None,
+    withdrawn: Column | None = None,
 ) -> None:
-    """Insert or replace rows in a table partitioned by the day of ``window_start``.
+    """Insert, replace or withdraw rows in a table partitioned by the day of ``window_start``.
 
     Only the days concerned are rewritten, so the cost does not grow with the table's history.
     Rows that can move between days need ``spans``: first and last days that enclose both their
@@ -63,7 +64,7 @@ def upsert_by_day(
     if stored and spans is None:
         spans = rows.select(day, day).distinct().collect()
     touched = [d for d in stored if any(str(first) <= d <= str(last) for first, last in spans)]
-    merged = rows.select(table.schema.names)
+    merged = (rows if withdrawn is None else rows.where(~withdrawn)).select(table.schema.names)
     if touched:
         earlier = table.read(touched).withColumn("_key", key)
         unchanged = earlier.join(rows.select(key.alias("_key")), "_key", "left_anti")
