@@ -41,14 +41,20 @@ def lookup(
     return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
+def salted(table: DataFrame, key: str, salts: int) -> DataFrame:
+    """A table for ``salted_lookup``, laid out so that, once cached, no join shuffles it again."""
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copies.repartition(partitions, key, "_salt").sortWithinPartitions(key, "_salt")
+
+
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, salts: int
+    rows: DataFrame, salted_table: DataFrame, key: str, salts: int, spread_by: Column
 ) -> DataFrame:
-    """A left join that spreads every key over ``salts`` tasks, whatever the optimizer does.
+    """A left join that spreads every key over ``salts`` tasks.
 
     For stateful streams, which run without adaptive execution. ``spread_by`` must vary within
     a key and be the same on a retry.
     """
     left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return left.join(right, [key, "_salt"], "left").drop("_salt")
+    return left.join(salted_table.hint("merge"), [key, "_salt"], "left").drop("_salt")

@@ -24,8 +24,8 @@ def keep_first(
 def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The keys with the ``by`` columns of their greatest row; nulls are least."""
     compared = [column for column in by if column not in keys]
-    order = [F.desc_nulls_last(column) for column in compared]
-    return keep_first(rows.select(*keys, *compared), keys, order)
+    greatest = grouped(rows, *keys).agg(F.max(F.struct(*compared)).alias("_row"))
+    return greatest.select(*keys, "_row.*")
 
 
 def grouped(rows: DataFrame, *keys: str) -> GroupedData:

@@ -74,7 +74,7 @@ def _number_by_ranges(
     groups = numbered.groupBy(*keys).agg(
         F.min("position").alias("_first"), *(value.alias(name) for name, value in values.items())
     )
-    joined = lookup(numbered, groups, *keys, match_nulls=True)
+    joined = lookup(numbered, materialize(groups, "hot-groups"), *keys, match_nulls=True)
     return joined.withColumn("position", F.col("position") - F.col("_first") + 1).drop(
         "_first", "_copy"
     )

@@ -65,8 +65,8 @@ def run_weekly(
         export.await_marker(spark, wait_seconds)
 
     files = Files(spark)
-    progress = f"{zones.results}/_progress/{run_date}"
-    finished = set(files.names(progress)) if resume else set()
+    progress = _progress_folder(files, f"{zones.results}/_progress/{run_date}", resume)
+    finished = set(files.names(progress))
     pending = [name for name in INDICATORS if f"indicator-{name}" not in finished]
 
     def clean(dataset: Dataset) -> None:
@@ -97,3 +97,13 @@ def run_weekly(
     for step in (*cleaned.values(), *measured):
         step.result()
     return publish_results(spark, zones.results, zones.serving, run_date, table_schema)
+
+
+def _progress_folder(files: Files, parent: str, resume: bool) -> str:
+    """Where finished steps are marked. A fresh start has a folder of its own, so that resuming
+    it never trusts what an earlier run did with earlier exports.
+    """
+    starts = len(files.partition_values(parent, "start"))
+    folder = f"{parent}/start={starts if resume and starts else starts + 1}"
+    files.make_folder(folder)
+    return folder

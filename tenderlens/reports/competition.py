@@ -18,6 +18,7 @@ BIDDER = "id_nit_proveedor"
 BID_COLUMNS = ("id_oferta", BIDDER, "nombre_proveedor", "fecha_registro_oferta", "monto_oferta")
 # Sketches keep 2**14 hashes: exact up to that many bidders, within about 1% beyond.
 SKETCH_BITS = 14
+FEW_REPRESENTATIVES = 20
 
 
 def _real_bids(offers: DataFrame) -> DataFrame:
@@ -93,20 +94,42 @@ def co_bidding_pairs(offers: DataFrame, processes: DataFrame, at_least: int = 3)
     return pairs.toDF("supplier_a", "supplier_b", "shared_purchases", "wins_a", "wins_b")
 
 
-def related_bidders(offers: DataFrame, registry: DataFrame) -> DataFrame:
-    """Purchases in which two or more bidders have the same legal representative."""
-    represented = (
-        registry.where(F.col("id_nit_rep_leg") != NOT_DEFINED)
-        .select(each_value(*REGISTRY_IDS).alias(BIDDER), "id_nit_rep_leg")
-        .distinct()
+def related_bidders(
+    offers: DataFrame, registry: DataFrame, few_representatives: int = FEW_REPRESENTATIVES
+) -> DataFrame:
+    """Purchases in which two or more bidders have the same legal representative.
+
+    A placeholder id can have a great many bids and a great many representatives. So the bidder
+    of a purchase that has the most, if it has more than a few, is not multiplied out: a match
+    needs a second bidder, and only that one's representatives are looked up for it.
+    """
+    representative = "id_nit_rep_leg"
+    known = registry.where(F.col(representative) != NOT_DEFINED)
+    represented = known.select(each_value(*REGISTRY_IDS).alias(BIDDER), representative).distinct()
+    many = represented.groupBy(BIDDER).count().where(F.col("count") > few_representatives)
+    bids = _real_bids(offers).select(PURCHASE, BIDDER)
+    widest = (
+        lookup(bids, materialize(many, "bidders"), BIDDER, how="inner")
+        .groupBy(PURCHASE)
+        .agg(F.max(F.struct("count", BIDDER))[BIDDER].alias("widest"))
     )
-    bids = _real_bids(offers).select(PURCHASE, BIDDER).distinct()
+    others = lookup(bids.distinct(), materialize(widest, "bidders"), PURCHASE).where(
+        ~F.col(BIDDER).eqNullSafe(F.col("widest"))
+    )
+    shared = (
+        lookup(others, represented, BIDDER, how="inner")
+        .groupBy(PURCHASE, representative, "widest")
+        .agg(F.collect_list(BIDDER).alias("others"))
+    )
+    of_widest = represented.withColumn("widest", F.col(BIDDER))
+    related = F.sort_array(F.array_compact(F.array_append("others", F.col(BIDDER))))
     return (
-        lookup(bids, represented, BIDDER, how="inner")
-        .groupBy(PURCHASE, "id_nit_rep_leg")
-        .agg(
-            F.count("*").alias("bidders"),
-            F.array_join(F.sort_array(F.collect_list(BIDDER)), ",").alias("bidder_ids"),
+        lookup(shared.where("size(others) > 1 OR widest IS NOT NULL"), of_widest, "widest", representative)
+        .select(
+            PURCHASE,
+            representative,
+            F.size(related).cast("long").alias("bidders"),
+            F.array_join(related, ",").alias("bidder_ids"),
         )
         .where(F.col("bidders") > 1)
     )

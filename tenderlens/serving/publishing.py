@@ -15,6 +15,12 @@ class SchemaViolation(ValueError):
     """Rows that do not fit a serving table were offered for publication."""
 
 
+def indicator_table(
+    spark: SparkSession, serving: str, table_schema: TableSchema = INDICATOR_TABLE
+) -> VersionedTable:
+    return VersionedTable(spark, serving, table_schema.struct)
+
+
 def publish_results(
     spark: SparkSession,
     results: str,
@@ -30,7 +36,7 @@ def publish_results(
     judged = rows.withColumn("verdict", table_schema.verdict(rows))
     if refused := judged.where(F.col("verdict") != ACCEPTED).first():
         raise SchemaViolation(f"the results of {run_date} cannot be published: {refused.asDict()}")
-    table = VersionedTable(spark, serving, table_schema.struct)
+    table = indicator_table(spark, serving, table_schema)
     table.replace(table_schema.conform(rows))
     return table.read()
 

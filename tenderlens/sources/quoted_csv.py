@@ -10,6 +10,7 @@ import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlens.functions.text import empty_as_null
 from tenderlens.sources.files import Files
@@ -41,7 +42,7 @@ def read_csv(
     # Spark cannot compare headers that have such fields, so those go line by line as well.
     if names != header or _has_larger_file(spark, path, max_unsplit_bytes):
         return _parsed(_records(lines), names)
-    return _unsplit(spark, path, first.value.endswith("\r")).toDF(*names)
+    return _unsplit(spark, path, names, first.value)
 
 
 def _has_larger_file(spark: SparkSession, path: str, size: int) -> bool:
@@ -51,14 +52,17 @@ def _has_larger_file(spark: SparkSession, path: str, size: int) -> bool:
     return not listing.where(F.col("length") > size).isEmpty()
 
 
-def _unsplit(spark: SparkSession, path: str, has_carriage_returns: bool) -> DataFrame:
+def _unsplit(spark: SparkSession, path: str, names: list[str], header_line: str) -> DataFrame:
     """One task per file. Left to detect CRLF itself, Spark would rewrite it inside values too."""
+    has_crlf = header_line.endswith("\r")
+    last = names[-1] + "\r" if has_crlf and not header_line.endswith('"\r') else names[-1]
+    schema = StructType([StructField(name, StringType()) for name in (*names[:-1], last)])
     reader = spark.read.options(recursiveFileLookup=True, lineSep="\n", enforceSchema=False)
-    rows = reader.csv(path, header=True, multiLine=True, escape='"')
-    if not has_carriage_returns:
+    rows = reader.csv(path, schema, header=True, multiLine=True, escape='"')
+    if not has_crlf:
         return rows
-    rows = rows.toDF(*rows.columns[:-1], "_last")
-    return rows.withColumn("_last", empty_as_null(F.regexp_replace("_last", r"\r\z", "")))
+    stripped = empty_as_null(F.regexp_replace("_last", r"\r\z", ""))
+    return rows.toDF(*names[:-1], "_last").withColumn("_last", stripped).toDF(*names)
 
 
 def _records(text: DataFrame) -> DataFrame:

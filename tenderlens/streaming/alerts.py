@@ -132,7 +132,8 @@ def start_alerts(
         upsert_by_day(table, fitting, _key(), batch_id, spans, withdrawn=F.isnull(ALERT))
 
     states = contract_states(read_contracts(spark, contracts, pace), screen)
-    return StreamJob(for_each_batch(states, record_and_publish if table else record, checkpoint, pace))
+    query = for_each_batch(states, record_and_publish if table else record, checkpoint, pace)
+    return StreamJob(query, release=screen.close)
 
 
 def read_alerts(spark: SparkSession, results: str) -> DataFrame:

@@ -55,7 +55,7 @@ def run_chain(
     chain = StreamJob()
     try:
         for start in stages:
-            chain = StreamJob(*chain.queries, *start().queries)
+            chain.adopt(start())
             if pace.seconds is None:
                 chain.wait()
     except Exception:

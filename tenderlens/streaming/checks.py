@@ -1,6 +1,6 @@
 """The eight checks that each streamed contract undergoes, and the lists behind them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +12,14 @@ from tenderlens.functions.identifiers import is_real_supplier
 from tenderlens.functions.text import normal_name
 from tenderlens.indicators import awards, labels, watchlists
 from tenderlens.indicators.labels import Label
-from tenderlens.operators.combine import salted_lookup, union_all
-from tenderlens.sources.scratch import materialize
+from tenderlens.operators.combine import salted, salted_lookup, union_all
+from tenderlens.sources.files import Files
+from tenderlens.sources.scratch import scratch_folder
 from tenderlens.sources.snapshots import Snapshots
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ENTRY_OVERHEAD_BYTES = 64
-SALTS = 8
+SALTS = 16
 
 
 def _buyer_and_supplier() -> Column:
@@ -94,47 +95,60 @@ CHECKS = {
 class Screen:
     """The latest lists of some checks, reduced and stored once so that batches only join them.
 
-    A list is broadcast if its measured size allows; a larger one is joined with a salt, which
-    spreads a supplier that dominates the stream.
+    A list is broadcast if its measured size allows. A larger one is salted, which spreads a
+    supplier that dominates the stream, and cached in the layout of its join until ``close``.
     """
 
     def __init__(
         self,
         snapshots: Snapshots,
-        checks: Sequence[Check],
+        checks: Iterable[Check],
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ):
+        spark = snapshots.spark
         self.checks = tuple(checks)
-        self._max_broadcast_bytes = max_broadcast_bytes
-        listed = union_all(
-            check.values(snapshots.latest(check.dataset).select(*check.columns)).select(
-                "match_value", F.lit(self._bit(check)).alias("bits"), F.lit(check.probe).alias("probe")
-            )
-            for check in self.checks
-        )
-        probes = dict.fromkeys(check.probe for check in self.checks)
+        self._files, self._own_folder = Files(spark), scratch_folder(spark, "screen")
+        probes = list(dict.fromkeys(check.probe for check in self.checks))
+        listed = union_all(self._listed(check, snapshots) for check in self.checks)
         if len(probes) < len(self.checks):
             listed = listed.groupBy("probe", "match_value").agg(F.bit_or("bits").alias("bits"))
-        self._lists = materialize(listed, "screen", ["probe"])
+        listed.write.parquet(self._own_folder, partitionBy="probe")
+        stored = spark.read.schema(listed.schema).parquet(self._own_folder)
+
         size = F.sum(F.octet_length("match_value") + ENTRY_OVERHEAD_BYTES)
-        self._bytes = dict.fromkeys(probes, 0) | dict(self._lists.groupBy("probe").agg(size).collect())
+        sizes = dict(stored.groupBy("probe").agg(size).collect())
+        self._large = {probe for probe in sizes if sizes[probe] > max_broadcast_bytes}
+        self._lists = {name: stored.where(F.col("probe") == name).drop("probe") for name in probes}
+        for probe in self._large:
+            self._lists[probe] = salted(self._lists[probe], "match_value", SALTS).persist()
+            self._lists[probe].count()
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Add ``hits``, with a bit for each check that matches. Works on streams and batches."""
         screened = events.withColumn("hits", F.lit(0))
-        for probe, size in self._bytes.items():
-            listed = self._lists.where(F.col("probe") == probe).drop("probe")
+        for probe, listed in self._lists.items():
             probing = screened.withColumn("match_value", PROBES[probe]())
-            if size <= self._max_broadcast_bytes:
-                joined = probing.join(F.broadcast(listed), "match_value", "left")
+            if probe in self._large:
+                joined = salted_lookup(probing, listed, "match_value", SALTS, F.col("sequence_no"))
             else:
-                joined = salted_lookup(probing, listed, "match_value", F.col("sequence_no"), SALTS)
+                joined = probing.join(F.broadcast(listed), "match_value", "left")
             hits = F.col("hits").bitwiseOR(F.coalesce("bits", F.lit(0)))
             screened = joined.select(*events.columns, hits.alias("hits"))
         return screened
 
+    def close(self) -> None:
+        for probe in self._large:
+            self._lists[probe].unpersist()
+        self._files.discard(self._own_folder)
+
     def matched(self, check: Check) -> Column:
         return F.col("hits").bitwiseAND(self._bit(check)) != 0
 
+    def _listed(self, check: Check, snapshots: Snapshots) -> DataFrame:
+        values = check.values(snapshots.latest(check.dataset).select(*check.columns))
+        return values.select(
+            "match_value", F.lit(self._bit(check)).alias("bits"), F.lit(check.probe).alias("probe")
+        )
+
     def _bit(self, check: Check) -> int:
         return 1 << self.checks.index(check)

@@ -8,6 +8,7 @@ import itertools
 import logging
 import time
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import closing
 from datetime import date, datetime
 from functools import partial
 from zoneinfo import ZoneInfo
@@ -22,7 +23,6 @@ from tenderlens.sources.files import Files
 from tenderlens.sources.partitioned import replace_partitions
 from tenderlens.sources.scratch import materialize_if_any, temporary_scratch
 from tenderlens.sources.snapshots import Snapshots
-from tenderlens.sources.versioned import VersionedTable
 from tenderlens.streaming import alerts, messages
 from tenderlens.streaming.checks import CHECKS, Screen
 from tenderlens.streaming.contracts import STORED_SCHEMA
@@ -72,27 +72,51 @@ def refresh_contracts(spark: SparkSession, landed: str, contracts: str, day: dat
     return True
 
 
-def refresh_alerts(
-    snapshots: Snapshots, contracts: str, results: str, table: VersionedTable, day: date
-) -> bool:
-    """Screen a day's contracts against the latest lists; false if it has none.
+class AlertRefresh:
+    """Recomputes a day's alerts. Every cycle looks up the latest lists and the day's files anew.
 
-    Replaces that day's JSON results and the whole content of the serving table.
+    Reducing the lists is the costly part, so that is redone only when their files have changed.
     """
-    spark = snapshots.spark
-    events = _read_day(spark, contracts, day, STORED_SCHEMA, "parquet")
-    if events is None:
-        return False
-    with temporary_scratch(spark):
-        screen = Screen(snapshots, list(CHECKS.values()))
-        states = materialize_if_any(alerts.contract_states(events, screen), "states")
-        if states is None:
+
+    def __init__(self, snapshots: Snapshots, contracts: str, results: str, serving: str):
+        self.snapshots = snapshots
+        self.contracts = contracts
+        self.results = results
+        self.table = alerts.alert_table(snapshots.spark, serving)
+        self._screen: Screen | None = None
+        self._list_files: set[str] = set()
+
+    def run(self, day: date) -> bool:
+        """Replace the day's JSON results and the whole serving table; false without contracts."""
+        spark = self.snapshots.spark
+        events = _read_day(spark, self.contracts, day, STORED_SCHEMA, "parquet")
+        if events is None:
             return False
-        rows = alerts.alert_rows(states, screen)
-        replace_partitions(rows.withColumn("event_date", F.lit(day)), results, ["event_date"], "json")
-        set_aside = partial(alerts.quarantine(spark, table.path).write, batch_id=day.toordinal())
-        table.replace(fitting_rows(rows, ALERT_TABLE, set_aside))
-    return True
+        screen = self._latest_screen()
+        with temporary_scratch(spark):
+            states = materialize_if_any(alerts.contract_states(events, screen), "states")
+            if states is None:
+                return False
+            rows = alerts.alert_rows(states, screen)
+            dated = rows.withColumn("event_date", F.lit(day))
+            replace_partitions(dated, self.results, ["event_date"], "json")
+            quarantine = alerts.quarantine(spark, self.table.path)
+            set_aside = partial(quarantine.write, batch_id=day.toordinal())
+            self.table.replace(fitting_rows(rows, ALERT_TABLE, set_aside))
+        return True
+
+    def close(self) -> None:
+        if self._screen:
+            self._screen.close()
+            self._screen = None
+
+    def _latest_screen(self) -> Screen:
+        latest = [self.snapshots.latest(check.dataset) for check in CHECKS.values()]
+        files = {file for snapshot in latest for file in snapshot.inputFiles()}
+        if not self._screen or files != self._list_files:
+            self.close()
+            self._screen, self._list_files = Screen(self.snapshots, CHECKS.values()), files
+        return self._screen
 
 
 def run_contract_refresh(
@@ -120,9 +144,8 @@ def run_alert_refresh(
     cycles: Iterable | None = None,
 ) -> None:
     """Keep refreshing the alerts of ``day``, or of whichever day it is."""
-    snapshots, table = Snapshots(spark, sources), alerts.alert_table(spark, serving)
-    refresh = partial(refresh_alerts, snapshots, contracts, results, table)
-    repeat(lambda: refresh(day or today()), pause_seconds, cycles)
+    with closing(AlertRefresh(Snapshots(spark, sources), contracts, results, serving)) as refresh:
+        repeat(lambda: refresh.run(day or today()), pause_seconds, cycles)
 
 
 def _read_day(

@@ -33,10 +33,18 @@ CATCH_UP = Pace()
 
 
 class StreamJob:
-    """Queries that belong together: when one of them fails, all stop."""
+    """Queries that belong together: when one of them fails, all stop.
 
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
+    ``release`` frees what the queries needed, once they have stopped.
+    """
+
+    def __init__(self, *queries: StreamingQuery, release: Callable[[], None] | None = None):
+        self.queries = list(queries)
+        self._releases = [release] if release else []
+
+    def adopt(self, other: "StreamJob") -> None:
+        self.queries += other.queries
+        self._releases += other._releases
 
     def wait(self) -> None:
         """Block until all have ended, raising the first failure as soon as it happens."""
@@ -55,6 +63,8 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        while self._releases:
+            self._releases.pop()()
 
 
 def read_files(

@@ -73,7 +73,8 @@ def start_buyer_totals(
             rows.count()
         upsert_by_day(table, rows, F.struct("id_nit_entidad", "window_start"), batch_id)
 
-    return StreamJob(for_each_batch(_flat(totals, BUYER_TOTALS_SCHEMA), publish, checkpoint, pace))
+    query = for_each_batch(_flat(totals, BUYER_TOTALS_SCHEMA), publish, checkpoint, pace)
+    return StreamJob(query, release=screen.close)
 
 
 def buyer_totals_table(spark: SparkSession, output: str) -> VersionedTable:

@@ -10,6 +10,7 @@ from tenderlens.plans import queries as plans
 from tenderlens.plans import sql as plans_sql
 from tenderlens.reports import queries as reports
 from tenderlens.reports import sql as reports_sql
+from tenderlens.reports.competition import related_bidders
 from tenderlens.serving import queries as serving
 from tenderlens.serving import sql as serving_sql
 from tenderlens.sources.archive import Archive
@@ -133,6 +134,12 @@ def test_result(spark, archive, query):
     assert compared > 0
 
 
+def test_related_bidders_with_every_widest_bidder_set_aside(spark, archive):
+    loads = Archive(spark, archive).loads([datasets.OFFERS, datasets.REGISTRY])
+    related = related_bidders(*loads.values(), few_representatives=0)
+    assert_matches_sql(related, archive, reports_sql.RELATED_BIDDERS)
+
+
 @pytest.mark.parametrize("query", SENSITIVE_TO_NO_INPUT, ids=lambda query: query.__name__)
 def test_result_without_input(spark, empty_archive, query):
     assert_matches_sql(query(spark, empty_archive), empty_archive, STATEMENTS[query])

@@ -10,7 +10,12 @@ from tenderlens.cleaning.datasets import DELIVERIES, OFFERS, PROCESSES, REGISTRY
 from tenderlens.indicators.catalog import INDICATORS
 from tenderlens.indicators.job import run_indicator
 from tenderlens.indicators.results import read_results
-from tenderlens.serving.publishing import SchemaViolation, load_checked, publish_results
+from tenderlens.serving.publishing import (
+    SchemaViolation,
+    indicator_table,
+    load_checked,
+    publish_results,
+)
 from tenderlens.serving.schemas import ALERT_TABLE, INDICATOR_TABLE
 from tenderlens.sources.snapshots import MissingSnapshot, Snapshots
 from tenderlens.sources.versioned import VersionedTable
@@ -131,7 +136,7 @@ def test_a_row_that_does_not_fit_leaves_the_table_as_it_was(spark, tmp_path, pub
     publish(CUT)
     with pytest.raises(SchemaViolation):
         publish(date(2024, 4, 7), **fault)
-    served = VersionedTable(spark, f"{tmp_path}/serving", INDICATOR_TABLE.struct).read()
+    served = indicator_table(spark, f"{tmp_path}/serving").read()
     assert tuples(served) == [("group", "name", 1, 2, None, None, CUT)]
 
 

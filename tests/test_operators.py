@@ -8,8 +8,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlens.operators.combine import lookup, salted_lookup
-from tenderlens.operators.dedupe import keep_greatest
+from tenderlens.operators.combine import lookup, salted, salted_lookup
+from tenderlens.operators.dedupe import keep_first, keep_greatest
 from tenderlens.operators.graph import connected_components, nearest_sources
 from tenderlens.operators.intervals import covering_periods
 from tenderlens.operators.overlap import shared_groups
@@ -47,10 +47,14 @@ def test_lookup_matches_nulls_only_on_request(spark):
 
 
 def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        table = frame(spark, "key string, found boolean", [("hot", True), ("1", True)])
-        joined = salted_lookup(skewed_rows(spark, 300), table, "key", F.col("id"), 8)
+    table = frame(spark, "key string, found boolean", [("hot", True), ("1", True)])
+    cached = salted(table, "key", 8).persist()
+    cached.count()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(skewed_rows(spark, 300), cached, "key", 8, F.col("id"))
         rows = tuples(joined.select("key", "found", F.spark_partition_id()))
+        assert final_plan(joined).partition("InMemoryTableScan")[0].count("Exchange") == 1
+    cached.unpersist()
     assert Counter(found for _, found, _ in rows) == {True: 101, None: 199}
     assert len({task for key, _, task in rows if key == "hot"}) > 1
 
@@ -63,7 +67,13 @@ def test_keep_greatest_ignores_layout_and_reduces_before_the_shuffle(spark):
         )
         kept = keep_greatest(rows.toDF("key", "first", "second"), ["key"], ["first", "second"])
         assert tuples(kept) == [(None, 0, None), ("a", 1, "é")]
-    assert "row_number(), 1, Partial" in final_plan(kept)
+    assert "partial_max" in final_plan(kept)
+
+
+def test_keep_first_reduces_before_the_shuffle(spark):
+    kept = keep_first(skewed_rows(spark, 30), ["key"], [F.desc("id")], count=2)
+    assert "row_number(), 2, Partial" in final_plan(kept)
+    assert tuples(kept.where("key = 'hot'"), "id") == [(24,), (27,)]
 
 
 def test_number_rows_counts_across_ranges(spark):

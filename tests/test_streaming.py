@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -218,18 +218,25 @@ def test_ingest_keeps_amounts_exact_and_sets_broken_lines_aside(spark, zones):
     assert tuples(spark.read.json(zones.errors), "reason", "payload") == [("malformed", lines[1])]
 
 
-def test_a_refresh_replaces_one_day_of_results_and_the_whole_table(spark, lists, zones):
-    table, next_day = alerts.alert_table(spark, zones.serving), CUT + timedelta(days=1)
-    locations = (Snapshots(spark, lists), zones.contracts, zones.results, table)
-    assert not refresh.refresh_alerts(*locations, CUT)
+def test_a_refresh_replaces_one_day_of_results_and_the_whole_table(spark, zones, tmp_path):
+    snapshots, next_day = Snapshots(spark, f"{tmp_path}/typed"), CUT + timedelta(days=1)
+    for check in CHECKS.values():
+        Path(snapshots.path(check.dataset)).mkdir(parents=True)
+    job = refresh.AlertRefresh(snapshots, zones.contracts, zones.results, zones.serving)
+    assert not job.run(CUT)
     assert not Path(zones.results).exists()
-    land([event(1)], f"{zones.contracts}/event_date={CUT}/morning")
-    land([event(2)], f"{zones.contracts}/event_date={next_day}")
-    for day in (CUT, next_day, next_day):
-        assert refresh.refresh_alerts(*locations, day)
-    assert tuples(table.read().groupBy("id_no_contrato").count()) == [("C2", 7)]
-    stored = spark.read.json(zones.results).groupBy("id_no_contrato").count()
-    assert tuples(stored) == [("C1", 7), ("C2", 7)]
+
+    land([event(1, id_nit_proveedor="9")], f"{zones.contracts}/event_date={CUT}/morning")
+    land([event(2, id_nit_proveedor="9")], f"{zones.contracts}/event_date={next_day}")
+    assert job.run(CUT) and job.run(next_day)
+    snapshots.write(EXPOSED_PERSONS, cleaned(spark, EXPOSED_PERSONS, [{"id_nit_pep": "9"}]), CUT)
+    assert job.run(next_day)
+
+    verdicts = ("id_no_contrato", "tipo_alerta_irregularidad")
+    latest = [("C2", "No", 7), ("C2", "Si", 1)]
+    assert tuples(job.table.read().groupBy(*verdicts).count()) == latest
+    stored = spark.read.json(zones.results).groupBy(*verdicts).count()
+    assert tuples(stored) == [("C1", "No", 8), *latest]
 
 
 def test_a_failing_cycle_is_retried_a_limited_number_of_times(monkeypatch):

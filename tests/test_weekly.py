@@ -8,11 +8,10 @@ from tenderlens.indicators.sql import ALL_INDICATORS
 from tenderlens.plans import weekly
 from tenderlens.reports.sql import PROCESS_FLAGS
 from tenderlens.serving import dashboard
-from tenderlens.serving.schemas import INDICATOR_TABLE
+from tenderlens.serving.publishing import indicator_table
 from tenderlens.serving.sql import as_published
 from tenderlens.sources.landing import IncompleteExport, LandedExport
 from tenderlens.sources.snapshots import Snapshots
-from tenderlens.sources.versioned import VersionedTable
 from tests.downloads import land_archive, land_csv
 from tests.support import CUT, assert_matches_sql, settings
 
@@ -31,7 +30,7 @@ def test_nothing_starts_until_every_export_has_landed(spark, zones, tmp_path):
 
 def test_a_failed_run_publishes_nothing_and_can_be_resumed(spark, archive, zones, monkeypatch):
     land_archive(archive, zones.landing)
-    serving = VersionedTable(spark, zones.serving, INDICATOR_TABLE.struct)
+    serving = indicator_table(spark, zones.serving)
     started, run_indicator = [], weekly.run_indicator
 
     def failing_at_first(spark, name, *arguments, **options):
@@ -61,7 +60,7 @@ def test_running_twice_from_the_command_line_and_reporting(spark, archive, zones
         for _ in range(2):
             cli.main(["weekly", *locations, f"--run-date={CUT}"])
         cli.main(["report", "--report=process_risk_flags", *report])
-    served = VersionedTable(spark, zones.serving, INDICATOR_TABLE.struct).read()
+    served = indicator_table(spark, zones.serving).read()
     assert_matches_sql(served, archive, as_published(ALL_INDICATORS))
     assert_matches_sql(Snapshots(spark, zones.snapshots).all_loads(PROCESSES), archive, TYPED_PROCESSES)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/flags"), archive, PROCESS_FLAGS)
