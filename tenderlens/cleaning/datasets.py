@@ -2,7 +2,7 @@
 
 Each field gives the snapshot's column, the header under which the public portal publishes it
 (spelling slips included) and its cleaning rule. These are the columns that jobs rely on; the
-other fields of a wide export are loaded on request and typed by their names.
+other fields of a wide export are named after their headers and typed by those names.
 """
 
 from pyspark.sql import functions as F
@@ -121,6 +121,7 @@ REGISTRY = Dataset(
     ),
     partition_by=("tipo_estado_matricula",),
     date_rule=rules.REGISTER_DATE,
+    other_rules=(("nombre|primer|segundo|sigla|(id_)?inscripcion", rules.NAME),),
 )
 
 EXPOSED_PERSONS = Dataset(
@@ -181,6 +182,10 @@ UNFINISHED_WORKS = Dataset(
         Field("numero_longitud_inicial", "LONGITUDINICIAL_2000", rules.MEASURE),
     ),
     date_rule=rules.ISO_DATE,
+    other_rules=(
+        ("(numero_)?(area|latitud|longitud)", rules.MEASURE),
+        ("nit_2001|id_nit_entidad", rules.DECORATED_ID),
+    ),
 )
 
 FISCAL_LIABILITIES = Dataset(

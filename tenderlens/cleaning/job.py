@@ -20,13 +20,15 @@ def run_cleaning(
     *,
     export_format: ExportFormat = ExportFormat.CSV,
     field_names: Mapping[str, str] | None = None,
-    keep_other_fields: bool = False,
+    keep_other_fields: bool = True,
     wait_seconds: float = 0,
 ) -> DataFrame:
     """Clean a load from the landing zone ``source`` into the snapshot zone ``destination``.
 
     The job starts only once the load's success marker exists, waiting up to ``wait_seconds``
-    for it. A rerun replaces the partitions it writes and no others. Returns the stored rows.
+    for it. A rerun replaces the partitions it writes and no others. Returns the stored rows
+    in the declared columns. Keeping the other fields of a JSON load takes an extra pass over
+    it, to learn their names.
     """
     export = LandedExport(source, DATASETS[dataset], cut_date, export_format)
     export.await_marker(spark, wait_seconds)

@@ -14,8 +14,8 @@ from tenderlens.cleaning.rules import Rule
 CUT_DATE = "fecha_corte_datos"
 
 # How the names of undeclared columns begin when they hold a date or money.
-_DATE_NAME = re.compile(r"fecha(?!_anio)")
-_AMOUNT_NAME = re.compile(r"(monto|valor|saldo|presupuesto|recursos|sistema_general)(_|$)")
+_DATE_NAME = "fecha(?!_anio)"
+_AMOUNT_NAME = "(monto|valor|saldo|presupuesto|recursos|sistema_general)(_|$)"
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,16 @@ class Derived:
 class Dataset:
     """An export and its snapshot.
 
-    ``partition_by`` adds levels below the cut date, ``keep`` selects rows by their raw text,
-    and ``date_rule`` reads the dates of fields that are loaded without being declared.
+    ``partition_by`` adds levels below the cut date, and ``keep`` selects rows by their raw text.
+    Fields that are not declared are typed by how their names begin: dates by ``date_rule``,
+    money as amounts, and the patterns in ``other_rules`` as given there.
     """
 
     name: str
     fields: tuple[Field, ...]
     partition_by: tuple[str, ...] = ()
     date_rule: Rule = rules.MONTH_FIRST_DATE
+    other_rules: tuple[tuple[str, Rule], ...] = ()
     derived: tuple[Derived, ...] = ()
     keep: Callable[[], Column] | None = None
 
@@ -73,9 +75,8 @@ class Dataset:
         for field in self.fields:
             if field.column == column:
                 return field.rule
-        if _DATE_NAME.match(column):
-            return self.date_rule
-        return rules.AMOUNT if _AMOUNT_NAME.match(column) else rules.TEXT
+        by_name = (*self.other_rules, (_DATE_NAME, self.date_rule), (_AMOUNT_NAME, rules.AMOUNT))
+        return next((rule for start, rule in by_name if re.match(start, column)), rules.TEXT)
 
 
 def column_name_for(header: str) -> str:

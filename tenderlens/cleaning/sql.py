@@ -11,7 +11,8 @@ def text(column: str) -> str:
 
 def number(value: str, data_type: str = "DECIMAL(30, 3)") -> str:
     numeral = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"CASE WHEN regexp_full_match({value}, '{numeral}') THEN try_cast({value} AS {data_type}) END"
+    valid = f"regexp_full_match({value}, '{numeral}')"
+    return f"CASE WHEN {valid} THEN try_cast({value} AS {data_type}) END"
 
 
 def moment(value: str, shape: str, layout: str, data_type: str = "TIMESTAMP") -> str:

@@ -67,7 +67,7 @@ OPTIONS = {
     "export_format": {"type": ExportFormat, "choices": list(ExportFormat)},
     "formats": {"type": _formats, "help": "dataset=format,... for exports that are not CSV"},
     "field_names": {"action": _Mapping, "metavar": "COLUMN=FIELD", "help": "may be repeated"},
-    "keep_other_fields": {"action": "store_true"},
+    "keep_other_fields": {"action": "store_false", "help": "drop the fields that no job uses"},
     "wait_seconds": {"type": float, "help": "how long to wait for success markers"},
     "distinct_list": {"action": "store_true"},
     "resume": {"action": "store_true", "help": "skip the steps that had finished"},
@@ -77,11 +77,16 @@ OPTIONS = {
         "help": "publish counts as 64-bit integers",
     },
     "names": {"nargs": "+", "choices": CHECKS, "help": "the checks to run; all by default"},
+    "bare": {"action": "store_true", "help": "lines are contracts without an envelope"},
     "lateness": {"help": "an interval such as '5 minutes'"},
     "pause_seconds": {"type": float},
     "cycles": {"type": lambda count: range(int(count)), "help": "stop after this many"},
 }
-FLAGS = {"table_schema": "--long-counts", "field_names": "--field"}
+FLAGS = {
+    "field_names": "--field",
+    "keep_other_fields": "--declared-only",
+    "table_schema": "--long-counts",
+}
 
 
 def _weekly(spark: SparkSession, landing, snapshots, results, serving, **options) -> DataFrame:
@@ -124,18 +129,24 @@ COMMANDS = {
     "merge-registry": (run_registry_merge, "sources destination"),
     "report": (_report, "report source destination day"),
     "deliver": (_deliver, "source delivered errors checkpoint pace"),
-    "ingest": (messages.start_ingest, "landed contracts errors checkpoint pace"),
+    "ingest": (messages.start_ingest, "landed contracts errors checkpoint bare pace"),
     "alerts": (alerts.start_alerts, "contracts sources results serving checkpoint names pace"),
     "chain": (_chain, "source sources destination pace"),
     "dedupe": (dedupe.start_deduplication, "contracts output checkpoint pace"),
     "buyer-totals": (totals.start_buyer_totals, "contracts sources output checkpoint pace"),
     "final-totals": (totals.start_final_totals, "contracts output checkpoint lateness pace"),
-    "screen-on-arrival": (reloading.start_list_screening, "contracts sources output checkpoint pace"),
+    "screen-on-arrival": (
+        reloading.start_list_screening,
+        "contracts sources output checkpoint pace",
+    ),
     "running-concentration": (
         running.start_running_concentration,
         "contracts sources output checkpoint pace",
     ),
-    "refresh-contracts": (refresh.run_contract_refresh, "landed contracts day pause_seconds cycles"),
+    "refresh-contracts": (
+        refresh.run_contract_refresh,
+        "landed contracts day pause_seconds cycles",
+    ),
     "refresh-alerts": (
         refresh.run_alert_refresh,
         "contracts sources results serving day pause_seconds cycles",

@@ -123,7 +123,7 @@ INDICATORS = {
         list_indicator(
             labels.SENSITIVE_POSTS,
             measures.award_and_entry_pairs(watchlists.POST),
-            ("id_nit_proveedor", "monto_precio_base"),
+            ("id_nit_proveedor", measures.PRICE),
         ),
         list_indicator(
             labels.CANCELLED_CONTRACTORS,
@@ -135,7 +135,7 @@ INDICATORS = {
             labels.DELIVERY_SHORTFALLS,
             measures.delivery_shortfalls,
             {
-                PROCESSES: ("id_proceso", "id_nit_proveedor", "monto_precio_base", "nombre_contrato"),
+                PROCESSES: ("id_proceso", "id_nit_proveedor", measures.PRICE, "nombre_contrato"),
                 DELIVERIES: ("id_contrato", "cant_recibir", "cant_recibida"),
             },
         ),

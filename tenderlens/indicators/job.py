@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,15 +67,15 @@ def run_backfill(
 
 def shared_current_rows(processes: DataFrame, key: str) -> DataFrame:
     """Deduplicate the processes once on behalf of all indicators that do so by ``key``."""
-    users = [indicator for indicator in INDICATORS.values() if indicator.one_row_per == key]
-    order = [c for c in RECENCY if any(c in indicator.inputs[PROCESSES] for indicator in users)]
+    users = [name for name, indicator in INDICATORS.items() if indicator.one_row_per == key]
+    order = [column for column in RECENCY if column in input_columns(users)[PROCESSES]]
     return materialize(keep_greatest(processes, [key], order), "current-rows")
 
 
 def evaluate_all(loads: Mapping[Dataset, DataFrame], run_date: date) -> DataFrame:
     """The ten result rows of cleaned loads, without storing them."""
     processes = loads[PROCESSES]
-    shared = run_each(processes.sparkSession, lambda k: shared_current_rows(processes, k), DEDUPE_KEYS)
+    shared = run_each(processes.sparkSession, partial(shared_current_rows, processes), DEDUPE_KEYS)
     current = dict(zip(DEDUPE_KEYS, shared))
     return union_all(
         indicator.evaluate(loads, run_date, current.get(indicator.one_row_per))
@@ -82,6 +83,14 @@ def evaluate_all(loads: Mapping[Dataset, DataFrame], run_date: date) -> DataFram
     )
 
 
+def input_columns(names: Iterable[str] = tuple(INDICATORS)) -> dict[Dataset, list[str]]:
+    """The datasets that some indicators read, each with the columns that they read of it."""
+    columns: dict[Dataset, list[str]] = {}
+    for name in names:
+        for dataset, needed in INDICATORS[name].inputs.items():
+            columns[dataset] = list(dict.fromkeys([*columns.get(dataset, ()), *needed]))
+    return columns
+
+
 def input_datasets() -> list[Dataset]:
-    """Every dataset that some indicator reads."""
-    return list(dict.fromkeys(d for indicator in INDICATORS.values() for d in indicator.inputs))
+    return list(input_columns())

@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlens.cleaning.datasets import PROCESSES
 from tenderlens.indicators import watchlists
 from tenderlens.indicators.catalog import INDICATORS
 from tenderlens.indicators.job import (
     WITH_HISTORY,
     evaluate_all,
-    input_datasets,
+    input_columns,
     run_backfill,
     run_indicator,
 )
 from tenderlens.indicators.results import read_results
 from tenderlens.operators.combine import union_all
 from tenderlens.sources.archive import Archive
-from tenderlens.sources.scratch import scratch_folder
+from tenderlens.sources.scratch import materialize, scratch_folder
 
 
 def _run(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,23 +78,23 @@ def fiscal_liability(spark: SparkSession, folder: str) -> DataFrame:
 def all_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """All ten result rows straight from the archive, for a look at it without a weekly run."""
     archive = Archive(spark, folder)
-    return evaluate_all(archive.loads(input_datasets()), archive.cut_date)
+    columns = input_columns()
+    loads = archive.loads(columns)
+    loads[PROCESSES] = materialize(loads[PROCESSES].select(columns[PROCESSES]), "processes")
+    return evaluate_all(loads, archive.cut_date)
 
 
 def persons_counted_once(spark: SparkSession, folder: str) -> DataFrame:
     """The two indicators on persons, without the double counting of those listed repeatedly."""
     archive = Archive(spark, folder)
-    chosen = (INDICATORS[name].with_distinct_list() for name in ("exposed_persons", "sensitive_posts"))
+    names = ("exposed_persons", "sensitive_posts")
+    chosen = [INDICATORS[name].with_distinct_list() for name in names]
     return union_all(one.evaluate(archive.loads(one.inputs), archive.cut_date) for one in chosen)
 
 
 def backfill_results(archive: Archive) -> str:
     """Run the backfill on an archive and return the folder of its results."""
-    columns = {}
-    for name in WITH_HISTORY:
-        for dataset, needed in INDICATORS[name].inputs.items():
-            columns[dataset] = (*columns.get(dataset, ()), *needed)
-    snapshots = archive.to_snapshots(columns, all_loads=True)
+    snapshots = archive.to_snapshots(input_columns(WITH_HISTORY), all_loads=True)
     results = scratch_folder(archive.spark, "results")
     run_backfill(archive.spark, snapshots.location, results)
     return results

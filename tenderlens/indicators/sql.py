@@ -120,7 +120,9 @@ def _inactive_suppliers(load: str) -> str:
             PARTITION BY id_nit_proveedor
             ORDER BY fecha_actualizacion DESC, monto_precio_base DESC, id_proceso DESC) = 1
     """
-    tallies = f"SELECT count(*), count(id_proceso), sum(monto_precio_base), {_ALL_ROWS} FROM ({hits})"
+    tallies = f"""
+        SELECT count(*), count(id_proceso), sum(monto_precio_base), {_ALL_ROWS} FROM ({hits})
+    """
     return _result("otros indicadores", "contratos con proveedores inactivos", tallies, load)
 
 

@@ -79,7 +79,9 @@ NAME_LISTS = (FINED, WORKS, FISCAL)
 WATCHLISTS = ID_LISTS + NAME_LISTS
 
 
-def stack(inputs: Mapping[Dataset, DataFrame], lists: Iterable[Watchlist] = WATCHLISTS) -> DataFrame:
+def stack(
+    inputs: Mapping[Dataset, DataFrame], lists: Iterable[Watchlist] = WATCHLISTS
+) -> DataFrame:
     """Several lists as one table with a row per ``list_name`` and ``match_value``."""
     return union_all(
         watchlist.entries(inputs[watchlist.dataset]).select(

@@ -48,7 +48,9 @@ def score_cancellation_risk(
         # With one outcome or none there is nothing to tell apart: use the smoothed share.
         score = F.lit((cancellations + 1) / (count + 2))
     else:
-        learner = LogisticRegression(regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-5)
+        learner = LogisticRegression(
+            regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-5
+        )
         model = learner.fit(past.withColumn("label", F.col("cancelled").cast("double")))
         score = 1 / (1 + F.exp(-features.linear_score(model)))
     return new.select("id_proceso", "cancelled", score.alias("risk_score"))

@@ -60,7 +60,9 @@ def category(column: str) -> Column:
 
 def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hash columns into ``features``: no vocabulary to collect, and unseen values do no harm."""
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(columns), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=list(columns), outputCol="features"
+    )
     return hasher.transform(rows)
 
 

@@ -17,7 +17,9 @@ PRIOR_ROWS = 1.0
 OUTLIER_RANGES = 2.0
 
 
-def estimate_prices(processes: DataFrame, split_date: date = features.DEFAULT_SPLIT_DATE) -> DataFrame:
+def estimate_prices(
+    processes: DataFrame, split_date: date = features.DEFAULT_SPLIT_DATE
+) -> DataFrame:
     """Regress log prices of earlier processes on what is bought, how, and for how long.
 
     Returns each priced process from ``split_date`` on with its ``expected_price`` and the
@@ -48,9 +50,8 @@ def estimate_prices(processes: DataFrame, split_date: date = features.DEFAULT_SP
         )
         labelled = past.withColumn("label", features.clamped(F.col("log_price"), low, high))
         expected = F.exp(features.linear_score(learner.fit(labelled)))
-    return new.select(
-        "id_proceso", price, expected.alias("expected_price"), (price / expected).alias("price_ratio")
-    )
+    estimates = new.select("id_proceso", price, expected.alias("expected_price"))
+    return estimates.withColumn("price_ratio", price / F.col("expected_price"))
 
 
 def _plausible_range(past: DataFrame) -> tuple[int, float, float]:
@@ -58,7 +59,11 @@ def _plausible_range(past: DataFrame) -> tuple[int, float, float]:
     # Prices span at most thirty digits, so the histogram has at most 700 steps.
     steps = sorted(
         past.groupBy(F.floor(F.col("log_price") * 10))
-        .agg(F.count("*").alias("rows"), F.min("log_price").alias("low"), F.max("log_price").alias("high"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("log_price").alias("low"),
+            F.max("log_price").alias("high"),
+        )
         .collect()
     )
     if not steps:

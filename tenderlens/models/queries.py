@@ -24,5 +24,6 @@ def expected_price_model(spark: SparkSession, folder: str, day: date | None = No
 
 def supplier_segments(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Every supplier in a segment of like behaviour, with the unusual segments marked."""
-    loads = open_loads(spark, folder, day).loads([PROCESSES, OFFERS, DELIVERIES, CANCELLED_CONTRACTS])
+    source = open_loads(spark, folder, day)
+    loads = source.loads([PROCESSES, OFFERS, DELIVERIES, CANCELLED_CONTRACTS])
     return segment_suppliers(supplier_behaviour(*loads.values()))

@@ -57,7 +57,10 @@ def segment_suppliers(behaviour: DataFrame, segments: int = 8) -> DataFrame:
     moments = behaviour.agg(
         *(F.array(F.round(F.avg(t), 6), F.round(F.stddev_pop(t), 6)) for t in traits.values())
     ).first()
-    scores = [(t - (mean or 0)) / (spread or 1) for t, (mean, spread) in zip(traits.values(), moments)]
+    scores = [
+        (trait - (mean or 0)) / (spread or 1)
+        for trait, (mean, spread) in zip(traits.values(), moments)
+    ]
     points = behaviour.withColumn("scores", F.array(*scores))
     points = points.withColumn("features", array_to_vector("scores"))
 

@@ -14,7 +14,12 @@ from tenderlens.sources.versioned import VersionedTable
 
 REGISTRATION = ("id_camara", "id_matricula_mercantil")
 # A load may hold a stale row beside the new one; the greatest in this order counts.
-FRESHNESS = ("fecha_actualizacion", "tipo_estado_matricula", "id_nit_rep_leg", "nombre_razon_social")
+FRESHNESS = (
+    "fecha_actualizacion",
+    "tipo_estado_matricula",
+    "id_nit_rep_leg",
+    "nombre_razon_social",
+)
 DETAILS = ("nombre_razon_social", "tipo_estado_matricula", "id_nit_rep_leg", "fecha_actualizacion")
 
 CURRENT_SCHEMA = StructType(
@@ -48,14 +53,26 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     ).where(F.col("change_kind").isNotNull())
 
 
+def apply_correction(snapshots: Snapshots, correction: DataFrame) -> DataFrame:
+    """Replace the stored partitions that ``correction`` has rows for, and no others.
+
+    Returns the rows, and those with a date of cancellation, now in each partition.
+    """
+    snapshots.write(REGISTRY, correction)
+    return (
+        snapshots.all_loads(REGISTRY)
+        .groupBy(CUT_DATE, *REGISTRY.partition_by)
+        .agg(F.count("*").alias("row_count"), F.count("fecha_cancelacion").alias("dated_rows"))
+    )
+
+
 def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
     """Insert a load's new registrations and replace the known ones; absent ones stay.
 
     The latest cut date wins, so merging a load twice, or out of turn, does no harm.
     """
-    incoming = load.dropna(subset=REGISTRATION).select(
-        *REGISTRATION, *DETAILS, F.col(CUT_DATE).alias("first_cut"), F.col(CUT_DATE).alias("last_cut")
-    )
+    cuts = [F.col(CUT_DATE).alias(name) for name in ("first_cut", "last_cut")]
+    incoming = load.dropna(subset=REGISTRATION).select(*REGISTRATION, *DETAILS, *cuts)
     merged = grouped(current.unionByName(incoming), *REGISTRATION).agg(
         F.max(F.struct("last_cut", *FRESHNESS)).alias("row"), F.min("first_cut").alias("first_cut")
     )

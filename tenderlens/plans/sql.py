@@ -19,19 +19,6 @@ LATEST_PARTIES = f"""
     QUALIFY fecha_corte_datos = max(fecha_corte_datos) OVER (PARTITION BY dataset)
 """
 
-PARTITIONS_AFTER_RELOAD = f"""
-    WITH stored AS (
-        SELECT *, (fecha_corte_datos = DATE '2024-03-24' AND tipo_estado_matricula = 'CANCELADA')
-                  IS TRUE AS corrected
-        FROM ({TYPED_REGISTRY})),
-    correction AS (SELECT DISTINCT * FROM stored WHERE corrected AND fecha_cancelacion IS NOT NULL)
-    SELECT fecha_corte_datos, tipo_estado_matricula, count(*) AS row_count,
-           count(fecha_cancelacion) AS dated_rows
-    FROM (SELECT * FROM stored WHERE NOT (corrected AND EXISTS (SELECT 1 FROM correction))
-          UNION ALL SELECT * FROM correction)
-    GROUP BY ALL
-"""
-
 _REGISTRATIONS = f"""
     SELECT * FROM ({TYPED_REGISTRY})
     WHERE id_camara IS NOT NULL AND id_matricula_mercantil IS NOT NULL

@@ -77,7 +77,8 @@ def run_weekly(
 
     def deduplicate(key: str) -> DataFrame:
         cleaned[PROCESSES].result()
-        return shared_current_rows(Snapshots(spark, zones.snapshots).as_of(PROCESSES, run_date), key)
+        processes = Snapshots(spark, zones.snapshots).as_of(PROCESSES, run_date)
+        return shared_current_rows(processes, key)
 
     def measure(name: str) -> None:
         indicator = INDICATORS[name]

@@ -120,11 +120,12 @@ def related_bidders(
         lookup(others, represented, BIDDER, how="inner")
         .groupBy(PURCHASE, representative, "widest")
         .agg(F.collect_list(BIDDER).alias("others"))
+        .where((F.size("others") > 1) | F.col("widest").isNotNull())
     )
     of_widest = represented.withColumn("widest", F.col(BIDDER))
     related = F.sort_array(F.array_compact(F.array_append("others", F.col(BIDDER))))
     return (
-        lookup(shared.where("size(others) > 1 OR widest IS NOT NULL"), of_widest, "widest", representative)
+        lookup(shared, of_widest, "widest", representative)
         .select(
             PURCHASE,
             representative,

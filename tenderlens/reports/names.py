@@ -18,6 +18,7 @@ from tenderlens.sources.scratch import materialize
 # In names shorter than this, one different letter is more often another name than a typo.
 MIN_FOLDED_LENGTH = 8
 
+MENTION = ("source", "source_id", "source_name")
 # Where suppliers are mentioned: the columns that may hold the tax id, and the name.
 MENTIONS = {
     datasets.PROCESSES: (("id_nit_proveedor",), "nombre_proveedor"),
@@ -77,7 +78,7 @@ def resolve_identities(loads: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
     usual = keep_first(spellings, ["supplier_key"], [F.desc("uses"), F.asc("supplier_name")])
     return lookup(resolved, usual, "supplier_key").select(
-        "source", "source_id", "source_name", "source_rows", "supplier_key", "supplier_name", "matched_by"
+        *MENTION, "source_rows", "supplier_key", "supplier_name", "matched_by"
     )
 
 
@@ -104,7 +105,7 @@ def _mentions(loads: Mapping[Dataset, DataFrame]) -> DataFrame:
     is_name = ~F.col("source_name").isin(NOT_DEFINED.upper(), NOT_AWARDED.upper())
     mentions = (
         union_all(map(written, MENTIONS))
-        .groupBy("source", "source_id", "source_name")
+        .groupBy(*MENTION)
         .agg(F.count("*").alias("source_rows"))
         .withColumn("tax_id", base_tax_id("source_id"))
         .withColumn("name_key", F.when(is_name, empty_as_null(folded_name("source_name"))))
@@ -122,7 +123,9 @@ def _registered_tax_ids(registry: DataFrame) -> DataFrame:
     pairs = registry.select(
         base_tax_id("id_empresa").alias("tax_id"), base_tax_id("id_nit_empresa").alias("nit")
     )
-    ranges = pairs.groupBy("tax_id").agg(F.min("nit").alias("least"), F.max("nit").alias("greatest"))
+    ranges = pairs.groupBy("tax_id").agg(
+        F.min("nit").alias("least"), F.max("nit").alias("greatest")
+    )
     return ranges.where("least = greatest AND least != tax_id").select(
         "tax_id", F.col("least").alias("registered_as")
     )
@@ -149,12 +152,10 @@ def _keys_of_names(without_id: DataFrame, by_id: DataFrame) -> DataFrame:
         .when(F.isnull("least"), "near_name")
         .otherwise("name")
     )
-    matched = materialize(
-        exact.join(near, "name_key", "left").select(
-            "name_key", "uses", F.when(is_sole, owner).alias("owner"), matched_by.alias("matched_by")
-        ),
-        "names",
+    matched = exact.join(near, "name_key", "left").select(
+        "name_key", "uses", F.when(is_sole, owner).alias("owner"), matched_by.alias("matched_by")
     )
+    matched = materialize(matched, "names")
     ownerless = matched.where(F.col("matched_by") == "name_only").select("name_key", "uses")
     own_key = F.concat(F.lit("name:"), F.coalesce("usual_key", "name_key"))
     return matched.join(_usual_spellings(ownerless), "name_key", "left").select(

@@ -36,9 +36,8 @@ def flag_processes(loads: Mapping[Dataset, DataFrame]) -> DataFrame:
         ("id_nit_proveedor", watchlists.ID_LISTS),
     ):
         flagged = lookup(flagged, _memberships(loads, lists, column), column)
-    return flagged.fillna(False, FLAGS).select(
-        "id_proceso", *awards.AWARD_GROUP, PRICE, *FLAGS, _how_many(map(F.col, FLAGS)).alias("flag_count")
-    )
+    flagged = flagged.fillna(False, FLAGS).select("id_proceso", *awards.AWARD_GROUP, PRICE, *FLAGS)
+    return flagged.withColumn("flag_count", _how_many(map(F.col, FLAGS)))
 
 
 def supplier_profiles(flagged: DataFrame) -> DataFrame:

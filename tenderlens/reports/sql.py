@@ -123,7 +123,8 @@ INACTIVE_SUPPLIER_CASES = f"""
 
 DELIVERY_SHORTFALL_CASES = f"""
     SELECT short.*, id_proceso, id_nit_proveedor
-    FROM (SELECT id_contrato, count(*) AS delivery_rows, count(*) FILTER (missing > 0) AS short_rows,
+    FROM (SELECT id_contrato, count(*) AS delivery_rows,
+                 count(*) FILTER (missing > 0) AS short_rows,
                  (sum(missing) FILTER (missing > 0))::DECIMAL(30, 3) AS missing_quantity
           FROM (SELECT id_contrato, {number("cant_recibir")} - {number("cant_recibida")} AS missing
                 FROM ({TYPED_DELIVERIES}))
@@ -202,7 +203,8 @@ def _folded(name: str) -> str:
 
 
 NEAR_NAMES = f"""
-    SELECT list_name, supplier_name, listed_name, levenshtein(s.folded, l.folded)::INTEGER AS distance
+    SELECT list_name, supplier_name, listed_name,
+           levenshtein(s.folded, l.folded)::INTEGER AS distance
     FROM (SELECT DISTINCT nombre_proveedor AS supplier_name, {_folded("nombre_proveedor")} AS folded
           FROM ({TYPED_PROCESSES})) s
     JOIN (SELECT list_name, match_value AS listed_name, {_folded("match_value")} AS folded
@@ -215,7 +217,8 @@ NEAR_NAMES = f"""
 _ARCS = f"""
     SELECT DISTINCT unnest([id_nit_empresa, id_nit_rep_leg]) AS node,
            unnest([id_nit_rep_leg, id_nit_empresa]) AS neighbour
-    FROM ({TYPED_REGISTRY}) WHERE id_nit_empresa != 'No Definido' AND id_nit_rep_leg != 'No Definido'
+    FROM ({TYPED_REGISTRY})
+    WHERE id_nit_empresa != 'No Definido' AND id_nit_rep_leg != 'No Definido'
 """
 
 COMPANY_GROUPS = f"""

@@ -70,12 +70,11 @@ class TableSchema:
 
     def with_long_counts(self) -> "TableSchema":
         """The same table with 64-bit integers, for inputs beyond two billion rows."""
-        return TableSchema(
-            tuple(
-                replace(column, data_type=LongType()) if column.data_type == IntegerType() else column
-                for column in self.columns
-            )
-        )
+        widened = [
+            replace(column, data_type=LongType()) if column.data_type == IntegerType() else column
+            for column in self.columns
+        ]
+        return TableSchema(tuple(widened))
 
 
 def _given_and_typed(column: TableColumn, given_type: DataType | None) -> tuple[Column, Column]:

@@ -68,7 +68,7 @@ class LandedExport:
         self,
         spark: SparkSession,
         field_names: Mapping[str, str] | None = None,
-        keep_other_fields: bool = False,
+        keep_other_fields: bool = True,
     ) -> DataFrame:
         """The load's text under the snapshot's column names.
 

@@ -103,7 +103,10 @@ def _records(text: DataFrame) -> DataFrame:
     joined = (
         pieces.join(carried, list(_BLOCK))
         .groupBy("file", F.coalesce("start", "carried"))
-        .agg(F.array_join(in_order["value"], "\n").alias("value"), F.bool_or(is_header).alias("is_header"))
+        .agg(
+            F.array_join(in_order["value"], "\n").alias("value"),
+            F.bool_or(is_header).alias("is_header"),
+        )
     )
     whole = marked.where(is_whole).select("value", is_header.alias("is_header"))
     return whole.unionByName(joined.select("value", "is_header"))

@@ -80,7 +80,8 @@ class VersionedTable:
         kept = {name: old for name, old in previous.folders.items() if name not in replaced}
         if clashes := kept.keys() & values:
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(clashes)}")
-        self._commit(previous, kept, {value: f"{folder}/part={value}" for value in values}, batch_id)
+        written = {value: f"{folder}/part={value}" for value in values}
+        self._commit(previous, kept, written, batch_id)
 
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"

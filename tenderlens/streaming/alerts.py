@@ -51,7 +51,8 @@ def contract_states(events: DataFrame, screen: Screen) -> DataFrame:
     is_contract = F.isnull("scope")
 
     def first_or(column: str, of_window: Column) -> Column:
-        return F.when(is_contract, F.min_by(column, "sequence_no")).otherwise(of_window).alias(column)
+        first = F.min_by(column, "sequence_no")
+        return F.when(is_contract, first).otherwise(of_window).alias(column)
 
     states = scoped.groupBy(CONTRACT, "scope").agg(
         first_or("event_at", F.max("event_at")),

@@ -29,6 +29,7 @@ REJECTED_SCHEMA = StructType([*MESSAGE_SCHEMA]).add("reason", StringType())
 LANDED_SCHEMA = (
     StructType([*MESSAGE_SCHEMA]).add("_corrupt_record", StringType()).add("event_date", DateType())
 )
+BARE_SCHEMA = StructType().add("value", StringType())
 JSON_OPTIONS = {"compression": "snappy", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -71,6 +72,22 @@ def from_landed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("payload", F.coalesce("payload", "_corrupt_record"))
 
 
+def from_bare_lines(lines: DataFrame) -> DataFrame:
+    """Text lines with one contract each and no envelope, as messages.
+
+    They arrive when their file was written. That instant leads the sequence number, and a hash
+    of the line orders the contracts within a file, arbitrarily but alike on every read.
+    """
+    millis = F.unix_millis("_metadata.file_modification_time")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return lines.select(
+        (millis * 2**20 + F.pmod(F.xxhash64("value"), F.lit(2**20))).alias("sequence_no"),
+        F.timestamp_add("MILLISECOND", millis, epoch).alias("arrived_at"),
+        F.col("_metadata.file_name").alias("shard_key"),
+        F.col("value").alias("payload"),
+    )
+
+
 def start_delivery(
     messages: DataFrame, delivered: str, errors: str, checkpoint: str, pace: Pace = DELIVERY_PACE
 ) -> StreamJob:
@@ -99,13 +116,20 @@ def start_ingest(
     errors: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,
+    *,
+    bare: bool = False,
     run_no: int | None = None,
 ) -> StreamJob:
     """Append landed messages of any day to Parquet by event date, each exactly once.
 
-    ``run_no`` is stored with the rows, to trace them to the run that ingested them.
+    ``bare`` is for transports that land the payloads alone. ``run_no`` is stored with the rows,
+    to trace them to the run that ingested them.
     """
-    messages = from_landed(read_files(spark, landed, LANDED_SCHEMA, "json", pace))
+    if bare:
+        lines = read_files(spark, landed, BARE_SCHEMA, "text", pace, recursiveFileLookup="true")
+        messages = from_bare_lines(lines)
+    else:
+        messages = from_landed(read_files(spark, landed, LANDED_SCHEMA, "json", pace))
     typed = typed_contracts(messages).withColumn("run_no", F.lit(run_no).cast("int"))
     return StreamJob(
         append_to_files(typed, contracts, "parquet", f"{checkpoint}/good", pace, "event_date"),

@@ -74,7 +74,7 @@ def ingested_contracts(spark: SparkSession, folder: str) -> DataFrame:
 def ingested_across_restarts(
     spark: SparkSession, folder: str, restart_day: date = DEFAULT_MESSAGE_DAY
 ) -> DataFrame:
-    """The stored rows and their runs, when the ingest restarts on a day and once more at the end."""
+    """The stored rows and their runs, if the ingest restarts on a day and again at the end."""
     run_no = F.when(arrival_date() < restart_day, 1).otherwise(2)
     replay = Replay(Archive(spark, folder).raw(MESSAGES), run_no, "json")
     stored = _ingest(spark, replay, runs=[1, 2, 3])
@@ -113,8 +113,9 @@ def final_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The windows that close, without the late events, if the job runs once per day of arrivals."""
     zones = _zones(spark)
     replay = Replay(Archive(spark, folder).raw(EVENTS), arrival_date(), "parquet")
+    locations = (replay.stream_path, zones.results, zones.checkpoints)
     for _ in replay:
-        totals.start_final_totals(spark, replay.stream_path, zones.results, zones.checkpoints).wait()
+        totals.start_final_totals(spark, *locations).wait()
     return read_partition(spark, zones.results, totals.FINAL_TOTALS_SCHEMA)
 
 
@@ -186,8 +187,8 @@ def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table after all eight checks have seen the last recorded event."""
     archive, zones = Archive(spark, folder), _zones(spark)
     inputs = (archive.stream_path(EVENTS), _list_snapshots(archive))
-    job = alerts.start_alerts(spark, *inputs, zones.results, zones.checkpoints, serving=zones.serving)
-    job.wait()
+    outputs = (zones.results, zones.checkpoints)
+    alerts.start_alerts(spark, *inputs, *outputs, serving=zones.serving).wait()
     return alerts.alert_table(spark, zones.serving).read()
 
 

@@ -129,7 +129,8 @@ def run_contract_refresh(
     cycles: Iterable | None = None,
 ) -> None:
     """Keep refreshing the typed contracts of ``day``, or of whichever day it is."""
-    repeat(lambda: refresh_contracts(spark, landed, contracts, day or today()), pause_seconds, cycles)
+    refresh = partial(refresh_contracts, spark, landed, contracts)
+    repeat(lambda: refresh(day or today()), pause_seconds, cycles)
 
 
 def run_alert_refresh(

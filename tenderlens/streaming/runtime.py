@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tenderlens.session import default_settings
+from tenderlens.session import default_settings, is_local
 
 # Contracts are remembered for good, so state must be free to outgrow the executors' memory.
 STATE_SETTINGS = {
@@ -68,9 +68,9 @@ class StreamJob:
 
 
 def read_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str, pace: Pace
+    spark: SparkSession, path: str, schema: StructType, file_format: str, pace: Pace, **options: str
 ) -> DataFrame:
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     return reader.load(path)
@@ -119,5 +119,9 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.seconds} seconds")
-    with default_settings(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -33,10 +33,10 @@ class BatchLog:
 
     def latest(self, key: Column) -> DataFrame:
         """The last revision of each row."""
-        if len(Files(self.spark).partition_values(self.path, "batch_id")) < 2:
-            return self.read()
-        keyed = self._numbered().withColumn("_key", key)
-        return keep_first(keyed, ["_key"], [F.desc("batch_id")]).select(self.schema.names)
+        rows = self._numbered()
+        if len(Files(self.spark).partition_values(self.path, "batch_id")) > 1:
+            rows = keep_first(rows.withColumn("_key", key), ["_key"], [F.desc("batch_id")])
+        return rows.select(self.schema.names)
 
     def _numbered(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch_id", LongType())])

@@ -15,7 +15,8 @@ DELIVERED_MESSAGES = f"""
 """
 
 DEAD_LETTERS = f"""
-    SELECT sequence_no, shard_key, if(body IS NULL, 'malformed', 'bad_event_date') AS reason, payload
+    SELECT sequence_no, shard_key, if(body IS NULL, 'malformed', 'bad_event_date') AS reason,
+           payload
     FROM ({_INSPECTED}) WHERE event_date IS NULL
 """
 
@@ -66,7 +67,8 @@ def _listed(value: str, list_name: str) -> str:
 
 FIRST_EVENTS = f"""
     SELECT sequence_no, event_date, event_time, id_no_contrato, id_nit_entidad, id_nit_proveedor,
-           id_nit_empresa, id_portafolio, nombre_proveedor, nombre_responsable_fiscal, monto_contrato
+           id_nit_empresa, id_portafolio, nombre_proveedor, nombre_responsable_fiscal,
+           monto_contrato
     FROM ({_firsts(_EVENTS)})
 """
 

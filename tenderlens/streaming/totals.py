@@ -32,8 +32,12 @@ BUYER_TOTALS_SCHEMA = (
     .add("monto_contrato", AMOUNT)
     .add("last_event_time", TimestampType())
 )
-FINAL_TOTALS_SCHEMA = StructType(
-    [BUYER_TOTALS_SCHEMA[n] for n in ("window_start", "window_end", "event_count", "monto_contrato")]
+FINAL_TOTALS_SCHEMA = (
+    StructType()
+    .add("window_start", TimestampType())
+    .add("window_end", TimestampType())
+    .add("event_count", LongType())
+    .add("monto_contrato", AMOUNT)
 )
 
 # Spark otherwise allows for chained stateful steps by admitting events for one more batch.
@@ -97,7 +101,10 @@ def start_final_totals(
         timed(read_contracts(spark, contracts, pace))
         .withWatermark("event_at", lateness)
         .groupBy(_window())
-        .agg(F.count("*").alias("event_count"), total_amount("monto_contrato").alias("monto_contrato"))
+        .agg(
+            F.count("*").alias("event_count"),
+            total_amount("monto_contrato").alias("monto_contrato"),
+        )
     )
     rows = _flat(totals, FINAL_TOTALS_SCHEMA)
     with default_settings(spark, _STRICT_WATERMARK):

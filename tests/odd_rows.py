@@ -64,7 +64,7 @@ POOLS = {
     "": TEXTS,
 }
 
-BROKEN_PAYLOADS = ["", "null", "{}", "[1]", "{'event_date': '2024-04-03'}", '{"event_date": "2024-0']
+BROKEN_PAYLOADS = ["", "null", "{}", "[1]", "{'event_date': '2024-04-03'}", '{"event_date": "20']
 
 
 def write_archive(folder: Path, empty: bool = False, seed: int = 7) -> str:
@@ -80,16 +80,19 @@ def write_archive(folder: Path, empty: bool = False, seed: int = 7) -> str:
 
 
 def odd_events(count: int, seed: int = 7, first_day: date = date(2024, 3, 30)) -> list[dict]:
-    """Events over three days, in order of arrival, with few contracts and many late or bad times."""
+    """Events over three days, in order of arrival, of few contracts, often late or mistimed."""
     rng = random.Random(seed)
     start = datetime.combine(first_day, datetime.min.time())
+    days = [first_day + timedelta(days=n) for n in (0, 1, 1, 2)] + [None]
+    clocks = ["000000", "120000", "120459", "120500", "235959", "240000", "930"]
+    contracts = [f"C{n}" for n in range(30)] + ["C0"] * 12 + [" C0", None]
     return [
         {
             "sequence_no": 3 * number,
             "arrived_at": start + timedelta(days=3) * number / count,
-            "event_date": rng.choice([first_day + timedelta(days=n) for n in (0, 1, 1, 2)] + [None]),
-            "event_time": rng.choice(["000000", "120000", "120459", "120500", "235959", "240000", "930"]),
-            "id_no_contrato": rng.choice([f"C{n}" for n in range(30)] + ["C0"] * 12 + [" C0", None]),
+            "event_date": rng.choice(days),
+            "event_time": rng.choice(clocks),
+            "id_no_contrato": rng.choice(contracts),
             "id_nit_entidad": rng.choice(["1", "1", "1", "2", None]),
             "id_nit_proveedor": rng.choice(PARTIES + PLACEHOLDERS + BLANKS),
             "id_nit_empresa": rng.choice(PARTIES + BLANKS),

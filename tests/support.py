@@ -41,10 +41,11 @@ def cleaned(spark: SparkSession, dataset: Dataset, rows: list[dict], cut: date =
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with times as naive UTC."""
     table = (rows.select(*columns) if columns else rows).toArrow()
-    values = [
-        (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
+    naive = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
+    values = [column.to_pylist() for column in naive]
     return sorted(zip(*values), key=lambda row: [(value is not None, value) for value in row])
 
 

@@ -49,7 +49,6 @@ STATEMENTS = {
     indicators.supplier_watchlist: indicators_sql.WATCHLIST,
     plans.snapshot_as_of: plans_sql.REGISTRY_AS_OF,
     plans.snapshot_latest: plans_sql.LATEST_PARTIES,
-    plans.snapshot_partial_reload: plans_sql.PARTITIONS_AFTER_RELOAD,
     plans.registry_changes: plans_sql.REGISTRY_CHANGES,
     plans.registry_upsert: plans_sql.MERGED_REGISTRY,
     serving.publish_batch_results: serving_sql.PUBLISHED_RESULTS,
@@ -105,7 +104,6 @@ SENSITIVE_TO_NO_INPUT = [
     indicators.all_indicators,
     indicators.fined_suppliers,
     plans.snapshot_latest,
-    plans.snapshot_partial_reload,
     plans.registry_upsert,
     serving.publish_batch_results,
     streaming.delivered_messages,

@@ -38,7 +38,8 @@ def test_awkward_text_survives_in_values_and_partition_names(export, run, tmp_pa
     land_csv(landed, [{"desc_oferta": text, "tipo_contratacion": text} for text in texts])
     stored = tuples(run(landed), "desc_oferta", "tipo_contratacion")
     assert set(stored) == {(text, text) for text in texts}
-    assert (tmp_path / f"typed/tender_offers/fecha_corte_datos={CUT}/tipo_contratacion=007").is_dir()
+    snapshot = tmp_path / f"typed/tender_offers/fecha_corte_datos={CUT}"
+    assert (snapshot / "tipo_contratacion=007").is_dir()
 
 
 def test_a_rerun_replaces_only_the_partitions_it_writes(spark, export, run, tmp_path):
@@ -62,7 +63,11 @@ def test_nothing_is_read_before_the_marker_exists(export, run, tmp_path):
 
 @pytest.mark.parametrize(
     "header",
-    [" Codigo Proveedor Objeto de la Multa", "CODIGO PROVEEDOR OBJETO DE LA MULTA", "id_contratista"],
+    [
+        " Codigo Proveedor Objeto de la Multa",
+        "CODIGO PROVEEDOR OBJETO DE LA MULTA",
+        "id_contratista",
+    ],
 )
 def test_headers_match_despite_spaces_and_case(export, run, header):
     landed = export(datasets.SANCTIONS)
@@ -80,14 +85,14 @@ def test_a_renamed_field_fails_until_it_is_mapped(export, run):
 
 
 @pytest.mark.parametrize("export_format", [ExportFormat.CSV, ExportFormat.JSON])
-def test_other_fields_of_a_wide_export_are_typed_by_name(spark, export, run, tmp_path, export_format):
+def test_undeclared_fields_are_typed_by_name(spark, export, run, tmp_path, export_format):
     landed = export(datasets.CANCELLED_CONTRACTS, export_format)
     row = {"Valor Facturado": " 7.5", "Fecha de Fin": "2/3/2024", "Días": " 04", "Es Pyme": "Si"}
     if export_format == ExportFormat.CSV:
         land_csv(landed, [row], {header: header for header in row})
     else:
         land_json(landed, [row])
-    run(landed, keep_other_fields=True, field_names={"tipo_marca_pyme": "Es Pyme"})
+    run(landed, field_names={"tipo_marca_pyme": "Es Pyme"})
     stored = spark.read.parquet(f"{tmp_path}/typed/cancelled_contracts")
     assert tuples(stored, "valor_facturado", "fecha_de_fin", "dias", "tipo_marca_pyme") == [
         (Decimal("7.5"), date(2024, 3, 2), "04", "Si")
@@ -154,7 +159,8 @@ def test_a_field_without_a_header_is_named_by_position(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_is_read_without_changing_a_row(spark, tmp_path, line_end, max_unsplit_bytes):
     rng = random.Random(5)
-    values = ["plain", " é ", "a,b", '"', '""\n""', "x\r\ny", "\n\n", "#", "\\", "line\n" * 200, None]
+    values = ["plain", " é ", "a,b", '"', '""\n""', "x\r\ny", "\n\n", "#", "\\", None]
+    values.append("a value longer than a block\n" * 40)
     rows = [(str(n), rng.choice(values), rng.choice(values)) for n in range(300)]
     for name, part in (("a.csv", rows[:200]), ("b.csv", rows[200:])):
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
@@ -167,7 +173,10 @@ def test_csv_is_read_without_changing_a_row(spark, tmp_path, line_end, max_unspl
 
 @pytest.mark.parametrize(
     ("files", "fault"),
-    [(['a,b\n1,5" pipe\n2,x\n'], "stray quote"), (["a,b\n1,2\n", "b,a\n2,1\n"], "different headers")],
+    [
+        (['a,b\n1,5" pipe\n2,x\n'], "stray quote"),
+        (["a,b\n1,2\n", "b,a\n2,1\n"], "different headers"),
+    ],
 )
 def test_a_split_csv_fails_rather_than_garbling_rows(spark, tmp_path, files, fault):
     for number, text in enumerate(files):

@@ -99,7 +99,8 @@ def test_expected_prices_beat_the_median_on_held_out_processes(spark, sample):
     priced = f"FROM ({CURRENT_PROCESSES}) WHERE monto_precio_base > 0 AND"
     recent = f"SELECT id_proceso, monto_precio_base {priced} {RECENT}"
     assert_matches_sql(estimates.select("id_proceso", "monto_precio_base"), sample.folder, recent)
-    [(median,)] = run_sql(sample.folder, f"SELECT median(monto_precio_base) {priced} NOT ({RECENT})")[1]
+    past = f"SELECT median(monto_precio_base) {priced} NOT ({RECENT})"
+    [(median,)] = run_sql(sample.folder, past)[1]
     rows = tuples(estimates)
     error = statistics.median(abs(math.log(ratio)) for *_, ratio in rows)
     baseline = statistics.median(abs(math.log(price / median)) for _, price, *_ in rows)

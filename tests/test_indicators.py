@@ -66,7 +66,7 @@ def test_either_id_of_a_cancelled_registration_matches_once(spark):
     ids.append(("d", "d", "Cancelada"))
     columns = ("id_nit_empresa", "id_empresa", "tipo_estado_matricula")
     rows = {
-        PROCESSES: [process(n, supplier) for n, supplier in enumerate(["a", "b", "c", "c", "d", None])],
+        PROCESSES: [process(n, supplier) for n, supplier in enumerate([*"abccd", None])],
         REGISTRY: [dict(zip(columns, registration)) for registration in ids],
     }
     assert tallies(spark, INDICATORS["inactive_suppliers"], rows) == (3, 3, 30, 6)
@@ -117,7 +117,8 @@ def publish(spark, tmp_path):
         folder = tmp_path / f"results/fecha_ejecucion={day}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / "row.json").write_text(json.dumps(row | changes))
-        return publish_results(spark, f"{tmp_path}/results", f"{tmp_path}/serving", day, table_schema)
+        locations = (f"{tmp_path}/results", f"{tmp_path}/serving")
+        return publish_results(spark, *locations, day, table_schema)
 
     return store_and_publish
 

@@ -22,7 +22,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def skewed_rows(spark, count=60_000):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    return spark.range(0, count, 1, 8).select("id", key.alias("key"), F.md5(F.hex("id")).alias("load"))
+    return spark.range(0, count, 1, 8).withColumns({"key": key, "load": F.md5(F.hex("id"))})
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark):
@@ -105,7 +105,7 @@ def test_number_within_is_the_same_for_hot_and_cold_groups(spark, max_window_row
 def test_covering_periods(spark):
     rng = random.Random(2)
     days = [date(2024, 1, 1) + timedelta(days=n) for n in range(12)] + [None]
-    periods = {(rng.choice(["a", "b", None]), rng.choice(days), rng.choice(days)) for _ in range(25)}
+    periods = {(rng.choice(["a", "b", None]), *rng.choices(days, k=2)) for _ in range(25)}
     points = list(itertools.product(["a", "b", "c", None], days))
     expected = []
     for key, day in points:
@@ -175,7 +175,8 @@ def test_shared_groups_does_not_expand_a_crowd(spark):
 def links():
     """A long chain with side branches, a hub, a ring, a loop and a random tangle."""
     rng = random.Random(4)
-    chain = [(f"c{n}", f"c{n + 1}") for n in range(90)] + [(f"c{n}", f"s{n}") for n in range(0, 90, 4)]
+    chain = [(f"c{n}", f"c{n + 1}") for n in range(90)]
+    chain += [(f"c{n}", f"s{n}") for n in range(0, 90, 4)]
     hub = [("hub", f"h{n}") for n in range(60)] + [("hub", "c70")]
     ring = [(f"r{n}", f"r{(n + 1) % 12}") for n in range(12)]
     tangle = [(str(rng.randrange(50)), str(rng.randrange(50))) for _ in range(45)]

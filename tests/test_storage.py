@@ -84,6 +84,19 @@ def test_a_writer_expires_only_its_own_versions(spark, table, monkeypatch):
     assert tuples(table.read()) == [("a", 3)]
 
 
+def test_a_correction_replaces_its_own_partitions_only(spark, tmp_path):
+    snapshots = Snapshots(spark, f"{tmp_path}/typed")
+    rows = [{"tipo_estado_matricula": status} for status in ("CANCELADA", "Cancelada", None)]
+    snapshots.write(REGISTRY, cleaned(spark, REGISTRY, rows * 2), CUT)
+    for correction in ([rows[0] | {"fecha_cancelacion": "20240101"}], []):
+        stored = registry.apply_correction(snapshots, cleaned(spark, REGISTRY, correction))
+        assert tuples(stored) == [
+            (CUT, None, 2, 0),
+            (CUT, "CANCELADA", 1, 1),
+            (CUT, "Cancelada", 2, 0),
+        ]
+
+
 def test_the_register_merge_takes_up_after_the_last_load(spark, tmp_path):
     snapshots = Snapshots(spark, f"{tmp_path}/typed")
     loads = {EARLIER: [("1", "ACTIVA"), ("2", "ACTIVA")], CUT: [("1", None), ("3", "ACTIVA")]}

@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,9 +39,9 @@ def zones(tmp_path):
 
 
 def instalments(archive: str, table: str = "contract_events") -> list[pa.Table]:
-    """The recorded stream in three parts, cut in the midst of the odd rows."""
+    """The recorded stream in four parts, cut in the midst of the odd rows."""
     rows = pq.read_table(f"{archive}/{table}.parquet").sort_by("sequence_no")
-    return [rows[:40], rows[40:100], rows[100:]]
+    return [rows[:40], rows[40:70], rows[70:100], rows[100:]]
 
 
 def land(rows: pa.Table | list[dict], folder: str) -> None:
@@ -88,24 +89,20 @@ def run_through_crashes(start, parts, folder):
         start().wait()
 
 
-def in_four(parts):
-    return [parts[0], parts[1][:30], parts[1][30:], parts[2]]
-
-
 def test_alerts_survive_crashes_and_files_out_of_order(spark, archive, lists, zones, crashes):
     def start():
         locations = (zones.contracts, lists, zones.results, zones.checkpoints)
         return alerts.start_alerts(spark, *locations, serving=zones.serving)
 
-    run_through_crashes(start, in_four(instalments(archive))[::-1], zones.contracts)
+    run_through_crashes(start, instalments(archive)[::-1], zones.contracts)
     assert_matches_sql(alerts.alert_table(spark, zones.serving).read(), archive, sql.ALL_ALERTS)
     assert_matches_sql(alerts.read_alerts(spark, zones.results), archive, sql.ALL_ALERTS)
 
 
 def test_buyer_totals_survive_crashes(spark, archive, lists, zones, crashes):
     locations = (zones.contracts, lists, zones.results, zones.checkpoints)
-    parts = in_four(instalments(archive))
-    run_through_crashes(lambda: totals.start_buyer_totals(spark, *locations), parts, zones.contracts)
+    start = partial(totals.start_buyer_totals, spark, *locations)
+    run_through_crashes(start, instalments(archive), zones.contracts)
     stored = totals.buyer_totals_table(spark, zones.results).read()
     assert_matches_sql(stored, archive, sql.BUYER_WINDOW_TOTALS)
 
@@ -115,7 +112,7 @@ def test_running_counts_survive_crashes(spark, archive, lists, zones, crashes):
         locations = (zones.contracts, lists, zones.results, zones.checkpoints)
         return running.start_running_concentration(spark, *locations)
 
-    run_through_crashes(start, in_four(instalments(archive)), zones.contracts)
+    run_through_crashes(start, instalments(archive), zones.contracts)
     stored = running.running_alerts(spark, zones.results).read()
     assert_matches_sql(stored, archive, sql.RUNNING_CONCENTRATION)
 
@@ -128,7 +125,7 @@ def test_a_contract_is_passed_on_once_across_batches_and_restarts(spark, archive
     assert_matches_sql(everything_written, archive, sql.FIRST_EVENTS)
 
 
-def test_lists_too_large_to_broadcast_give_the_same_alerts(spark, archive, lists, zones, monkeypatch):
+def test_lists_too_large_to_broadcast_change_no_alert(spark, archive, lists, zones, monkeypatch):
     monkeypatch.setattr(alerts, "Screen", lambda *given: Screen(*given, max_broadcast_bytes=0))
     events = Archive(spark, archive).stream_path("contract_events")
     alerts.start_alerts(spark, events, lists, zones.results, zones.checkpoints).wait()
@@ -218,6 +215,19 @@ def test_ingest_keeps_amounts_exact_and_sets_broken_lines_aside(spark, zones):
     assert tuples(spark.read.json(zones.errors), "reason", "payload") == [("malformed", lines[1])]
 
 
+def test_bare_lines_are_sequenced_by_the_age_of_their_files(spark, zones):
+    for day, seconds in (("2024-04-02", 20), ("2024-04-03", 10)):
+        file = Path(zones.landed, day, "contracts")
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps({"event_date": day, "id_no_contrato": "C"}) + "\nping\n")
+        os.utime(file, (seconds, seconds))
+    locations = (zones.landed, zones.contracts, zones.errors, zones.checkpoints)
+    messages.start_ingest(spark, *locations, bare=True).wait()
+    stored = tuples(spark.read.parquet(zones.contracts), "sequence_no", "arrived_at", "event_date")
+    assert [(arrived.second, day.day) for _, arrived, day in stored] == [(10, 3), (20, 2)]
+    assert tuples(spark.read.json(zones.errors), "payload") == [("ping",)] * 2
+
+
 def test_a_refresh_replaces_one_day_of_results_and_the_whole_table(spark, zones, tmp_path):
     snapshots, next_day = Snapshots(spark, f"{tmp_path}/typed"), CUT + timedelta(days=1)
     for check in CHECKS.values():

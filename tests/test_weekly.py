@@ -18,7 +18,8 @@ from tests.support import CUT, assert_matches_sql, settings
 
 @pytest.fixture
 def zones(tmp_path):
-    return weekly.Zones(*(f"{tmp_path}/{n}" for n in ("landing", "snapshots", "results", "serving")))
+    names = ("landing", "snapshots", "results", "serving")
+    return weekly.Zones(*(f"{tmp_path}/{name}" for name in names))
 
 
 def test_nothing_starts_until_every_export_has_landed(spark, zones, tmp_path):
@@ -62,5 +63,6 @@ def test_running_twice_from_the_command_line_and_reporting(spark, archive, zones
         cli.main(["report", "--report=process_risk_flags", *report])
     served = indicator_table(spark, zones.serving).read()
     assert_matches_sql(served, archive, as_published(ALL_INDICATORS))
-    assert_matches_sql(Snapshots(spark, zones.snapshots).all_loads(PROCESSES), archive, TYPED_PROCESSES)
+    stored = Snapshots(spark, zones.snapshots).all_loads(PROCESSES)
+    assert_matches_sql(stored, archive, TYPED_PROCESSES)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/flags"), archive, PROCESS_FLAGS)
