@@ -1,5 +1,7 @@
 """Every job with an exact result, held to its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tenderlens.cleaning import datasets, losses
@@ -126,9 +128,22 @@ def test_cleaned_rows(spark, archive, dataset, sql):
     assert_matches_sql(Archive(spark, archive).all_loads(dataset), archive, sql)
 
 
+@pytest.fixture(scope="module")
+def results(spark, archive, empty_archive, request):
+    """The selected tests' jobs, run a few at a time: on so few rows they mostly wait."""
+    folders = {"test_result": archive, "test_result_without_input": empty_archive}
+    runs = [
+        (test.callspec.params["query"], folders[test.originalname])
+        for test in request.session.items
+        if test.module is request.module and test.originalname in folders
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {(query, folder): pool.submit(query, spark, folder) for query, folder in runs}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result(spark, archive, query):
-    compared = assert_matches_sql(query(spark, archive), archive, STATEMENTS[query])
+def test_result(results, archive, query):
+    compared = assert_matches_sql(results[query, archive].result(), archive, STATEMENTS[query])
     assert compared > 0
 
 
@@ -139,5 +154,5 @@ def test_related_bidders_with_every_widest_bidder_set_aside(spark, archive):
 
 
 @pytest.mark.parametrize("query", SENSITIVE_TO_NO_INPUT, ids=lambda query: query.__name__)
-def test_result_without_input(spark, empty_archive, query):
-    assert_matches_sql(query(spark, empty_archive), empty_archive, STATEMENTS[query])
+def test_result_without_input(results, empty_archive, query):
+    assert_matches_sql(results[query, empty_archive].result(), empty_archive, STATEMENTS[query])
