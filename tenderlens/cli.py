@@ -130,10 +130,16 @@ COMMANDS = {
     "report": (_report, "report source destination day"),
     "deliver": (_deliver, "source delivered errors checkpoint pace"),
     "ingest": (messages.start_ingest, "landed contracts errors checkpoint bare pace"),
-    "alerts": (alerts.start_alerts, "contracts sources results serving checkpoint names pace"),
+    "alerts": (
+        alerts.start_alerts,
+        "contracts sources results serving checkpoint names lateness pace",
+    ),
     "chain": (_chain, "source sources destination pace"),
     "dedupe": (dedupe.start_deduplication, "contracts output checkpoint pace"),
-    "buyer-totals": (totals.start_buyer_totals, "contracts sources output checkpoint pace"),
+    "buyer-totals": (
+        totals.start_buyer_totals,
+        "contracts sources output checkpoint lateness pace",
+    ),
     "final-totals": (totals.start_final_totals, "contracts output checkpoint lateness pace"),
     "screen-on-arrival": (
         reloading.start_list_screening,

@@ -11,10 +11,11 @@ from tenderlens.operators.combine import lookup
 from tenderlens.operators.dedupe import grouped, least_row
 from tenderlens.operators.overlap import shared_groups
 from tenderlens.operators.ranking import number_within
-from tenderlens.sources.scratch import materialize
+from tenderlens.sources.scratch import materialize, materialize_if_any
 
 PURCHASE = "id_proceso_compra"
 BIDDER = "id_nit_proveedor"
+REPRESENTATIVE = "id_nit_rep_leg"
 BID_COLUMNS = ("id_oferta", BIDDER, "nombre_proveedor", "fecha_registro_oferta", "monto_oferta")
 # Sketches keep 2**14 hashes: exact up to that many bidders, within about 1% beyond.
 SKETCH_BITS = 14
@@ -103,34 +104,37 @@ def related_bidders(
     of a purchase that has the most, if it has more than a few, is not multiplied out: a match
     needs a second bidder, and only that one's representatives are looked up for it.
     """
-    representative = "id_nit_rep_leg"
-    known = registry.where(F.col(representative) != NOT_DEFINED)
-    represented = known.select(each_value(*REGISTRY_IDS).alias(BIDDER), representative).distinct()
-    many = represented.groupBy(BIDDER).count().where(F.col("count") > few_representatives)
+    known = registry.where(F.col(REPRESENTATIVE) != NOT_DEFINED)
+    represented = known.select(each_value(*REGISTRY_IDS).alias(BIDDER), REPRESENTATIVE).distinct()
     bids = _real_bids(offers).select(PURCHASE, BIDDER)
+    widest = _widest_bidders(bids, represented, few_representatives)
+    if widest is None:
+        related = _by_representative(bids, represented)
+    else:
+        others = lookup(bids, widest, PURCHASE).where(~F.col(BIDDER).eqNullSafe(F.col("widest")))
+        of_widest = represented.withColumn("widest", F.col(BIDDER))
+        found = lookup(_by_representative(others, represented), of_widest, "widest", REPRESENTATIVE)
+        related = found.withColumn("ids", F.array_compact(F.array_append("ids", F.col(BIDDER))))
+    return related.where(F.size("ids") > 1).select(
+        PURCHASE,
+        REPRESENTATIVE,
+        F.size("ids").cast("long").alias("bidders"),
+        F.array_join(F.sort_array("ids"), ",").alias("bidder_ids"),
+    )
+
+
+def _widest_bidders(bids: DataFrame, represented: DataFrame, few: int) -> DataFrame | None:
+    many = represented.groupBy(BIDDER).count().where(F.col("count") > few)
     widest = (
         lookup(bids, materialize(many, "bidders"), BIDDER, how="inner")
         .groupBy(PURCHASE)
         .agg(F.max(F.struct("count", BIDDER))[BIDDER].alias("widest"))
     )
-    others = lookup(bids.distinct(), materialize(widest, "bidders"), PURCHASE).where(
-        ~F.col(BIDDER).eqNullSafe(F.col("widest"))
-    )
-    shared = (
-        lookup(others, represented, BIDDER, how="inner")
-        .groupBy(PURCHASE, representative, "widest")
-        .agg(F.collect_list(BIDDER).alias("others"))
-        .where((F.size("others") > 1) | F.col("widest").isNotNull())
-    )
-    of_widest = represented.withColumn("widest", F.col(BIDDER))
-    related = F.sort_array(F.array_compact(F.array_append("others", F.col(BIDDER))))
-    return (
-        lookup(shared, of_widest, "widest", representative)
-        .select(
-            PURCHASE,
-            representative,
-            F.size(related).cast("long").alias("bidders"),
-            F.array_join(related, ",").alias("bidder_ids"),
-        )
-        .where(F.col("bidders") > 1)
-    )
+    return materialize_if_any(widest, "bidders")
+
+
+def _by_representative(bids: DataFrame, represented: DataFrame) -> DataFrame:
+    """The distinct ``ids`` that make up one row of the report; nothing larger is ever gathered."""
+    keys = [column for column in bids.columns if column != BIDDER]
+    pairs = lookup(bids.distinct(), represented, BIDDER, how="inner")
+    return grouped(pairs, *keys, REPRESENTATIVE).agg(F.collect_list(BIDDER).alias("ids"))

@@ -27,7 +27,7 @@ from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, computed_onc
 from tenderlens.streaming.sinks import BatchLog, upsert_by_day
 
 
-def contract_states(events: DataFrame, screen: Screen) -> DataFrame:
+def contract_states(events: DataFrame, screen: Screen, lateness: str | None = None) -> DataFrame:
     """What the checks need to know: a row per contract, and a row per contract and window.
 
     Every aggregate is independent of the order of events, so batch boundaries, late events and
@@ -48,6 +48,8 @@ def contract_states(events: DataFrame, screen: Screen) -> DataFrame:
         F.current_timestamp().alias("taken_at"),
         F.explode(F.array(*scopes.values()).cast("array<timestamp_ltz>")).alias("scope"),
     )
+    if lateness:
+        scoped = scoped.withWatermark("scope", lateness)
     is_contract = F.isnull("scope")
 
     def first_or(column: str, of_window: Column) -> Column:
@@ -108,6 +110,7 @@ def start_alerts(
     *,
     serving: str | None = None,
     names: Iterable[str] = tuple(CHECKS),
+    lateness: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Screen the contract files against the latest snapshots in ``sources``.
@@ -115,6 +118,9 @@ def start_alerts(
     Each batch writes the alerts it adds or revises as JSON to ``results`` and, if ``serving`` is
     given, brings that table up to date. Rows that do not fit the table go to its ``quarantine``
     folder. All checks are one query, so they succeed, fail and resume together.
+
+    By default an event counts however late it comes. With a ``lateness`` such as "2 days", older
+    windows are forgotten and no longer revised, which leaves one row of state per contract.
     """
     screen = Screen(Snapshots(spark, sources), [CHECKS[name] for name in names])
     log = BatchLog(spark, results, ALERT_TABLE.struct, "json")
@@ -132,7 +138,7 @@ def start_alerts(
         fitting = fitting_rows(alerts, ALERT_TABLE, set_aside)
         upsert_by_day(table, fitting, _key(), batch_id, spans, withdrawn=F.isnull(ALERT))
 
-    states = contract_states(read_contracts(spark, contracts, pace), screen)
+    states = contract_states(read_contracts(spark, contracts, pace), screen, lateness)
     query = for_each_batch(states, record_and_publish if table else record, checkpoint, pace)
     return StreamJob(query, release=screen.close)
 

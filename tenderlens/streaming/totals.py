@@ -51,15 +51,18 @@ def start_buyer_totals(
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,
+    lateness: str | None = None,
 ) -> StreamJob:
     """Keep a table of events, exposed winners and amounts per buyer and window.
 
-    No window ever closes: an event revises its window's row however late it comes.
+    An event revises its window's row however late it comes, unless a ``lateness`` such as
+    "2 days" is given, beyond which windows are forgotten.
     """
     exposed = CHECKS["exposed_persons"]
     screen = Screen(Snapshots(spark, sources), [exposed])
+    events = timed(read_contracts(spark, contracts, pace))
     totals = (
-        screen.apply(timed(read_contracts(spark, contracts, pace)))
+        screen.apply(events.withWatermark("event_at", lateness) if lateness else events)
         .groupBy("id_nit_entidad", _window())
         .agg(
             F.count("*").alias("event_count"),

@@ -145,6 +145,23 @@ def test_an_alert_that_does_not_fit_the_table_is_quarantined(spark, lists, zones
     assert tuples(alerts.quarantine(spark, zones.serving).read(), "verdict") == [("too_long",)]
 
 
+def test_a_lateness_closes_old_windows_but_remembers_contracts(spark, lists, zones):
+    locations = (zones.contracts, lists, zones.results, zones.checkpoints)
+    options = {"names": ["exposed_persons", "fined_suppliers"], "lateness": "1 hour"}
+    late = [event(2, "090000"), event(3, "113000", id_no_contrato="C1")]
+    for batch in ([event(1, "120000")], late):
+        land(batch, zones.contracts)
+        alerts.start_alerts(spark, *locations, serving=zones.serving, **options).wait()
+    served = alerts.alert_table(spark, zones.serving).read()
+    rows = tuples(served, "nombre_indicador", "id_no_contrato", "window_start")
+    assert [(name.split()[-1], contract, start.hour) for name, contract, start in rows] == [
+        ("PEP", "C1", 12),
+        ("PEP", "C2", 9),
+        ("multa", "C1", 11),
+        ("multa", "C1", 12),
+    ]
+
+
 def test_a_closed_window_ignores_the_very_next_batch(spark, zones):
     batches = [["120000", "120100", "121000"], ["120200", "120500"], ["122000"]]
     for number, clocks in enumerate(batches):
