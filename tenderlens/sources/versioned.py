@@ -46,11 +46,13 @@ class VersionedTable:
             return Version()
         return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones."""
+    def read(
+        self, partitions: Collection[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows of all partitions or of the named ones, now or in a given version."""
         paths = [
             f"{self.path}/{folder}"
-            for partition, folder in self.version().folders.items()
+            for partition, folder in (version or self.version()).folders.items()
             if partitions is None or partition in partitions
         ]
         if not paths:

@@ -13,7 +13,6 @@ from tenderlens.functions.numbers import total_amount
 from tenderlens.serving.publishing import fitting_rows
 from tenderlens.serving.schemas import ALERT_TABLE
 from tenderlens.sources.snapshots import Snapshots
-from tenderlens.sources.versioned import VersionedTable
 from tenderlens.streaming.checks import CHECKS, Check, Screen
 from tenderlens.streaming.contracts import (
     ALERT,
@@ -24,7 +23,7 @@ from tenderlens.streaming.contracts import (
     yes_or_no,
 )
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, computed_once, for_each_batch
-from tenderlens.streaming.sinks import BatchLog, upsert_by_day
+from tenderlens.streaming.sinks import SPAN, BatchLog, UpsertTable
 
 
 def contract_states(events: DataFrame, screen: Screen, lateness: str | None = None) -> DataFrame:
@@ -70,7 +69,7 @@ def contract_states(events: DataFrame, screen: Screen, lateness: str | None = No
 
 
 def alert_rows(states: DataFrame, screen: Screen) -> DataFrame:
-    """A "Si" or "No" row in the alert table's columns for each state and check that applies.
+    """A "Si" or "No" row for the alert table, for each state and check that applies.
 
     If files come out of order, a contract's true first event may show that a check did not apply
     after all. A row without a verdict then withdraws the earlier one.
@@ -95,6 +94,7 @@ def alert_rows(states: DataFrame, screen: Screen) -> DataFrame:
             start.alias("window_start"),
             F.timestamp_seconds(F.unix_seconds(start) + WINDOW_SECONDS).alias("window_end"),
             F.col("event_at").alias("fecha_ejecucion"),
+            *SPAN,
         )
         .where("applies")
         .drop("applies")
@@ -134,9 +134,7 @@ def start_alerts(
         alerts = alert_rows(states, screen)
         log.write(alerts, batch_id)
         set_aside = partial(quarantine(spark, serving).write, batch_id=batch_id)
-        spans = states.select("first_day", "last_day").distinct().collect()
-        fitting = fitting_rows(alerts, ALERT_TABLE, set_aside)
-        upsert_by_day(table, fitting, _key(), batch_id, spans, withdrawn=F.isnull(ALERT))
+        table.upsert(fitting_rows(alerts, ALERT_TABLE, set_aside), batch_id)
 
     states = contract_states(read_contracts(spark, contracts, pace), screen, lateness)
     query = for_each_batch(states, record_and_publish if table else record, checkpoint, pace)
@@ -148,8 +146,9 @@ def read_alerts(spark: SparkSession, results: str) -> DataFrame:
     return BatchLog(spark, results, ALERT_TABLE.struct, "json").latest(_key()).dropna(subset=ALERT)
 
 
-def alert_table(spark: SparkSession, serving: str) -> VersionedTable:
-    return VersionedTable(spark, serving, ALERT_TABLE.struct)
+def alert_table(spark: SparkSession, serving: str) -> UpsertTable:
+    day = utc_date("window_start")
+    return UpsertTable(spark, serving, ALERT_TABLE.struct, _key(), day, withdrawn=F.isnull(ALERT))
 
 
 def quarantine(spark: SparkSession, serving: str) -> BatchLog:

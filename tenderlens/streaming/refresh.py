@@ -98,7 +98,7 @@ class AlertRefresh:
             if states is None:
                 return False
             rows = alerts.alert_rows(states, screen)
-            dated = rows.withColumn("event_date", F.lit(day))
+            dated = rows.select(*ALERT_TABLE.struct.names, F.lit(day).alias("event_date"))
             replace_partitions(dated, self.results, ["event_date"], "json")
             quarantine = alerts.quarantine(spark, self.table.path)
             set_aside = partial(quarantine.write, batch_id=day.toordinal())

@@ -14,11 +14,10 @@ from tenderlens.operators.combine import lookup
 from tenderlens.operators.ranking import number_within
 from tenderlens.sources.scratch import materialize, temporary_scratch
 from tenderlens.sources.snapshots import Snapshots
-from tenderlens.sources.versioned import VersionedTable
 from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
 from tenderlens.streaming.dedupe import first_events
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_batch
-from tenderlens.streaming.sinks import BatchLog
+from tenderlens.streaming.sinks import BatchLog, UpsertTable
 
 HISTORY_COLUMNS = ("id_proceso", *awards.recency_through("fecha_publicacion"))
 
@@ -47,33 +46,24 @@ def start_running_concentration(
 ) -> StreamJob:
     """Number each new contract among the year's awards from its buyer to its supplier.
 
-    The count starts from the latest process snapshot. The stream's own counts are a table next
+    The count starts from the latest process snapshot. The running counts are a table next
     to the checkpoint rather than per-key state, so that one pair's burst of contracts is still
     numbered by many tasks. Files must land in the order of their sequence numbers.
     """
     processes = Snapshots(spark, sources).latest(PROCESSES)
     won = awards.awarded(awards.current_rows(processes, "fecha_publicacion"))
     history = materialize(won.groupBy(*AWARD_GROUP).count(), "history")
-    streamed = VersionedTable(spark, f"{checkpoint}/counts", history.schema)
+    key, year_start = F.struct(*AWARD_GROUP), F.make_date("publication_year", F.lit(1), F.lit(1))
+    counts = UpsertTable(spark, f"{checkpoint}/counts", history.schema, key, year_start)
     log = running_alerts(spark, output)
-    year = F.col("publication_year")
 
     def number(firsts: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark):
             new = materialize(firsts, "contracts", session=spark)
-            if streamed.includes(batch_id):
-                return
-            years = [str(row[0]) for row in new.select(year).distinct().collect()]
-            earlier = streamed.read(years)
-            added = new.groupBy(*AWARD_GROUP).count()
-            before = history.unionByName(earlier).join(added, list(AWARD_GROUP), "left_semi")
-            numbered = number_within(new, AWARD_GROUP, [F.asc("sequence_no")])
-            so_far = F.col("position") + F.coalesce("count", F.lit(0))
-            counted = lookup(numbered, _summed(before), *AWARD_GROUP).select(
-                "*", so_far.alias("awards_so_far"), yes_or_no(so_far >= awards.CONCENTRATED_AWARDS)
-            )
-            log.write(counted, batch_id)
-            streamed.replace_partitions(_summed(earlier.unionByName(added)), year, years, batch_id)
+            if not counts.includes(batch_id):
+                totals = materialize(_totals(new, history.unionByName(counts.read())), "totals")
+                log.write(_numbered(new, totals), batch_id)
+                counts.upsert(totals, batch_id)
 
     events = read_contracts(spark, contracts, pace).where(F.col("event_date").isNotNull())
     events = events.withColumn("publication_year", F.year("event_date"))
@@ -82,5 +72,21 @@ def start_running_concentration(
     return StreamJob(for_each_batch(between_parties, number, f"{checkpoint}/stream", pace))
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*AWARD_GROUP).agg(F.sum("count").alias("count"))
+def _totals(new: DataFrame, known: DataFrame) -> DataFrame:
+    """For each group with new contracts, its count ``before`` them and its ``count`` after."""
+    added = new.groupBy(*AWARD_GROUP).agg(F.count("*").alias("added"))
+    earlier = known.join(added, list(AWARD_GROUP), "left_semi")
+    before = F.coalesce(F.max("count"), F.lit(0))
+    return (
+        added.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*AWARD_GROUP)
+        .agg(before.alias("before"), (before + F.max("added")).alias("count"))
+    )
+
+
+def _numbered(new: DataFrame, totals: DataFrame) -> DataFrame:
+    numbered = number_within(new, AWARD_GROUP, [F.asc("sequence_no")])
+    so_far = F.col("before") + F.col("position")
+    return lookup(numbered, totals, *AWARD_GROUP).select(
+        "*", so_far.alias("awards_so_far"), yes_or_no(so_far >= awards.CONCENTRATED_AWARDS)
+    )

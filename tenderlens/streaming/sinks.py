@@ -1,18 +1,18 @@
 """Outputs for streams whose rows can change, safe against a batch that is delivered twice."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from tenderlens.functions.dates import utc_date
 from tenderlens.operators.dedupe import keep_first
 from tenderlens.sources.files import Files
 from tenderlens.sources.partitioned import read_partition, replace_partitions
 from tenderlens.sources.versioned import VersionedTable
 
+BATCHES_PER_FOLD = 30
+SPAN = ("first_day", "last_day")
+_RECENT = "recent"
+
 
 class BatchLog:
     """A folder per batch with the rows it added or revised. A replay replaces its own folder."""
@@ -43,30 +43,71 @@ class BatchLog:
         return read_partition(self.spark, self.path, schema, file_format=self.file_format)
 
 
-def upsert_by_day(
-    table: VersionedTable,
-    rows: DataFrame,
-    key: Column,
-    batch_id: int,
-    spans: Collection[tuple[date, date]] | None = None,
-    withdrawn: Column | None = None,
-) -> None:
-    """Insert, replace or withdraw rows in a table partitioned by the day of ``window_start``.
+class UpsertTable:
+    """A table by day that is current after every batch, without rewriting days for every batch.
 
-    Only the days concerned are rewritten, so the cost does not grow with the table's history.
-    Rows that can move between days need ``spans``: first and last days that enclose both their
-    old and their new places.
+    A batch's rows join a small partition of recent changes, which readers lay over the days.
+    Every so often those changes are folded into the days they concern; no other day is touched,
+    so the cost never grows with the table's history.
+
+    ``day`` places a row. One whose day can change must bring the ``SPAN`` columns, enclosing both
+    its old and its new day. A row for which ``withdrawn`` holds removes its key.
     """
-    if table.includes(batch_id):
-        return
-    day = utc_date("window_start")
-    stored = table.version().folders
-    if stored and spans is None:
-        spans = rows.select(day, day).distinct().collect()
-    touched = [d for d in stored if any(str(first) <= d <= str(last) for first, last in spans)]
-    merged = (rows if withdrawn is None else rows.where(~withdrawn)).select(table.schema.names)
-    if touched:
-        earlier = table.read(touched).withColumn("_key", key)
-        unchanged = earlier.join(rows.select(key.alias("_key")), "_key", "left_anti")
-        merged = unchanged.drop("_key").unionByName(merged)
-    table.replace_partitions(merged, day, touched, batch_id)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Column,
+        day: Column,
+        withdrawn: Column | None = None,
+    ):
+        self.path = path
+        self.schema = schema
+        self._key, self._day = key, day
+        self._stands = F.lit(True) if withdrawn is None else ~withdrawn
+        span = [StructField(name, DateType()) for name in SPAN]
+        self._stored = VersionedTable(spark, path, StructType([*schema, *span]))
+
+    def read(self) -> DataFrame:
+        version = self._stored.version()
+        rows = self._stored.read(version.folders.keys() - {_RECENT}, version)
+        if _RECENT in version.folders:
+            rows = self._overlaid(rows, self._stored.read([_RECENT], version)).where(self._stands)
+        return rows.select(self.schema.names)
+
+    def includes(self, batch_id: int) -> bool:
+        return self._stored.includes(batch_id)
+
+    def replace(self, rows: DataFrame) -> None:
+        self._stored.replace(self._with_span(rows))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply a batch with at most one row per key, unless the table already includes it."""
+        if self.includes(batch_id):
+            # A replayed batch must still be computed, or its stream's state would not be saved.
+            rows.count()
+            return
+        changes = self._overlaid(self._stored.read([_RECENT]), self._with_span(rows))
+        if batch_id % BATCHES_PER_FOLD:
+            self._stored.replace_partitions(changes, F.lit(_RECENT), [_RECENT], batch_id)
+        else:
+            days = self._days_touched_by(changes)
+            folded = self._overlaid(self._stored.read(days), changes).where(self._stands)
+            self._stored.replace_partitions(folded, self._day, [*days, _RECENT], batch_id)
+
+    def _with_span(self, rows: DataFrame) -> DataFrame:
+        own_day = {name: self._day for name in SPAN if name not in rows.columns}
+        return rows.withColumns(own_day).select(self._stored.schema.names)
+
+    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        newer_keys = newer.select(self._key.alias("_key"))
+        kept = older.withColumn("_key", self._key).join(newer_keys, "_key", "left_anti")
+        return kept.drop("_key").unionByName(newer)
+
+    def _days_touched_by(self, changes: DataFrame) -> list[str]:
+        days = self._stored.version().folders.keys() - {_RECENT}
+        # Bounded by the calendar, not by the number of rows.
+        spans = changes.select(*SPAN).distinct().collect() if days else []
+        return [day for day in days if any(str(first) <= day <= str(last) for first, last in spans)]

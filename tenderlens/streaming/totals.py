@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
+from tenderlens.functions.dates import utc_date
 from tenderlens.functions.numbers import AMOUNT, total_amount
 from tenderlens.session import default_settings
 from tenderlens.sources.snapshots import Snapshots
-from tenderlens.sources.versioned import VersionedTable
 from tenderlens.streaming.checks import CHECKS, Screen
 from tenderlens.streaming.contracts import WINDOW_SECONDS, read_contracts, timed
 from tenderlens.streaming.runtime import (
@@ -20,7 +20,7 @@ from tenderlens.streaming.runtime import (
     computed_once,
     for_each_batch,
 )
-from tenderlens.streaming.sinks import upsert_by_day
+from tenderlens.streaming.sinks import UpsertTable
 
 BUYER_TOTALS_SCHEMA = (
     StructType()
@@ -71,21 +71,14 @@ def start_buyer_totals(
             F.max("event_at").alias("last_event_time"),
         )
     )
-    table = buyer_totals_table(spark, output)
-
-    @computed_once
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        if table.includes(batch_id):
-            # A replayed batch must still be computed, or its state would not be saved.
-            rows.count()
-        upsert_by_day(table, rows, F.struct("id_nit_entidad", "window_start"), batch_id)
-
+    publish = computed_once(buyer_totals_table(spark, output).upsert)
     query = for_each_batch(_flat(totals, BUYER_TOTALS_SCHEMA), publish, checkpoint, pace)
     return StreamJob(query, release=screen.close)
 
 
-def buyer_totals_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, output, BUYER_TOTALS_SCHEMA)
+def buyer_totals_table(spark: SparkSession, output: str) -> UpsertTable:
+    key = F.struct("id_nit_entidad", "window_start")
+    return UpsertTable(spark, output, BUYER_TOTALS_SCHEMA, key, utc_date("window_start"))
 
 
 def start_final_totals(

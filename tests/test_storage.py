@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from tenderlens.sources import versioned
 from tenderlens.sources.scratch import materialize, shared_folder, temporary_scratch
 from tenderlens.sources.snapshots import MissingSnapshot, Snapshots
 from tenderlens.sources.versioned import VersionedTable
+from tenderlens.streaming import sinks
 from tests.support import CUT, cleaned, frame, tuples
 
 EARLIER = date(2024, 3, 24)
@@ -72,6 +74,29 @@ def test_partitions_are_swapped_without_rewriting_the_others(spark, table):
         table.replace_partitions(rows, F.col("day"), ["b"], 2)
 
 
+def test_upserts_read_alike_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_FOLD", 3)
+    schema = StructType.fromDDL("key string, day date, value int")
+    table = sinks.UpsertTable(
+        spark, str(tmp_path), schema, F.struct("key"), F.col("day"), withdrawn=F.isnull("value")
+    )
+    batches = [
+        [("old", EARLIER, 0), ("a", CUT, 1), (None, CUT, 1)],
+        [("a", CUT, None), ("b", CUT, 2), (None, CUT, 2)],
+        [("b", CUT, 3)],
+        [],
+    ]
+    expected, old_files = {}, []
+    for batch_id, batch in enumerate(batches):
+        table.upsert(frame(spark, schema, batch), batch_id)
+        expected |= {key: value for key, _, value in batch}
+        standing = [(key, value) for key, value in expected.items() if value is not None]
+        assert Counter(tuples(table.read(), "key", "value")) == Counter(standing)
+        old_files.append([file for file in table.read().inputFiles() if str(EARLIER) in file])
+    assert old_files[0] and old_files[-1] == old_files[0]
+    assert not any("part=recent" in file for file in table.read().inputFiles())
+
+
 def test_a_writer_expires_only_its_own_versions(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     table.replace(frame(spark, table.schema, [("of another run", 0)]))

@@ -78,6 +78,7 @@ def crashes(monkeypatch):
             raise RuntimeError("crash")
 
     monkeypatch.setattr(VersionedTable, "replace_partitions", crashing)
+    monkeypatch.setattr("tenderlens.streaming.sinks.BATCHES_PER_FOLD", 2)
 
 
 def run_through_crashes(start, parts, folder):
