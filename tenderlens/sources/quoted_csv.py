@@ -8,11 +8,12 @@ by counting the quotes that come before them.
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlens.functions.text import empty_as_null
+from tenderlens.operators.combine import union_all
 from tenderlens.sources.files import Files
 from tenderlens.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def read_csv(
     ]
     # Spark cannot compare headers that have such fields, so those go line by line as well.
     if names != header or _has_larger_file(spark, path, max_unsplit_bytes):
-        return _parsed(_records(lines), names)
+        return _parsed(_records(_classified(lines)), names)
     return _unsplit(spark, path, names, first.value)
 
 
@@ -65,8 +66,11 @@ def _unsplit(spark: SparkSession, path: str, names: list[str], header_line: str)
     return rows.toDF(*names[:-1], "_last").withColumn("_last", stripped).toDF(*names)
 
 
-def _records(text: DataFrame) -> DataFrame:
-    """Whole records as ``value``, with ``is_header`` for the first of each file."""
+def _classified(text: DataFrame) -> DataFrame:
+    """Each line, with whether it is a ``whole`` record or a piece of one.
+
+    ``start`` is where a piece's record began, if that was in the same block of the file.
+    """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
@@ -75,41 +79,52 @@ def _records(text: DataFrame) -> DataFrame:
         quotes.alias("quotes"),
         "value",
     )
-    # These windows over a file hold one row per block of it.
-    earlier_blocks = Window.partitionBy("file").orderBy("block")
-    earlier_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, -1)
     totals = lines.groupBy(*_BLOCK).agg(F.sum("quotes").alias("quotes"))
-    before = F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)).alias("before")
+    before = F.coalesce(F.sum("quotes").over(_earlier_blocks()), F.lit(0)).alias("before")
     blocks = materialize(totals.select(*_BLOCK, before), "blocks")
 
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = F.col("before") + F.sum("quotes").over(in_block)
-    marked = lines.join(blocks, list(_BLOCK)).select(
+    marked = lines.join(blocks, list(_BLOCK)).withColumns(
+        {
+            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+            "starts": (so_far - F.col("quotes")) % 2 == 0,
+            "ends": so_far % 2 == 0,
+        }
+    )
+    opening = F.when(F.col("starts") & ~F.col("ends"), _checked(F.struct("block", "line")))
+    classified = marked.select(
         *_BLOCK,
+        "line",
         "value",
-        F.row_number().over(in_block).alias("line"),
-        ((so_far - F.col("quotes")) % 2 == 0).alias("starts"),
-        (so_far % 2 == 0).alias("ends"),
+        "is_header",
+        F.max(opening).over(in_block).alias("start"),
+        (F.col("starts") & F.col("ends")).alias("whole"),
     )
-    is_header = (F.col("block") == 0) & (F.col("line") == 1)
-    is_whole = F.col("starts") & F.col("ends")
+    return materialize(classified, "lines")
 
-    start = F.when(F.col("starts"), _checked(F.struct("block", "line")))
-    pieces = marked.where(~is_whole).withColumn("start", F.max(start).over(in_block))
-    pieces = materialize(pieces, "pieces")
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Whole records as ``value``, with ``is_header`` for the first of each file."""
+    pieces = lines.where(~F.col("whole"))
     last_starts = pieces.groupBy(*_BLOCK).agg(F.max("start").alias("start"))
-    carried = last_starts.select(*_BLOCK, F.max("start").over(earlier_blocks).alias("carried"))
+    carried = last_starts.select(*_BLOCK, F.max("start").over(_earlier_blocks()).alias("carried"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
     joined = (
         pieces.join(carried, list(_BLOCK))
         .groupBy("file", F.coalesce("start", "carried"))
         .agg(
             F.array_join(in_order["value"], "\n").alias("value"),
-            F.bool_or(is_header).alias("is_header"),
+            F.bool_or("is_header").alias("is_header"),
         )
     )
-    whole = marked.where(is_whole).select("value", is_header.alias("is_header"))
-    return whole.unionByName(joined.select("value", "is_header"))
+    return union_all(rows.select("value", "is_header") for rows in (lines.where("whole"), joined))
+
+
+def _earlier_blocks() -> WindowSpec:
+    """A window over a whole file, for frames that have just one row per block."""
+    return Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _checked(start: Column) -> Column:
