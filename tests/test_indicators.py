@@ -1,6 +1,7 @@
 """The counting rules on rows small enough to check by hand, and the storing of results."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -19,7 +20,7 @@ from tenderlens.serving.publishing import (
 from tenderlens.serving.schemas import ALERT_TABLE, INDICATOR_TABLE
 from tenderlens.sources.snapshots import MissingSnapshot, Snapshots
 from tenderlens.sources.versioned import VersionedTable
-from tests.support import CUT, cleaned, frame, tuples
+from tests.support import CUT, cleaned, final_plan, frame, settings, tuples
 
 
 def process(serial, supplier, price="10", **fields):
@@ -91,6 +92,19 @@ def test_shortfalls_sum_each_price_once(spark):
     assert tallies(spark, INDICATORS["delivery_shortfalls"], rows) == (4, 3, Decimal("3.5"), 4)
 
 
+def test_an_indicator_scans_only_its_columns_and_partitions(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path))
+    statuses = [{"id_empresa": "a", "tipo_estado_matricula": s} for s in ("CANCELADA", "ACTIVA")]
+    snapshots.write(PROCESSES, cleaned(spark, PROCESSES, [process(1, "a")]), CUT)
+    snapshots.write(REGISTRY, cleaned(spark, REGISTRY, statuses), CUT)
+    loads = {dataset: snapshots.as_of(dataset, CUT) for dataset in (PROCESSES, REGISTRY)}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(INDICATORS["inactive_suppliers"].evaluate(loads, CUT))
+    assert re.search(r"PartitionFilters: \[[^]]*= CANCELADA", plan)
+    assert "ReadSchema: struct<id_empresa:string,id_nit_empresa:string>" in plan
+    assert "desc_contrato" not in plan
+
+
 def test_a_rerun_replaces_its_own_result_only(spark, tmp_path):
     sources = {"tender_processes": f"{tmp_path}/a", "sensitive_posts": f"{tmp_path}/b"}
     snapshots, results = Snapshots(spark, sources), f"{tmp_path}/results"
