@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.identifiers import NOT_DEFINED, is_real_supplier
-from tenderlens.functions.numbers import AMOUNT
+from tenderlens.functions.numbers import AMOUNT, total_count
 from tenderlens.indicators.awards import BID_ORDER
 from tenderlens.indicators.watchlists import REGISTRY_IDS, each_value
 from tenderlens.operators.combine import lookup
@@ -69,14 +69,21 @@ def single_bid_share(offers: DataFrame) -> DataFrame:
 
 def bidder_estimates(offers: DataFrame) -> DataFrame:
     """Estimated distinct bidders per buyer and overall, from sketches of bounded size."""
-    bids = offers.where(is_real_supplier())
-    tallies = (
-        F.count("*").alias("offer_rows"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(BIDDER, SKETCH_BITS)).alias("approx_bidders"),
+    buyers = (
+        offers.where(is_real_supplier())
+        .groupBy(F.lit("buyer").alias("level"), "id_nit_entidad")
+        .agg(
+            F.count("*").alias("offer_rows"),
+            F.theta_sketch_agg(BIDDER, SKETCH_BITS).alias("sketch"),
+        )
     )
-    buyers = bids.groupBy("id_nit_entidad").agg(*tallies).select(F.lit("buyer").alias("level"), "*")
-    total = bids.agg(F.lit("total").alias("level"), *tallies)
-    return buyers.unionByName(total, allowMissingColumns=True)
+    total = buyers.agg(
+        F.lit("total").alias("level"),
+        total_count("offer_rows").alias("offer_rows"),
+        F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"),
+    )
+    levels = buyers.unionByName(total, allowMissingColumns=True)
+    return levels.withColumn("approx_bidders", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
 def co_bidding_pairs(offers: DataFrame, processes: DataFrame, at_least: int = 3) -> DataFrame:

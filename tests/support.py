@@ -88,4 +88,4 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after execution, with adaptive decisions made."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString()
