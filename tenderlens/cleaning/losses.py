@@ -1,25 +1,34 @@
 """What cleaning turns into null. A jump in the losses means that an export changed format."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.cleaning.datasets import CANCELLED_CONTRACTS, DELIVERIES, OFFERS, PROCESSES
+from tenderlens.cleaning.datasets import (
+    CANCELLED_CONTRACTS,
+    DATASETS,
+    DELIVERIES,
+    OFFERS,
+    PROCESSES,
+)
 from tenderlens.cleaning.layout import Dataset
 from tenderlens.functions.text import trimmed
 from tenderlens.operators.combine import union_all
 from tenderlens.sources.archive import Archive
+from tenderlens.sources.landing import ExportFormat, LandedExport
 
 WATCHED_DATASETS = (PROCESSES, OFFERS, CANCELLED_CONTRACTS, DELIVERIES)
 
 
-def losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
+def losses(raw: DataFrame, dataset: Dataset, from_api: bool = False) -> DataFrame:
     """Count, in one scan, the blank, parsed and lost values of each date and amount column."""
     total = F.count("*")
     tallies = []
     for field in dataset.fields:
         if field.column.startswith(("fecha_", "monto_")):
             filled = F.count(trimmed(field.column))
-            parsed = F.count(field.rule.apply(F.col(field.column)))
+            parsed = F.count(field.rule.apply(F.col(field.column), from_api))
             tallies.append(
                 F.struct(
                     F.lit(dataset.name).alias("dataset"),
@@ -30,9 +39,25 @@ def losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
                     (filled - parsed).alias("lost_rows"),
                 )
             )
+    if not tallies:
+        raise ValueError(f"{dataset.name} has no dates or amounts")
     return raw.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
+def audit_export(
+    spark: SparkSession,
+    source: str,
+    dataset: str,
+    cut_date: date,
+    export_format: ExportFormat = ExportFormat.CSV,
+) -> DataFrame:
+    """Count the dates and amounts of a landed load that cleaning would turn into null."""
+    export = LandedExport(source, DATASETS[dataset], cut_date, export_format)
+    export.await_marker(spark)
+    raw = export.read(spark, keep_other_fields=False)
+    return losses(raw, export.dataset, from_api=export_format == ExportFormat.API)
+
+
 def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """The losses of an archive's processes, offers, cancellations and deliveries."""
     archive = Archive(spark, folder)

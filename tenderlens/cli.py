@@ -8,12 +8,14 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.cleaning.datasets import DATASETS
+from tenderlens.cleaning.datasets import DATASETS, REGISTRY
 from tenderlens.cleaning.job import run_cleaning
+from tenderlens.cleaning.losses import audit_export
 from tenderlens.indicators.catalog import INDICATORS
 from tenderlens.indicators.job import run_backfill, run_indicator
+from tenderlens.indicators.queries import supplier_watchlist
 from tenderlens.models import queries as model_queries
-from tenderlens.plans.registry import run_registry_merge
+from tenderlens.plans.registry import changes_between, run_registry_merge
 from tenderlens.plans.weekly import Zones, run_weekly
 from tenderlens.reports import queries as report_queries
 from tenderlens.serving.publishing import publish_results
@@ -21,10 +23,11 @@ from tenderlens.serving.schemas import INDICATOR_TABLE
 from tenderlens.session import build_session
 from tenderlens.sources.landing import ExportFormat
 from tenderlens.sources.scratch import temporary_scratch
+from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming import alerts, dedupe, messages, refresh, reloading, running, totals
 from tenderlens.streaming.chain import StreamZones, run_chain
 from tenderlens.streaming.checks import CHECKS
-from tenderlens.streaming.runtime import Pace, StreamJob, read_files
+from tenderlens.streaming.runtime import Pace, StreamJob
 
 
 def _public_functions(module: ModuleType) -> dict[str, Callable]:
@@ -32,14 +35,18 @@ def _public_functions(module: ModuleType) -> dict[str, Callable]:
     return {n: f for n, f in found if f.__module__ == module.__name__ and not n.startswith("_")}
 
 
-REPORTS = _public_functions(report_queries) | _public_functions(model_queries)
+REPORTS = {
+    "supplier_watchlist": supplier_watchlist,
+    **_public_functions(report_queries),
+    **_public_functions(model_queries),
+}
 
 
 def _pairs(text: str) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in text.split(","))
 
 
-def _sources(text: str) -> str | dict[str, str]:
+def _sources(text: str) -> Sources:
     return _pairs(text) if text.partition("=")[0] in DATASETS else text
 
 
@@ -62,6 +69,7 @@ OPTIONS = {
     "report": {"required": True, "choices": REPORTS},
     "cut_date": {"required": True, "type": date.fromisoformat},
     "run_date": {"required": True, "type": date.fromisoformat},
+    "since": {"required": True, "type": date.fromisoformat, "help": "the earlier cut date"},
     "sources": {"required": True, "type": _sources, "help": "snapshot zone, or dataset=path,..."},
     "day": {"type": date.fromisoformat},
     "export_format": {"type": ExportFormat, "choices": list(ExportFormat)},
@@ -89,28 +97,40 @@ FLAGS = {
 }
 
 
-def _weekly(spark: SparkSession, landing, snapshots, results, serving, **options) -> DataFrame:
+def _weekly(
+    spark: SparkSession, landing: str, snapshots: str, results: str, serving: str, **options
+) -> DataFrame:
     """Clean the ten exports, compute the ten indicators and publish them."""
     return run_weekly(spark, Zones(landing, snapshots, results, serving), **options)
 
 
-def _report(spark: SparkSession, report, source, destination, day=None) -> None:
-    """Write a report or a model's scores to a new Parquet folder."""
-    REPORTS[report](spark, source, day).write.parquet(destination)
+def _compare_registry(
+    spark: SparkSession, sources: Sources, since: date, cut_date: date, destination: str
+) -> None:
+    """Write the changes between two loads of the business register to a new Parquet folder."""
+    old, new = (Snapshots(spark, sources).required(REGISTRY, day) for day in (since, cut_date))
+    changes_between(old, new).write.parquet(destination)
 
 
-def _envelopes(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return read_files(spark, source, messages.MESSAGE_SCHEMA, "parquet", pace)
+def _report(
+    spark: SparkSession, report: str, source: str, destination: str, day: date | None = None
+) -> None:
+    """Write a report or a model's scores to a new Parquet folder."""
+    REPORTS[report](spark, source, day).write.parquet(destination)
 
 
-def _deliver(spark: SparkSession, source, pace, **locations) -> StreamJob:
+def _deliver(spark: SparkSession, source: str, pace: Pace, **locations: str) -> StreamJob:
     """Deliver Parquet files of raw messages to compressed JSON by event date."""
-    return messages.start_delivery(_envelopes(spark, source, pace), pace=pace, **locations)
+    stream = messages.read_messages(spark, source, pace)
+    return messages.start_delivery(stream, pace=pace, **locations)
 
 
-def _chain(spark: SparkSession, source, sources, destination, pace) -> StreamJob:
+def _chain(
+    spark: SparkSession, source: str, sources: Sources, destination: str, pace: Pace
+) -> StreamJob:
     """Deliver, ingest and screen raw messages, with all folders under one destination."""
-    return run_chain(_envelopes(spark, source, pace), sources, StreamZones.under(destination), pace)
+    stream = messages.read_messages(spark, source, pace)
+    return run_chain(stream, sources, StreamZones.under(destination), pace)
 
 
 COMMANDS = {
@@ -119,6 +139,7 @@ COMMANDS = {
         "source destination dataset cut_date export_format field_names keep_other_fields"
         " wait_seconds",
     ),
+    "audit": (audit_export, "source dataset cut_date export_format"),
     "indicator": (run_indicator, "name sources destination run_date distinct_list"),
     "backfill": (run_backfill, "sources destination"),
     "publish": (publish_results, "results serving run_date table_schema"),
@@ -126,6 +147,7 @@ COMMANDS = {
         _weekly,
         "landing snapshots results serving run_date formats resume wait_seconds table_schema",
     ),
+    "compare-registry": (_compare_registry, "sources since cut_date destination"),
     "merge-registry": (run_registry_merge, "sources destination"),
     "report": (_report, "report source destination day"),
     "deliver": (_deliver, "source delivered errors checkpoint pace"),
@@ -158,6 +180,8 @@ COMMANDS = {
         "contracts sources results serving day pause_seconds cycles",
     ),
 }
+# The commands whose few result rows are also printed.
+PRINTING = ("audit", "indicator", "publish", "weekly")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -202,5 +226,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         outcome = job(spark, **options)
         if isinstance(outcome, StreamJob):
             outcome.wait()
-        elif command in ("indicator", "publish", "weekly"):
+        elif command in PRINTING:
             outcome.show(truncate=False)

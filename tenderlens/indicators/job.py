@@ -15,7 +15,7 @@ from tenderlens.operators.combine import union_all
 from tenderlens.operators.dedupe import keep_greatest
 from tenderlens.session import run_each
 from tenderlens.sources.scratch import materialize
-from tenderlens.sources.snapshots import Snapshots
+from tenderlens.sources.snapshots import Snapshots, Sources
 
 # The indicators whose lists are loaded in full every week and therefore have a history.
 WITH_HISTORY = ("inactive_suppliers", "exposed_persons")
@@ -25,7 +25,7 @@ DEDUPE_KEYS = ("id_proceso", "id_portafolio")
 def run_indicator(
     spark: SparkSession,
     name: str,
-    sources: str | Mapping[str, str],
+    sources: Sources,
     destination: str,
     run_date: date,
     *,
@@ -47,7 +47,7 @@ def run_indicator(
 
 def run_backfill(
     spark: SparkSession,
-    sources: str | Mapping[str, str],
+    sources: Sources,
     destination: str,
     names: Iterable[str] = WITH_HISTORY,
 ) -> DataFrame:

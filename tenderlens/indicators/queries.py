@@ -1,5 +1,7 @@
 """The indicator jobs run on an archive, with snapshots and results in a working folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.cleaning.datasets import PROCESSES
@@ -15,6 +17,7 @@ from tenderlens.indicators.job import (
 from tenderlens.indicators.results import read_results
 from tenderlens.operators.combine import union_all
 from tenderlens.sources.archive import Archive
+from tenderlens.sources.loads import open_loads
 from tenderlens.sources.scratch import materialize, scratch_folder
 
 
@@ -105,7 +108,7 @@ def indicator_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return read_results(spark, backfill_results(Archive(spark, folder)))
 
 
-def supplier_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_watchlist(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The seven risk lists as one table of distinct ids and names."""
     listed = [watchlist.dataset for watchlist in watchlists.WATCHLISTS]
-    return watchlists.stack(Archive(spark, folder).loads(listed))
+    return watchlists.stack(open_loads(spark, folder, day).loads(listed))

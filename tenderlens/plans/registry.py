@@ -1,7 +1,5 @@
 """Following the business register from one weekly load to the next."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -9,7 +7,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tenderlens.cleaning.datasets import REGISTRY
 from tenderlens.cleaning.layout import CUT_DATE
 from tenderlens.operators.dedupe import grouped
-from tenderlens.sources.snapshots import Snapshots
+from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.sources.versioned import VersionedTable
 
 REGISTRATION = ("id_camara", "id_matricula_mercantil")
@@ -79,9 +77,7 @@ def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
     return merged.select(*REGISTRATION, "row.*", "first_cut").select(CURRENT_SCHEMA.names)
 
 
-def run_registry_merge(
-    spark: SparkSession, sources: str | Mapping[str, str], destination: str
-) -> DataFrame:
+def run_registry_merge(spark: SparkSession, sources: Sources, destination: str) -> DataFrame:
     """Bring the table at ``destination`` up to date with the stored loads, oldest first.
 
     Each load makes a new version of the table, and a run takes up after the last load merged.

@@ -9,6 +9,9 @@ from tenderlens.cleaning.layout import CUT_DATE, Dataset
 from tenderlens.sources.files import Files
 from tenderlens.sources.partitioned import no_rows, read_partition, replace_partitions
 
+# The root of the snapshot zone, or a path for each dataset by name.
+Sources = str | Mapping[str, str]
+
 
 class MissingSnapshot(FileNotFoundError):
     """A job needs a snapshot that has not been written."""
@@ -17,7 +20,7 @@ class MissingSnapshot(FileNotFoundError):
 class Snapshots:
     """Stored snapshots, under one root folder or at a named path for each dataset."""
 
-    def __init__(self, spark: SparkSession, location: str | Mapping[str, str]):
+    def __init__(self, spark: SparkSession, location: Sources):
         self.spark = spark
         self.location = location
         self._files = Files(spark)

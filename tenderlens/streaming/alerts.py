@@ -1,6 +1,6 @@
 """Alerts for streamed contracts: all checks in one query with one stateful aggregation."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tenderlens.functions.identifiers import is_real_supplier
 from tenderlens.functions.numbers import total_amount
 from tenderlens.serving.publishing import fitting_rows
 from tenderlens.serving.schemas import ALERT_TABLE
-from tenderlens.sources.snapshots import Snapshots
+from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.checks import CHECKS, Check, Screen
 from tenderlens.streaming.contracts import (
     ALERT,
@@ -104,7 +104,7 @@ def alert_rows(states: DataFrame, screen: Screen) -> DataFrame:
 def start_alerts(
     spark: SparkSession,
     contracts: str,
-    sources: str | Mapping[str, str],
+    sources: Sources,
     results: str,
     checkpoint: str,
     *,

@@ -1,10 +1,10 @@
 """The whole streaming path: delivery, ingest and alerts as chained stages."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
+from tenderlens.sources.snapshots import Sources
 from tenderlens.streaming.alerts import start_alerts
 from tenderlens.streaming.messages import start_delivery, start_ingest
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob
@@ -27,7 +27,7 @@ class StreamZones:
 
 
 def run_chain(
-    messages: DataFrame, sources: str | Mapping[str, str], zones: StreamZones, pace: Pace = CATCH_UP
+    messages: DataFrame, sources: Sources, zones: StreamZones, pace: Pace = CATCH_UP
 ) -> StreamJob:
     """Carry a stream of raw messages through to the serving table of alerts.
 

@@ -1,8 +1,8 @@
 """Raw contract messages: delivering them to dated files and ingesting those as typed rows.
 
 A message is an envelope from the transport around one JSON payload. It is good if the payload
-is a single JSON object with a valid ``event_date``. Any other message is set aside with the
-reason and never stops a stream.
+is a single JSON object, without repeated keys, that has a valid ``event_date``. Any other message
+is set aside with the reason and never stops a stream.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,11 @@ BARE_SCHEMA = StructType().add("value", StringType())
 JSON_OPTIONS = {"compression": "snappy", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def read_messages(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Parquet files of envelopes as a stream. Any source with these columns will do as well."""
+    return read_files(spark, path, MESSAGE_SCHEMA, "parquet", pace)
+
+
 def inspected(messages: DataFrame) -> DataFrame:
     """Add the ``parsed`` payload, its ``event_date`` and, unless it is good, a ``reason``."""
     # Spark's JSON parsers ignore whatever follows the first value. Parsing the payload in an

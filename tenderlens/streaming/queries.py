@@ -16,7 +16,7 @@ from tenderlens.streaming.chain import StreamZones, run_chain
 from tenderlens.streaming.checks import CHECKS
 from tenderlens.streaming.contracts import CONTRACT, CONTRACT_COLUMNS, STORED_SCHEMA
 from tenderlens.streaming.replay import Replay, arrival_date
-from tenderlens.streaming.runtime import CATCH_UP, StreamJob, read_files
+from tenderlens.streaming.runtime import CATCH_UP, StreamJob
 
 EVENTS = "contract_events"
 MESSAGES = "contract_messages"
@@ -24,8 +24,7 @@ DEFAULT_MESSAGE_DAY = date(2024, 4, 3)
 
 
 def _message_stream(archive: Archive) -> DataFrame:
-    path = archive.stream_path(MESSAGES)
-    return read_files(archive.spark, path, messages.MESSAGE_SCHEMA, "parquet", CATCH_UP)
+    return messages.read_messages(archive.spark, archive.stream_path(MESSAGES))
 
 
 def _list_snapshots(archive: Archive, names: Iterable[str] = tuple(CHECKS)) -> str:

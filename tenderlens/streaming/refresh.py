@@ -7,7 +7,7 @@ takes effect for the whole day at once.
 import itertools
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from datetime import date, datetime
 from functools import partial
@@ -22,7 +22,7 @@ from tenderlens.serving.schemas import ALERT_TABLE
 from tenderlens.sources.files import Files
 from tenderlens.sources.partitioned import replace_partitions
 from tenderlens.sources.scratch import materialize_if_any, temporary_scratch
-from tenderlens.sources.snapshots import Snapshots
+from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming import alerts, messages
 from tenderlens.streaming.checks import CHECKS, Screen
 from tenderlens.streaming.contracts import STORED_SCHEMA
@@ -136,7 +136,7 @@ def run_contract_refresh(
 def run_alert_refresh(
     spark: SparkSession,
     contracts: str,
-    sources: str | Mapping[str, str],
+    sources: Sources,
     results: str,
     serving: str,
     day: date | None = None,

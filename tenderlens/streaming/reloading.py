@@ -1,7 +1,5 @@
 """Screening against a list that is reloaded while the stream runs."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
@@ -10,7 +8,7 @@ from tenderlens.cleaning.layout import CUT_DATE
 from tenderlens.indicators.watchlists import EXPOSED, Watchlist
 from tenderlens.operators.combine import lookup, union_all
 from tenderlens.sources.partitioned import no_rows
-from tenderlens.sources.snapshots import Snapshots
+from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.checks import PROBES
 from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, computed_once, for_each_batch
@@ -32,7 +30,7 @@ def screened_events(spark: SparkSession, output: str) -> BatchLog:
 def start_list_screening(
     spark: SparkSession,
     contracts: str,
-    sources: str | Mapping[str, str],
+    sources: Sources,
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,

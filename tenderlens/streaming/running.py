@@ -1,7 +1,5 @@
 """Concentration as it builds up: streamed contracts add to a buyer's and supplier's history."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -13,7 +11,7 @@ from tenderlens.indicators.awards import AWARD_GROUP
 from tenderlens.operators.combine import lookup
 from tenderlens.operators.ranking import number_within
 from tenderlens.sources.scratch import materialize, temporary_scratch
-from tenderlens.sources.snapshots import Snapshots
+from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
 from tenderlens.streaming.dedupe import first_events
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_batch
@@ -39,7 +37,7 @@ def running_alerts(spark: SparkSession, output: str) -> BatchLog:
 def start_running_concentration(
     spark: SparkSession,
     contracts: str,
-    sources: str | Mapping[str, str],
+    sources: Sources,
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,

@@ -1,7 +1,5 @@
 """Five-minute totals of the contract stream: revisable ones, and final ones under a watermark."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
@@ -9,7 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 from tenderlens.functions.dates import utc_date
 from tenderlens.functions.numbers import AMOUNT, total_amount
 from tenderlens.session import default_settings
-from tenderlens.sources.snapshots import Snapshots
+from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.checks import CHECKS, Screen
 from tenderlens.streaming.contracts import WINDOW_SECONDS, read_contracts, timed
 from tenderlens.streaming.runtime import (
@@ -47,7 +45,7 @@ _STRICT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "fals
 def start_buyer_totals(
     spark: SparkSession,
     contracts: str,
-    sources: str | Mapping[str, str],
+    sources: Sources,
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,

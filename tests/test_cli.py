@@ -4,6 +4,12 @@ from datetime import date
 import pytest
 
 from tenderlens import cli
+from tenderlens.cleaning.datasets import REGISTRY
+from tenderlens.sources.landing import LandedExport
+from tenderlens.streaming.contracts import CONTRACT_COLUMNS
+from tenderlens.streaming.sql import CONTRACTS_OF_ONE_DAY
+from tests.downloads import land_csv
+from tests.support import CUT, assert_matches_sql, tuples
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -26,3 +32,39 @@ def test_field_names_may_hold_commas():
     fields = ["--field=monto_x=Valor, neto", "--field=id_y=Y"]
     options = cli.build_parser().parse_args([*arguments.split(), *fields])
     assert options.field_names == {"monto_x": "Valor, neto", "id_y": "Y"}
+
+
+@pytest.fixture
+def run(spark, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+
+    def main(command, *flags, **options):
+        named = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        cli.main([command, *flags, *named])
+
+    return main
+
+
+def test_a_register_is_audited_cleaned_and_compared(spark, run, tmp_path, capsys):
+    registration = {"id_camara": "07", "id_matricula_mercantil": "1", "fecha_matricula": "17000101"}
+    for day, status in ((date(2024, 3, 24), "ACTIVA"), (CUT, "CANCELADA")):
+        export = LandedExport(f"{tmp_path}/landing", REGISTRY, day)
+        land_csv(export, [registration | {"tipo_estado_matricula": status}])
+        load = {"source": export.zone, "dataset": REGISTRY.name, "cut_date": day}
+        run("clean", "--declared-only", destination=tmp_path / "typed", **load)
+    run("audit", **load)
+    assert "|fecha_matricula|1|0|0|1|" in capsys.readouterr().out.replace(" ", "")
+
+    dates = {"since": "2024-03-24", "cut_date": CUT}
+    run("compare-registry", sources=tmp_path / "typed", destination=tmp_path / "changes", **dates)
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    assert tuples(changes, "change_kind", "new_status") == [("changed", "CANCELADA")]
+
+
+def test_messages_are_delivered_and_a_day_is_refreshed(spark, run, archive, tmp_path):
+    landed, contracts = tmp_path / "landed", tmp_path / "contracts"
+    folders = {"delivered": landed, "errors": tmp_path / "errors", "checkpoint": tmp_path / "saved"}
+    run("deliver", "--catch-up", source=f"{archive}/contract_messages.parquet", **folders)
+    run("refresh-contracts", landed=landed, contracts=contracts, day="2024-04-03", cycles=1)
+    stored = spark.read.parquet(str(contracts)).select(*CONTRACT_COLUMNS)
+    assert_matches_sql(stored, archive, CONTRACTS_OF_ONE_DAY)
