@@ -3,6 +3,10 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+# The largest file that readers leave to a single task.
+MAX_UNSPLIT_BYTES = 2**30
 
 
 class Files:
@@ -40,14 +44,17 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
-    def read_text(self, path: str) -> str:
+    def peek(self, path: str, max_bytes: int) -> bytes:
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(max_bytes))
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        return self.peek(path, 2**31 - 1).decode()
+
     def create(self, path: str, text: str = "") -> None:
         """Make a new file that appears whole or not at all."""
         folder, _, _ = path.rpartition("/")
@@ -76,3 +83,11 @@ class Files:
         """Remove a file or folder that the caller made earlier in this run."""
         system, location = self._locate(own_path)
         system.delete(location, True)
+
+
+def files_larger_than(spark: SparkSession, path: str, size: int) -> list[str]:
+    """The files at or under ``path`` that exceed ``size`` bytes; their content is not read."""
+    if Files(spark).total_bytes(path) <= size:
+        return []
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return [row.path for row in listing.where(F.col("length") > size).select("path").collect()]

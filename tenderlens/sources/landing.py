@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tenderlens.cleaning import rules
 from tenderlens.cleaning.layout import CUT_DATE, Dataset, column_name_for
 from tenderlens.sources.files import Files
+from tenderlens.sources.json_arrays import read_json
 from tenderlens.sources.quoted_csv import read_csv
 
 MARKER_POLL_SECONDS = 30
@@ -107,13 +108,8 @@ class LandedExport:
         sources = {f.column: f.api_name if from_api else f.header for f in fields} | field_names
         links = {sources[f.column] for f in fields if from_api and f.rule is rules.LINK}
         types = {name: _LINK if name in links else StringType() for name in sources.values()}
-        # A download that was cut short must fail the job rather than shrink the snapshot.
-        options = {"multiLine": True, "mode": "FAILFAST", "recursiveFileLookup": True}
-        if keep_other_fields:
-            found = spark.read.json(self.path, primitivesAsString=True, **options).schema
-            types = {field.name: field.dataType for field in found} | types
         schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
-        return spark.read.json(self.path, schema, **options), sources
+        return read_json(spark, self.path, schema, keep_other_fields), sources
 
     def _other_fields(self, names: Sequence[str], sources: Mapping[str, str]) -> dict[str, str]:
         taken = {CUT_DATE, *self.dataset.schema.names, *sources}

@@ -14,11 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlens.functions.text import empty_as_null
 from tenderlens.operators.combine import union_all
-from tenderlens.sources.files import Files
+from tenderlens.sources.files import MAX_UNSPLIT_BYTES, files_larger_than
 from tenderlens.sources.scratch import materialize
 
-MAX_UNSPLIT_BYTES = 2**30
-
 _BLOCK = ("file", "block")
 # A line that leaves a value open must do so with a quote at the start of a field.
 _OPENS_A_VALUE = r'^(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
@@ -41,18 +39,11 @@ def read_csv(
         for at, name in enumerate(header)
     ]
     # Spark cannot compare headers that have such fields, so those go line by line as well.
-    if names != header or _has_larger_file(spark, path, max_unsplit_bytes):
+    if names != header or files_larger_than(spark, path, max_unsplit_bytes):
         return _parsed(_records(_classified(lines)), names)
     return _unsplit(spark, path, names, first.value)
 
 
-def _has_larger_file(spark: SparkSession, path: str, size: int) -> bool:
-    if Files(spark).total_bytes(path) <= size:
-        return False
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return not listing.where(F.col("length") > size).isEmpty()
-
-
 def _unsplit(spark: SparkSession, path: str, names: list[str], header_line: str) -> DataFrame:
     """One task per file. Left to detect CRLF itself, Spark would rewrite it inside values too."""
     has_crlf = header_line.endswith("\r")

@@ -5,9 +5,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tenderlens.cleaning import datasets
 from tenderlens.cleaning.job import run_cleaning
+from tenderlens.sources.json_arrays import read_json
 from tenderlens.sources.landing import ExportFormat, IncompleteExport, LandedExport
 from tenderlens.sources.quoted_csv import read_csv
 from tenderlens.sources.snapshots import Snapshots
@@ -116,6 +118,17 @@ def test_the_api_download_has_iso_dates_and_nested_links(export, run, dataset):
     ]
 
 
+def test_undeclared_fields_of_works_have_their_own_rules(spark, export, run, tmp_path):
+    landed = export(datasets.UNFINISHED_WORKS)
+    row = {"": "1", "NIT_2001": "NIT 8.9-1", "AREA_PREDIO_2000": "1.5", "FECHA_2003": "2020-05-17"}
+    land_csv(landed, [row], {header: header for header in row})
+    run(landed)
+    stored = spark.read.parquet(f"{tmp_path}/typed/unfinished_works")
+    assert tuples(stored, "campo_21", "nit_2001", "area_predio_2000", "fecha_2003") == [
+        ("1", "891", Decimal("1.5"), date(2020, 5, 17))
+    ]
+
+
 def test_store_orders_from_the_api(export, run):
     landed = export(datasets.STORE_ORDERS, ExportFormat.API)
     land_json(landed, [{"fecha": "2023-05-17T14:30:00", "estado": " "}])
@@ -183,3 +196,25 @@ def test_a_split_csv_fails_rather_than_garbling_rows(spark, tmp_path, files, fau
         (tmp_path / f"{number}.csv").write_text(text)
     with pytest.raises(Exception, match=fault):
         read_csv(spark, str(tmp_path), max_unsplit_bytes=1).collect()
+
+
+@pytest.mark.parametrize(
+    ("text", "is_split"),
+    [
+        ('[{"a":"},{","b":[1]}\r\n,{"a":2},{}\r\n,{"a":"\u2028]"}]\r\n', True),
+        ('[\n{"a":"},{","b":[1]},\n{"a":2},\n{},\n{"a":"\u2028]"}\n]', True),
+        ('[{"a":"},{",\n"b":[1]},{\n"a":2},{},{"a":"\u2028]"}]', False),
+        ('[{"a":"},{","b":[1]},{"a":2},{},{"a":"\u2028]"}]', False),
+    ],
+    ids=["leading commas", "trailing commas", "objects over lines", "one line"],
+)
+def test_an_oversized_json_array_is_split_where_its_layout_allows(spark, tmp_path, text, is_split):
+    file, schema = tmp_path / "download.json", StructType.fromDDL("a string")
+    file.write_bytes(text.encode())
+    rows = read_json(spark, str(file), schema, keep_other_fields=True, max_unsplit_bytes=1)
+    assert tuples(rows) == [(None, None), ("2", None), ("},{", ["1"]), ("\u2028]", None)]
+    assert ("json-lines" in rows.inputFiles()[0]) == is_split
+
+    file.write_bytes(text.rstrip()[:-1].encode())
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_json(spark, str(file), schema, max_unsplit_bytes=1).collect()
