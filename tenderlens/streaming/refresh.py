@@ -75,7 +75,8 @@ def refresh_contracts(spark: SparkSession, landed: str, contracts: str, day: dat
 class AlertRefresh:
     """Recomputes a day's alerts. Every cycle looks up the latest lists and the day's files anew.
 
-    Reducing the lists is the costly part, so that is redone only when their files have changed.
+    The lists are reduced again only if their files have changed, and a cycle in which no input
+    has changed leaves the results as they are.
     """
 
     def __init__(self, snapshots: Snapshots, contracts: str, results: str, serving: str):
@@ -85,24 +86,22 @@ class AlertRefresh:
         self.table = alerts.alert_table(snapshots.spark, serving)
         self._screen: Screen | None = None
         self._list_files: set[str] = set()
+        self._published_from: set[str] = set()
 
     def run(self, day: date) -> bool:
         """Replace the day's JSON results and the whole serving table; false without contracts."""
-        spark = self.snapshots.spark
-        events = _read_day(spark, self.contracts, day, STORED_SCHEMA, "parquet")
+        events = _read_day(self.snapshots.spark, self.contracts, day, STORED_SCHEMA, "parquet")
         if events is None:
             return False
         screen = self._latest_screen()
-        with temporary_scratch(spark):
-            states = materialize_if_any(alerts.contract_states(events, screen), "states")
-            if states is None:
-                return False
-            rows = alerts.alert_rows(states, screen)
-            dated = rows.select(*ALERT_TABLE.struct.names, F.lit(day).alias("event_date"))
-            replace_partitions(dated, self.results, ["event_date"], "json")
-            quarantine = alerts.quarantine(spark, self.table.path)
-            set_aside = partial(quarantine.write, batch_id=day.toordinal())
-            self.table.replace(fitting_rows(rows, ALERT_TABLE, set_aside))
+        inputs = {str(day), *events.inputFiles(), *self._list_files}
+        if inputs != self._published_from:
+            with temporary_scratch(self.snapshots.spark):
+                states = materialize_if_any(alerts.contract_states(events, screen), "states")
+                if states is None:
+                    return False
+                self._publish(alerts.alert_rows(states, screen), day)
+            self._published_from = inputs
         return True
 
     def close(self) -> None:
@@ -110,6 +109,13 @@ class AlertRefresh:
             self._screen.close()
             self._screen = None
 
+    def _publish(self, rows: DataFrame, day: date) -> None:
+        dated = rows.select(*ALERT_TABLE.struct.names, F.lit(day).alias("event_date"))
+        replace_partitions(dated, self.results, ["event_date"], "json")
+        quarantine = alerts.quarantine(self.snapshots.spark, self.table.path)
+        set_aside = partial(quarantine.write, batch_id=day.toordinal())
+        self.table.replace(fitting_rows(rows, ALERT_TABLE, set_aside))
+
     def _latest_screen(self) -> Screen:
         latest = [self.snapshots.latest(check.dataset) for check in CHECKS.values()]
         files = {file for snapshot in latest for file in snapshot.inputFiles()}

@@ -258,7 +258,8 @@ def test_a_refresh_replaces_one_day_of_results_and_the_whole_table(spark, zones,
     land([event(2, id_nit_proveedor="9")], f"{zones.contracts}/event_date={next_day}")
     assert job.run(CUT) and job.run(next_day)
     snapshots.write(EXPOSED_PERSONS, cleaned(spark, EXPOSED_PERSONS, [{"id_nit_pep": "9"}]), CUT)
-    assert job.run(next_day)
+    assert job.run(next_day) and job.run(next_day)
+    assert len(list(Path(zones.serving, "data").iterdir())) == 3
 
     verdicts = ("id_no_contrato", "tipo_alerta_irregularidad")
     latest = [("C2", "No", 7), ("C2", "Si", 1)]
