@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from types import ModuleType
 
@@ -215,14 +216,15 @@ def _add_pace(command: argparse.ArgumentParser) -> None:
     command.add_argument("--max-files", type=int, default=None, help="the most files in a batch")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in one that lasts as long as the command."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("max_files"))
     job, _ = COMMANDS[command]
-    spark = build_session(f"tenderlens {command}")
-    with temporary_scratch(spark):
+    session = nullcontext(spark) if spark else build_session(f"tenderlens {command}")
+    with session as spark, temporary_scratch(spark):
         outcome = job(spark, **options)
         if isinstance(outcome, StreamJob):
             outcome.wait()

@@ -35,12 +35,10 @@ def test_field_names_may_hold_commas():
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-
+def run(spark):
     def main(command, *flags, **options):
         named = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        cli.main([command, *flags, *named])
+        cli.main([command, *flags, *named], spark)
 
     return main
 

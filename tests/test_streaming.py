@@ -75,7 +75,7 @@ def crashes(monkeypatch):
         if not (crash and batch_id == 1):
             replace_partitions(table, rows, partition, replaced, batch_id)
         if crash:
-            raise RuntimeError("crash")
+            raise RuntimeError("staged failure")
 
     monkeypatch.setattr(VersionedTable, "replace_partitions", crashing)
     monkeypatch.setattr("tenderlens.streaming.sinks.BATCHES_PER_FOLD", 2)
@@ -85,7 +85,7 @@ def run_through_crashes(start, parts, folder):
     for number, part in enumerate(parts):
         land(part, folder)
         if number in (1, 2):
-            with pytest.raises(Exception, match="crash"):
+            with pytest.raises(Exception, match="staged failure"):
                 start().wait()
         start().wait()
 

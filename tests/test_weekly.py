@@ -13,7 +13,7 @@ from tenderlens.serving.sql import as_published
 from tenderlens.sources.landing import IncompleteExport, LandedExport
 from tenderlens.sources.snapshots import Snapshots
 from tests.downloads import land_archive, land_csv
-from tests.support import CUT, assert_matches_sql, settings
+from tests.support import CUT, assert_matches_sql
 
 
 @pytest.fixture
@@ -57,10 +57,9 @@ def test_running_twice_from_the_command_line_and_reporting(spark, archive, zones
     land_archive(archive, zones.landing)
     locations = [f"--{name}={path}" for name, path in vars(zones).items()]
     report = [f"--source={zones.snapshots}", f"--destination={tmp_path}/flags"]
-    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-        for _ in range(2):
-            cli.main(["weekly", *locations, f"--run-date={CUT}"])
-        cli.main(["report", "--report=process_risk_flags", *report])
+    for _ in range(2):
+        cli.main(["weekly", *locations, f"--run-date={CUT}"], spark)
+    cli.main(["report", "--report=process_risk_flags", *report], spark)
     served = indicator_table(spark, zones.serving).read()
     assert_matches_sql(served, archive, as_published(ALL_INDICATORS))
     stored = Snapshots(spark, zones.snapshots).all_loads(PROCESSES)
