@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,21 +46,15 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         Files(spark).discard(own_folder)
 
 
-def materialize(
-    rows: DataFrame,
-    purpose: str,
-    partition_by: Sequence[str] = (),
-    session: SparkSession | None = None,
-) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
     This cuts the lineage and tells the optimizer the true size, by which it decides whether
-    the table is small enough to broadcast. ``session`` takes a stream's batch back to the
-    application's session, which unlike a stateful stream's own has adaptive execution on.
+    the table is small enough to broadcast. ``session`` reads it back in another session.
     """
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

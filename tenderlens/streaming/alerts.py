@@ -22,7 +22,13 @@ from tenderlens.streaming.contracts import (
     timed,
     yes_or_no,
 )
-from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, computed_once, for_each_batch
+from tenderlens.streaming.runtime import (
+    CATCH_UP,
+    Pace,
+    StreamJob,
+    for_each_batch,
+    for_each_stored_batch,
+)
 from tenderlens.streaming.sinks import SPAN, BatchLog, UpsertTable
 
 
@@ -129,7 +135,6 @@ def start_alerts(
     def record(states: DataFrame, batch_id: int) -> None:
         log.write(alert_rows(states, screen), batch_id)
 
-    @computed_once
     def record_and_publish(states: DataFrame, batch_id: int) -> None:
         alerts = alert_rows(states, screen)
         log.write(alerts, batch_id)
@@ -137,7 +142,10 @@ def start_alerts(
         table.upsert(fitting_rows(alerts, ALERT_TABLE, set_aside), batch_id)
 
     states = contract_states(read_contracts(spark, contracts, pace), screen, lateness)
-    query = for_each_batch(states, record_and_publish if table else record, checkpoint, pace)
+    if table:
+        query = for_each_stored_batch(states, record_and_publish, checkpoint, pace)
+    else:
+        query = for_each_batch(states, record, checkpoint, pace)
     return StreamJob(query, release=screen.close)
 
 

@@ -11,7 +11,7 @@ from tenderlens.sources.partitioned import no_rows
 from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.checks import PROBES
 from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
-from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, computed_once, for_each_batch
+from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_stored_batch
 from tenderlens.streaming.sinks import BatchLog
 
 SCREENED_SCHEMA = (
@@ -44,7 +44,6 @@ def start_list_screening(
     dataset = watchlist.dataset
     log = screened_events(spark, output)
 
-    @computed_once
     def screen(events: DataFrame, batch_id: int) -> None:
         stored = F.array(*map(F.lit, snapshots.cut_dates(dataset))).cast("array<date>")
         in_force = F.array_max(F.filter(stored, lambda cut_date: cut_date <= F.col("arrival_date")))
@@ -61,4 +60,4 @@ def start_list_screening(
         F.col("arrived_at").cast("date").alias("arrival_date"),
         probe().alias("match_value"),
     )
-    return StreamJob(for_each_batch(events, screen, checkpoint, pace))
+    return StreamJob(for_each_stored_batch(events, screen, checkpoint, pace))

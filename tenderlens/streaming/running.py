@@ -10,11 +10,11 @@ from tenderlens.indicators import awards
 from tenderlens.indicators.awards import AWARD_GROUP
 from tenderlens.operators.combine import lookup
 from tenderlens.operators.ranking import number_within
-from tenderlens.sources.scratch import materialize, temporary_scratch
+from tenderlens.sources.scratch import materialize
 from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
 from tenderlens.streaming.dedupe import first_events
-from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_batch
+from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_stored_batch
 from tenderlens.streaming.sinks import BatchLog, UpsertTable
 
 HISTORY_COLUMNS = ("id_proceso", *awards.recency_through("fecha_publicacion"))
@@ -55,19 +55,17 @@ def start_running_concentration(
     counts = UpsertTable(spark, f"{checkpoint}/counts", history.schema, key, year_start)
     log = running_alerts(spark, output)
 
-    def number(firsts: DataFrame, batch_id: int) -> None:
-        with temporary_scratch(spark):
-            new = materialize(firsts, "contracts", session=spark)
-            if not counts.includes(batch_id):
-                totals = materialize(_totals(new, history.unionByName(counts.read())), "totals")
-                log.write(_numbered(new, totals), batch_id)
-                counts.upsert(totals, batch_id)
+    def number(new: DataFrame, batch_id: int) -> None:
+        if not counts.includes(batch_id):
+            totals = materialize(_totals(new, history.unionByName(counts.read())), "totals")
+            log.write(_numbered(new, totals), batch_id)
+            counts.upsert(totals, batch_id)
 
     events = read_contracts(spark, contracts, pace).where(F.col("event_date").isNotNull())
     events = events.withColumn("publication_year", F.year("event_date"))
     firsts = first_events(events.select(CONTRACT, "sequence_no", *AWARD_GROUP))
     between_parties = firsts.where(F.col("id_nit_entidad").isNotNull() & is_real_supplier())
-    return StreamJob(for_each_batch(between_parties, number, f"{checkpoint}/stream", pace))
+    return StreamJob(for_each_stored_batch(between_parties, number, f"{checkpoint}/stream", pace))
 
 
 def _totals(new: DataFrame, known: DataFrame) -> DataFrame:

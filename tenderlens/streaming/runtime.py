@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tenderlens.session import default_settings, is_local
+from tenderlens.sources.scratch import materialize, temporary_scratch
 
 # Contracts are remembered for good, so state must be free to outgrow the executors' memory.
 STATE_SETTINGS = {
@@ -95,21 +96,27 @@ def append_to_files(
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Hand over each batch's new and changed rows. After a crash a batch may come again."""
+    """Hand over each batch's new and changed rows, to be read once. A crash may repeat a batch."""
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     return _start(rows.sparkSession, writer, checkpoint, pace)
 
 
-def computed_once(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Decorate a batch handler that reads its rows more than once."""
+def for_each_stored_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """For handlers that read a batch more than once: it is written to shared storage first.
 
-    def cached(rows: DataFrame, batch_id: int) -> None:
-        try:
-            handle(rows.persist(), batch_id)
-        finally:
-            rows.unpersist()
+    Every further computation of a batch would commit its state again, and a cache is no
+    guarantee against that. The stored rows belong to the application's session, which unlike a
+    stateful stream's own has adaptive execution on.
+    """
+    spark = rows.sparkSession
+
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(spark):
+            handle(materialize(batch, "batch", session=spark), batch_id)
 
-    return cached
+    return for_each_batch(rows, handle_stored, checkpoint, pace)
 
 
 def _start(

@@ -86,8 +86,6 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch with at most one row per key, unless the table already includes it."""
         if self.includes(batch_id):
-            # A replayed batch must still be computed, or its stream's state would not be saved.
-            rows.count()
             return
         changes = self._overlaid(self._stored.read([_RECENT]), self._with_span(rows))
         if batch_id % BATCHES_PER_FOLD:

@@ -15,8 +15,7 @@ from tenderlens.streaming.runtime import (
     Pace,
     StreamJob,
     append_to_files,
-    computed_once,
-    for_each_batch,
+    for_each_stored_batch,
 )
 from tenderlens.streaming.sinks import UpsertTable
 
@@ -69,8 +68,8 @@ def start_buyer_totals(
             F.max("event_at").alias("last_event_time"),
         )
     )
-    publish = computed_once(buyer_totals_table(spark, output).upsert)
-    query = for_each_batch(_flat(totals, BUYER_TOTALS_SCHEMA), publish, checkpoint, pace)
+    publish = buyer_totals_table(spark, output).upsert
+    query = for_each_stored_batch(_flat(totals, BUYER_TOTALS_SCHEMA), publish, checkpoint, pace)
     return StreamJob(query, release=screen.close)
 
 

@@ -100,6 +100,18 @@ def test_alerts_survive_crashes_and_files_out_of_order(spark, archive, lists, zo
     assert_matches_sql(alerts.read_alerts(spark, zones.results), archive, sql.ALL_ALERTS)
 
 
+@pytest.mark.parametrize("publishes", [True, False])
+def test_a_batch_updates_its_state_only_once(spark, lists, zones, publishes):
+    """A second computation would write the same state version again, perhaps concurrently."""
+    locations = (zones.contracts, lists, zones.results, zones.checkpoints)
+    options = {"serving": zones.serving if publishes else None, "names": ["fined_suppliers"]}
+    for number in (1, 2):
+        land([event(number)], zones.contracts)
+        job = alerts.start_alerts(spark, *locations, **options)
+        job.wait()
+        assert job.queries[0].lastProgress.stateOperators[0].numRowsUpdated == 1
+
+
 def test_buyer_totals_survive_crashes(spark, archive, lists, zones, crashes):
     locations = (zones.contracts, lists, zones.results, zones.checkpoints)
     start = partial(totals.start_buyer_totals, spark, *locations)
