@@ -141,7 +141,10 @@ def test_a_contract_is_passed_on_once_across_batches_and_restarts(spark, archive
 def test_lists_too_large_to_broadcast_change_no_alert(spark, archive, lists, zones, monkeypatch):
     monkeypatch.setattr(alerts, "Screen", lambda *given: Screen(*given, max_broadcast_bytes=0))
     events = Archive(spark, archive).stream_path("contract_events")
-    alerts.start_alerts(spark, events, lists, zones.results, zones.checkpoints).wait()
+    job = alerts.start_alerts(spark, events, lists, zones.results, zones.checkpoints)
+    job.wait()
+    plan = job.queries[0]._jsq.explainInternal(False)
+    assert "InMemoryTableScan" in plan and "Broadcast" not in plan
     assert_matches_sql(alerts.read_alerts(spark, zones.results), archive, sql.ALL_ALERTS)
 
 
