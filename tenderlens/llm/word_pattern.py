@@ -1,0 +1,49 @@
+r"""The pattern by which byte-level tokenizers cut a text into words:
+
+    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+
+Letters and numbers are spelled out from Arrow's tables. They are of the Unicode version that the
+``tokenizers`` library uses, whereas Python's are older and those of ``regex`` newer.
+"""
+
+import re
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tenderlens.llm.arrays import runs
+
+# Unicode's White_Space property.
+_SPACES = "\t-\r \x85\xa0  -     　"
+# No letter or number lies beyond the first four planes.
+_PLANES_END = 0x40000
+
+
+@cache
+def word_pattern() -> re.Pattern:
+    points = np.r_[:0xD800, 0xE000:_PLANES_END]
+    characters = pa.array(map(chr, points.tolist()), pa.string())
+    letters = points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]
+    numbers = points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]
+    others = _run_of(np.union1d(letters, numbers), negated=True)
+    return re.compile(
+        f"'(?:s|t|re|ve|m|ll|d)| ?(?:{_run_of(letters)}|{_run_of(numbers)}|{others})"
+        f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+    )
+
+
+def _run_of(points: np.ndarray, negated: bool = False) -> str:
+    """Only the first plane is looked up in a bitmap, so the others are tried behind a guard."""
+    beyond = "\U00010000-\U0010ffff"
+    near, far = _ranges(points[points < 0x10000]), _ranges(points[points >= 0x10000])
+    if negated:
+        near, far = f"^{_SPACES}{near}{beyond}", f"^{far}"
+    return f"(?:[{near}]++|(?=[{beyond}])[{far}])++"
+
+
+def _ranges(points: np.ndarray) -> str:
+    starts, lengths = runs(points - np.arange(len(points)))
+    ends = zip(points[starts].tolist(), points[starts + lengths - 1].tolist())
+    return "".join(f"{chr(first)}-{chr(last)}" for first, last in ends)
