@@ -7,9 +7,6 @@ pass through as in any projection.
 """
 
 import json
-import re
-from collections import defaultdict
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.pair_index import GAP, Merges, PairIndex
 from tenderlens.llm.texts import for_python
-from tenderlens.llm.word_pattern import word_pattern
+from tenderlens.llm.word_cuts import WordCutter
 
 # The bytes that vocabulary files write as themselves; the others follow from U+0100 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -42,6 +39,7 @@ class BytePairCodec:
         self._merges = Merges(np.array(rules, np.int64).reshape(-1, 3))
         self._byte_ids = np.array([ids[letters[byte]] for byte in range(256)], np.int32)
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
+        self._cutter = WordCutter(self._added)
 
         to_bytes = {ord(letter): byte for byte, letter in letters.items()}
         spellings = {number: text.encode() for text, number in self._added.items()}
@@ -51,10 +49,6 @@ class BytePairCodec:
         # The extra, empty spelling at the end stands for every unknown id.
         self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
 
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._word = word_pattern()
-
     def encode(self, text: Column) -> Column:
         """The token ids of the whole text, however long; none for a null or empty text."""
 
@@ -87,27 +81,18 @@ class BytePairCodec:
         return encode_and_decode(for_python(text))
 
     def _encode_batch(self, texts: pa.Array) -> pa.ListArray:
-        numbers = defaultdict(count(len(self._added)).__next__, zip(self._added, count()))
-        numbered = [
-            np.fromiter(map(numbers.__getitem__, self._words(text.as_py())), np.int32)
-            for text in texts
-        ]
+        words = self._cutter.cut([text.as_py().decode(errors="replace") for text in texts])
+        # Put first, the added tokens head the dictionary of distinct words.
+        added = pa.array(list(self._added), pa.binary())
+        numbered = pa.concat_arrays([added, words.values]).dictionary_encode()
         added_ids = pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))
-        word_ids = self._encode_words(list(numbers)[len(self._added) :])
-        in_order = np.concatenate([np.empty(0, np.int32), *numbered])
-        words = pa.concat_arrays([added_ids, word_ids]).take(in_order)
-        first_words = np.cumsum([0, *map(len, numbered)])
-        return pa.ListArray.from_arrays(words.offsets.take(first_words), words.values)
-
-    def _words(self, text: bytes) -> list[str]:
-        words = []
-        for part in self._added_token.split(text.decode(errors="replace")):
-            words += [part] if part in self._added else self._word.findall(part)
-        return words
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        word_ids = self._encode_words(numbered.dictionary[len(added) :])
+        ids = pa.concat_arrays([added_ids, word_ids]).take(numbered.indices[len(added) :])
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         # No UTF-8 holds the byte 0xFF, so it can mark the gaps.
-        laid_out = np.frombuffer(b"\xff".join([b"", *map(str.encode, words), b""]), np.uint8)
+        laid_out = np.frombuffer(b"\xff".join([b"", *words.to_pylist(), b""]), np.uint8)
         symbols = np.where(laid_out == 0xFF, GAP, self._byte_ids[laid_out])
         merged = PairIndex(symbols, self._merges).merged()
         gaps = np.flatnonzero(merged == GAP)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.network import Network, fit_network
 from tenderlens.llm.texts import per_text
-from tenderlens.llm.word_vectors import learn_word_vectors, pooled, pooled_width
+from tenderlens.llm.word_vectors import POOLED_WIDTH, learn_word_vectors, pooled
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -71,6 +71,5 @@ def train_quality_model(
         .drop_null()
         .sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     )
-    features = examples["features"].combine_chunks().flatten().to_numpy()
-    features = features.reshape(-1, pooled_width(vectors))
+    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_WIDTH)
     return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), seed))

@@ -16,19 +16,16 @@ from tenderlens.llm.arrays import tally
 from tenderlens.llm.texts import for_python, token_hashes
 
 SLOTS = 2**15
-DIMENSIONS = 64
+DIMENSIONS = 2**6
+POOLED_WIDTH = 2 * DIMENSIONS + 2
 
 
-def learn_word_vectors(
-    docs: DataFrame, text_col: str = "text", slots: int = SLOTS, dimensions: int = DIMENSIONS
-) -> np.ndarray:
+def learn_word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """A row of unit length for each slot, or of zeros if no text fills it, from all texts."""
-    if not 0 < dimensions <= 256:
-        raise ValueError("word vectors have 1 to 256 dimensions")
-    names = [f"d{dimension}" for dimension in range(dimensions)]
+    names = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((slots, dimensions), np.int64)
+        sums = np.zeros((SLOTS, DIMENSIONS), np.int64)
         for batch in batches:
             for text in batch.column(0):
                 _add_neighbours(sums, token_hashes(text.as_py()))
@@ -38,7 +35,7 @@ def learn_word_vectors(
     schema = ", ".join(f"{name} long" for name in ["slot", *names])
     partial_sums = docs.select(for_python(docs[text_col])).mapInArrow(sum_contexts, schema)
     used, *sums = partial_sums.groupBy("slot").sum(*names).toArrow().columns
-    vectors = np.zeros((slots, dimensions), np.float32)
+    vectors = np.zeros((SLOTS, DIMENSIONS), np.float32)
     for dimension, column in enumerate(sums):
         vectors[used.to_numpy(), dimension] = column.to_numpy()
     # The square root keeps the most common neighbours from drowning all others.
@@ -49,29 +46,27 @@ def learn_word_vectors(
 def pooled(text: bytes, vectors: np.ndarray) -> np.ndarray | None:
     """A whole text's word vectors as one; none for a text without tokens.
 
-    It holds their mean and deviation over all tokens, their mean over distinct tokens, and the
-    logarithms of the first pool's size and of the second's share of it.
+    It holds their mean, and their root mean square with each distinct token counted once, which
+    shrinks as a text repeats itself. The logarithms of the number of tokens and of the share of
+    distinct ones follow.
     """
-    slots, counts = tally(token_hashes(text) % len(vectors))
+    slots, counts = tally(_slots(token_hashes(text)))
     if not len(slots):
         return None
     tokens, rows = counts.sum(), vectors.take(slots, axis=0)
-    shares = (counts / tokens).astype(np.float32)
-    mean = shares @ rows
-    deviation = np.sqrt(shares @ np.square(rows - mean))
-    sizes = np.log([tokens, len(slots) / tokens])
-    return np.concatenate([mean, deviation, rows.mean(axis=0), sizes], dtype=np.float32)
+    mean = counts.astype(np.float32) @ rows / tokens
+    variety = np.sqrt(np.einsum("ij,ij->j", rows, rows) / tokens)
+    return np.concatenate([mean, variety, np.log([tokens, len(slots) / tokens])], dtype=np.float32)
 
 
-def pooled_width(vectors: np.ndarray) -> int:
-    return 3 * vectors.shape[1] + 2
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes & (SLOTS - 1)
 
 
 def _add_neighbours(sums: np.ndarray, hashes: np.ndarray) -> None:
     """Add the next token's index vector to each token, and the previous one's turned by a place."""
-    slots, dimensions = sums.shape
-    cells, rows = sums.ravel(), hashes % slots * dimensions
+    rows = _slots(hashes) * DIMENSIONS
     for shift, sign in ((32, 1), (40, 1), (48, -1), (56, -1)):
-        places = hashes >> shift & 255
-        np.add.at(cells, rows[:-1] + places[1:] % dimensions, sign)
-        np.add.at(cells, rows[1:] + (places[:-1] + 1) % dimensions, sign)
+        places = hashes >> shift
+        np.add.at(sums.ravel(), rows[:-1] + (places[1:] & (DIMENSIONS - 1)), sign)
+        np.add.at(sums.ravel(), rows[1:] + ((places[:-1] + 1) & (DIMENSIONS - 1)), sign)
