@@ -1,6 +1,7 @@
 """Small array routines that the operators' tasks share."""
 
 import numpy as np
+import pandas as pd
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,3 +25,13 @@ def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.full(len(values), -1)
     places = ordered.searchsorted(values)
     return np.where(ordered.take(places, mode="clip") == values, places, -1)
+
+
+class Lookup:
+    """Like ``find``, by hashing: for long arrays of values, among distinct keys in any order."""
+
+    def __init__(self, keys: np.ndarray):
+        self._index = pd.Index(keys)
+
+    def places(self, values: np.ndarray) -> np.ndarray:
+        return self._index.get_indexer(values)

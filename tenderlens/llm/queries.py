@@ -5,12 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.llm.boilerplate import drop_boilerplate_lines
 from tenderlens.llm.bpe import BytePairCodec
+from tenderlens.llm.cross_entropy import count_models, score_documents
 from tenderlens.llm.digest_index import DigestIndex
+from tenderlens.llm.language import learn_profiles
 from tenderlens.llm.mixing import Recipe, mix_decisions
+from tenderlens.llm.neighbours import nearest_neighbours
+from tenderlens.llm.pages import url_host, visible_text
 from tenderlens.llm.quality import QualityModel, train_quality_model
+from tenderlens.llm.secret_scan import RULES, find_secrets
 from tenderlens.llm.simhash import near_duplicate_groups
-from tenderlens.sources.scratch import scratch_folder
+from tenderlens.sources.scratch import materialize, scratch_folder
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_repeats=2)
 MIN_QUALITY = 0.3
@@ -42,6 +48,23 @@ def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document is like those labelled good than like the whole corpus."""
+    good = training_labels(spark, folder).where("quality = 1").select("doc_id").distinct()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.join(good.withColumn("in_target", F.lit(True)), "doc_id", "left")
+    models = count_models(background=docs, target=docs.where("in_target"))
+    return score_documents(docs, models, in_target=docs["in_target"], in_background=True)
+
+
+def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's visible text without the lines that over 2% of its host's pages have."""
+    pages = read_table(spark, folder, "pages").select(
+        "page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
+    )
+    return drop_boilerplate_lines(materialize(pages, "page-texts"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes of every document, repeats counted."""
     decisions = mix_decisions(read_table(spark, folder, "documents"), TRAINING_MIX)
@@ -55,6 +78,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all other embeddings for each whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text, as the first load of a new index."""
     verdicts = new_digest_index(spark).admit(read_table(spark, folder, "documents"))
@@ -70,6 +99,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by profiles learned without the held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold(4) == 2
+    nearest = learn_profiles(docs.where(~held_out)).identify(docs["text"])
+    guesses = docs.select("doc_id", held_out.alias("held_out"), nearest.alias("nearest"))
+    return guesses.select("doc_id", "held_out", "nearest.*").withColumnRenamed("lang", "lang_pred")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, folder, "documents")
@@ -80,3 +118,25 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of those in plain sight, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, folder, "documents")
+    plain = F.filter("scan.spans", lambda span: span["layers"] == "")
+    return docs.select("doc_id", find_secrets(docs["text"]).alias("scan")).select(
+        "doc_id",
+        *(number_of(rule.kind) for rule in RULES),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("scan.spans")).alias("spans"),
+        (F.size("scan.spans") - F.size(plain)).cast("long").alias("n_hidden"),
+        "scan.complete",
+    )
