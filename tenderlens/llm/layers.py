@@ -11,7 +11,7 @@ import re
 import zlib
 from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from html.entities import html5
 
@@ -61,8 +61,9 @@ def inner_layers(text: str) -> Iterator[Layer]:
     yield from _unescaped(text)
     for run in _BASE64.finditer(text):
         yield from _from_base64(run)
-    for magic in _MAGIC.finditer(text):
-        yield from _inflated(text, magic.start())
+    position = 0
+    while magic := _MAGIC.search(text, position):
+        position = yield from _inflated(text, magic.start())
     if "\x00" in text:
         yield from map(_from_utf16, _UTF16.finditer(text))
 
@@ -141,8 +142,8 @@ def _from_utf16(run: re.Match) -> Layer:
     return Layer(run[0][::2], "utf16", lambda start, end: (origin + 2 * start, origin + 2 * end - 1))
 
 
-def _inflated(text: str, start: int) -> Iterator[Layer]:
-    """The windows of a stream, up to its end or its first fault.
+def _inflated(text: str, start: int) -> Generator[Layer, None, int]:
+    """The windows of a stream, up to its end or its first fault; returns where to search on.
 
     Every span of a window lies in all of the stream that was read to make it.
     """
@@ -161,6 +162,7 @@ def _inflated(text: str, start: int) -> Iterator[Layer]:
             carried = OVERLAP_BYTES
     if len(window) > carried:
         yield _window(window, encoding, (start, end))
+    return end if decompressor.eof else start + 1
 
 
 def _window(content: bytearray, encoding: str, stream: Span) -> Layer:
