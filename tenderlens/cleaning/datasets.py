@@ -231,6 +231,7 @@ CANCELLED_CONTRACTS = Dataset(
         Field("fecha_modificacion", "FechaModificacion", rules.DAY_FIRST_TIME),
     ),
     date_rule=rules.DAY_FIRST_DATE,
+    other_rules=(("(nombre_)?nacionalidad", rules.NAME),),
 )
 
 DELIVERIES = Dataset(
@@ -283,6 +284,7 @@ STORE_ORDERS = Dataset(
         Field("fecha_orden_compra", "Fecha", rules.UNPADDED_MONTH_FIRST_TIME),
     ),
     partition_by=("tipo_estado_orden",),
+    other_rules=(("(nombre_)?solicitante", rules.NAME),),
 )
 
 REGISTERED_SUPPLIERS = Dataset(

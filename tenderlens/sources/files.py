@@ -1,13 +1,12 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-# The largest file that readers leave to a single task.
-MAX_UNSPLIT_BYTES = 2**30
-
 
 class Files:
     """Hadoop's file system calls, under the session's configuration."""
@@ -24,12 +23,18 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path fits a glob."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it is missing."""
+        """The sorted names in a folder, without hidden drafts; none if it is missing."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        names = (entry.getPath().getName() for entry in system.listStatus(location))
+        return sorted(name for name in names if not name.startswith("."))
 
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The sorted values of the ``column=value`` folders directly under ``folder``."""
@@ -44,28 +49,30 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
-    def peek(self, path: str, max_bytes: int) -> bytes:
+    def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readNBytes(max_bytes))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str:
-        return self.peek(path, 2**31 - 1).decode()
+    @contextmanager
+    def drafted(self, path: str) -> Iterator[str]:
+        """A hidden place to make a new file or folder, which then appears whole at ``path``."""
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        yield draft
+        self.move(draft, path)
 
     def create(self, path: str, text: str = "") -> None:
         """Make a new file that appears whole or not at all."""
-        folder, _, _ = path.rpartition("/")
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        system, location = self._locate(draft)
-        stream = system.create(location)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, path)
+        with self.drafted(path) as draft:
+            system, location = self._locate(draft)
+            stream = system.create(location)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
 
     def mark(self, path: str) -> None:
         """Leave an empty marker file unless there is one."""
@@ -85,9 +92,9 @@ class Files:
         system.delete(location, True)
 
 
-def files_larger_than(spark: SparkSession, path: str, size: int) -> list[str]:
-    """The files at or under ``path`` that exceed ``size`` bytes; their content is not read."""
+def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file at or under ``path`` exceeds ``size`` bytes; no content is read."""
     if Files(spark).total_bytes(path) <= size:
-        return []
+        return False
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return [row.path for row in listing.where(F.col("length") > size).select("path").collect()]
+    return not listing.where(F.col("length") > size).select("path").isEmpty()

@@ -1,18 +1,22 @@
 """Reading files that are one JSON array each, in parallel even if one of them is huge.
 
-Spark gives such a file to a single task. The portal writes each object on a line of its own,
-though, so an oversized file can be split by lines and rewritten as JSON lines first.
+Spark gives such a file to a single task. So a large one is first cut at its top-level objects,
+however its lines are laid out, and rewritten as JSON lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tenderlens.sources.files import MAX_UNSPLIT_BYTES, Files, files_larger_than
+from tenderlens.sources import blocks
+from tenderlens.sources.blocks import BLOCK, MAX_UNSPLIT_BYTES
+from tenderlens.sources.files import has_file_larger_than
 from tenderlens.sources.scratch import scratch_folder
 
-_WHOLE_OBJECTS = r"(?s)^[\s\[,]*+(\{.*\})?[\s,\]]*+\z"
-_PEEK_BYTES = 2**20
+MAX_FIELDS = 10_000
+
+_NO_ARRAY = "is not one whole JSON array"
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 
 def read_json(
@@ -22,32 +26,96 @@ def read_json(
     keep_other_fields: bool = False,
     max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
-    """A row per object. A download that was cut short fails rather than shrinking the load.
+    """A row per object; ``keep_other_fields`` adds the fields that are not in ``schema``, as text.
 
-    ``keep_other_fields`` adds the fields that are not in ``schema``, with scalars as text.
+    A file of any size that is not exactly one array fails rather than shrinking the load, whether
+    it was cut short, has several pages appended or holds JSON lines.
     """
-    json_lines = _as_json_lines(spark, path, max_unsplit_bytes)
-    path = json_lines or path
-    options = {"multiLine": not json_lines, "mode": "FAILFAST", "recursiveFileLookup": True}
+    arrays = blocks.small_files(spark, path, max_unsplit_bytes)
+    _refuse_any(arrays.where(~_is_one_array(F.col("value"))))
+    json_lines = None
+    if has_file_larger_than(spark, path, max_unsplit_bytes):
+        json_lines = _as_json_lines(blocks.large_file_pieces(spark, path, max_unsplit_bytes, "}"))
+        lines = spark.read.text(json_lines)
+        arrays = arrays.select("value").union(lines.select(F.format_string("[%s]", "value")))
     if keep_other_fields:
-        found = spark.read.json(path, primitivesAsString=True, **options).schema
-        others = [field for field in found if field.name not in schema.names]
-        schema = StructType([*schema, *others])
-    return spark.read.json(path, schema, **options)
-
-
-def _as_json_lines(spark: SparkSession, path: str, max_unsplit_bytes: int) -> str | None:
-    """A splittable copy, if a file is oversized and all arrays are closed and laid out by line."""
-    oversized = files_larger_than(spark, path, max_unsplit_bytes)
-    if not oversized or any(b"\n" not in Files(spark).peek(f, _PEEK_BYTES) for f in oversized):
-        return None
-    line = F.col("value")
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    by_line = F.bool_and(line.rlike(_WHOLE_OBJECTS))
-    closed = F.count_if(line.rlike(r"^\s*\[")) == F.count_if(line.rlike(r"\]\s*\z"))
-    if not lines.agg(by_line & closed).first()[0]:
-        return None
-    folder = scratch_folder(spark, "json-lines")
-    objects = F.regexp_extract(line, _WHOLE_OBJECTS, 1)
-    lines.select(F.concat(F.lit("["), objects, F.lit("]"))).write.text(folder, compression="snappy")
+        others = [name for name in _field_names(arrays) if name not in schema.names]
+        schema = StructType([*schema, *(StructField(name, StringType()) for name in others)])
+
+    rows = spark.read.json(path, schema, multiLine=True, recursiveFileLookup=True, **_STRICT)
+    if json_lines is None:
+        return rows
+    small = rows.where(blocks.is_small(max_unsplit_bytes))
+    return small.union(spark.read.json(json_lines, schema, **_STRICT))
+
+
+def _is_one_array(text: Column) -> Column:
+    """Spark ignores whatever follows the first value; a second one behind it proves nothing does."""
+    sealed = F.concat(F.lit("["), text, F.lit(",0]"))
+    return text.rlike(r"^\s*\[") & F.json_array_length(sealed).eqNullSafe(2)
+
+
+def _refuse_any(files: DataFrame) -> None:
+    if file := files.agg(F.min("file")).first()[0]:
+        raise ValueError(f"{file} {_NO_ARRAY}")
+
+
+def _field_names(arrays: DataFrame) -> list[str]:
+    objects = arrays.select(F.explode(F.from_json("value", "array<map<string, string>>")))
+    names = objects.select(F.explode(F.map_keys("col"))).distinct().take(MAX_FIELDS + 1)
+    if len(names) > MAX_FIELDS:
+        raise ValueError(f"an export has more than {MAX_FIELDS} fields")
+    return sorted(name for (name,) in names)
+
+
+def _as_json_lines(pieces: DataFrame) -> str:
+    """Each object is a record that begins with the bracket or comma before it."""
+    records = _top_level_records(pieces)
+    value, is_first = F.col("value"), F.col("is_first")
+    is_object = value.rlike(r"^\s*,\s*\{") & ~is_first | value.rlike(r"^\s*\[\s*\{") & is_first
+    is_end = F.when(is_first, value.rlike(r"^\s*\[\s*\]\s*\z")).otherwise(value.rlike(r"^\s*\]\s*\z"))
+    others = records.groupBy("file").agg(F.count_if(~is_object).alias("all"), F.count_if(is_end).alias("ends"))
+    _refuse_any(others.where("all != 1 OR ends != 1"))
+
+    folder = scratch_folder(pieces.sparkSession, "json-lines")
+    whole = F.concat(F.substr(value, F.instr(value, "{")), F.lit("}"))
+    # A tab is white space where a line break is, and just as wrong within a string.
+    line = F.replace(F.replace(whole, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+    records.where(is_object).select(line).write.text(folder, compression="snappy")
     return folder
+
+
+def _top_level_records(pieces: DataFrame) -> DataFrame:
+    """The state is whether a string is open and how many braces are.
+
+    A piece's effect is whether it has an odd number of quotes, and how many braces it opens, less
+    its own closing one, if it begins outside a string and if it begins inside one.
+    """
+    marks = F.regexp_replace("value", r'(?s)\\.|[^"{\\]++|\\', "")
+    outside = F.length(F.regexp_replace(marks, '"[^"]*+"?', ""))
+    braces = F.length(F.replace(marks, F.lit('"')))
+    odd = (F.length(marks) - braces) % 2
+    effect = F.array(odd, outside - (1 - odd), braces - outside - odd)
+
+    def step(state: tuple[int, int], piece_effect: list[int]) -> tuple[tuple[int, int], bool]:
+        in_string, depth = state[0] ^ piece_effect[0], state[1] + piece_effect[1 + state[0]]
+        return (in_string, depth), not in_string and depth <= 0
+
+    def followed_by(first: Column, then: Column) -> Column:
+        depths = (first[1] + then[1 + first[0]], first[2] + then[2 - first[0]])
+        return F.array(first[0].bitwiseXOR(then[0]), *depths)
+
+    numbered = pieces.select(*BLOCK, F.monotonically_increasing_id().alias("n"), effect.alias("e"))
+    in_order = F.sort_array(F.collect_list(F.struct("n", "e")))["e"]
+    of_block = F.aggregate("effects", F.lit([0, 0, 0]).cast("array<int>"), followed_by)
+    sums = numbered.groupBy(*BLOCK).agg(in_order.alias("effects")).select(*BLOCK, of_block)
+
+    # One row per input split.
+    entry_states, states = {}, {}
+    for file, block, block_effect in sorted(sums.collect()):
+        entry_states[file, block] = states.get(file, (0, 0))
+        states[file], _ = step(entry_states[file, block], block_effect)
+    # The last piece, the closing bracket, counts a closing brace that it does not have.
+    if unclosed := [file for file in states if states[file] != (0, -1)]:
+        raise ValueError(f"{unclosed[0]} {_NO_ARRAY}")
+    return blocks.records(pieces, "}", effect, step, entry_states)

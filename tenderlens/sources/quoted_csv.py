@@ -1,137 +1,91 @@
 """Reading CSV whose quoted values span lines, in parallel even if it is one huge file.
 
-Spark gives such a file to a single task, because a reader that starts in the middle cannot know
-whether it is inside quotes. The portal, though, exports each dataset as one file. So oversized
-files are read as plain lines, which do split, and the lines are put back together into records
-by counting the quotes that come before them.
+Files of every size are cut into records by the same grammar and parsed by the same parser. A
+quote opens a value only at the start of a field; elsewhere, as an inch mark, it is plain text.
 """
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tenderlens.functions.text import empty_as_null
-from tenderlens.operators.combine import union_all
-from tenderlens.sources.files import MAX_UNSPLIT_BYTES, files_larger_than
-from tenderlens.sources.scratch import materialize
+from tenderlens.sources import blocks
+from tenderlens.sources.blocks import BLOCK, MAX_UNSPLIT_BYTES
+from tenderlens.sources.files import has_file_larger_than
 
-_BLOCK = ("file", "block")
-# A line that leaves a value open must do so with a quote at the start of a field.
-_OPENS_A_VALUE = r'^(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_REST_OF_RECORD = rf'{_QUOTED_TEXT}"[^,\n]*+(?:,{_FIELD})*+'
+_CUT_SHORT = "ends inside a quoted value"
 
 
 def read_csv(
     spark: SparkSession, path: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
 ) -> DataFrame:
-    """A file or folder of CSV with a header, all columns as text; differing headers fail.
+    """A file or folder of CSV with a header, all columns as text.
 
-    A field without a name of its own is called ``campo_<position>``.
+    Differing headers fail, and so does a download that was cut off inside a quoted value. A field
+    without a name of its own is called ``campo_<position>``.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    first = lines.first()
+    first = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).first()
     if first is None:
         raise ValueError(f"{path} has no header")
-    header = next(csv.reader([first.value.removeprefix("\ufeff")]))
+    records = _whole_file_records(blocks.small_files(spark, path, max_unsplit_bytes))
+    if has_file_larger_than(spark, path, max_unsplit_bytes):
+        lines = blocks.large_file_pieces(spark, path, max_unsplit_bytes, "\n")
+        records = records.unionByName(_split_file_records(lines))
+    return _parsed(records, next(csv.reader([first.value.removeprefix("\ufeff")])))
+
+
+def _whole_file_records(files: DataFrame) -> DataFrame:
+    """A closing line that no file has is a record of its own unless a value is left open."""
+    sealed = F.concat("value", F.lit("\n\0\n"))
+    found = files.select("file", F.regexp_extract_all(sealed, F.lit(rf"\G({_RECORD})\n")))
+    is_whole = F.try_element_at("records", F.lit(-1)) == "\0"
+    checked = F.when(is_whole, F.col("records")).otherwise(blocks.refusal(_CUT_SHORT))
+    records = found.toDF("file", "records").select("file", F.posexplode(checked))
+    records = records.select("file", F.col("col").alias("value"), (F.col("pos") == 0).alias("is_first"))
+    return records.where(F.col("value") != "\0")
+
+
+def _split_file_records(lines: DataFrame) -> DataFrame:
+    """A line's effect has a bit for each state before it: whether a value is open after it."""
+    opens = ~F.col("value").rlike(rf"^{_RECORD}\z")
+    stays_open = ~F.col("value").rlike(rf"^{_REST_OF_RECORD}\z")
+    effect = opens.cast("int") + 2 * stays_open.cast("int")
+
+    # Most lines either settle the state or keep it. The rare others reverse it.
+    numbered = lines.select(*BLOCK, F.monotonically_increasing_id().alias("line"), effect.alias("e"))
+    last_settling = F.max(F.when(F.col("e").isin(0, 3), F.struct("line", "e")))
+    reversing = F.collect_list(F.when(F.col("e") == 1, F.col("line")))
+    sums = numbered.groupBy(*BLOCK).agg(last_settling.alias("last"), reversing.alias("reversing"))
+    reversals = F.filter("reversing", lambda line: line > F.coalesce("last.line", F.lit(-1)))
+
+    # One row per input split.
+    entry_states, is_open = {}, {}
+    for file, block, settled, turns in sorted(sums.select(*BLOCK, "last.e", F.size(reversals)).collect()):
+        entry_states[file, block] = is_open.get(file, 0)
+        is_open[file] = ((entry_states[file, block] if settled is None else settled) + turns) % 2
+    if cut_short := [file for file in is_open if is_open[file]]:
+        raise ValueError(f"{cut_short[0]} {_CUT_SHORT}")
+
+    def step(was_open: int, line_effect: int) -> tuple[int, bool]:
+        now_open = line_effect >> was_open & 1
+        return now_open, not now_open
+
+    return blocks.records(lines, "\n", effect, step, entry_states)
+
+
+def _parsed(records: DataFrame, header: list[str]) -> DataFrame:
     names = [
         name if name and name not in header[:at] else f"campo_{at + 1}"
         for at, name in enumerate(header)
     ]
-    # Spark cannot compare headers that have such fields, so those go line by line as well.
-    if names != header or files_larger_than(spark, path, max_unsplit_bytes):
-        return _parsed(_records(_classified(lines)), names)
-    return _unsplit(spark, path, names, first.value)
-
-
-def _unsplit(spark: SparkSession, path: str, names: list[str], header_line: str) -> DataFrame:
-    """One task per file. Left to detect CRLF itself, Spark would rewrite it inside values too."""
-    has_crlf = header_line.endswith("\r")
-    last = names[-1] + "\r" if has_crlf and not header_line.endswith('"\r') else names[-1]
-    schema = StructType([StructField(name, StringType()) for name in (*names[:-1], last)])
-    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n", enforceSchema=False)
-    rows = reader.csv(path, schema, header=True, multiLine=True, escape='"')
-    if not has_crlf:
-        return rows
-    stripped = empty_as_null(F.regexp_replace("_last", r"\r\z", ""))
-    return rows.toDF(*names[:-1], "_last").withColumn("_last", stripped).toDF(*names)
-
-
-def _classified(text: DataFrame) -> DataFrame:
-    """Each line, with whether it is a ``whole`` record or a piece of one.
-
-    ``start`` is where a piece's record began, if that was in the same block of the file.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        quotes.alias("quotes"),
-        "value",
-    )
-    totals = lines.groupBy(*_BLOCK).agg(F.sum("quotes").alias("quotes"))
-    before = F.coalesce(F.sum("quotes").over(_earlier_blocks()), F.lit(0)).alias("before")
-    blocks = materialize(totals.select(*_BLOCK, before), "blocks")
-
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = F.col("before") + F.sum("quotes").over(in_block)
-    marked = lines.join(blocks, list(_BLOCK)).withColumns(
-        {
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-            "starts": (so_far - F.col("quotes")) % 2 == 0,
-            "ends": so_far % 2 == 0,
-        }
-    )
-    opening = F.when(F.col("starts") & ~F.col("ends"), _checked(F.struct("block", "line")))
-    classified = marked.select(
-        *_BLOCK,
-        "line",
-        "value",
-        "is_header",
-        F.max(opening).over(in_block).alias("start"),
-        (F.col("starts") & F.col("ends")).alias("whole"),
-    )
-    return materialize(classified, "lines")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Whole records as ``value``, with ``is_header`` for the first of each file."""
-    pieces = lines.where(~F.col("whole"))
-    last_starts = pieces.groupBy(*_BLOCK).agg(F.max("start").alias("start"))
-    carried = last_starts.select(*_BLOCK, F.max("start").over(_earlier_blocks()).alias("carried"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
-    joined = (
-        pieces.join(carried, list(_BLOCK))
-        .groupBy("file", F.coalesce("start", "carried"))
-        .agg(
-            F.array_join(in_order["value"], "\n").alias("value"),
-            F.bool_or("is_header").alias("is_header"),
-        )
-    )
-    return union_all(rows.select("value", "is_header") for rows in (lines.where("whole"), joined))
-
-
-def _earlier_blocks() -> WindowSpec:
-    """A window over a whole file, for frames that have just one row per block."""
-    return Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _checked(start: Column) -> Column:
-    """A stray quote would glue the following records together, so it stops the job instead."""
-    fault = F.raise_error(F.concat(F.lit("stray quote in CSV line: "), "value"))
-    return F.when(F.col("value").rlike(_OPENS_A_VALUE), start).otherwise(fault)
-
-
-def _parsed(records: DataFrame, names: list[str]) -> DataFrame:
-    fields = ", ".join(f"_{index} string" for index in range(len(names)))
-    options = {"escape": '"', "multiLine": "true"}
+    fields = ", ".join(f"_{at} string" for at in range(len(names)))
     record = F.rtrim("value", F.lit("\r"))
-    rows = records.where(record != "").select(
-        "is_header", F.from_csv(record, fields, options).alias("row")
-    )
-    headers = rows.where("is_header").select("row").distinct()
-    differing = F.raise_error(F.lit("the files of one load have different headers"))
-    agreed = F.when(headers.agg(F.count("*")).scalar() > 1, differing).otherwise(F.col("row"))
-    return rows.where("NOT is_header").select(F.inline(F.array(agreed))).toDF(*names)
+    row = F.from_csv(record, fields, {"escape": '"', "multiLine": "true"})
+    expected = F.struct(*(F.lit(name or None) for name in header)).cast(f"struct<{fields}>")
+    differing = blocks.refusal("and other files of its load have different headers")
+    is_data = F.when(~F.col("is_first"), record != "").when(row != expected, differing)
+    return records.where(is_data).select(F.inline(F.array(row))).toDF(*names)

@@ -1,9 +1,13 @@
 """The typed zone: a Parquet table per dataset with a partition per cut date."""
 
+import json
+import zlib
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlens.cleaning.layout import CUT_DATE, Dataset
 from tenderlens.sources.files import Files
@@ -12,6 +16,10 @@ from tenderlens.sources.partitioned import no_rows, read_partition, replace_part
 # The root of the snapshot zone, or a path for each dataset by name.
 Sources = str | Mapping[str, str]
 
+# A value that may not fit a folder's name goes to this partition, and whole into its files.
+LONG_VALUE = "__long_value__"
+_MAX_NAME_BYTES = 255
+
 
 class MissingSnapshot(FileNotFoundError):
     """A job needs a snapshot that has not been written."""
@@ -35,24 +43,42 @@ class Snapshots:
     def write(self, dataset: Dataset, rows: DataFrame, cut_date: date | None = None) -> None:
         """Store typed rows, replacing only the partitions they fall into.
 
-        ``cut_date`` records that load even if it has no rows, which tells an empty list from
-        one that never arrived.
+        A new load is hidden from readers until all its partitions are in place. ``cut_date``
+        records that load even if it has no rows, which tells an empty list from one that never
+        arrived.
         """
         folder = self.path(dataset)
-        replace_partitions(rows, folder, (CUT_DATE, *dataset.partition_by))
-        self._files.make_folder(f"{folder}/{CUT_DATE}={cut_date}" if cut_date else folder)
+        days = [cut_date] if cut_date else [day for (day,) in rows.select(CUT_DATE).distinct().collect()]
+        self._files.make_folder(folder)
+        new_days = set(days) - set(self.cut_dates(dataset))
+        for day in new_days:
+            self._files.mark(f"{folder}/_loads/{day}.begun")
+        replace_partitions(_shortened(rows, dataset), folder, (CUT_DATE, *dataset.partition_by))
+        for day in days:
+            self._note_other_fields(dataset, rows.schema, day)
+        for day in new_days:
+            self._files.make_folder(f"{folder}/{CUT_DATE}={day}")
+            self._files.mark(f"{folder}/_loads/{day}.done")
 
     def cut_dates(self, dataset: Dataset) -> list[date]:
-        """The stored loads, oldest first, known from folder names alone."""
-        folder = self.path(dataset)
-        if not self._files.exists(folder):
-            raise MissingSnapshot(f"{dataset.name} has no snapshots in {folder}")
-        return [date.fromisoformat(day) for day in self._files.partition_values(folder, CUT_DATE)]
+        """The complete loads, oldest first, known from file names alone."""
+        if not self._files.exists(self.path(dataset)):
+            raise MissingSnapshot(f"{dataset.name} has no snapshots in {self.path(dataset)}")
+        stored = map(date.fromisoformat, self._files.partition_values(self.path(dataset), CUT_DATE))
+        return sorted(set(stored) - self._unfinished(dataset))
 
     def as_of(self, dataset: Dataset, cut_date: date) -> DataFrame:
-        """The load of exactly that date; no rows if there was none."""
-        partition = f"{CUT_DATE}={cut_date}"
-        return read_partition(self.spark, self.path(dataset), dataset.schema, partition)
+        """The declared columns of the load of exactly that date; no rows if there was none."""
+        return self._read(dataset, dataset.schema, f"{CUT_DATE}={cut_date}")
+
+    def all_columns(self, dataset: Dataset, cut_date: date) -> DataFrame:
+        """Like ``as_of``, followed by every other field that the load brought, by name."""
+        layouts, fields = f"{self.path(dataset)}/_loads/{cut_date}", {}
+        for layout in self._files.names(layouts):
+            described = json.loads(self._files.read_text(f"{layouts}/{layout}"))
+            fields |= {field.name: field for field in StructType.fromJson(described)}
+        schema = StructType([*dataset.schema, *(fields[name] for name in sorted(fields))])
+        return self._read(dataset, schema, f"{CUT_DATE}={cut_date}")
 
     def required(self, dataset: Dataset, cut_date: date) -> DataFrame:
         """Like ``as_of``, for jobs in which a missing load would pass for a clean record."""
@@ -61,9 +87,58 @@ class Snapshots:
         return self.as_of(dataset, cut_date)
 
     def latest(self, dataset: Dataset) -> DataFrame:
-        """The newest load, found without scanning any data."""
-        loads = self.cut_dates(dataset)
-        return self.as_of(dataset, loads[-1]) if loads else no_rows(self.spark, dataset.schema)
+        """The newest complete load, found without scanning any data."""
+        if loads := self.cut_dates(dataset):
+            return self.as_of(dataset, loads[-1])
+        if self._unfinished(dataset):
+            raise MissingSnapshot(f"the first snapshot of {dataset.name} is not complete")
+        return no_rows(self.spark, dataset.schema)
 
     def all_loads(self, dataset: Dataset) -> DataFrame:
-        return read_partition(self.spark, self.path(dataset), dataset.schema)
+        return self._read(dataset, dataset.schema)
+
+    def _note_other_fields(self, dataset: Dataset, schema: StructType, day: date) -> None:
+        """Kept beside the load, so that no reader has to open all its files to learn them."""
+        others = StructType([field for field in schema if field.name not in dataset.schema.names])
+        layout = f"{self.path(dataset)}/_loads/{day}/{zlib.crc32(others.json().encode())}.json"
+        if others.fields and not self._files.exists(layout):
+            self._files.create(layout, others.json())
+
+    def _unfinished(self, dataset: Dataset) -> set[date]:
+        marks = self._files.names(f"{self.path(dataset)}/_loads")
+        begun = (mark.removesuffix(".begun") for mark in marks if mark.endswith(".begun"))
+        return {date.fromisoformat(day) for day in begun if f"{day}.done" not in marks}
+
+    def _read(self, dataset: Dataset, schema: StructType, partition: str = "") -> DataFrame:
+        """Long values are put back only if there are any, as that keeps filters from pruning."""
+        unfinished, levels = self._unfinished(dataset), _text_levels(dataset)
+        stored = StructType([*schema, *(StructField(_whole(name), StringType()) for name in levels)])
+        rows = read_partition(self.spark, self.path(dataset), stored, partition)
+        if unfinished:
+            rows = rows.where(~F.col(CUT_DATE).isin(unfinished))
+        for name in levels:
+            above = "/*" * dataset.partition_by.index(name)
+            if self._files.matches(f"{self.path(dataset)}/{partition or '*'}{above}/{name}={LONG_VALUE}"):
+                rows = rows.withColumn(name, F.coalesce(_whole(name), name))
+        return rows.drop(*map(_whole, levels)) if levels else rows
+
+
+def _text_levels(dataset: Dataset) -> list[str]:
+    return [name for name in dataset.partition_by if dataset.schema[name].dataType == StringType()]
+
+
+def _whole(name: str) -> str:
+    return f"_whole_{name}"
+
+
+def _shortened(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    def too_long(name: str) -> Column:
+        """A folder's name spells a few signs in three bytes each."""
+        room, size = _MAX_NAME_BYTES - len(f"{name}="), F.octet_length(name)
+        signs = F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+        return (3 * size > room) & (size + 2 * signs > room)
+
+    for name in _text_levels(dataset):
+        folder_value = F.when(too_long(name), LONG_VALUE).otherwise(F.col(name))
+        rows = rows.withColumns({_whole(name): F.when(too_long(name), F.col(name)), name: folder_value})
+    return rows

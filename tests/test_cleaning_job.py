@@ -1,5 +1,7 @@
 import csv
+import json
 import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +18,8 @@ from tenderlens.sources.snapshots import Snapshots
 from tests.downloads import land_csv, land_json
 from tests.support import CUT, settings, tuples
 
+SPLIT_OR_NOT = pytest.mark.parametrize("max_unsplit_bytes", [1, 10**9], ids=["split", "whole"])
+
 
 @pytest.fixture
 def export(tmp_path):
@@ -36,7 +40,7 @@ def run(spark, tmp_path):
 
 def test_awkward_text_survives_in_values_and_partition_names(export, run, tmp_path):
     landed = export(datasets.OFFERS)
-    texts = ['a, "b"\r\nc\\', "Selección: con/sin 50%", "007", None]
+    texts = ['a, "b"\r\nc\\', "Selección: con/sin 50%", "007", None, "ñ" * 150, "/" * 90]
     land_csv(landed, [{"desc_oferta": text, "tipo_contratacion": text} for text in texts])
     stored = tuples(run(landed), "desc_oferta", "tipo_contratacion")
     assert set(stored) == {(text, text) for text in texts}
@@ -90,15 +94,20 @@ def test_a_renamed_field_fails_until_it_is_mapped(export, run):
 def test_undeclared_fields_are_typed_by_name(spark, export, run, tmp_path, export_format):
     landed = export(datasets.CANCELLED_CONTRACTS, export_format)
     row = {"Valor Facturado": " 7.5", "Fecha de Fin": "2/3/2024", "Días": " 04", "Es Pyme": "Si"}
+    row["Nacionalidad Representante Legal"] = "Perú"
     if export_format == ExportFormat.CSV:
         land_csv(landed, [row], {header: header for header in row})
     else:
         land_json(landed, [row])
     run(landed, field_names={"tipo_marca_pyme": "Es Pyme"})
-    stored = spark.read.parquet(f"{tmp_path}/typed/cancelled_contracts")
-    assert tuples(stored, "valor_facturado", "fecha_de_fin", "dias", "tipo_marca_pyme") == [
-        (Decimal("7.5"), date(2024, 3, 2), "04", "Si")
-    ]
+    stored = Snapshots(spark, f"{tmp_path}/typed").all_columns(landed.dataset, CUT)
+    assert stored.drop(*landed.dataset.schema.names).first().asDict() == {
+        "dias": "04",
+        "fecha_de_fin": date(2024, 3, 2),
+        "nacionalidad_representante_legal": "PERÚ",
+        "tipo_marca_pyme": "Si",
+        "valor_facturado": Decimal("7.5"),
+    }
 
 
 @pytest.mark.parametrize("dataset", [datasets.PROCESSES, datasets.ANNUAL_PLAN], ids=repr)
@@ -157,18 +166,29 @@ def test_a_download_cut_short_fails_and_leaves_the_snapshot(spark, export, run,
     land_json(landed, [{"nit": "1"}, {"nit": "2"}])
     run(landed)
     Path(landed.path).write_text('[{"nit": "3"}, {"ni')
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="not one whole JSON array"):
         run(landed)
     stored = Snapshots(spark, f"{tmp_path}/typed").latest(datasets.REGISTRY)
     assert tuples(stored, "id_nit_empresa") == [("1",), ("2",)]
 
 
+def test_a_csv_cut_short_fails_and_leaves_the_snapshot(spark, export, run, tmp_path):
+    landed = export(datasets.SANCTIONS)
+    land_csv(landed, [{"numero_version": "1"}, {"numero_version": "cut, short"}])
+    run(landed)
+    Path(landed.path).write_bytes(Path(landed.path).read_bytes()[:-5])
+    with pytest.raises(Exception, match="ends inside a quoted value"):
+        run(landed)
+    stored = Snapshots(spark, f"{tmp_path}/typed").latest(datasets.SANCTIONS)
+    assert tuples(stored, "numero_version") == [("1",), ("cut, short",)]
+
+
 def test_a_field_without_a_header_is_named_by_position(spark, tmp_path):
     (tmp_path / "works.csv").write_text(",COD_OBRA\n1,753\n", encoding="utf-8-sig")
     assert tuples(read_csv(spark, str(tmp_path)), "campo_1", "COD_OBRA") == [("1", "753")]
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [1000, 10**9], ids=["split", "whole"])
+@SPLIT_OR_NOT
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_is_read_without_changing_a_row(spark, tmp_path, line_end, max_unsplit_bytes):
     rng = random.Random(5)
@@ -184,37 +204,81 @@ def test_csv_is_read_without_changing_a_row(spark, tmp_path, line_end, max_unspl
         assert tuples(split) == sorted(rows, key=lambda row: row[0])
 
 
+@SPLIT_OR_NOT
+def test_inch_marks_are_plain_text_also_under_an_unnamed_header(spark, tmp_path, max_unsplit_bytes):
+    lines = ',item\n1,TUBO 3" PVC\n2,"a\n"\n3" x 4",b\n5",",\n6,c\n"\n7,1/2"'
+    (tmp_path / "works.csv").write_text(lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9"}):
+        assert tuples(read_csv(spark, str(tmp_path), max_unsplit_bytes), "campo_1", "item") == [
+            ("1", 'TUBO 3" PVC'),
+            ("2", "a\n"),
+            ('3" x 4"', "b"),
+            ('5"', ",\n6,c\n"),
+            ("7", '1/2"'),
+        ]
+
+
+@SPLIT_OR_NOT
 @pytest.mark.parametrize(
     ("files", "fault"),
     [
-        (['a,b\n1,5" pipe\n2,x\n'], "stray quote"),
+        (['a,b\n1,x\n2,"cut\nsho'], "ends inside a quoted value"),
         (["a,b\n1,2\n", "b,a\n2,1\n"], "different headers"),
     ],
 )
-def test_a_split_csv_fails_rather_than_garbling_rows(spark, tmp_path, files, fault):
+def test_a_csv_fails_rather_than_garbling_rows(spark, tmp_path, files, fault, max_unsplit_bytes):
     for number, text in enumerate(files):
         (tmp_path / f"{number}.csv").write_text(text)
     with pytest.raises(Exception, match=fault):
-        read_csv(spark, str(tmp_path), max_unsplit_bytes=1).collect()
+        read_csv(spark, str(tmp_path), max_unsplit_bytes).collect()
+
+
+def test_only_the_edges_of_a_large_csv_are_shuffled(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("a,b\n" + '1,"x\ny"\n' * 3000)
+    (tmp_path / "small.csv").write_text("a,b\n2,z\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "6001"}):
+        rows = read_csv(spark, str(tmp_path), max_unsplit_bytes=100)
+    assert tuples(rows.groupBy("a", "b").count()) == [("1", "x\ny", 3000), ("2", "z", 1)]
+    parts = spark.read.parquet(*(file for file in rows.inputFiles() if file.endswith(".parquet")))
+    assert parts.where("leads OR NOT ends").count() <= 2 * 4
 
 
+@SPLIT_OR_NOT
 @pytest.mark.parametrize(
-    ("text", "is_split"),
-    [
-        ('[{"a":"},{","b":[1]}\r\n,{"a":2},{}\r\n,{"a":"\u2028]"}]\r\n', True),
-        ('[\n{"a":"},{","b":[1]},\n{"a":2},\n{},\n{"a":"\u2028]"}\n]', True),
-        ('[{"a":"},{",\n"b":[1]},{\n"a":2},{},{"a":"\u2028]"}]', False),
-        ('[{"a":"},{","b":[1]},{"a":2},{},{"a":"\u2028]"}]', False),
-    ],
-    ids=["leading commas", "trailing commas", "objects over lines", "one line"],
+    "layout",
+    [{"indent": 2}, {"separators": (",", ":")}, {"separators": ("\r\n,", ":")}],
+    ids=["pretty", "one line", "leading commas"],
+)
+def test_a_json_array_reads_alike_in_any_layout(spark, tmp_path, layout, max_unsplit_bytes):
+    rng = random.Random(6)
+    values = ["},{", '"}', "\\", '\\"{', "\u2028]", "", "a\nb", "}{" * 300]
+    objects = [{"a": rng.choice(values), "b": {"url": rng.choice(values)}} for _ in range(60)]
+    objects += [{}, {"c": "only here"}]
+    file, schema = tmp_path / "download.json", StructType.fromDDL("a string, b struct<url string>")
+    file.write_bytes(json.dumps(objects, ensure_ascii=False, **layout).encode("utf-8-sig"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows = read_json(spark, str(file), schema, True, max_unsplit_bytes)
+    expected = [(row.get("a"), row.get("b", {}).get("url"), row.get("c")) for row in objects]
+    assert Counter(tuples(rows, "a", "b.url", "c")) == Counter(expected)
+    assert (len(rows.inputFiles()) > 3) == (max_unsplit_bytes == 1)
+
+
+def test_small_and_large_json_pages_make_one_load_with_exact_numbers(spark, tmp_path):
+    numeral = "1.234567890123456789012e20"
+    pages = ["[]", f'[{{"a": {numeral}}}]', f'[{{"a": {numeral}}}{" " * 50}]', f"[{' ' * 50}]"]
+    for number, page in enumerate(pages):
+        (tmp_path / f"{number}.json").write_text(page)
+    rows = read_json(spark, str(tmp_path), StructType.fromDDL("a string"), max_unsplit_bytes=45)
+    assert tuples(rows) == [(numeral,)] * 2
+
+
+@SPLIT_OR_NOT
+@pytest.mark.parametrize(
+    "text",
+    ['[{"a":1}]\n[{"a":2}]', '{"a":1}\n{"a":2}\n', '[{"a":1},{"a":2}', '[{"a":"}]'],
+    ids=["appended pages", "JSON lines", "cut after an object", "cut in a string"],
 )
-def test_an_oversized_json_array_is_split_where_its_layout_allows(spark, tmp_path, text, is_split):
-    file, schema = tmp_path / "download.json", StructType.fromDDL("a string")
-    file.write_bytes(text.encode())
-    rows = read_json(spark, str(file), schema, keep_other_fields=True, max_unsplit_bytes=1)
-    assert tuples(rows) == [(None, None), ("2", None), ("},{", ["1"]), ("\u2028]", None)]
-    assert ("json-lines" in rows.inputFiles()[0]) == is_split
-
-    file.write_bytes(text.rstrip()[:-1].encode())
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        read_json(spark, str(file), schema, max_unsplit_bytes=1).collect()
+def test_anything_but_one_json_array_is_refused(spark, tmp_path, text, max_unsplit_bytes):
+    (tmp_path / "download.json").write_text(text)
+    with pytest.raises(ValueError, match="not one whole JSON array"):
+        read_json(spark, str(tmp_path), StructType.fromDDL("a string"), False, max_unsplit_bytes)
