@@ -6,15 +6,27 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType
 
 AMOUNT = DecimalType(30, 3)
 
-# Spark's own cast is more lenient: it skips tabs and reads digits of any script. The exponent
-# is limited because rescaling a number like 1e-999999999 would stall its task.
-_NUMERAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
+# Spark's own cast is more lenient: it skips tabs and reads digits of any script.
+_MANTISSA = r"^[+-]?(?:\d++\.?\d*+|\.\d++)"
+# An exponent that exceeds a numeral's length by this much puts it beyond every type's range.
+_FAR_EXPONENT = 400
 _FINE = DecimalType(38, 18)
 
 
 def to_number(text: Column, data_type: DataType) -> Column:
-    """A decimal numeral, rounded half away from zero; other text or overflow gives null."""
-    return F.when(text.rlike(_NUMERAL), text.try_cast(data_type))
+    """A decimal numeral, rounded half away from zero; other text or overflow gives null.
+
+    Casting a numeral like 1e-999999999 would stall its task, so its outcome is read off instead.
+    """
+    exponent = F.regexp_extract(text, _MANTISSA + r"[eE]([+-]?\d++)\z", 1).try_cast("double")
+    reach = F.length(text) + _FAR_EXPONENT
+    castable = (
+        F.when(text.rlike(_MANTISSA + r"\z"), text)
+        .when(exponent.isNull(), None)
+        .when((exponent < -reach) | text.rlike("^[+-]?[0.]++[eE]"), "0")
+        .when(exponent <= reach, text)
+    )
+    return castable.try_cast(data_type)
 
 
 def to_amount(text: Column) -> Column:

@@ -27,7 +27,12 @@ CASES = {
             "9" * 27 + ".9995": None,
             "1,234": None,
             "12\t": None,
-            "1e-999999999": None,
+            "1e-10000": Decimal(0),
+            "1e-" + "9" * 500: Decimal(0),
+            "-0.0e999999999": Decimal(0),
+            "1e999999999": None,
+            "5" + "0" * 12_000 + "e-12000": Decimal(5),
+            "0.e": None,
         },
     ),
     "salary": (rules.AMOUNT_WITH_COMMAS.apply, {"1,234.5": Decimal("1234.5"), "$ 1": None}),
