@@ -58,12 +58,10 @@ class Layer:
 
 def inner_layers(text: str) -> Iterator[Layer]:
     """All that one more step of decoding makes of a text, made as it is asked for."""
+    text = yield from _from_streams(text)
     yield from _unescaped(text)
     for run in _BASE64.finditer(text):
         yield from _from_base64(run)
-    position = 0
-    while magic := _MAGIC.search(text, position):
-        position = yield from _inflated(text, magic.start())
     if "\x00" in text:
         yield from map(_from_utf16, _UTF16.finditer(text))
 
@@ -142,8 +140,19 @@ def _from_utf16(run: re.Match) -> Layer:
     return Layer(run[0][::2], "utf16", lambda start, end: (origin + 2 * start, origin + 2 * end - 1))
 
 
-def _inflated(text: str, start: int) -> Generator[Layer, None, int]:
-    """The windows of a stream, up to its end or its first fault; returns where to search on.
+def _from_streams(text: str) -> Generator[Layer, None, str]:
+    """Returns the text with its whole streams blanked, as their bytes look like escapes by chance."""
+    parts, done, position = [], 0, 0
+    while magic := _MAGIC.search(text, position):
+        position = magic.start() + 1
+        if end := (yield from _inflated(text, magic.start())):
+            parts += [text[done : magic.start()], " " * (end - magic.start())]
+            done = position = end
+    return "".join([*parts, text[done:]])
+
+
+def _inflated(text: str, start: int) -> Generator[Layer, None, int | None]:
+    """The windows of a stream, up to its end or its first fault; returns the end, if reached.
 
     Every span of a window lies in all of the stream that was read to make it.
     """
@@ -162,7 +171,7 @@ def _inflated(text: str, start: int) -> Generator[Layer, None, int]:
             carried = OVERLAP_BYTES
     if len(window) > carried:
         yield _window(window, encoding, (start, end))
-    return end if decompressor.eof else start + 1
+    return end if decompressor.eof else None
 
 
 def _window(content: bytearray, encoding: str, stream: Span) -> Layer:

@@ -119,7 +119,8 @@ def test_depth_is_not_limited():
     for _ in range(600):
         hidden = gzip.compress(hidden)
     assert {span[0] for span in scan(base64.b64encode(hidden))} == {"access"}
-    assert scan("%" + "25" * 100_000 + "41" + ACCESS[1:]) == [("access", 0, 200_022, "url")]
+    escaped = "%" + "25" * 100_000 + "41" + ACCESS[1:]
+    assert scan(escaped) == [("access", 0, 200_022, "url"), ("hex", 1, 200_003, "")]
 
 
 def test_harmless_and_damaged_encodings_add_nothing():
