@@ -5,7 +5,7 @@ hubs are harmless, and every step is written to shared storage, so a lost execut
 that step.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.combine import lookup, union_all
@@ -13,8 +13,10 @@ from tenderlens.sources.scratch import materialize, materialize_if_any
 
 # Breadth-first levels to walk before long chains are suspected.
 PLAIN_LEVELS = 12
-# Shortcuts are only joined end to end at nodes that have at most this many.
-MAX_SHORTCUT_DEGREE = 8
+# Only nodes with at most this many links are bypassed, by linking their neighbours directly.
+MAX_BYPASSED_DEGREE = 8
+
+_STEP = ("node", "neighbour", "length")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def nearest_sources(
         for end in ("node", "neighbour"):
             settled = union_all(levels).select(F.col("node").alias(end))
             steps = lookup(steps, settled, end, how="left_anti")
-        levels.append(_follow_chains(frontier, materialize(steps, "arcs")))
+        levels.append(_follow_chains(frontier, materialize(steps.select(*_STEP), "arcs")))
     return union_all(levels)
 
 
@@ -93,52 +95,74 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _reach(frontier: DataFrame, steps: DataFrame) -> DataFrame:
     """The best that each node is offered by one step from the frontier."""
-    offer = F.struct((F.col("hops") + F.col("length")).alias("hops"), "source")
-    return (
-        lookup(steps, frontier, "node", how="inner")
-        .groupBy(F.col("neighbour").alias("node"))
-        .agg(F.min(offer).alias("best"))
-        .select("node", "best.*")
-    )
+    return _best(_offers(frontier, steps))
+
+
+def _offers(known: DataFrame, steps: DataFrame) -> DataFrame:
+    hops = (F.col("hops") + F.col("length")).alias("hops")
+    offered = lookup(steps, known, "node", how="inner")
+    return offered.select(F.col("neighbour").alias("node"), hops, "source")
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    compared = F.struct(*(column for column in offers.columns if column != "node"))
+    return offers.groupBy("node").agg(F.min(compared).alias("best")).select("node", "best.*")
 
 
 def _follow_chains(frontier: DataFrame, steps: DataFrame) -> DataFrame:
-    """Relax distances until none improves, adding shortcuts of doubling length on the way.
+    """Relax distances until none improves, shrinking the graph on the way.
 
-    A shortcut is a real walk with its real length, so it can only speed things up; where none
-    is built, the plain links still lead to the exact answer.
+    Rake and compress (Miller and Reif, 1985): each pass takes out leaves and other thin nodes, no
+    two of them neighbours, and keeps all distances among the rest. Chains and trees of any degree
+    shrink by a constant factor. The nodes taken out get their distances last, in reverse order.
     """
-    known = frontier
-    shortcuts = steps.withColumns({"outward": F.col("neighbour"), "inward": F.col("node")})
+    known, taken_out, can_shrink = frontier, [], True
     while True:
-        before = known.select("node", F.struct("hops", "source").alias("before"))
-        offers = _reach(frontier, steps).join(before, "node", "left")
-        better = offers.where(F.isnull("before") | (F.struct("hops", "source") < F.col("before")))
-        frontier = materialize_if_any(better.drop("before"), "level")
-        if frontier is None:
-            return known
-        known = materialize(known.join(frontier, "node", "left_anti").unionByName(frontier), "hops")
-        if shortcuts is not None:
-            shortcuts = materialize_if_any(_doubled(shortcuts), "shortcuts")
-        if shortcuts is not None:
-            steps = steps.unionByName(shortcuts.select(steps.columns))
-
-
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Join shortcuts end to end where they leave a node by different links.
-
-    ``outward`` is the first node on the way from ``node``, ``inward`` the first on the way back.
-    """
-    thin = shortcuts.groupBy("node").count().where(F.col("count") <= MAX_SHORTCUT_DEGREE)
-    halves = lookup(shortcuts, thin, "node", how="left_semi")
-    return (
-        halves.alias("a")
-        .join(halves.alias("b"), "node")
-        .where("a.outward != b.outward AND a.neighbour != b.neighbour")
-        .groupBy(F.col("a.neighbour").alias("node"), F.col("b.neighbour").alias("neighbour"))
-        .agg(
-            F.min(F.col("a.length") + F.col("b.length")).alias("length"),
-            F.min("a.inward").alias("outward"),
-            F.min("b.inward").alias("inward"),
-        )
+        offers = _offers(known, steps).withColumn("improved", F.lit(True))
+        standing = known.withColumn("improved", F.lit(False))
+        relaxed = materialize(_best(standing.union(offers)), "hops")
+        known = relaxed.drop("improved")
+        if relaxed.where("improved").isEmpty():
+            break
+        if can_shrink:
+            thin = materialize_if_any(_thin_steps(steps, seed=len(taken_out)), "thin")
+            can_shrink = thin is not None
+        if can_shrink:
+            taken_out.append((thin, known.join(thin, "node", "left_semi")))
+            known = known.join(thin, "node", "left_anti")
+            steps = materialize(_bypassed(steps, thin), "arcs")
+
+    settled = [known]
+    for thin, so_far in reversed(taken_out):
+        inward = thin.select("neighbour", "node", "length").toDF(*_STEP)
+        offers = _offers(union_all(settled), inward)
+        settled.append(materialize(_best(so_far.union(offers)), "hops"))
+    return union_all(settled)
+
+
+def _thin_steps(steps: DataFrame, seed: int) -> DataFrame:
+    """The steps out of the thin nodes that go before all their thin neighbours, leaves first."""
+    degrees = steps.groupBy("node").count().where(F.col("count") <= MAX_BYPASSED_DEGREE)
+    thin = lookup(steps, degrees, "node", how="inner")
+    rivals = lookup(thin, degrees.toDF("neighbour", "rival_count"), "neighbour", how="inner")
+
+    def turn(degree: str, node: str) -> Column:
+        parts = F.col(degree), F.xxhash64(F.lit(seed), node), F.col(node)
+        return F.struct(*(part.alias(name) for part, name in zip(parts, ("degree", "hash", "id"))))
+
+    waiting = rivals.where(turn("rival_count", "neighbour") < turn("count", "node")).select("node")
+    return thin.join(waiting, "node", "left_anti").select(*_STEP)
+
+
+def _bypassed(steps: DataFrame, thin: DataFrame) -> DataFrame:
+    """The graph without the thin nodes, and with a direct step for each way through one."""
+    through = (
+        thin.alias("a")
+        .join(thin.alias("b"), "node")
+        .where("a.neighbour != b.neighbour")
+        .select("a.neighbour", "b.neighbour", F.col("a.length") + F.col("b.length"))
     )
+    remaining, gone = steps.union(through), thin.select("node").distinct()
+    for end in ("node", "neighbour"):
+        remaining = lookup(remaining, gone.toDF(end), end, how="left_anti")
+    return remaining.groupBy("node", "neighbour").agg(F.min("length").alias("length"))

@@ -1,6 +1,6 @@
 """An exact join of texts that are at most one edit apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.operators.combine import lookup
@@ -16,7 +16,7 @@ def within_one_edit(
     Two such texts become equal once at most one character is deleted from each, so an equi-join
     on these variants finds every pair. How many distinct texts share a variant is bounded by
     length and alphabet, not by the size of the data. Only hashes are shuffled; a collision adds
-    a candidate, which the closing comparison rejects.
+    a candidate, which the closing comparison rejects. No step is quadratic in a text's length.
     """
     # The optimizer cannot tell how much the variants multiply a side, so it must not broadcast.
     candidates = (
@@ -29,22 +29,53 @@ def within_one_edit(
     left = left.withColumn("_left", F.xxhash64(left_text))
     right = right.withColumn("_right", F.xxhash64(right_text))
     pairs = lookup(lookup(left, candidates, "_left", how="inner"), right, "_right", how="inner")
-    measured = pairs.withColumn("distance", F.levenshtein(left_text, right_text, 1))
-    return measured.where(F.col("distance") >= 0).drop("_left", "_right")
+    measured = pairs.withColumn("distance", _edits_up_to_one(F.col(left_text), F.col(right_text)))
+    return measured.dropna(subset="distance").drop("_left", "_right")
 
 
 def _variants(rows: DataFrame, column: str, hash_name: str) -> DataFrame:
-    """Each distinct text's hash beside the hashes of itself and its one-character deletions."""
-    text, cut, one = F.col(column), F.col("_cut"), F.lit(1)
-    cuts = F.explode(F.sequence(F.lit(0), F.length(text))).alias("_cut")
-    ends_run = F.substr(text, cut + 1, one) != F.substr(text, cut + 2, one)
-    variant = F.concat(F.substr(text, one, cut), F.substr(text, cut + 2))
+    """Each distinct text's hash beside the hashes of itself and its one-character deletions.
+
+    A variant's hash is the XOR of a code for each character in its place, so that one running
+    XOR gives all of them. Deleting an empty character at the end gives the text itself.
+    """
+    by_hash = rows.groupBy(F.xxhash64(column).alias(hash_name))
+    texts = by_hash.agg(F.collect_set(column).alias("_all"))
+    texts = texts.select(hash_name, F.posexplode("_all").alias("_twin", "_text"))
+    spelled = F.posexplode(F.array_append(F.split("_text", ""), "")).alias("_place", "_character")
+    character, place = F.col("_character"), F.col("_place")
+    in_place, moved_up = (
+        F.when(character != "", F.xxhash64(character, at)).otherwise(0) for at in (place, place - 1)
+    )
+    ordered = Window.partitionBy(hash_name, "_twin").orderBy(place)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moved_back = F.bit_xor(in_place.bitwiseXOR(moved_up)).over(so_far)
+    variant = F.bit_xor(moved_up).over(whole).bitwiseXOR(moved_back).bitwiseXOR(in_place)
+    ends_run = ~F.lead(character).over(ordered).eqNullSafe(character)
     return (
-        rows.select(column)
-        .where(text.isNotNull())
-        .distinct()
-        .withColumn(hash_name, F.xxhash64(text))
-        .select("*", cuts)
-        .where(ends_run | (cut == F.length(text)))
-        .select(hash_name, F.xxhash64(variant).alias("_variant"))
+        texts.select(hash_name, "_twin", spelled)
+        .select(hash_name, variant.alias("_variant"), ends_run.alias("_ends_run"))
+        .where("_ends_run")
+        .drop("_ends_run")
     )
+
+
+def _edits_up_to_one(left: Column, right: Column) -> Column:
+    """0, 1 or null. The first difference is found by halving; all behind it must be equal."""
+    shorter, one = F.least(F.length(left), F.length(right)), F.lit(1)
+
+    def extended(common: Column, power: Column) -> Column:
+        longer = F.least(common + F.pow(2, power).cast("int"), shorter)
+        agree = F.substr(left, one, longer) == F.substr(right, one, longer)
+        return F.when(agree, longer).otherwise(common)
+
+    def rest_is_equal(common: Column) -> Column:
+        rests = [
+            F.substr(text, common + 1 + (F.length(text) >= F.length(other)).cast("int"))
+            for text, other in ((left, right), (right, left))
+        ]
+        return rests[0] == rests[1]
+
+    powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0))
+    return F.when(left == right, 0).when(F.aggregate(powers, F.lit(0), extended, rest_is_equal), 1)

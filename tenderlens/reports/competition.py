@@ -107,27 +107,35 @@ def related_bidders(
 ) -> DataFrame:
     """Purchases in which two or more bidders have the same legal representative.
 
-    A placeholder id can have a great many bids and a great many representatives. So the bidder
-    of a purchase that has the most, if it has more than a few, is not multiplied out: a match
-    needs a second bidder, and only that one's representatives are looked up for it.
+    A placeholder id can have a great many bids and a great many representatives. So only those
+    who represent two actual bidders are multiplied out, and not even those for the bidder of a
+    purchase that has the most: a match needs a second bidder, whose representatives are looked up
+    for it. Ids are gathered last, and only for the rows of the report.
     """
-    known = registry.where(F.col(REPRESENTATIVE) != NOT_DEFINED)
-    represented = known.select(each_value(*REGISTRY_IDS).alias(BIDDER), REPRESENTATIVE).distinct()
-    bids = _real_bids(offers).select(PURCHASE, BIDDER)
+    bids = materialize(_real_bids(offers).select(PURCHASE, BIDDER).distinct(), "bids")
+    represented = materialize(_shared_representatives(bids, registry), "representatives")
     widest = _widest_bidders(bids, represented, few_representatives)
     if widest is None:
-        related = _by_representative(bids, represented)
+        members = lookup(bids, represented, BIDDER, how="inner")
     else:
         others = lookup(bids, widest, PURCHASE).where(~F.col(BIDDER).eqNullSafe(F.col("widest")))
-        of_widest = represented.withColumn("widest", F.col(BIDDER))
-        found = lookup(_by_representative(others, represented), of_widest, "widest", REPRESENTATIVE)
-        related = found.withColumn("ids", F.array_compact(F.array_append("ids", F.col(BIDDER))))
-    return related.where(F.size("ids") > 1).select(
-        PURCHASE,
-        REPRESENTATIVE,
-        F.size("ids").cast("long").alias("bidders"),
-        F.array_join(F.sort_array("ids"), ",").alias("bidder_ids"),
-    )
+        others = lookup(others, represented, BIDDER, how="inner")
+        asked = others.select(PURCHASE, REPRESENTATIVE, F.col("widest").alias(BIDDER)).distinct()
+        found = lookup(asked, represented, BIDDER, REPRESENTATIVE, how="left_semi")
+        members = others.drop("widest").unionByName(found)
+    sizes = members.groupBy(PURCHASE, REPRESENTATIVE).agg(F.count("*").alias("bidders"))
+    related = lookup(members, sizes.where("bidders > 1"), PURCHASE, REPRESENTATIVE, how="inner")
+    ids = F.array_join(F.sort_array(F.collect_list(BIDDER)), ",").alias("bidder_ids")
+    return related.groupBy(PURCHASE, REPRESENTATIVE, "bidders").agg(ids)
+
+
+def _shared_representatives(bids: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each bidder with those of its representatives who also represent another bidder."""
+    known = registry.where(F.col(REPRESENTATIVE) != NOT_DEFINED)
+    links = known.select(each_value(*REGISTRY_IDS).alias(BIDDER), REPRESENTATIVE).distinct()
+    links = lookup(links, bids.select(BIDDER).distinct(), BIDDER, how="inner")
+    shared = links.groupBy(REPRESENTATIVE).count().where("count > 1")
+    return lookup(links, shared, REPRESENTATIVE, how="inner").select(BIDDER, REPRESENTATIVE)
 
 
 def _widest_bidders(bids: DataFrame, represented: DataFrame, few: int) -> DataFrame | None:
@@ -138,10 +146,3 @@ def _widest_bidders(bids: DataFrame, represented: DataFrame, few: int) -> DataFr
         .agg(F.max(F.struct("count", BIDDER))[BIDDER].alias("widest"))
     )
     return materialize_if_any(widest, "bidders")
-
-
-def _by_representative(bids: DataFrame, represented: DataFrame) -> DataFrame:
-    """The distinct ``ids`` that make up one row of the report; nothing larger is ever gathered."""
-    keys = [column for column in bids.columns if column != BIDDER]
-    pairs = lookup(bids.distinct(), represented, BIDDER, how="inner")
-    return grouped(pairs, *keys, REPRESENTATIVE).agg(F.collect_list(BIDDER).alias("ids"))

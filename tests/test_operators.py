@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tenderlens.operators import graph
 from tenderlens.operators.combine import lookup, salted, salted_lookup
 from tenderlens.operators.dedupe import keep_first, keep_greatest
 from tenderlens.operators.graph import connected_components, nearest_sources
@@ -143,6 +144,16 @@ def test_within_one_edit_finds_every_pair(spark):
     assert tuples(found, "a", "b", "distance") == sorted(pair for pair in pairs if pair[2] <= 1)
 
 
+def test_within_one_edit_takes_very_long_texts_in_its_stride(spark):
+    """Copying the text once for each deletion would move 160 GB."""
+    text = "".join(random.Random(5).choices("ABCÑ", k=200_000))
+    others = [(1, text[:70_000] + text[70_001:]), (2, f"X{text[1:-1]}X"), (3, text[:-1] + "X")]
+    found = within_one_edit(
+        frame(spark, "a string", [(text,)]), frame(spark, "n int, b string", others), "a", "b"
+    )
+    assert tuples(found, "n", "distance") == [(1, 1), (3, 1)]
+
+
 @pytest.mark.parametrize(("at_least", "block_members"), [(2, 1000), (3, 4)])
 def test_shared_groups(spark, at_least, block_members):
     rng = random.Random(3)
@@ -184,11 +195,15 @@ def links():
 
 
 def distances(links, start):
-    found, level = {start: 0}, {start}
-    while level:
-        hops = found[next(iter(level))] + 1
-        level = {b for link in links for a, b in (link, link[::-1]) if a in level} - found.keys()
-        found |= dict.fromkeys(level, hops)
+    neighbours = defaultdict(set)
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    found, queue = {start: 0}, [start]
+    for node in queue:
+        fresh = [other for other in neighbours[node] if other not in found]
+        found |= dict.fromkeys(fresh, found[node] + 1)
+        queue += fresh
     return found
 
 
@@ -219,3 +234,17 @@ def test_nearest_sources_follows_long_chains(spark, links):
     assert tuples(reached, "node", "hops", "source") == sorted(
         (node, *min(offered)) for node, offered in offers.items()
     )
+
+
+def test_a_deep_bushy_chain_beside_a_ring_takes_few_passes(spark, monkeypatch):
+    chain = [(f"c{n}", f"c{n + 1}") for n in range(499)]
+    leaves = [(f"c{n}", f"l{n}.{leaf}") for n in range(500) for leaf in range(7)]
+    twigs = [(leaf, f"{leaf}.end") for _, leaf in leaves[700:1400]]
+    links = chain + leaves + twigs + [(f"r{n}", f"r{(n + 1) % 6}") for n in range(6)]
+    passes, bypassed = [], graph._bypassed
+    monkeypatch.setattr(graph, "_bypassed", lambda *given: passes.append(1) or bypassed(*given))
+    reached = nearest_sources(
+        frame(spark, "node string, neighbour string", links), frame(spark, "node string", [("c0",)])
+    )
+    assert dict(tuples(reached, "node", "hops")) == distances(links, "c0")
+    assert 0 < len(passes) <= 20
