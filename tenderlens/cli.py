@@ -9,7 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.cleaning.datasets import DATASETS, REGISTRY
+from tenderlens.cleaning.datasets import DATASETS, PROCESSES, REGISTRY
 from tenderlens.cleaning.job import run_cleaning
 from tenderlens.cleaning.losses import audit_export
 from tenderlens.indicators.catalog import INDICATORS
@@ -19,6 +19,7 @@ from tenderlens.models import queries as model_queries
 from tenderlens.plans.registry import changes_between, run_registry_merge
 from tenderlens.plans.weekly import Zones, run_weekly
 from tenderlens.reports import queries as report_queries
+from tenderlens.reports.consistency import reconcile_contracts
 from tenderlens.serving.publishing import publish_results
 from tenderlens.serving.schemas import INDICATOR_TABLE
 from tenderlens.session import build_session
@@ -28,6 +29,8 @@ from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming import alerts, dedupe, messages, refresh, reloading, running, totals
 from tenderlens.streaming.chain import StreamZones, run_chain
 from tenderlens.streaming.checks import CHECKS
+from tenderlens.streaming.contracts import STORED_SCHEMA
+from tenderlens.streaming.plain_lines import start_plain_ingest
 from tenderlens.streaming.runtime import Pace, StreamJob
 
 
@@ -86,7 +89,8 @@ OPTIONS = {
         "help": "publish counts as 64-bit integers",
     },
     "names": {"nargs": "+", "choices": CHECKS, "help": "the checks to run; all by default"},
-    "bare": {"action": "store_true", "help": "lines are contracts without an envelope"},
+    "days_back": {"type": int, "help": "how many days before today to refresh as well"},
+    "plain": {"action": "store_true", "help": "lines are contracts without an envelope"},
     "lateness": {"help": "an interval such as '5 minutes'"},
     "pause_seconds": {"type": float},
     "cycles": {"type": lambda count: range(int(count)), "help": "stop after this many"},
@@ -120,6 +124,20 @@ def _report(
     REPORTS[report](spark, source, day).write.parquet(destination)
 
 
+def _check_links(
+    spark: SparkSession, source: str, orphans: str, day: date | None = None
+) -> DataFrame:
+    """Count the rows that point to no known process, and write them to a new folder."""
+    return report_queries.export_link_report(spark, source, day, orphans)
+
+
+def _reconcile(spark: SparkSession, contracts: str, sources: Sources, destination: str) -> None:
+    """Check the streamed contracts against the latest processes, into a new Parquet folder."""
+    events = spark.read.schema(STORED_SCHEMA).parquet(contracts)
+    processes = Snapshots(spark, sources).latest(PROCESSES)
+    reconcile_contracts(events, processes).write.parquet(destination)
+
+
 def _deliver(spark: SparkSession, source: str, pace: Pace, **locations: str) -> StreamJob:
     """Deliver Parquet files of raw messages to compressed JSON by event date."""
     stream = messages.read_messages(spark, source, pace)
@@ -151,8 +169,11 @@ COMMANDS = {
     "compare-registry": (_compare_registry, "sources since cut_date destination"),
     "merge-registry": (run_registry_merge, "sources destination"),
     "report": (_report, "report source destination day"),
+    "check-links": (_check_links, "source orphans day"),
+    "reconcile": (_reconcile, "contracts sources destination"),
     "deliver": (_deliver, "source delivered errors checkpoint pace"),
-    "ingest": (messages.start_ingest, "landed contracts errors checkpoint bare pace"),
+    "ingest": (messages.start_ingest, "landed contracts errors checkpoint pace"),
+    "ingest-plain": (start_plain_ingest, "landed contracts errors checkpoint pace"),
     "alerts": (
         alerts.start_alerts,
         "contracts sources results serving checkpoint names lateness pace",
@@ -174,15 +195,15 @@ COMMANDS = {
     ),
     "refresh-contracts": (
         refresh.run_contract_refresh,
-        "landed contracts day pause_seconds cycles",
+        "landed contracts day plain days_back pause_seconds cycles",
     ),
     "refresh-alerts": (
         refresh.run_alert_refresh,
-        "contracts sources results serving day pause_seconds cycles",
+        "contracts sources results serving day days_back pause_seconds cycles",
     ),
 }
 # The commands whose few result rows are also printed.
-PRINTING = ("audit", "indicator", "publish", "weekly")
+PRINTING = ("audit", "check-links", "indicator", "publish", "weekly")
 
 
 def build_parser() -> argparse.ArgumentParser:

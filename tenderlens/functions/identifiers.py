@@ -39,3 +39,9 @@ def process_serial(process_id: Column | str = "id_proceso") -> Column:
 def contract_serial(contract_id: Column | str = "id_contrato") -> Column:
     """The serial behind "CO1.PCCNTR."."""
     return empty_as_null(F.substring(contract_id, 12, 8))
+
+
+def purchase_number(portfolio_id: Column | str) -> Column:
+    """The digits that end a purchase's id, without leading zeros; null if that leaves none."""
+    digits = F.reverse(F.regexp_extract(F.reverse(portfolio_id), r"^\d*", 0))
+    return empty_as_null(F.ltrim(digits, F.lit("0")))

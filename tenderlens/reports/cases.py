@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.cleaning.layout import CUT_DATE
 from tenderlens.functions.dates import utc_date
 from tenderlens.functions.identifiers import contract_serial, is_real_supplier, process_serial
 from tenderlens.functions.numbers import AMOUNT, to_amount, total_amount
@@ -78,6 +79,40 @@ def delivery_shortfall_cases(deliveries: DataFrame, processes: DataFrame) -> Dat
     return lookup(short.withColumn("serial", contract_serial()), owners, "serial").drop("serial")
 
 
+def delivery_delays(deliveries: DataFrame, processes: DataFrame) -> DataFrame:
+    """Per supplier, how many deliveries due before the cut date came late, and by how many days.
+
+    A delivery without a date, or dated after the cut, is unconfirmed. Deliveries that cannot be
+    traced to a supplier are counted under null.
+    """
+    due, delivered = utc_date("fecha_entrega_esperada"), utc_date("fecha_entrega_real")
+    delay = F.when(delivered <= F.col(CUT_DATE), F.datediff(delivered, due))
+    contracts = (
+        deliveries.where(due < F.col(CUT_DATE))
+        .select("id_contrato", delay.alias("delay"))
+        .withColumn("days_late", F.when(F.col("delay") > 0, F.col("delay")))
+        .groupBy("id_contrato")
+        .agg(
+            F.count("*").alias("due_rows"),
+            F.count_if(F.isnull("delay")).alias("unconfirmed_rows"),
+            F.count("days_late").alias("late_rows"),
+            F.sum("days_late").alias("days_late"),
+            F.max("days_late").alias("max_days_late"),
+        )
+    )
+    owners = contract_owners(awards.current_rows(processes, SUPPLIER)).where(is_real_supplier())
+    return (
+        lookup(contracts.withColumn("serial", contract_serial()), owners, "serial")
+        .groupBy(SUPPLIER)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("due_rows", "unconfirmed_rows", "late_rows")),
+            F.count(F.when(F.col("late_rows") > 0, F.col("id_contrato"))).alias("late_contracts"),
+            F.try_divide(F.sum("days_late"), F.sum("late_rows")).alias("mean_days_late"),
+            F.max("max_days_late").alias("max_days_late"),
+        )
+    )
+
+
 def contract_owners(current: DataFrame) -> DataFrame:
     """The process and supplier behind each contract ``serial``; of several, the least process."""
     serials = current.select(process_serial().alias("serial"), "id_proceso", SUPPLIER)

@@ -13,8 +13,9 @@ from tenderlens.cleaning.datasets import (
     REGISTRY,
 )
 from tenderlens.indicators.watchlists import NAME_LISTS
-from tenderlens.reports import cases, competition, names, networks, processes, risk
+from tenderlens.reports import cases, competition, consistency, names, networks, processes, risk
 from tenderlens.sources.loads import open_loads
+from tenderlens.sources.scratch import scratch_folder
 
 
 def dedupe_processes(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -99,6 +100,22 @@ def delivery_shortfall_cases(
     return cases.delivery_shortfall_cases(source.load(DELIVERIES), source.load(PROCESSES))
 
 
+def supplier_delivery_delays(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
+    """How often and by how many days each supplier delivered late."""
+    source = open_loads(spark, folder, day)
+    return cases.delivery_delays(source.load(DELIVERIES), source.load(PROCESSES))
+
+
+def export_link_report(
+    spark: SparkSession, folder: str, day: date | None = None, orphans: str | None = None
+) -> DataFrame:
+    """Count the rows of four exports that point to no known process, and write them out."""
+    loads = open_loads(spark, folder, day).loads([PROCESSES, *consistency.LINKS])
+    return consistency.link_report(loads, orphans or scratch_folder(spark, "orphans"))
+
+
 def unregistered_suppliers(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The winners missing from the business register."""
     source = open_loads(spark, folder, day)

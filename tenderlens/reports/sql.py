@@ -7,6 +7,7 @@ from tenderlens.cleaning.sql import (
     TYPED_OFFERS,
     TYPED_PROCESSES,
     TYPED_REGISTRY,
+    TYPED_SANCTIONS,
     number,
 )
 from tenderlens.indicators.sql import (
@@ -248,3 +249,48 @@ HOPS_TO_CANCELLED = f"""
     SELECT party_id, (len(path) - 1)::INTEGER AS hops, path[1] AS nearest_source FROM walks
     QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY hops, nearest_source) = 1
 """
+
+DELIVERY_DELAYS = f"""
+    WITH owners AS (
+        SELECT nullif(id_proceso[9:16], '') AS serial,
+               if({REAL_SUPPLIER}, id_nit_proveedor, NULL) AS id_nit_proveedor
+        FROM ({CURRENT_PROCESSES})
+        QUALIFY row_number() OVER (PARTITION BY serial ORDER BY id_proceso) = 1),
+    due AS (
+        SELECT id_contrato,
+               if(fecha_entrega_real::DATE <= {RUN_DATE},
+                  fecha_entrega_real::DATE - fecha_entrega_esperada::DATE, NULL) AS delay
+        FROM ({TYPED_DELIVERIES}) WHERE fecha_entrega_esperada::DATE < {RUN_DATE})
+    SELECT id_nit_proveedor, count(*) AS due_rows, count(*) - count(delay) AS unconfirmed_rows,
+           count(*) FILTER (delay > 0) AS late_rows,
+           count(DISTINCT id_contrato) FILTER (delay > 0) AS late_contracts,
+           sum(delay) FILTER (delay > 0) / late_rows AS mean_days_late,
+           (max(delay) FILTER (delay > 0))::INTEGER AS max_days_late
+    FROM due LEFT JOIN owners ON serial = id_contrato[12:19] GROUP BY id_nit_proveedor
+"""
+
+
+def _links(dataset: str, rows: str, link: str, target: str) -> str:
+    return f"""
+        SELECT '{dataset}' AS dataset, count(*) AS total_rows,
+               count(*) - count(link) AS keyless_rows,
+               count(link) FILTER (processes = 0) AS orphan_rows,
+               count(*) FILTER (processes = 1) AS linked_rows,
+               count(*) FILTER (processes > 1) AS ambiguous_rows,
+               count(DISTINCT link) FILTER (processes = 0) AS orphan_keys
+        FROM (SELECT link, (SELECT count(DISTINCT [id_proceso]) FROM ({TYPED_PROCESSES})
+                            WHERE {target} = link) AS processes
+              FROM (SELECT nullif({link}, '') AS link FROM ({rows})))
+    """
+
+
+EXPORT_LINKS = " UNION ALL ".join(
+    [
+        _links("tender_offers", TYPED_OFFERS, "id_proceso_compra", "id_portafolio"),
+        _links(
+            "cancelled_contracts", TYPED_CANCELLED_CONTRACTS, "id_proceso_compra", "id_portafolio"
+        ),
+        _links("supplier_sanctions", TYPED_SANCTIONS, "id_proceso", "id_proceso"),
+        _links("contract_deliveries", TYPED_DELIVERIES, "id_contrato[12:19]", "id_proceso[9:16]"),
+    ]
+)

@@ -1,17 +1,43 @@
-"""The serving tables as SQL views, and the summaries that the dashboard draws from them."""
+"""The serving tables under their SQL names, and the summaries that the dashboard draws."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.functions.dates import utc_date
+from tenderlens.serving.publishing import indicator_table
+from tenderlens.serving.schemas import INDICATOR_TABLE, TableSchema
+from tenderlens.streaming.alerts import alert_table
+from tenderlens.streaming.contracts import WINDOW_DAY
 
 INDICATOR_VIEW = "batch_indicators"
 ALERT_VIEW = "contract_alerts"
 
 
+def name_indicator_table(
+    spark: SparkSession, serving: str, table_schema: TableSchema = INDICATOR_TABLE
+) -> None:
+    """From now on, the session's ``batch_indicators`` shows whichever run was published last."""
+    table = indicator_table(spark, serving, table_schema)
+    rows = f"{table.live_sql()} SELECT {', '.join(table.schema.names)} FROM stored"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {INDICATOR_VIEW} AS {rows}")
+
+
+def name_alert_table(spark: SparkSession, serving: str) -> None:
+    """From now on, the session's ``contract_alerts`` shows all batches that are committed.
+
+    The stream may run in another application, be restarted, or not have started yet.
+    """
+    rows = alert_table(spark, serving).live_sql()
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {ALERT_VIEW} AS {rows}")
+
+
 def indicator_groups(indicators: DataFrame) -> DataFrame:
-    """Name the indicator table for SQL and total it by group and overall."""
+    """Name a frame of indicator rows for SQL and total it by group and overall."""
     indicators.createOrReplaceTempView(INDICATOR_VIEW)
-    return indicators.sparkSession.sql(f"""
+    return group_totals(indicators.sparkSession)
+
+
+def group_totals(spark: SparkSession) -> DataFrame:
+    """The named indicators by group and overall."""
+    return spark.sql(f"""
         SELECT if(grouping(nombre_grupo_indicador) = 1, 'total', nombre_grupo_indicador)
                    AS nombre_grupo_indicador,
                count(*) AS indicators,
@@ -25,15 +51,27 @@ def indicator_groups(indicators: DataFrame) -> DataFrame:
     """)
 
 
-def daily_alerts(alerts: DataFrame) -> DataFrame:
-    """Name the alert table for SQL and summarise it by UTC day and indicator."""
-    alerts.withColumn("alert_date", utc_date("window_start")).createOrReplaceTempView(ALERT_VIEW)
-    return alerts.sparkSession.sql(f"""
-        SELECT alert_date, nombre_indicador, nombre_grupo_indicador,
+def daily_alerts(spark: SparkSession) -> DataFrame:
+    """The named alerts by UTC day and indicator."""
+    return spark.sql(f"""
+        SELECT {WINDOW_DAY} AS alert_date, nombre_indicador, nombre_grupo_indicador,
                count(*) AS screened,
                count_if(alerted) AS alerts,
                count(DISTINCT if(alerted, id_no_contrato, NULL)) AS alerted_contracts,
                try_cast(sum(if(alerted, monto_contrato, NULL)) AS DECIMAL(30, 3)) AS alerted_amount
         FROM (SELECT *, tipo_alerta_irregularidad = 'Si' AS alerted FROM {ALERT_VIEW})
-        GROUP BY alert_date, nombre_indicador, nombre_grupo_indicador
+        GROUP BY ALL
+    """)
+
+
+def alerts_so_far(spark: SparkSession) -> DataFrame:
+    """The named alerts by indicator, with the time of the last event screened."""
+    return spark.sql(f"""
+        SELECT nombre_indicador,
+               count(*) AS screened,
+               count_if(alerted) AS alerts,
+               try_cast(sum(if(alerted, monto_contrato, NULL)) AS DECIMAL(30, 3)) AS alerted_amount,
+               max(fecha_ejecucion) AS last_event_time
+        FROM (SELECT *, tipo_alerta_irregularidad = 'Si' AS alerted FROM {ALERT_VIEW})
+        GROUP BY nombre_indicador
     """)

@@ -1,6 +1,5 @@
 """Full refreshes of a serving table."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,18 +40,6 @@ def publish_results(
     return table.read()
 
 
-def fitting_rows(
-    rows: DataFrame, schema: TableSchema, set_aside: Callable[[DataFrame], None]
-) -> DataFrame:
-    """The rows that fit a table. Any others go to ``set_aside`` with their ``verdict``."""
-    judged = rows.withColumn("verdict", schema.verdict(rows))
-    misfits = judged.where(F.col("verdict") != ACCEPTED)
-    if not misfits.count():
-        return rows
-    set_aside(misfits)
-    return judged.where(F.col("verdict") == ACCEPTED).drop("verdict")
-
-
 def load_checked(rows: DataFrame, schema: TableSchema, serving: str, quarantine: str) -> DataFrame:
     """Load the rows that fit a table; keep the others, unchanged, in a quarantine table.
 

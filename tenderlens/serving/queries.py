@@ -4,13 +4,19 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tenderlens.indicators.queries import all_indicators, backfill_results
 from tenderlens.serving import dashboard
 from tenderlens.serving.publishing import publish_results
 from tenderlens.sources.archive import Archive
+from tenderlens.sources.partitioned import read_partition
 from tenderlens.sources.scratch import materialize, scratch_folder
-from tenderlens.streaming.queries import all_alerts
+from tenderlens.streaming.alerts import start_alerts
+from tenderlens.streaming.chain import StreamZones
+from tenderlens.streaming.queries import EVENTS, list_snapshots, serve_all_alerts
+from tenderlens.streaming.replay import Replay, arrival_date
+from tenderlens.streaming.runtime import Pace
 
 PUBLISHED_DATES = (date(2024, 3, 17), date(2024, 3, 24), date(2024, 3, 24))
 
@@ -33,4 +39,26 @@ def dashboard_batch_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Contracts screened and alerts raised on the stream, by day and indicator."""
-    return dashboard.daily_alerts(all_alerts(spark, folder))
+    dashboard.name_alert_table(spark, serve_all_alerts(Archive(spark, folder)))
+    return dashboard.daily_alerts(spark)
+
+
+def dashboard_live_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """What one unchanged dashboard query answers after each day of arrivals.
+
+    The table is named once, before any event has landed, and the stream runs throughout.
+    """
+    archive, zones = Archive(spark, folder), StreamZones.under(scratch_folder(spark, "stream"))
+    replay = Replay(archive.raw(EVENTS), arrival_date(), "parquet")
+    answers = scratch_folder(spark, "answers")
+    dashboard.name_alert_table(spark, zones.serving)
+    locations = (replay.stream_path, list_snapshots(archive), zones.results, zones.checkpoints)
+    job = start_alerts(spark, *locations, serving=zones.serving, pace=Pace(seconds=0.1))
+    try:
+        for day in replay:
+            job.process_landed()
+            dashboard.alerts_so_far(spark).write.parquet(f"{answers}/round_date={day}")
+    finally:
+        job.stop()
+    fields = [StructField("round_date", DateType()), *dashboard.alerts_so_far(spark).schema]
+    return read_partition(spark, answers, StructType(fields))

@@ -1,5 +1,6 @@
 """The declared schemas of the serving tables, and checking rows against them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -42,17 +43,18 @@ class TableSchema:
     def struct(self) -> StructType:
         return StructType([StructField(column.name, column.data_type) for column in self.columns])
 
-    def verdict(self, rows: DataFrame) -> Column:
+    def verdict(self, rows: DataFrame, empty_is_missing: bool = True) -> Column:
         """The first fault of a row: missing, too_long, bad_amount or bad_value; else accepted.
 
-        Lengths are in bytes of UTF-8, as warehouses count them. Nothing is ever truncated.
+        Lengths are in bytes of UTF-8, as warehouses count them. Nothing is ever truncated. Empty
+        text is missing in rows that come from files, but a value like any other in typed ones.
         """
         faults = {"missing": [], "too_long": [], "bad_amount": [], "bad_value": []}
         given_types = {field.name: field.dataType for field in rows.schema}
         for column in self.columns:
             given, typed = _given_and_typed(column, given_types.get(column.name))
             if column.required:
-                faults["missing"].append(given.isNull())
+                faults["missing"].append(F.isnull(given if empty_is_missing else typed))
             if column.max_bytes:
                 faults["too_long"].append(F.octet_length(typed) > column.max_bytes)
             if given_types.get(column.name) != column.data_type:
@@ -68,6 +70,9 @@ class TableSchema:
             [_given_and_typed(c, given_types.get(c.name))[1].alias(c.name) for c in self.columns]
         )
 
+    def only(self, names: Collection[str]) -> "TableSchema":
+        return TableSchema(tuple(column for column in self.columns if column.name in names))
+
     def with_long_counts(self) -> "TableSchema":
         """The same table with 64-bit integers, for inputs beyond two billion rows."""
         widened = [

@@ -1,7 +1,7 @@
 """The serving tables and the dashboard's summaries in DuckDB's SQL."""
 
 from tenderlens.indicators.sql import ALL_INDICATORS, INDICATOR_HISTORY
-from tenderlens.streaming.sql import ALL_ALERTS
+from tenderlens.streaming.sql import ALL_ALERTS, all_alerts
 
 
 def as_published(results: str) -> str:
@@ -35,3 +35,18 @@ DAILY_ALERTS = f"""
     FROM (SELECT *, tipo_alerta_irregularidad = 'Si' AS alerted FROM ({ALL_ALERTS}))
     GROUP BY ALL
 """
+
+# Each day of arrivals has its own copy of the events so far, with the day before the contract ids.
+ALERTS_AFTER_EACH_DAY = f"""
+    WITH copies AS MATERIALIZED (
+        SELECT e.* REPLACE (day || id_no_contrato AS id_no_contrato) FROM contract_events e
+        JOIN (SELECT DISTINCT arrived_at::DATE AS day FROM contract_events)
+        ON arrived_at::DATE <= day)
+    SELECT id_no_contrato[:10]::DATE AS round_date, nombre_indicador, count(*) AS screened,
+           count(*) FILTER (alerted) AS alerts,
+           (sum(monto_contrato) FILTER (alerted))::DECIMAL(30, 3) AS alerted_amount,
+           max(fecha_ejecucion) AS last_event_time
+    FROM (SELECT *, tipo_alerta_irregularidad = 'Si' AS alerted
+          FROM ({all_alerts("SELECT * FROM copies")}))
+    GROUP BY ALL
+"""

@@ -50,7 +50,7 @@ def read_json(
 
 
 def _is_one_array(text: Column) -> Column:
-    """Spark ignores whatever follows the first value; a second one behind it proves nothing does."""
+    """Spark ignores what follows the first value; finding a second one proves that nothing does."""
     sealed = F.concat(F.lit("["), text, F.lit(",0]"))
     return text.rlike(r"^\s*\[") & F.json_array_length(sealed).eqNullSafe(2)
 
@@ -73,8 +73,10 @@ def _as_json_lines(pieces: DataFrame) -> str:
     records = _top_level_records(pieces)
     value, is_first = F.col("value"), F.col("is_first")
     is_object = value.rlike(r"^\s*,\s*\{") & ~is_first | value.rlike(r"^\s*\[\s*\{") & is_first
-    is_end = F.when(is_first, value.rlike(r"^\s*\[\s*\]\s*\z")).otherwise(value.rlike(r"^\s*\]\s*\z"))
-    others = records.groupBy("file").agg(F.count_if(~is_object).alias("all"), F.count_if(is_end).alias("ends"))
+    is_end = value.rlike(r"^\s*\]\s*\z") & ~is_first | value.rlike(r"^\s*\[\s*\]\s*\z") & is_first
+    others = records.groupBy("file").agg(
+        F.count_if(~is_object).alias("all"), F.count_if(is_end).alias("ends")
+    )
     _refuse_any(others.where("all != 1 OR ends != 1"))
 
     folder = scratch_folder(pieces.sparkSession, "json-lines")

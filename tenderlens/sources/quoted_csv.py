@@ -45,8 +45,8 @@ def _whole_file_records(files: DataFrame) -> DataFrame:
     is_whole = F.try_element_at("records", F.lit(-1)) == "\0"
     checked = F.when(is_whole, F.col("records")).otherwise(blocks.refusal(_CUT_SHORT))
     records = found.toDF("file", "records").select("file", F.posexplode(checked))
-    records = records.select("file", F.col("col").alias("value"), (F.col("pos") == 0).alias("is_first"))
-    return records.where(F.col("value") != "\0")
+    records = records.where(F.col("col") != "\0").select("file", "col", F.col("pos") == 0)
+    return records.toDF("file", "value", "is_first")
 
 
 def _split_file_records(lines: DataFrame) -> DataFrame:
@@ -56,15 +56,16 @@ def _split_file_records(lines: DataFrame) -> DataFrame:
     effect = opens.cast("int") + 2 * stays_open.cast("int")
 
     # Most lines either settle the state or keep it. The rare others reverse it.
-    numbered = lines.select(*BLOCK, F.monotonically_increasing_id().alias("line"), effect.alias("e"))
+    numbered = lines.withColumns({"line": F.monotonically_increasing_id(), "e": effect})
     last_settling = F.max(F.when(F.col("e").isin(0, 3), F.struct("line", "e")))
     reversing = F.collect_list(F.when(F.col("e") == 1, F.col("line")))
     sums = numbered.groupBy(*BLOCK).agg(last_settling.alias("last"), reversing.alias("reversing"))
     reversals = F.filter("reversing", lambda line: line > F.coalesce("last.line", F.lit(-1)))
 
     # One row per input split.
+    summaries = sorted(sums.select(*BLOCK, "last.e", F.size(reversals)).collect())
     entry_states, is_open = {}, {}
-    for file, block, settled, turns in sorted(sums.select(*BLOCK, "last.e", F.size(reversals)).collect()):
+    for file, block, settled, turns in summaries:
         entry_states[file, block] = is_open.get(file, 0)
         is_open[file] = ((entry_states[file, block] if settled is None else settled) + turns) % 2
     if cut_short := [file for file in is_open if is_open[file]]:

@@ -46,7 +46,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         Files(spark).discard(own_folder)
 
 
-def materialize(rows: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    purpose: str,
+    session: SparkSession | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
     This cuts the lineage and tells the optimizer the true size, by which it decides whether
@@ -54,7 +59,7 @@ def materialize(rows: DataFrame, purpose: str, session: SparkSession | None = No
     """
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

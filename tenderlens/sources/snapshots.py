@@ -48,7 +48,8 @@ class Snapshots:
         arrived.
         """
         folder = self.path(dataset)
-        days = [cut_date] if cut_date else [day for (day,) in rows.select(CUT_DATE).distinct().collect()]
+        dated = rows.select(CUT_DATE).distinct()
+        days = [cut_date] if cut_date else [day for (day,) in dated.collect()]
         self._files.make_folder(folder)
         new_days = set(days) - set(self.cut_dates(dataset))
         for day in new_days:
@@ -112,13 +113,13 @@ class Snapshots:
     def _read(self, dataset: Dataset, schema: StructType, partition: str = "") -> DataFrame:
         """Long values are put back only if there are any, as that keeps filters from pruning."""
         unfinished, levels = self._unfinished(dataset), _text_levels(dataset)
-        stored = StructType([*schema, *(StructField(_whole(name), StringType()) for name in levels)])
+        stored = StructType([*schema, *(StructField(_whole(n), StringType()) for n in levels)])
         rows = read_partition(self.spark, self.path(dataset), stored, partition)
         if unfinished:
             rows = rows.where(~F.col(CUT_DATE).isin(unfinished))
         for name in levels:
-            above = "/*" * dataset.partition_by.index(name)
-            if self._files.matches(f"{self.path(dataset)}/{partition or '*'}{above}/{name}={LONG_VALUE}"):
+            above = (partition or "*") + "/*" * dataset.partition_by.index(name)
+            if self._files.matches(f"{self.path(dataset)}/{above}/{name}={LONG_VALUE}"):
                 rows = rows.withColumn(name, F.coalesce(_whole(name), name))
         return rows.drop(*map(_whole, levels)) if levels else rows
 
@@ -140,5 +141,6 @@ def _shortened(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
     for name in _text_levels(dataset):
         folder_value = F.when(too_long(name), LONG_VALUE).otherwise(F.col(name))
-        rows = rows.withColumns({_whole(name): F.when(too_long(name), F.col(name)), name: folder_value})
+        whole_value = F.when(too_long(name), F.col(name))
+        rows = rows.withColumns({_whole(name): whole_value, name: folder_value})
     return rows

@@ -66,7 +66,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content, creating the table if need be."""
-        folder = self._new_folder()
+        folder = f"{self._new_folder()}/part=all"
         rows.select(self.schema.names).write.parquet(f"{self.path}/{folder}")
         self._commit(self.version(), {}, {"all": folder}, batch_id)
 
@@ -85,8 +85,31 @@ class VersionedTable:
         written = {value: f"{folder}/part={value}" for value in values}
         self._commit(previous, kept, written, batch_id)
 
+    def live_sql(self) -> str:
+        """A WITH clause for the version that is the latest whenever a query that has it is run.
+
+        It defines ``latest``, one row with the map of ``folders``, and the ``stored`` rows with
+        their ``part``. Spark lists both anew for each query, the pointers first, and prunes the
+        folders of other versions. An empty version 0 makes this work before the first change.
+        """
+        if not self._files.exists(self._pointer(Version())):
+            empty = no_rows(self.spark, self.schema)
+            empty.write.parquet(f"{self.path}/data/commit=base/part=none", mode="ignore")
+            self._files.create(self._pointer(Version()), json.dumps(asdict(Version())))
+        root, tolerant = self.path.replace("`", "``"), "WITH (ignoreMissingFiles = true)"
+        return f"""
+            WITH latest AS (
+                SELECT from_json(max_by(value, _metadata.file_name), 'folders map<string, string>')
+                       .folders AS folders
+                FROM text.`{root}/versions` {tolerant}),
+            stored AS (
+                SELECT * FROM parquet.`{root}/data` {tolerant}
+                WHERE array_contains((SELECT map_values(folders) FROM latest),
+                                     concat('data/commit=', commit, '/part=', part)))
+        """
+
     def _new_folder(self) -> str:
-        return f"data/{uuid.uuid4().hex}"
+        return f"data/commit=c{uuid.uuid4().hex}"
 
     def _pointer(self, version: Version) -> str:
         return f"{self.path}/versions/{version.number:012d}.json"

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql.types import StringType
 from tenderlens.functions.dates import utc_date
 from tenderlens.functions.identifiers import is_real_supplier
 from tenderlens.functions.numbers import total_amount
-from tenderlens.serving.publishing import fitting_rows
-from tenderlens.serving.schemas import ALERT_TABLE
+from tenderlens.serving.schemas import ACCEPTED, ALERT_TABLE
+from tenderlens.session import run_each
 from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.checks import CHECKS, Check, Screen
 from tenderlens.streaming.contracts import (
     ALERT,
     CONTRACT,
+    WINDOW_DAY,
     WINDOW_SECONDS,
     read_contracts,
     timed,
@@ -29,7 +31,7 @@ from tenderlens.streaming.runtime import (
     for_each_batch,
     for_each_stored_batch,
 )
-from tenderlens.streaming.sinks import SPAN, BatchLog, UpsertTable
+from tenderlens.streaming.sinks import BatchLog, UpsertTable
 
 
 def contract_states(events: DataFrame, screen: Screen, lateness: str | None = None) -> DataFrame:
@@ -100,7 +102,8 @@ def alert_rows(states: DataFrame, screen: Screen) -> DataFrame:
             start.alias("window_start"),
             F.timestamp_seconds(F.unix_seconds(start) + WINDOW_SECONDS).alias("window_end"),
             F.col("event_at").alias("fecha_ejecucion"),
-            *SPAN,
+            "first_day",
+            "last_day",
         )
         .where("applies")
         .drop("applies")
@@ -122,8 +125,8 @@ def start_alerts(
     """Screen the contract files against the latest snapshots in ``sources``.
 
     Each batch writes the alerts it adds or revises as JSON to ``results`` and, if ``serving`` is
-    given, brings that table up to date. Rows that do not fit the table go to its ``quarantine``
-    folder. All checks are one query, so they succeed, fail and resume together.
+    given, brings that table up to date. Rows that break its declared schema are served as well,
+    and listed among its ``misfits``. All checks are one query, so they fail and resume together.
 
     By default an event counts however late it comes. With a ``lateness`` such as "2 days", older
     windows are forgotten and no longer revised, which leaves one row of state per contract.
@@ -137,9 +140,12 @@ def start_alerts(
 
     def record_and_publish(states: DataFrame, batch_id: int) -> None:
         alerts = alert_rows(states, screen)
-        log.write(alerts, batch_id)
-        set_aside = partial(quarantine(spark, serving).write, batch_id=batch_id)
-        table.upsert(fitting_rows(alerts, ALERT_TABLE, set_aside), batch_id)
+        outputs = [
+            partial(log.write, alerts, batch_id),
+            partial(table.upsert, alerts, batch_id),
+            partial(report_misfits, states, screen, serving, batch_id),
+        ]
+        run_each(spark, call, outputs)
 
     states = contract_states(read_contracts(spark, contracts, pace), screen, lateness)
     if table:
@@ -151,17 +157,29 @@ def start_alerts(
 
 def read_alerts(spark: SparkSession, results: str) -> DataFrame:
     """The current state of every alert in a folder of JSON results."""
-    return BatchLog(spark, results, ALERT_TABLE.struct, "json").latest(_key()).dropna(subset=ALERT)
+    log = BatchLog(spark, results, ALERT_TABLE.struct, "json")
+    return log.latest(F.expr(_key())).dropna(subset=ALERT)
 
 
 def alert_table(spark: SparkSession, serving: str) -> UpsertTable:
-    day = utc_date("window_start")
-    return UpsertTable(spark, serving, ALERT_TABLE.struct, _key(), day, withdrawn=F.isnull(ALERT))
+    """The alerts by day. A contract's true first event can move its alerts to another day."""
+    moved_from = "part BETWEEN string(first_day) AND string(last_day)"
+    schema, withdrawn = ALERT_TABLE.struct, f"{ALERT} IS NULL"
+    return UpsertTable(spark, serving, schema, _key(), WINDOW_DAY, withdrawn, moved_from)
 
 
-def quarantine(spark: SparkSession, serving: str) -> BatchLog:
+def misfits(spark: SparkSession, serving: str) -> BatchLog:
     schema = ALERT_TABLE.struct.add("verdict", StringType())
-    return BatchLog(spark, f"{serving}/quarantine", schema, "json")
+    return BatchLog(spark, f"{serving}/misfits", schema, "json")
+
+
+def report_misfits(states: DataFrame, screen: Screen, serving: str, batch_id: int) -> None:
+    """An alert's labels are fixed, so its state alone decides whether it fits the table."""
+    verdict = ALERT_TABLE.only(states.columns).verdict(states, empty_is_missing=False)
+    faulty = states.where(verdict != ACCEPTED)
+    if faulty.count():
+        rows = alert_rows(faulty, screen).dropna(subset=ALERT).withColumn("verdict", verdict)
+        misfits(states.sparkSession, serving).write(rows, batch_id)
 
 
 def _window_start(instant: str) -> Column:
@@ -169,8 +187,8 @@ def _window_start(instant: str) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(WINDOW_SECONDS)))
 
 
-def _key() -> Column:
+def _key() -> str:
     """An alert's identity, which includes the window only for checks that judge each window."""
-    by_window = [check.label.name for check in CHECKS.values() if not check.first_event_only]
-    window = F.when(F.col("nombre_indicador").isin(by_window), F.col("window_start"))
-    return F.struct(CONTRACT, "nombre_indicador", window.alias("window"))
+    by_window = tuple(check.label.name for check in CHECKS.values() if not check.first_event_only)
+    window = f"if(nombre_indicador IN {by_window}, window_start, NULL)"
+    return f"struct({CONTRACT}, nombre_indicador, {window} AS window)"

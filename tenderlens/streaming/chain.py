@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tenderlens.sources.snapshots import Sources
 from tenderlens.streaming.alerts import start_alerts
 from tenderlens.streaming.messages import start_delivery, start_ingest
-from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob
+from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, start_in_turn
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,4 @@ def run_chain(
             pace=pace,
         ),
     )
-    chain = StreamJob()
-    try:
-        for start in stages:
-            chain.adopt(start())
-            if pace.seconds is None:
-                chain.wait()
-    except Exception:
-        chain.stop()
-        raise
-    return chain
+    return start_in_turn(stages, pace)

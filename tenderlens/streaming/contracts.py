@@ -18,6 +18,8 @@ from tenderlens.streaming.runtime import CATCH_UP, Pace, read_files
 CONTRACT = "id_no_contrato"
 ALERT = "tipo_alerta_irregularidad"
 WINDOW_SECONDS = 300
+# The UTC date of a row's window, in SQL and whatever the session's zone.
+WINDOW_DAY = "date_from_unix_date(int(floor(unix_seconds(window_start) / 86400)))"
 
 TEXT_FIELDS = (
     "event_time",

@@ -1,6 +1,6 @@
 """Dropping repeats from the contract stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.streaming.contracts import CONTRACT, CONTRACT_SCHEMA, read_contracts
@@ -8,20 +8,22 @@ from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_bat
 from tenderlens.streaming.sinks import BatchLog
 
 
-def first_events(events: DataFrame) -> DataFrame:
+def first_events(events: DataFrame, **of_all_events: Column) -> DataFrame:
     """Each contract's event with the lowest sequence number, in the batch that brings it.
 
     ``dropDuplicates`` would keep an arbitrary event of a batch and send all copies to one task;
     an aggregate picks the right one and combines copies before the shuffle. The batch's time,
     which Spark keeps when it replays a batch, tells a new first event from a remembered one.
+    ``of_all_events`` adds aggregates over all of a contract's events so far.
     """
     others = [column for column in events.columns if column not in (CONTRACT, "sequence_no")]
     known = events.where(F.col(CONTRACT).isNotNull()).withColumn("taken_at", F.current_timestamp())
     firsts = known.groupBy(F.xxhash64(CONTRACT), CONTRACT).agg(
-        F.min(F.struct("sequence_no", "taken_at", *others)).alias("event")
+        F.min(F.struct("sequence_no", "taken_at", *others)).alias("event"),
+        *(aggregate.alias(name) for name, aggregate in of_all_events.items()),
     )
     new = firsts.where(F.col("event.taken_at") == F.current_timestamp())
-    return new.select(CONTRACT, "event.*").select(events.columns)
+    return new.select("*", "event.*").select(*events.columns, *of_all_events)
 
 
 def deduplicated_log(spark: SparkSession, path: str) -> BatchLog:

@@ -1,16 +1,17 @@
 """Raw contract messages: delivering them to dated files and ingesting those as typed rows.
 
 A message is an envelope from the transport around one JSON payload. It is good if the payload
-is a single JSON object, without repeated keys, that has a valid ``event_date``. Any other message
-is set aside with the reason and never stops a stream.
+is a single JSON object that has a valid ``event_date``. Any other message is set aside with the
+reason and never stops a stream.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
 
 from tenderlens.functions.dates import iso_date
+from tenderlens.functions.json_text import object_fields
 from tenderlens.functions.numbers import to_amount
 from tenderlens.streaming.contracts import TEXT_FIELDS
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, append_to_files, read_files
@@ -29,7 +30,6 @@ REJECTED_SCHEMA = StructType([*MESSAGE_SCHEMA]).add("reason", StringType())
 LANDED_SCHEMA = (
     StructType([*MESSAGE_SCHEMA]).add("_corrupt_record", StringType()).add("event_date", DateType())
 )
-BARE_SCHEMA = StructType().add("value", StringType())
 JSON_OPTIONS = {"compression": "snappy", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -39,20 +39,14 @@ def read_messages(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> Data
 
 
 def inspected(messages: DataFrame) -> DataFrame:
-    """Add the ``parsed`` payload, its ``event_date`` and, unless it is good, a ``reason``."""
-    # Spark's JSON parsers ignore whatever follows the first value. Parsing the payload in an
-    # array with its own hash behind it proves that nothing does.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_object = F.col("payload").rlike(r"^\s*\{") & F.equal_null(
-        F.try_variant_get("parsed", "$[1]", "bigint"), seal
-    )
+    """Add the payload's ``fields``, its ``event_date`` and, unless it is good, a ``reason``."""
+    fields = object_fields(F.col("payload"), ("event_date", *TEXT_FIELDS, "monto_contrato"))
     # The generator keeps later filters from being inlined into parses of their own.
-    parsed = F.explode(F.array(F.try_parse_json(sealed))).alias("parsed")
-    reason = F.when(is_object, "bad_event_date").otherwise("malformed")
+    parsed = F.explode(F.array(fields)).alias("fields")
+    reason = F.when(F.isnull("fields"), "malformed").otherwise("bad_event_date")
     return (
-        messages.select(*MESSAGE_SCHEMA.names, parsed)
-        .withColumn("event_date", F.when(is_object, iso_date(_field("event_date"))))
+        messages.select(*MESSAGE_SCHEMA.names, *_position(messages), parsed)
+        .withColumn("event_date", iso_date(F.col("fields.event_date")))
         .withColumn("reason", F.when(F.isnull("event_date"), reason))
     )
 
@@ -66,8 +60,9 @@ def typed_contracts(messages: DataFrame) -> DataFrame:
     return good_messages(messages).select(
         "sequence_no",
         "arrived_at",
-        *(_field(name).alias(name) for name in TEXT_FIELDS),
-        to_amount(_field("monto_contrato")).alias("monto_contrato"),
+        *_position(messages),
+        *(f"fields.{name}" for name in TEXT_FIELDS),
+        to_amount(F.col("fields.monto_contrato")).alias("monto_contrato"),
         "event_date",
     )
 
@@ -77,22 +72,6 @@ def from_landed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("payload", F.coalesce("payload", "_corrupt_record"))
 
 
-def from_bare_lines(lines: DataFrame) -> DataFrame:
-    """Text lines with one contract each and no envelope, as messages.
-
-    They arrive when their file was written. That instant leads the sequence number, and a hash
-    of the line orders the contracts within a file, arbitrarily but alike on every read.
-    """
-    millis = F.unix_millis("_metadata.file_modification_time")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return lines.select(
-        (millis * 2**20 + F.pmod(F.xxhash64("value"), F.lit(2**20))).alias("sequence_no"),
-        F.timestamp_add("MILLISECOND", millis, epoch).alias("arrived_at"),
-        F.col("_metadata.file_name").alias("shard_key"),
-        F.col("value").alias("payload"),
-    )
-
-
 def start_delivery(
     messages: DataFrame, delivered: str, errors: str, checkpoint: str, pace: Pace = DELIVERY_PACE
 ) -> StreamJob:
@@ -110,7 +89,7 @@ def start_dead_letters(
     messages: DataFrame, errors: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Write the messages that are not good, with their reason, to the error folder."""
-    rejected = inspected(messages).where(F.isnull("event_date")).select(REJECTED_SCHEMA.names)
+    rejected = inspected(messages).where(F.isnull("event_date")).drop("fields", "event_date")
     return append_to_files(rejected, errors, "json", checkpoint, pace, **JSON_OPTIONS)
 
 
@@ -122,19 +101,24 @@ def start_ingest(
     checkpoint: str,
     pace: Pace = CATCH_UP,
     *,
-    bare: bool = False,
     run_no: int | None = None,
 ) -> StreamJob:
     """Append landed messages of any day to Parquet by event date, each exactly once.
 
-    ``bare`` is for transports that land the payloads alone. ``run_no`` is stored with the rows,
-    to trace them to the run that ingested them.
+    ``run_no`` is stored with the rows, to trace them to the run that ingested them.
     """
-    if bare:
-        lines = read_files(spark, landed, BARE_SCHEMA, "text", pace, recursiveFileLookup="true")
-        messages = from_bare_lines(lines)
-    else:
-        messages = from_landed(read_files(spark, landed, LANDED_SCHEMA, "json", pace))
+    messages = from_landed(read_files(spark, landed, LANDED_SCHEMA, "json", pace))
+    return store_contracts(messages, contracts, errors, checkpoint, pace, run_no)
+
+
+def store_contracts(
+    messages: DataFrame,
+    contracts: str,
+    errors: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    run_no: int | None = None,
+) -> StreamJob:
     typed = typed_contracts(messages).withColumn("run_no", F.lit(run_no).cast("int"))
     return StreamJob(
         append_to_files(typed, contracts, "parquet", f"{checkpoint}/good", pace, "event_date"),
@@ -142,5 +126,6 @@ def start_ingest(
     )
 
 
-def _field(name: str) -> Column:
-    return F.try_variant_get("parsed", f"$[0].{name}", "string")
+def _position(messages: DataFrame) -> list[str]:
+    """Messages made from plain lines also say where in their file they were."""
+    return [column for column in messages.columns if column == "line_no"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tenderlens.cleaning.datasets import PROCESSES
+from tenderlens.reports.consistency import reconcile_contracts
 from tenderlens.sources.archive import DEFAULT_CUT_DATE, Archive
 from tenderlens.sources.partitioned import read_partition
 from tenderlens.sources.scratch import scratch_folder
@@ -27,7 +28,7 @@ def _message_stream(archive: Archive) -> DataFrame:
     return messages.read_messages(archive.spark, archive.stream_path(MESSAGES))
 
 
-def _list_snapshots(archive: Archive, names: Iterable[str] = tuple(CHECKS)) -> str:
+def list_snapshots(archive: Archive, names: Iterable[str] = tuple(CHECKS)) -> str:
     columns = {CHECKS[name].dataset: CHECKS[name].columns for name in names}
     return archive.to_snapshots(columns, all_loads=True).location
 
@@ -100,10 +101,16 @@ def deduplicated_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe.read_deduplicated(spark, zones.results)
 
 
+def reconciled_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's first event, checked against the weekly export of processes."""
+    archive = Archive(spark, folder)
+    return reconcile_contracts(archive.raw(EVENTS), archive.load(PROCESSES))
+
+
 def buyer_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Events, exposed winners and amounts per buyer and five-minute window."""
     archive, zones = Archive(spark, folder), _zones(spark)
-    inputs = (archive.stream_path(EVENTS), _list_snapshots(archive, ["exposed_persons"]))
+    inputs = (archive.stream_path(EVENTS), list_snapshots(archive, ["exposed_persons"]))
     totals.start_buyer_totals(spark, *inputs, zones.results, zones.checkpoints).wait()
     return totals.buyer_totals_table(spark, zones.results).read()
 
@@ -121,7 +128,7 @@ def final_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 def screened_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Each event screened against the exposed persons as they were listed when it arrived."""
     archive, zones = Archive(spark, folder), _zones(spark)
-    inputs = (archive.stream_path(EVENTS), _list_snapshots(archive, ["exposed_persons"]))
+    inputs = (archive.stream_path(EVENTS), list_snapshots(archive, ["exposed_persons"]))
     reloading.start_list_screening(spark, *inputs, zones.results, zones.checkpoints).wait()
     return reloading.screened_events(spark, zones.results).read()
 
@@ -132,12 +139,12 @@ def running_concentration(spark: SparkSession, folder: str) -> DataFrame:
     history = archive.to_snapshots({PROCESSES: running.HISTORY_COLUMNS}, all_loads=True)
     inputs = (archive.stream_path(EVENTS), history.location)
     running.start_running_concentration(spark, *inputs, zones.results, zones.checkpoints).wait()
-    return running.running_alerts(spark, zones.results).read()
+    return running.read_running_alerts(spark, zones.results)
 
 
 def _alerts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     archive, zones = Archive(spark, folder), _zones(spark)
-    inputs = (archive.stream_path(EVENTS), _list_snapshots(archive, [name]))
+    inputs = (archive.stream_path(EVENTS), list_snapshots(archive, [name]))
     alerts.start_alerts(spark, *inputs, zones.results, zones.checkpoints, names=[name]).wait()
     return alerts.read_alerts(spark, zones.results)
 
@@ -182,20 +189,25 @@ def fiscal_liability_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _alerts(spark, folder, "fiscal_liability")
 
 
+def serve_all_alerts(archive: Archive) -> str:
+    """Run all eight checks to the last recorded event, and return the serving table's path."""
+    zones = _zones(archive.spark)
+    inputs = (archive.stream_path(EVENTS), list_snapshots(archive))
+    outputs = (zones.results, zones.checkpoints)
+    alerts.start_alerts(archive.spark, *inputs, *outputs, serving=zones.serving).wait()
+    return zones.serving
+
+
 def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table after all eight checks have seen the last recorded event."""
-    archive, zones = Archive(spark, folder), _zones(spark)
-    inputs = (archive.stream_path(EVENTS), _list_snapshots(archive))
-    outputs = (zones.results, zones.checkpoints)
-    alerts.start_alerts(spark, *inputs, *outputs, serving=zones.serving).wait()
-    return alerts.alert_table(spark, zones.serving).read()
+    return alerts.alert_table(spark, serve_all_alerts(Archive(spark, folder))).read()
 
 
 def refreshed_alerts(spark: SparkSession, folder: str, day: date = DEFAULT_CUT_DATE) -> DataFrame:
     """The serving table with one day's alerts, recomputed after each day of arrivals."""
     archive, zones = Archive(spark, folder), _zones(spark)
     replay = Replay(archive.raw(EVENTS), arrival_date(), "parquet", by_event_date=True)
-    locations = (replay.folder, _list_snapshots(archive), zones.results, zones.serving)
+    locations = (replay.folder, list_snapshots(archive), zones.results, zones.serving)
     refresh.run_alert_refresh(spark, *locations, day, pause_seconds=0, cycles=replay)
     return alerts.alert_table(spark, zones.serving).read()
 
@@ -203,5 +215,5 @@ def refreshed_alerts(spark: SparkSession, folder: str, day: date = DEFAULT_CUT_D
 def alerts_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table after the raw messages have been delivered, ingested and screened."""
     archive, zones = Archive(spark, folder), _zones(spark)
-    run_chain(_message_stream(archive), _list_snapshots(archive), zones).wait()
+    run_chain(_message_stream(archive), list_snapshots(archive), zones).wait()
     return alerts.alert_table(spark, zones.serving).read()

@@ -9,21 +9,19 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from contextlib import closing
-from datetime import date, datetime
-from functools import partial
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderlens.serving.publishing import fitting_rows
 from tenderlens.serving.schemas import ALERT_TABLE
 from tenderlens.sources.files import Files
 from tenderlens.sources.partitioned import replace_partitions
 from tenderlens.sources.scratch import materialize_if_any, temporary_scratch
 from tenderlens.sources.snapshots import Snapshots, Sources
-from tenderlens.streaming import alerts, messages
+from tenderlens.streaming import alerts, messages, plain_lines
 from tenderlens.streaming.checks import CHECKS, Screen
 from tenderlens.streaming.contracts import STORED_SCHEMA
 
@@ -34,6 +32,8 @@ PORTAL_ZONE = ZoneInfo("America/Bogota")
 INGEST_PAUSE_SECONDS = 90
 ALERT_PAUSE_SECONDS = 60
 ATTEMPTS = 3
+# How many days before today are still refreshed, for their last and late arrivals.
+DAYS_BACK = 1
 
 
 def today() -> date:
@@ -60,15 +60,21 @@ def repeat(
                 logger.exception("attempt %d of %d failed", attempt, attempts)
 
 
-def refresh_contracts(spark: SparkSession, landed: str, contracts: str, day: date) -> bool:
-    """Rebuild a day's typed contracts from its landed messages; false if there are none."""
-    lines = _read_day(spark, landed, day, messages.LANDED_SCHEMA, "json")
-    if lines is None:
-        return False
-    typed = messages.typed_contracts(messages.from_landed(lines)).where(F.col("event_date") == day)
-    if typed.isEmpty():
-        return False
-    replace_partitions(typed, contracts, ["event_date"])
+def refresh_contracts(
+    spark: SparkSession, landed: str, contracts: str, day: date, plain: bool = False
+) -> bool:
+    """Rebuild a day's typed contracts from its landed messages; false if there are none.
+
+    ``plain`` is for contract lines without an envelope, landed by event date or in any other way.
+    """
+    with temporary_scratch(spark):
+        received = _plain_messages(spark, landed, day) if plain else _messages(spark, landed, day)
+        if received is None:
+            return False
+        typed = messages.typed_contracts(received).where(F.col("event_date") == day)
+        if typed.isEmpty():
+            return False
+        replace_partitions(typed, contracts, ["event_date"])
     return True
 
 
@@ -86,22 +92,25 @@ class AlertRefresh:
         self.table = alerts.alert_table(snapshots.spark, serving)
         self._screen: Screen | None = None
         self._list_files: set[str] = set()
-        self._published_from: set[str] = set()
+        self._inputs: dict[date, int] = {}
+        self._served: date | None = None
 
-    def run(self, day: date) -> bool:
+    def run(self, day: date, serve: bool = True) -> bool:
         """Replace the day's JSON results and the whole serving table; false without contracts."""
-        events = _read_day(self.snapshots.spark, self.contracts, day, STORED_SCHEMA, "parquet")
+        spark = self.snapshots.spark
+        events = _read_day(spark, self.contracts, day, STORED_SCHEMA, "parquet")
         if events is None:
             return False
         screen = self._latest_screen()
-        inputs = {str(day), *events.inputFiles(), *self._list_files}
-        if inputs != self._published_from:
-            with temporary_scratch(self.snapshots.spark):
+        files = [file for file in events.inputFiles() if f"/event_date={day}/" in file]
+        inputs = hash(frozenset([*files, *self._list_files]))
+        if inputs != self._inputs.get(day) or (serve and day != self._served):
+            with temporary_scratch(spark):
                 states = materialize_if_any(alerts.contract_states(events, screen), "states")
                 if states is None:
                     return False
-                self._publish(alerts.alert_rows(states, screen), day)
-            self._published_from = inputs
+                self._publish(states, screen, day, serve)
+            self._inputs[day] = inputs
         return True
 
     def close(self) -> None:
@@ -109,12 +118,14 @@ class AlertRefresh:
             self._screen.close()
             self._screen = None
 
-    def _publish(self, rows: DataFrame, day: date) -> None:
+    def _publish(self, states: DataFrame, screen: Screen, day: date, serve: bool) -> None:
+        rows = alerts.alert_rows(states, screen)
         dated = rows.select(*ALERT_TABLE.struct.names, F.lit(day).alias("event_date"))
         replace_partitions(dated, self.results, ["event_date"], "json")
-        quarantine = alerts.quarantine(self.snapshots.spark, self.table.path)
-        set_aside = partial(quarantine.write, batch_id=day.toordinal())
-        self.table.replace(fitting_rows(rows, ALERT_TABLE, set_aside))
+        if serve:
+            alerts.report_misfits(states, screen, self.table.path, day.toordinal())
+            self.table.replace(rows)
+            self._served = day
 
     def _latest_screen(self) -> Screen:
         latest = [self.snapshots.latest(check.dataset) for check in CHECKS.values()]
@@ -131,12 +142,18 @@ def run_contract_refresh(
     contracts: str,
     day: date | None = None,
     *,
+    plain: bool = False,
+    days_back: int = DAYS_BACK,
     pause_seconds: float = INGEST_PAUSE_SECONDS,
     cycles: Iterable | None = None,
 ) -> None:
-    """Keep refreshing the typed contracts of ``day``, or of whichever day it is."""
-    refresh = partial(refresh_contracts, spark, landed, contracts)
-    repeat(lambda: refresh(day or today()), pause_seconds, cycles)
+    """Keep refreshing the typed contracts of ``day``, or of today and ``days_back`` before it."""
+
+    def cycle() -> None:
+        for open_day in _open_days(day, days_back):
+            refresh_contracts(spark, landed, contracts, open_day, plain)
+
+    repeat(cycle, pause_seconds, cycles)
 
 
 def run_alert_refresh(
@@ -147,19 +164,50 @@ def run_alert_refresh(
     serving: str,
     day: date | None = None,
     *,
+    days_back: int = DAYS_BACK,
     pause_seconds: float = ALERT_PAUSE_SECONDS,
     cycles: Iterable | None = None,
 ) -> None:
-    """Keep refreshing the alerts of ``day``, or of whichever day it is."""
+    """Keep refreshing the alerts of ``day``, or of today and ``days_back`` before it.
+
+    The serving table shows the latest of these days that has contracts.
+    """
+
+    def cycle() -> None:
+        served = False
+        for open_day in _open_days(day, days_back):
+            served |= refresh.run(open_day, serve=not served)
+
     with closing(AlertRefresh(Snapshots(spark, sources), contracts, results, serving)) as refresh:
-        repeat(lambda: refresh.run(day or today()), pause_seconds, cycles)
+        repeat(cycle, pause_seconds, cycles)
+
+
+def _open_days(day: date | None, days_back: int) -> list[date]:
+    return [day] if day else [today() - timedelta(days=back) for back in range(days_back + 1)]
+
+
+def _messages(spark: SparkSession, landed: str, day: date) -> DataFrame | None:
+    lines = _read_day(spark, landed, day, messages.LANDED_SCHEMA, "json")
+    return None if lines is None else messages.from_landed(lines)
+
+
+def _plain_messages(spark: SparkSession, landed: str, day: date) -> DataFrame | None:
+    files = Files(spark)
+    path = f"{landed}/event_date={day}" if files.partition_values(landed, "event_date") else landed
+    if not files.exists(path):
+        return None
+    lines = plain_lines.located(spark.read.text(path, recursiveFileLookup=True))
+    return plain_lines.as_messages(lines)[0]
 
 
 def _read_day(
     spark: SparkSession, folder: str, day: date, schema: StructType, file_format: str
 ) -> DataFrame | None:
-    path = f"{folder}/event_date={day}"
-    if not Files(spark).exists(path):
+    """A folder that a stream writes is read through its log, which leaves out crashed batches."""
+    files, path = Files(spark), f"{folder}/event_date={day}"
+    if not files.exists(path):
         return None
-    reader = spark.read.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    return reader.load(path).withColumn("event_date", F.lit(day))
+    reader = spark.read.format(file_format).schema(schema)
+    if files.exists(f"{folder}/_spark_metadata"):
+        return reader.load(folder).where(F.col("event_date") == day)
+    return reader.load(path, recursiveFileLookup=True).withColumn("event_date", F.lit(day))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tenderlens.cleaning.datasets import PROCESSES
 from tenderlens.functions.identifiers import is_real_supplier
@@ -15,7 +15,7 @@ from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.contracts import ALERT, CONTRACT, read_contracts, yes_or_no
 from tenderlens.streaming.dedupe import first_events
 from tenderlens.streaming.runtime import CATCH_UP, Pace, StreamJob, for_each_stored_batch
-from tenderlens.streaming.sinks import BatchLog, UpsertTable
+from tenderlens.streaming.sinks import UpsertTable
 
 HISTORY_COLUMNS = ("id_proceso", *awards.recency_through("fecha_publicacion"))
 
@@ -28,10 +28,13 @@ RUNNING_SCHEMA = (
     .add("awards_so_far", LongType())
     .add(ALERT, StringType())
 )
+_STORED_SCHEMA = StructType([*RUNNING_SCHEMA]).add("publication_year", IntegerType())
+# History and contracts are stored by year and pair, so a batch reads only the shelves it touches.
+_SHELF = "concat(publication_year, 'p', pmod(xxhash64(id_nit_entidad, id_nit_proveedor), 16))"
 
 
-def running_alerts(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, output, RUNNING_SCHEMA, "parquet")
+def read_running_alerts(spark: SparkSession, output: str) -> DataFrame:
+    return _table(spark, output).read().select(RUNNING_SCHEMA.names)
 
 
 def start_running_concentration(
@@ -42,47 +45,62 @@ def start_running_concentration(
     checkpoint: str,
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
-    """Number each new contract among the year's awards from its buyer to its supplier.
+    """Number each contract among the year's awards from its buyer to its supplier.
 
-    The count starts from the latest process snapshot. The running counts are a table next
-    to the checkpoint rather than per-key state, so that one pair's burst of contracts is still
-    numbered by many tasks. Files must land in the order of their sequence numbers.
+    The count starts from the latest process snapshot. Files may come in any order: an event that
+    is older than stored ones takes its place among them, and those after it are renumbered. The
+    numbered contracts are a table rather than state per pair, so that one pair's burst of
+    contracts is still numbered by many tasks.
     """
     processes = Snapshots(spark, sources).latest(PROCESSES)
     won = awards.awarded(awards.current_rows(processes, "fecha_publicacion"))
-    history = materialize(won.groupBy(*AWARD_GROUP).count(), "history")
-    key, year_start = F.struct(*AWARD_GROUP), F.make_date("publication_year", F.lit(1), F.lit(1))
-    counts = UpsertTable(spark, f"{checkpoint}/counts", history.schema, key, year_start)
-    log = running_alerts(spark, output)
+    history = won.groupBy(*AWARD_GROUP).count().withColumn("shelf", F.expr(_SHELF))
+    history = materialize(history.hint("rebalance", "shelf"), "history", partition_by="shelf")
+    table = _table(spark, output)
 
-    def number(new: DataFrame, batch_id: int) -> None:
-        if not counts.includes(batch_id):
-            totals = materialize(_totals(new, history.unionByName(counts.read())), "totals")
-            log.write(_numbered(new, totals), batch_id)
-            counts.upsert(totals, batch_id)
+    def number(firsts: DataFrame, batch_id: int) -> None:
+        if not table.includes(batch_id):
+            # Bounded by the calendar, not by the number of rows.
+            shelves = [row[0] for row in firsts.select(F.explode("shelves")).distinct().collect()]
+            earlier = history.where(F.col("shelf").isin(shelves))
+            table.upsert(_changes(firsts, table.read(shelves), earlier), batch_id)
 
     events = read_contracts(spark, contracts, pace).where(F.col("event_date").isNotNull())
     events = events.withColumn("publication_year", F.year("event_date"))
-    firsts = first_events(events.select(CONTRACT, "sequence_no", *AWARD_GROUP))
-    between_parties = firsts.where(F.col("id_nit_entidad").isNotNull() & is_real_supplier())
-    return StreamJob(for_each_stored_batch(between_parties, number, f"{checkpoint}/stream", pace))
-
-
-def _totals(new: DataFrame, known: DataFrame) -> DataFrame:
-    """For each group with new contracts, its count ``before`` them and its ``count`` after."""
-    added = new.groupBy(*AWARD_GROUP).agg(F.count("*").alias("added"))
-    earlier = known.join(added, list(AWARD_GROUP), "left_semi")
-    before = F.coalesce(F.max("count"), F.lit(0))
-    return (
-        added.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(*AWARD_GROUP)
-        .agg(before.alias("before"), (before + F.max("added")).alias("count"))
+    firsts = first_events(
+        events.select(CONTRACT, "sequence_no", *AWARD_GROUP), shelves=F.collect_set(F.expr(_SHELF))
     )
+    return StreamJob(for_each_stored_batch(firsts, number, checkpoint, pace))
 
 
-def _numbered(new: DataFrame, totals: DataFrame) -> DataFrame:
-    numbered = number_within(new, AWARD_GROUP, [F.asc("sequence_no")])
-    so_far = F.col("before") + F.col("position")
-    return lookup(numbered, totals, *AWARD_GROUP).select(
-        "*", so_far.alias("awards_so_far"), yes_or_no(so_far >= awards.CONCENTRATED_AWARDS)
+def _table(spark: SparkSession, output: str) -> UpsertTable:
+    withdrawn, moved_from = "awards_so_far IS NULL", "array_contains(shelves, part)"
+    return UpsertTable(spark, output, _STORED_SCHEMA, CONTRACT, _SHELF, withdrawn, moved_from)
+
+
+def _changes(firsts: DataFrame, stored: DataFrame, history: DataFrame) -> DataFrame:
+    """New first events and all contracts behind them, or behind those they replace, numbered.
+
+    A first event without both parties gets no number, which withdraws any row that it replaces.
+    """
+    counts = F.col("id_nit_entidad").isNotNull() & is_real_supplier()
+    place = [*AWARD_GROUP, "sequence_no"]
+    replaced = stored.join(firsts, CONTRACT, "left_semi")
+    moved = firsts.where(counts).select(place).union(replaced.select(place))
+    touched = moved.groupBy(*AWARD_GROUP).agg(F.min("sequence_no").alias("since"))
+    staying = lookup(stored.join(firsts, CONTRACT, "left_anti"), touched, *AWARD_GROUP, how="inner")
+    staying = materialize(staying, "staying")
+
+    unmoved = staying.where("sequence_no < since").select(*AWARD_GROUP, "awards_so_far")
+    before = history.select(*AWARD_GROUP, "count").union(unmoved).groupBy(*AWARD_GROUP)
+    behind = staying.where("sequence_no >= since").select(CONTRACT, *place)
+    renumbered = firsts.where(counts).unionByName(behind, allowMissingColumns=True)
+    numbered = lookup(
+        number_within(renumbered, AWARD_GROUP, [F.asc("sequence_no")]),
+        before.agg(F.max("count").alias("before")),
+        *AWARD_GROUP,
     )
+    so_far = F.coalesce("before", F.lit(0)) + F.col("position")
+    verdict = yes_or_no(so_far >= awards.CONCENTRATED_AWARDS)
+    numbered = numbered.select(*firsts.columns, so_far.alias("awards_so_far"), verdict)
+    return numbered.unionByName(firsts.where(~counts), allowMissingColumns=True)

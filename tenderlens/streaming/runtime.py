@@ -1,6 +1,6 @@
 """Starting, pacing and supervising streaming queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,8 @@ class StreamJob:
     def process_landed(self) -> None:
         """Block until the running queries have handled all input so far."""
         for query in self.queries:
+            # The first wait can end on a look for new files that began before they landed.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     def stop(self) -> None:
@@ -68,6 +70,20 @@ class StreamJob:
             self._releases.pop()()
 
 
+def start_in_turn(stages: Iterable[Callable[[], StreamJob]], pace: Pace) -> StreamJob:
+    """Start stages that feed each other. When catching up, each ends before the next starts."""
+    chain = StreamJob()
+    try:
+        for start in stages:
+            chain.adopt(start())
+            if pace.seconds is None:
+                chain.wait()
+    except Exception:
+        chain.stop()
+        raise
+    return chain
+
+
 def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str, pace: Pace, **options: str
 ) -> DataFrame:

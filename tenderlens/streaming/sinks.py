@@ -1,8 +1,10 @@
 """Outputs for streams whose rows can change, safe against a batch that is delivered twice."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tenderlens.operators.dedupe import keep_first
 from tenderlens.sources.files import Files
@@ -10,8 +12,9 @@ from tenderlens.sources.partitioned import read_partition, replace_partitions
 from tenderlens.sources.versioned import VersionedTable
 
 BATCHES_PER_FOLD = 30
-SPAN = ("first_day", "last_day")
-_RECENT = "recent"
+# Joins a partition's name and a batch's number in the name of a layer of changes.
+_LAYER = "~"
+_BASE_SQL = f"substring_index(part, '{_LAYER}', 1)"
 
 
 class BatchLog:
@@ -44,14 +47,15 @@ class BatchLog:
 
 
 class UpsertTable:
-    """A table by day that is current after every batch, without rewriting days for every batch.
+    """A partitioned table that is current after every batch, though a batch writes only its rows.
 
-    A batch's rows join a small partition of recent changes, which readers lay over the days.
-    Every so often those changes are folded into the days they concern; no other day is touched,
-    so the cost never grows with the table's history.
+    They become a layer over each partition that they touch, and readers take a key's row from
+    its last layer. Every so often the layers are folded into their partitions. No other partition
+    is ever joined or rewritten, so no cost grows with the table's history.
 
-    ``day`` places a row. One whose day can change must bring the ``SPAN`` columns, enclosing both
-    its old and its new day. A row for which ``withdrawn`` holds removes its key.
+    ``key``, ``partition`` and ``withdrawn`` are SQL expressions; a withdrawn row removes its key.
+    Rows whose partition can change must say by ``moved_from`` whether they may have been in the
+    partition called ``part``.
     """
 
     def __init__(
@@ -59,53 +63,88 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        key: Column,
-        day: Column,
-        withdrawn: Column | None = None,
+        key: str,
+        partition: str,
+        withdrawn: str = "false",
+        moved_from: str = "false",
     ):
+        self.spark = spark
         self.path = path
         self.schema = schema
-        self._key, self._day = key, day
-        self._stands = F.lit(True) if withdrawn is None else ~withdrawn
-        span = [StructField(name, DateType()) for name in SPAN]
-        self._stored = VersionedTable(spark, path, StructType([*schema, *span]))
+        self._key, self._partition = key, f"string({partition})"
+        self._withdrawn, self._moved_from = withdrawn, moved_from
+        marks = StructType.fromDDL("_batch long, _removed boolean")
+        self._stored = VersionedTable(spark, path, StructType([*schema, *marks]))
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all partitions or of the named ones, as they are now."""
         version = self._stored.version()
-        rows = self._stored.read(version.folders.keys() - {_RECENT}, version)
-        if _RECENT in version.folders:
-            rows = self._overlaid(rows, self._stored.read([_RECENT], version)).where(self._stands)
-        return rows.select(self.schema.names)
+        names = {n for n in version.folders if partitions is None or _base(n) in partitions}
+        layers = {name for name in names if _LAYER in name}
+        layered = layers | set(map(_base, layers))
+        plain = self._stored.read(names - layered, version).select(self.schema.names)
+        if not layers:
+            return plain
+        part = F.regexp_extract("_metadata.file_path", "part=([^/]*)/[^/]*$", 1).alias("part")
+        older, newer = (self._stored.read(n, version).select("*", part) for n in (layered, layers))
+        overlay = self._overlay("{older}", "{newer}")
+        return plain.union(self.spark.sql(overlay, older=older, newer=newer))
+
+    def live_sql(self) -> str:
+        """A query for the rows as they are whenever it is run, from any session or application."""
+        is_layer = f"contains(part, '{_LAYER}')"
+        layered = f"transform(filter(map_keys(folders), part -> {is_layer}), part -> {_BASE_SQL})"
+        is_layered = f"array_contains((SELECT {layered} FROM latest), {_BASE_SQL})"
+        older = f"(SELECT * FROM stored WHERE {is_layered})"
+        newer = f"(SELECT * FROM stored WHERE {is_layer})"
+        return f"""{self._stored.live_sql()}
+            SELECT {", ".join(self.schema.names)} FROM stored WHERE NOT {is_layered}
+            UNION ALL {self._overlay(older, newer)}"""
 
     def includes(self, batch_id: int) -> bool:
         return self._stored.includes(batch_id)
 
     def replace(self, rows: DataFrame) -> None:
-        self._stored.replace(self._with_span(rows))
+        self._settle(rows, self._stored.version().folders, None)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch with at most one row per key, unless the table already includes it."""
         if self.includes(batch_id):
             return
-        changes = self._overlaid(self._stored.read([_RECENT]), self._with_span(rows))
-        if batch_id % BATCHES_PER_FOLD:
-            self._stored.replace_partitions(changes, F.lit(_RECENT), [_RECENT], batch_id)
-        else:
-            days = self._days_touched_by(changes)
-            folded = self._overlaid(self._stored.read(days), changes).where(self._stands)
-            self._stored.replace_partitions(folded, self._day, [*days, _RECENT], batch_id)
-
-    def _with_span(self, rows: DataFrame) -> DataFrame:
-        own_day = {name: self._day for name in SPAN if name not in rows.columns}
-        return rows.withColumns(own_day).select(self._stored.schema.names)
-
-    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        newer_keys = newer.select(self._key.alias("_key"))
-        kept = older.withColumn("_key", self._key).join(newer_keys, "_key", "left_anti")
-        return kept.drop("_key").unionByName(newer)
-
-    def _days_touched_by(self, changes: DataFrame) -> list[str]:
-        days = self._stored.version().folders.keys() - {_RECENT}
-        # Bounded by the calendar, not by the number of rows.
-        spans = changes.select(*SPAN).distinct().collect() if days else []
-        return [day for day in days if any(str(first) <= day <= str(last) for first, last in spans)]
+        existing = sorted(set(map(_base, self._stored.version().folders)))
+        rows = rows.withColumns(
+            {"_existing": F.lit(existing).cast("array<string>"), "_own": F.expr(self._partition)}
+        )
+        places = f"array_union(array(_own), filter(_existing, part -> {self._moved_from}))"
+        placed = rows.selectExpr("*", f"explode({places}) AS _place").selectExpr(
+            "*",
+            f"{batch_id}L AS _batch",
+            f"_place != _own OR ({self._withdrawn}) AS _removed",
+            "array_contains(_existing, _place) AS _is_layer",
+        )
+        name = F.expr(f"if(_is_layer, _place || '{_LAYER}{batch_id}', _place)")
+        needed = placed.where("_is_layer OR NOT _removed")
+        self._stored.replace_partitions(needed, name, [], batch_id)
+        if batch_id % BATCHES_PER_FOLD == 0:
+            self._fold(batch_id)
+
+    def _fold(self, batch_id: int) -> None:
+        names = self._stored.version().folders
+        if layered := {_base(name) for name in names if _LAYER in name}:
+            self._settle(self.read(layered), [n for n in names if _base(n) in layered], batch_id)
+
+    def _settle(self, rows: DataFrame, replaced: Collection[str], batch_id: int | None) -> None:
+        marked = rows.selectExpr("*", "-1L AS _batch", "false AS _removed")
+        self._stored.replace_partitions(marked, F.expr(self._partition), replaced, batch_id)
+
+    def _overlay(self, older: str, newer: str) -> str:
+        identity = f"{self._key} AS _key, {_BASE_SQL} AS _base"
+        return f"""
+            SELECT {", ".join(self.schema.names)} FROM (SELECT *, {identity} FROM {older}) a
+            ANTI JOIN (SELECT _batch, {identity} FROM {newer}) b
+            ON a._key = b._key AND a._base = b._base AND a._batch < b._batch
+            WHERE NOT _removed"""
+
+
+def _base(name: str) -> str:
+    return name.partition(_LAYER)[0]

@@ -1,6 +1,6 @@
 """What the streaming jobs hold after the last event, in DuckDB's SQL over the recorded stream."""
 
-from tenderlens.cleaning.sql import TYPED_EXPOSED_PERSONS, iso_date, number
+from tenderlens.cleaning.sql import TYPED_EXPOSED_PERSONS, TYPED_PROCESSES, iso_date, number
 from tenderlens.indicators.sql import AWARD_GROUPS, REAL_SUPPLIER, watchlist
 
 _INSPECTED = f"""
@@ -72,6 +72,26 @@ FIRST_EVENTS = f"""
     FROM ({_firsts(_EVENTS)})
 """
 
+_DEAL = """nullif(ltrim(regexp_extract(id_portafolio, '[0-9]*$'), '0'), '') AS purchase,
+           nullif(nullif(id_nit_entidad, 'No Definido'), 'No Adjudicado') AS buyer,
+           nullif(nullif(id_nit_proveedor, 'No Definido'), 'No Adjudicado') AS supplier"""
+
+RECONCILED_CONTRACTS = f"""
+    SELECT id_no_contrato,
+           CASE WHEN count(p.purchase) = 0 THEN 'unknown_purchase'
+                WHEN bool_or(p.buyer = e.buyer) IS NOT TRUE THEN 'other_buyer'
+                WHEN bool_or(p.buyer = e.buyer AND p.supplier = e.supplier) THEN 'confirmed'
+                ELSE 'no_award' END AS verdict,
+           monto_contrato,
+           max(monto_total_adjudicado) FILTER (p.buyer = e.buyer AND p.supplier = e.supplier)
+               AS awarded_amount,
+           monto_contrato > awarded_amount AS exceeds_award
+    FROM (SELECT id_no_contrato, monto_contrato, {_DEAL} FROM ({FIRST_EVENTS})) e
+    LEFT JOIN (SELECT monto_total_adjudicado, {_DEAL} FROM ({TYPED_PROCESSES})) p
+    ON p.purchase = e.purchase
+    GROUP BY id_no_contrato, monto_contrato
+"""
+
 BUYER_WINDOW_TOTALS = f"""
     SELECT id_nit_entidad, window_start, window_end, count(*) AS event_count,
            count(*) FILTER ({_listed("id_nit_proveedor", "exposed")}) AS exposed_count,
@@ -187,10 +207,13 @@ def _each_check(events: str) -> list[str]:
     FISCAL_LIABILITY_ALERTS,
 ) = _each_check(_EVENTS)
 
-ALL_ALERTS = " UNION ALL ".join(_each_check(_EVENTS))
-ALERTS_OF_ONE_DAY = " UNION ALL ".join(
-    _each_check(f"{_EVENTS} WHERE event_date = DATE '2024-03-31'")
-)
-ALERTS_FROM_MESSAGES = f"WITH ingested AS MATERIALIZED ({INGESTED_CONTRACTS})" + " UNION ALL ".join(
-    _each_check("SELECT * FROM ingested")
-)
+
+def all_alerts(events: str) -> str:
+    return " UNION ALL ".join(_each_check(events))
+
+
+ALL_ALERTS = all_alerts(_EVENTS)
+ALERTS_OF_ONE_DAY = all_alerts(f"{_EVENTS} WHERE event_date = DATE '2024-03-31'")
+ALERTS_FROM_MESSAGES = f"""
+    WITH ingested AS MATERIALIZED ({INGESTED_CONTRACTS}) {all_alerts("SELECT * FROM ingested")}
+"""

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from tenderlens.functions.dates import utc_date
 from tenderlens.functions.numbers import AMOUNT, total_amount
 from tenderlens.session import default_settings
 from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming.checks import CHECKS, Screen
-from tenderlens.streaming.contracts import WINDOW_SECONDS, read_contracts, timed
+from tenderlens.streaming.contracts import WINDOW_DAY, WINDOW_SECONDS, read_contracts, timed
 from tenderlens.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -74,8 +73,8 @@ def start_buyer_totals(
 
 
 def buyer_totals_table(spark: SparkSession, output: str) -> UpsertTable:
-    key = F.struct("id_nit_entidad", "window_start")
-    return UpsertTable(spark, output, BUYER_TOTALS_SCHEMA, key, utc_date("window_start"))
+    key = "struct(id_nit_entidad, window_start)"
+    return UpsertTable(spark, output, BUYER_TOTALS_SCHEMA, key, WINDOW_DAY)
 
 
 def start_final_totals(

@@ -56,6 +56,7 @@ STATEMENTS = {
     serving.publish_batch_results: serving_sql.PUBLISHED_RESULTS,
     serving.dashboard_batch_groups: serving_sql.INDICATOR_GROUPS,
     serving.dashboard_stream_alerts: serving_sql.DAILY_ALERTS,
+    serving.dashboard_live_alerts: serving_sql.ALERTS_AFTER_EACH_DAY,
     streaming.delivered_messages: streaming_sql.DELIVERED_MESSAGES,
     streaming.dead_letters: streaming_sql.DEAD_LETTERS,
     streaming.ingested_contracts: streaming_sql.INGESTED_CONTRACTS,
@@ -77,6 +78,8 @@ STATEMENTS = {
     streaming.all_alerts: streaming_sql.ALL_ALERTS,
     streaming.refreshed_alerts: streaming_sql.ALERTS_OF_ONE_DAY,
     streaming.alerts_from_messages: streaming_sql.ALERTS_FROM_MESSAGES,
+    streaming.reconciled_contracts: streaming_sql.RECONCILED_CONTRACTS,
+    reports.export_link_report: reports_sql.EXPORT_LINKS,
     reports.dedupe_processes: reports_sql.DEDUPLICATED_PROCESSES,
     reports.concentration_ranking: reports_sql.CONCENTRATION_RANKING,
     reports.split_purchases: reports_sql.SPLIT_PURCHASES,
@@ -89,6 +92,7 @@ STATEMENTS = {
     reports.costly_offer_cases: reports_sql.COSTLY_OFFER_CASES,
     reports.inactive_supplier_cases: reports_sql.INACTIVE_SUPPLIER_CASES,
     reports.delivery_shortfall_cases: reports_sql.DELIVERY_SHORTFALL_CASES,
+    reports.supplier_delivery_delays: reports_sql.DELIVERY_DELAYS,
     reports.unregistered_suppliers: reports_sql.UNREGISTERED_SUPPLIERS,
     reports.awards_during_office: reports_sql.AWARDS_DURING_OFFICE,
     reports.process_risk_flags: reports_sql.PROCESS_FLAGS,
@@ -108,6 +112,7 @@ SENSITIVE_TO_NO_INPUT = [
     plans.snapshot_latest,
     plans.registry_upsert,
     serving.publish_batch_results,
+    serving.dashboard_live_alerts,
     streaming.delivered_messages,
     streaming.ingested_across_restarts,
     streaming.final_window_totals,
@@ -115,6 +120,7 @@ SENSITIVE_TO_NO_INPUT = [
     streaming.running_concentration,
     streaming.all_alerts,
     streaming.refreshed_alerts,
+    reports.export_link_report,
     reports.concentration_ranking,
     reports.co_bidding_pairs,
     reports.buyer_risk_rollup,
@@ -130,7 +136,7 @@ def test_cleaned_rows(spark, archive, dataset, sql):
 
 @pytest.fixture(scope="module")
 def results(spark, archive, empty_archive, request):
-    """The selected tests' jobs, run a few at a time: on so few rows they mostly wait."""
+    """The selected tests' jobs, a few at a time in sessions of their own: they mostly wait."""
     folders = {"test_result": archive, "test_result_without_input": empty_archive}
     runs = [
         (test.callspec.params["query"], folders[test.originalname])
@@ -138,7 +144,7 @@ def results(spark, archive, empty_archive, request):
         if test.module is request.module and test.originalname in folders
     ]
     with ThreadPoolExecutor(4) as pool:
-        return {(query, folder): pool.submit(query, spark, folder) for query, folder in runs}
+        return {run: pool.submit(run[0], spark.newSession(), run[1]) for run in runs}
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

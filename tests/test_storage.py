@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 from tenderlens.cleaning.datasets import EXPOSED_PERSONS, REGISTRY
 from tenderlens.plans import registry
 from tenderlens.sources import versioned
+from tenderlens.sources.partitioned import replace_partitions
 from tenderlens.sources.scratch import materialize, shared_folder, temporary_scratch
 from tenderlens.sources.snapshots import MissingSnapshot, Snapshots
 from tenderlens.sources.versioned import VersionedTable
 from tenderlens.streaming import sinks
-from tests.support import CUT, cleaned, frame, tuples
+from tests.support import CUT, cleaned, final_plan, frame, tuples
 
-EARLIER = date(2024, 3, 24)
+EARLIER, LATER = date(2024, 3, 24), date(2024, 4, 7)
 
 
 @pytest.fixture
@@ -50,6 +51,25 @@ def test_a_missing_load_is_not_mistaken_for_an_empty_one(spark, snapshots):
     assert snapshots.required(EXPOSED_PERSONS, later).isEmpty()
 
 
+def test_a_load_is_hidden_until_all_of_it_is_written(spark, snapshots, monkeypatch):
+    def write_and_crash(*arguments):
+        replace_partitions(*arguments)
+        raise RuntimeError("staged failure")
+
+    loads = {kind: cleaned(spark, kind, [{}], LATER) for kind in (EXPOSED_PERSONS, REGISTRY)}
+    with monkeypatch.context() as patched:
+        patched.setattr("tenderlens.sources.snapshots.replace_partitions", write_and_crash)
+        for dataset, rows in loads.items():
+            with pytest.raises(RuntimeError, match="staged failure"):
+                snapshots.write(dataset, rows)
+    assert tuples(snapshots.latest(EXPOSED_PERSONS), "id_nit_pep") == [("new",)]
+    assert snapshots.all_loads(EXPOSED_PERSONS).count() == 2
+    with pytest.raises(MissingSnapshot, match="not complete"):
+        snapshots.latest(REGISTRY)
+    snapshots.write(EXPOSED_PERSONS, loads[EXPOSED_PERSONS])
+    assert snapshots.cut_dates(EXPOSED_PERSONS) == [EARLIER, CUT, LATER]
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, table):
     table.replace(frame(spark, table.schema, [("a", 1)]))
     reader = table.read()
@@ -74,27 +94,49 @@ def test_partitions_are_swapped_without_rewriting_the_others(spark, table):
         table.replace_partitions(rows, F.col("day"), ["b"], 2)
 
 
+def keyed_table(spark, path) -> sinks.UpsertTable:
+    schema = StructType.fromDDL("key string, day date, value int")
+    changes = {"withdrawn": "value IS NULL", "moved_from": f"key = 'moves' AND part >= '{CUT}'"}
+    return sinks.UpsertTable(spark, str(path), schema, "struct(key)", "day", **changes)
+
+
 def test_upserts_read_alike_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_FOLD", 3)
-    schema = StructType.fromDDL("key string, day date, value int")
-    table = sinks.UpsertTable(
-        spark, str(tmp_path), schema, F.struct("key"), F.col("day"), withdrawn=F.isnull("value")
-    )
+    table, reader = keyed_table(spark, tmp_path), spark.newSession()
+    reader.sql(f"CREATE TEMPORARY VIEW live AS {keyed_table(reader, tmp_path).live_sql()}")
+    assert tuples(reader.table("live")) == []
     batches = [
-        [("old", EARLIER, 0), ("a", CUT, 1), (None, CUT, 1)],
-        [("a", CUT, None), ("b", CUT, 2), (None, CUT, 2)],
-        [("b", CUT, 3)],
+        [("old", EARLIER, 0), ("a", CUT, 1), (None, CUT, 1), ("moves", CUT, 1)],
+        [("a", CUT, None), ("b", CUT, 2), (None, CUT, 2), ("moves", LATER, 2)],
+        [("b", CUT, 3), ("moves", CUT, 3)],
         [],
     ]
     expected, old_files = {}, []
     for batch_id, batch in enumerate(batches):
-        table.upsert(frame(spark, schema, batch), batch_id)
-        expected |= {key: value for key, _, value in batch}
-        standing = [(key, value) for key, value in expected.items() if value is not None]
-        assert Counter(tuples(table.read(), "key", "value")) == Counter(standing)
+        table.upsert(frame(spark, table.schema, batch), batch_id)
+        expected |= {key: (key, day, value) for key, day, value in batch}
+        standing = Counter(row for row in expected.values() if row[2] is not None)
+        assert Counter(tuples(table.read())) == Counter(tuples(reader.table("live"))) == standing
         old_files.append([file for file in table.read().inputFiles() if str(EARLIER) in file])
     assert old_files[0] and old_files[-1] == old_files[0]
-    assert not any("part=recent" in file for file in table.read().inputFiles())
+    assert "Join" not in final_plan(table.read())
+
+
+def test_a_batch_writes_only_its_own_rows_and_the_sql_name_outlasts_old_versions(spark, tmp_path):
+    table, written, seen = keyed_table(spark, tmp_path), [], set()
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW live AS {table.live_sql()}")
+    for batch_id in range(40):
+        keys = spark.range(50 * batch_id, 50 * batch_id + 100, 1, 1)
+        rows = keys.selectExpr("md5(hex(id)) key", f"DATE '{CUT}' day", f"{batch_id} AS value")
+        table.upsert(rows, batch_id)
+        new_files = set(tmp_path.rglob("*.parquet")) - seen
+        written.append(sum(file.stat().st_size for file in new_files))
+        seen |= new_files
+        if batch_id % 13 == 0:
+            answer = spark.sql("SELECT count(*), max(value) FROM live").first()
+            assert answer == (50 * batch_id + 100, batch_id)
+    between_folds = written[1 : sinks.BATCHES_PER_FOLD] + written[sinks.BATCHES_PER_FOLD + 1 :]
+    assert max(between_folds) < 1.1 * min(between_folds)
 
 
 def test_a_writer_expires_only_its_own_versions(spark, table, monkeypatch):
@@ -104,7 +146,7 @@ def test_a_writer_expires_only_its_own_versions(spark, table, monkeypatch):
     writer = VersionedTable(spark, table.path, table.schema)
     for value in range(4):
         writer.replace(frame(spark, table.schema, [("a", value)]))
-    assert len(list(Path(table.path, "data").iterdir())) == 3
+    assert len(list(Path(table.path, "data").glob("*/part=all"))) == 3
     assert tuples(of_another_run) == [("of another run", 0)]
     assert tuples(table.read()) == [("a", 3)]
 

@@ -2,7 +2,9 @@
 
 import json
 import os
+import shutil
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tenderlens.cleaning.datasets import EXPOSED_PERSONS, PROCESSES
+from tenderlens.serving import dashboard
 from tenderlens.sources.archive import Archive
 from tenderlens.sources.snapshots import MissingSnapshot, Snapshots
 from tenderlens.sources.versioned import VersionedTable
@@ -19,8 +22,9 @@ from tenderlens.streaming import alerts, dedupe, messages, refresh, reloading, r
 from tenderlens.streaming.chain import StreamZones, run_chain
 from tenderlens.streaming.checks import CHECKS, Screen
 from tenderlens.streaming.contracts import STORED_SCHEMA
+from tenderlens.streaming.plain_lines import start_plain_ingest
 from tenderlens.streaming.runtime import Pace, read_files
-from tests.support import CUT, assert_matches_sql, cleaned, tuples
+from tests.support import CUT, assert_matches_sql, cleaned, frame, settings, tuples
 
 FILE_BY_FILE = Pace(max_files=1)
 LIVE = Pace(seconds=0.1)
@@ -64,6 +68,10 @@ def event(sequence_no: int, clock: str = "120000", **fields) -> dict:
     }
 
 
+def envelope(sequence_no: int, **fields) -> str:
+    return json.dumps({"sequence_no": sequence_no, "payload": json.dumps(fields)})
+
+
 @pytest.fixture
 def crashes(monkeypatch):
     """Make table updates fail once before committing batch 1 and once after committing batch 2."""
@@ -120,16 +128,38 @@ def test_buyer_totals_survive_crashes(spark, archive, lists, zones, crashes):
     assert_matches_sql(stored, archive, sql.BUYER_WINDOW_TOTALS)
 
 
-def test_running_counts_survive_crashes(spark, archive, lists, zones, crashes):
+def test_running_counts_survive_crashes_and_disorder(spark, archive, lists, zones, crashes):
     def start():
         locations = (zones.contracts, lists, zones.results, zones.checkpoints)
         return running.start_running_concentration(spark, *locations)
 
-    run_through_crashes(start, instalments(archive), zones.contracts)
-    stored = running.running_alerts(spark, zones.results).read()
+    first, second, third, fourth = instalments(archive)
+    run_through_crashes(start, [third, first, fourth, second], zones.contracts)
+    stored = running.read_running_alerts(spark, zones.results)
     assert_matches_sql(stored, archive, sql.RUNNING_CONCENTRATION)
 
 
+def test_running_counts_of_ingested_files_read_one_by_one(spark, lists, zones):
+    parties = {"id_nit_entidad": "buyer", "id_nit_proveedor": "supplier"}
+    sent = [(1, "03", "A"), (2, "02", "B"), (3, "02", "A"), (4, "03", "B"), (5, "02", "C")]
+    Path(zones.landed).mkdir()
+    for run, part in enumerate((sent[:4], sent[4:])):
+        lines = [
+            envelope(number, event_date=f"2024-04-{day}", id_no_contrato=contract, **parties)
+            for number, day, contract in part
+        ]
+        Path(zones.landed, f"{run}.json").write_text("\n".join(lines))
+        saved = f"{zones.checkpoints}/ingest"
+        messages.start_ingest(spark, zones.landed, zones.contracts, zones.errors, saved).wait()
+        locations = (zones.contracts, lists, zones.results, f"{zones.checkpoints}/counts")
+        running.start_running_concentration(spark, *locations, FILE_BY_FILE).wait()
+    assert tuples(running.read_running_alerts(spark, zones.results)) == [
+        ("A", 1, "buyer", "supplier", 1, "No"),
+        ("B", 2, "buyer", "supplier", 2, "No"),
+        ("C", 5, "buyer", "supplier", 3, "Si"),
+    ]
+
+
 def test_a_contract_is_passed_on_once_across_batches_and_restarts(spark, archive, zones):
     for part in instalments(archive):
         land(part, zones.contracts)
@@ -153,12 +183,26 @@ def test_a_missing_list_fails_the_whole_job(spark, zones, tmp_path):
         alerts.start_alerts(spark, zones.contracts, str(tmp_path), zones.results, zones.checkpoints)
 
 
-def test_an_alert_that_does_not_fit_the_table_is_quarantined(spark, lists, zones):
-    land([event(1), event(2, id_no_contrato="x" * 101)], zones.contracts)
-    locations = (zones.contracts, lists, zones.results, zones.checkpoints)
-    alerts.start_alerts(spark, *locations, serving=zones.serving, names=["fined_suppliers"]).wait()
-    assert tuples(alerts.alert_table(spark, zones.serving).read(), "id_no_contrato") == [("C1",)]
-    assert tuples(alerts.quarantine(spark, zones.serving).read(), "verdict") == [("too_long",)]
+@pytest.mark.parametrize("job", ["stream", "refresh"])
+def test_alerts_that_do_not_fit_the_table_are_reported_and_served(spark, lists, zones, job):
+    ids = ["", "C1", "x" * 101]
+    events = [event(n, id_no_contrato=name, id_nit_proveedor="9") for n, name in enumerate(ids)]
+    land(events, f"{zones.contracts}/event_date={CUT}")
+    locations = (zones.contracts, lists, zones.results)
+    if job == "stream":
+        alerts.start_alerts(spark, *locations, zones.checkpoints, serving=zones.serving).wait()
+    else:
+        refresh.run_alert_refresh(spark, *locations, zones.serving, CUT, cycles=[1])
+    dashboard.name_alert_table(spark, zones.serving)
+    served = spark.table(dashboard.ALERT_VIEW)
+    assert tuples(served.groupBy("id_no_contrato").count()) == [(name, 8) for name in ids]
+    reported = alerts.misfits(spark, zones.serving).read()
+    assert tuples(reported, "id_no_contrato", "verdict") == [(ids[2], "too_long")] * 8
+
+
+def test_the_labels_of_all_checks_fit_the_alert_table():
+    labels = [text for check in CHECKS.values() for text in (check.label.group, check.label.name)]
+    assert all(0 < len(label.encode()) <= 100 for label in labels)
 
 
 def test_a_lateness_closes_old_windows_but_remembers_contracts(spark, lists, zones):
@@ -248,17 +292,85 @@ def test_ingest_keeps_amounts_exact_and_sets_broken_lines_aside(spark, zones):
     assert tuples(spark.read.json(zones.errors), "reason", "payload") == [("malformed", lines[1])]
 
 
-def test_bare_lines_are_sequenced_by_the_age_of_their_files(spark, zones):
-    for day, seconds in (("2024-04-02", 20), ("2024-04-03", 10)):
-        file = Path(zones.landed, day, "contracts")
-        file.parent.mkdir(parents=True)
-        file.write_text(json.dumps({"event_date": day, "id_no_contrato": "C"}) + "\nping\n")
-        os.utime(file, (seconds, seconds))
+def test_payloads_are_read_exactly_and_without_limits(spark):
+    cases = {
+        '"x": 1, "x": 2, "id_no_contrato": "a", "id_no_contrato": "b"': ("b", None),
+        f'"monto_contrato": {"9" * 1100}': (None, None),
+        f'"id_no_contrato": {"1234567890" * 4}': ("1234567890" * 4, None),
+        '"monto_contrato": 1.234567890123456789012e20': (None, Decimal("123456789012345678901.2")),
+        f'"monto_contrato": -0.0004{"9" * 1100}': (None, Decimal(0)),
+        '"monto_contrato": 1e-10000, "id_no_contrato": "1 \\"2\\\\"': ('1 "2\\', Decimal(0)),
+        f'"x": {"[" * 2000}1{"]" * 2000}, "_seal": 1, "monto_contrato": {{"a": 1}}': (None, None),
+    }
+    # These are corrupted on purpose.
+    malformed = ['"x": 01', '"x": 1.', '"x": NaN', "1: 2", '"event_time": "\\x"', '}, {"x": 2']
+    payloads = [f'{{{fields}, "event_date": "2024-04-02"}}' for fields in [*cases, *malformed]]
+    rows = [{"sequence_no": n, "payload": payload} for n, payload in enumerate(payloads)]
+    sent = frame(spark, messages.MESSAGE_SCHEMA, rows)
+    columns = ("sequence_no", "id_no_contrato", "monto_contrato")
+    typed = tuples(messages.typed_contracts(sent), *columns)
+    assert [row[1:] for row in typed] == list(cases.values())
+    reasons = messages.inspected(sent).select("reason").dropna()
+    assert tuples(reasons) == [("malformed",)] * len(malformed)
+
+
+def test_plain_lines_are_numbered_in_file_order_across_blocks_and_restarts(spark, zones):
+    line = json.dumps({"event_date": str(CUT), "id_no_contrato": "C"})
+    numbered = "".join(line.replace('"C"', str(n)) + "\r\n" for n in range(1, 101))
     locations = (zones.landed, zones.contracts, zones.errors, zones.checkpoints)
-    messages.start_ingest(spark, *locations, bare=True).wait()
-    stored = tuples(spark.read.parquet(zones.contracts), "sequence_no", "arrived_at", "event_date")
-    assert [(arrived.second, day.day) for _, arrived, day in stored] == [(10, 3), (20, 2)]
-    assert tuples(spark.read.json(zones.errors), "payload") == [("ping",)] * 2
+    Path(zones.landed).mkdir()
+    for files in ({"z": (10, f"{line}\n\nping\n{line}"), "y": (20, numbered)}, {"x": (30, line)}):
+        for name, (seconds, text) in files.items():
+            Path(zones.landed, name).write_text(text)
+            os.utime(f"{zones.landed}/{name}", (seconds, seconds))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+            start_plain_ingest(spark, *locations).wait()
+
+    second_file = [(4 + n, n, str(n)) for n in range(1, 101)]
+    expected = [(1, 1, "C"), (4, 4, "C"), *second_file, (105, 1, "C")]
+    columns = ("sequence_no", "line_no", "id_no_contrato")
+    assert tuples(spark.read.parquet(zones.contracts), *columns) == expected
+    rejected = tuples(spark.read.json(zones.errors), "line_no", "payload", "shard_key")
+    assert [(*row[:2], row[2][-2:]) for row in rejected] == [(2, "", "/z"), (3, "ping", "/z")]
+
+    assert refresh.refresh_contracts(spark, zones.landed, zones.results, CUT, plain=True)
+    assert tuples(spark.read.parquet(zones.results), *columns) == expected
+
+
+def test_a_refresh_ignores_the_files_of_a_crashed_batch(spark, lists, zones, tmp_path):
+    def leave_a_copy(folder: str) -> None:
+        [part] = Path(folder).glob("event_date=*/part-*")
+        shutil.copy(part, part.with_name(f"part-99999{part.name[10:]}"))
+
+    fields = {"event_date": str(CUT), "event_time": "120000", "id_no_contrato": "C"}
+    message = {"sequence_no": 1, "payload": json.dumps(fields | {"monto_contrato": 5})}
+    land(pa.Table.from_pylist([message]), f"{tmp_path}/inbox")
+    run_chain(messages.read_messages(spark, f"{tmp_path}/inbox"), lists, zones).wait()
+    leave_a_copy(zones.landed)
+    leave_a_copy(zones.contracts)
+
+    again = StreamZones.under(f"{tmp_path}/again")
+    assert refresh.refresh_contracts(spark, zones.landed, again.contracts, CUT)
+    assert tuples(spark.read.parquet(again.contracts), "sequence_no") == [(1,)]
+    locations = (zones.contracts, lists, again.results, again.serving)
+    refresh.run_alert_refresh(spark, *locations, CUT, cycles=[1])
+    served = alerts.alert_table(spark, again.serving).read()
+    assert set(tuples(served, "monto_contrato")) == {(Decimal(5),)}
+
+
+def test_late_rows_of_yesterday_are_picked_up_after_midnight(spark, lists, zones, monkeypatch):
+    monkeypatch.setattr(refresh, "today", lambda: CUT + timedelta(days=1))
+    for number, day in enumerate((CUT - timedelta(days=1), CUT, refresh.today())):
+        file = Path(zones.landed, f"event_date={day}", "late.json")
+        file.parent.mkdir(parents=True)
+        fields = {"event_date": str(day), "event_time": "235959", "id_no_contrato": f"C{number}"}
+        file.write_text(envelope(number, **fields))
+    refresh.run_contract_refresh(spark, zones.landed, zones.contracts, cycles=[1])
+    locations = (zones.contracts, lists, zones.results, zones.serving)
+    refresh.run_alert_refresh(spark, *locations, cycles=[1])
+    assert set(tuples(spark.read.json(zones.results), "id_no_contrato")) == {("C1",), ("C2",)}
+    served = alerts.alert_table(spark, zones.serving).read()
+    assert set(tuples(served, "id_no_contrato")) == {("C2",)}
 
 
 def test_a_refresh_replaces_one_day_of_results_and_the_whole_table(spark, zones, tmp_path):
