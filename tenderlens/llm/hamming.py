@@ -70,7 +70,7 @@ def _packets(fingerprints: DataFrame, radius: int, cell_variants: int) -> DataFr
 
 
 def _deepened(packets: DataFrame, done: int, depth: int, radius: int) -> DataFrame:
-    """Extend each cell from ``done`` to ``depth`` bits in every way that the radius still allows."""
+    """Extend each cell from ``done`` to ``depth`` bits in every way that the radius allows."""
     choices = (
         ", ".join(f"{mask}L" for mask in _flips(done, depth, radius - spent))
         for spent in range(radius + 1)

@@ -98,7 +98,7 @@ def _unescaped(text: str) -> Iterator[Layer]:
     unescaped = _ESCAPE.sub(replace, text) if any(map(text.__contains__, "%\\&")) else text
     if removed:
         encoding = "url" if leaders == {"%"} else "url+unicode" if "%" in leaders else "unicode"
-        yield Layer(unescaped, encoding, lambda start, end: (shifts.outer(start), shifts.outer(end)))
+        yield Layer(unescaped, encoding, lambda *span: tuple(map(shifts.outer, span)))
 
 
 def _escaped_character(escape: re.Match) -> str:
@@ -136,12 +136,12 @@ def _base64_positions(run: re.Match, skipped: int) -> Callable[[int, int], Span]
 
 
 def _from_utf16(run: re.Match) -> Layer:
-    origin = run.start()
-    return Layer(run[0][::2], "utf16", lambda start, end: (origin + 2 * start, origin + 2 * end - 1))
+    at = run.start()
+    return Layer(run[0][::2], "utf16", lambda start, end: (at + 2 * start, at + 2 * end - 1))
 
 
 def _from_streams(text: str) -> Generator[Layer, None, str]:
-    """Returns the text with its whole streams blanked, as their bytes look like escapes by chance."""
+    """Returns the text with its whole streams blanked, as their bytes may look like escapes."""
     parts, done, position = [], 0, 0
     while magic := _MAGIC.search(text, position):
         position = magic.start() + 1

@@ -3,7 +3,7 @@
 A source is repeated whole as often as fits its target. For the remaining budget its documents
 are counted by exact length, a knapsack says how many of each length to take, and a seeded draw
 says which. A task sees only a source's distinct lengths, which are no more than the words of
-its longest document, and the driver only single totals.
+its longest document, and only single totals are ever collected.
 """
 
 from collections.abc import Mapping, Sequence

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenderlens.llm.prefix_forest import PrefixForest
 from tenderlens.sources.scratch import materialize
@@ -147,7 +148,7 @@ def _in_shards(
     tiles = placed(rows, dealt(shards), every(blocks)).cogroup(
         placed(queries, every(shards), dealt(blocks))
     )
-    return tiles.applyInArrow(search_shard, "query_id long, vec_id long, score double, entries long")
+    return tiles.applyInArrow(search_shard, from_arrow_schema(_FOUND))
 
 
 def _merged(found: DataFrame, count: int) -> DataFrame:

@@ -21,7 +21,8 @@ from tenderlens.llm.texts import per_text
 MAX_EXPANSION = 1100
 MIN_ALLOWANCE = 2**24
 
-SCAN_TYPE = "spans array<struct<kind string, start long, end long, layers string>>, complete boolean"
+_SPAN_TYPE = "struct<kind string, start long, end long, layers string>"
+SCAN_TYPE = f"spans array<{_SPAN_TYPE}>, complete boolean"
 
 
 @dataclass(frozen=True)

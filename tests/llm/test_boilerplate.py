@@ -36,17 +36,16 @@ def test_the_ratio_is_relative_to_the_site_and_counts_pages(spark):
     rows += [(n, "small", f" menu\r\n\nown {n}\nmenu") for n in (8, 9)] + [(10, "single", "menu")]
     cleaned = tuples(drop_boilerplate_lines(frame(spark, PAGES, rows), 0.5, 2))
     assert [row[2] for row in cleaned[:8]] == [text for _, _, text in rows[:8]]
-    assert [row[2:] for row in cleaned[8:]] == [("\nown 8", 3, 2), ("\nown 9", 3, 2), ("menu", 1, 0)]
+    assert [row[2:] for row in cleaned[8:10]] == [("\nown 8", 3, 2), ("\nown 9", 3, 2)]
+    assert cleaned[10] == (10, "single", "menu", 1, 0)
 
 
 def test_odd_rows_match_brute_force(spark):
     rng = random.Random(0)
     lines = ["", " ", "é", " é\t", "É", "x" * 50_000, *map(str, range(40))]
     weights = [1 / n for n in range(1, len(lines) + 1)]
-    rows = [
-        (n, rng.choice(["hot", "hot", None, f"h{n % 9}"]), "\n".join(rng.choices(lines, weights, k=6)))
-        for n in range(120)
-    ]
+    texts = ["\n".join(rng.choices(lines, weights, k=6)) for _ in range(120)]
+    rows = [(n, rng.choice(["hot", "hot", None, f"h{n % 9}"]), texts[n]) for n in range(120)]
     rows += [*rows[:5], (None, "hot", None), (200, "hot", "\n".join(map(str, range(200_000))))]
     cleaned = drop_boilerplate_lines(with_clashing_columns(frame(spark, PAGES, rows)), 0.2, 2)
     assert Counter(tuples(cleaned)) == plain_result(rows, 0.2, 2)
@@ -59,7 +58,7 @@ def test_an_empty_table_has_no_pages(spark):
 def test_the_sample_pages_match_brute_force(spark):
     folder = data_folder("sf0.01")
     raw = tuples(queries.read_table(spark, folder, "pages"), "page_id", "url", "html")
-    rows = [(n, url.split("/")[2].lower(), pages._visible_text(page.encode())) for n, url, page in raw]
+    rows = [(n, url.split("/")[2], pages._visible_text(page.encode())) for n, url, page in raw]
     cleaned = tuples(queries.pages_without_boilerplate(spark, folder))
     assert Counter(cleaned) == plain_result(rows, MAX_RATIO, MIN_PAGES)
     assert any(row[-1] for row in cleaned)

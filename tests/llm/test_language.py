@@ -15,7 +15,9 @@ SYLLABLES = {"aa": "ta ri mo ken", "bb": "ta ri szé küß", "cc": "да не 
 def plain_profile(text: str, length: int) -> dict[str, int]:
     words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
     padded = [f" {word} " for word in words]
-    counts = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(
+        word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     del counts[" "]
     ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:length])}

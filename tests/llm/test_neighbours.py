@@ -75,8 +75,8 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
 def test_odd_rows(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -infinity]]
-    values = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 9.0]), (2, [3.0, 9.0]), (None, [5.0, 5.0])]
-    values += [(3, [1.0, 1.0, 1.0]), *enumerate(unusable, 4)]
+    values = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 9.0]), (2, [3.0, 9.0])]
+    values += [(None, [5.0, 5.0]), (3, [1.0, 1.0, 1.0]), *enumerate(unusable, 4)]
     rows = with_clashing_columns(frame(spark, VECTORS, values))
     found = nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2)"), 20)
     assert tuples(found) == [(0, 1, 2, 3.0), (0, 2, 1, -2.0)]
@@ -84,4 +84,5 @@ def test_odd_rows(spark):
 
 def test_empty_tables_have_no_neighbours(spark):
     some, none = frame(spark, VECTORS, [(0, [1.0])]), frame(spark, VECTORS, [])
-    assert tuples(nearest_neighbours(some, none, 5)) == tuples(nearest_neighbours(none, some, 5)) == []
+    assert nearest_neighbours(some, none, 5).isEmpty()
+    assert nearest_neighbours(none, some, 5).isEmpty()

@@ -63,7 +63,7 @@ def plain_spans(text: str) -> list[str]:
 
 def test_plain_spans_match_brute_force_and_stay_among_all(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["Token", "toKen", "API_KEY", "apikey", "ſecret", "passwd", "=", "=", ":", " ", '"', "'"]
+    parts = ["Token", "toKen", "API_KEY", "apikey", "ſecret", "passwd", *"==: \"'"]
     parts += ["abc", "12345", "😀", "\n", ACCESS, ACCESS[:-1], HEX[:23], HEX, "%3D", "\\u0041", "&"]
     texts = ["".join(rng.choices(parts, k=14)) for _ in range(1500)]
     texts += [None, "", texts[0], "word " * 500_000 + ASSIGN]
@@ -103,7 +103,8 @@ def test_spans_name_their_layers_and_cover_only_the_secret():
 
     encoded = base64.encodebytes(f"{'é ' * 60}{HEX} {'. ' * 60}".encode())
     [(kind, start, end, path)] = scan(encoded)
-    assert (kind, path, base64.b64decode(encoded[start:end])) == ("hex", "base64", f"{HEX} ".encode())
+    assert (kind, path) == ("hex", "base64")
+    assert base64.b64decode(encoded[start:end]).decode() == f"{HEX} "
     packed = ENCODERS["url"](base64.b64encode(gzip.compress(ASSIGN.encode("utf-16"))))
     assert [span[3] for span in scan(packed)] == ["url>base64>gzip>utf16"]
 
@@ -125,7 +126,8 @@ def test_depth_is_not_limited():
 
 def test_harmless_and_damaged_encodings_add_nothing():
     # The streams are corrupted on purpose.
-    damaged = [base64.b64encode(pack(b"nothing here")[:12] + b"\xff" * 40) for pack in COMPRESSORS.values()]
+    heads = [compress(b"nothing here")[:12] for compress in COMPRESSORS.values()]
+    damaged = [base64.b64encode(head + b"\xff" * 40) for head in heads]
     others = [b"100% \\u12 \\U99999999 &#9999999; &nope; \\ud800 x^2", b"\xff", b"z" * 100_001]
     assert scan(b" ".join([*damaged, *others, base64.b64encode(b"an ordinary sentence")])) == []
 

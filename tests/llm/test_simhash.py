@@ -28,9 +28,10 @@ def least_reachable(nodes, links) -> dict:
 
 
 def groups_by_all_pairs(prints: dict, max_distance: int) -> dict:
-    pairs = itertools.combinations(prints, 2)
-    near = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
-    return least_reachable(prints, near)
+    def near(pair: tuple) -> bool:
+        return ((prints[pair[0]] ^ prints[pair[1]]) % 2**64).bit_count() <= max_distance
+
+    return least_reachable(prints, filter(near, itertools.combinations(prints, 2)))
 
 
 def planted_fingerprints() -> list[int]:
