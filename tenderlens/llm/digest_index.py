@@ -67,6 +67,8 @@ class DigestIndex:
         groups = digests.groupBy("digest").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
+        # Left in one plan, the anti-join would move ahead of the grouping and meet every copy.
+        groups = materialize(groups, "digest-groups")
         # Stored first, so that a retried task cannot meet its own load in the index.
         self._append(materialize(self.unseen(groups.drop("group_size")), "new-digests"))
 
