@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 
+Tally = tuple[np.ndarray, np.ndarray]
+
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal values."""
@@ -12,13 +14,21 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:] - edges[:-1]
 
 
-def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def tally(values: np.ndarray) -> Tally:
     """The distinct values in ascending order, and how often each occurs."""
     ordered = np.sort(values)
     starts, lengths = runs(ordered)
     return ordered[starts], lengths
 
 
+def added(first: Tally, second: Tally) -> Tally:
+    """The tally of two sets of values together."""
+    values, counts = np.append(first[0], second[0]), np.append(first[1], second[1])
+    order = values.argsort(kind="stable")
+    starts, _ = runs(values[order])
+    return values[order[starts]], np.add.reduceat(counts[order], starts)
+
+
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in an ascending array, or -1 where it is absent."""
     if not len(ordered):

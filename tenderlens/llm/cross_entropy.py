@@ -15,13 +15,14 @@ are joined with the table, so a score is the same wherever that line is drawn.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.arrays import Lookup, tally
+from tenderlens.llm.arrays import Lookup, added, runs, tally
 from tenderlens.llm.texts import for_python, token_hashes
 from tenderlens.sources.scratch import materialize
 
@@ -34,6 +35,7 @@ MODELS = ("target", "background")
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
 # Losses are added up as whole multiples of this, so that no sum depends on the order of rows.
 _BIT_FRACTION = 2.0**-20
+_HELD_BIGRAMS = 2**21
 
 
 class Vocabulary:
@@ -69,31 +71,31 @@ class MatchedModels:
 
 def count_models(
     background: DataFrame,
-    target: DataFrame,
+    target: DataFrame | Column,
     text_col: str = "text",
     vocabulary_words: int = VOCABULARY_WORDS,
     prior_strength: float = PRIOR_STRENGTH,
 ) -> MatchedModels:
     """Count every token and bigram of both corpora, repeated rows included.
 
-    The vocabulary is the target's ``vocabulary_words`` most frequent tokens among those that
-    occur twice; ties go to the smaller hash. An empty target knows no word and prefers no text.
+    The ``target`` is a corpus of its own or a condition on the background's rows. The vocabulary
+    is its ``vocabulary_words`` most frequent tokens among those that occur twice; ties go to the
+    smaller hash. An empty target knows no word, so that only a text's length is scored.
     """
-    vocabulary = _vocabulary(target.select(for_python(target[text_col])), vocabulary_words)
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bigrams, _ = vocabulary.bigrams(batch.column(0))
-            yield pa.record_batch([*tally(bigrams)], ["bigram", "times"])
+    def marked(docs: DataFrame, *counted: Column | bool) -> DataFrame:
+        return docs.select(for_python(docs[text_col]).alias("text"), *_marks(*counted))
 
-    def counted(docs: DataFrame, model: str) -> DataFrame:
-        texts = docs.select(for_python(docs[text_col]))
-        counts = texts.mapInArrow(count_bigrams, "bigram long, times long")
-        return counts.select("bigram", *(F.col("times") * int(name == model) for name in MODELS))
+    if isinstance(target, Column):
+        texts = marked(background, target, True)
+    else:
+        texts = marked(target, True, False).union(marked(background, False, True))
+    vocabulary = _vocabulary(texts.where("in_target").select("text"), vocabulary_words)
 
-    both = counted(target, "target").union(counted(background, "background"))
-    totals = both.toDF("bigram", *MODELS).groupBy("bigram").sum(*MODELS)
-    bigrams = materialize(totals.toDF("bigram", *MODELS), "bigrams")
+    counts = texts.mapInArrow(
+        partial(_count_bigrams, vocabulary), "bigram long, target long, background long"
+    )
+    bigrams = materialize(counts.groupBy("bigram").sum(*MODELS).toDF("bigram", *MODELS), "bigrams")
 
     words, *counts = bigrams.groupBy(F.col("bigram") % vocabulary.size).sum(*MODELS).toArrow()
     word_counts = np.zeros((len(MODELS), vocabulary.size))
@@ -121,13 +123,12 @@ def score_documents(
     A null or empty text has only its end. Rows that share an id, null included, are scored as
     one document. An empty table gives no rows, and other columns are ignored.
     """
-    counted = [F.coalesce(F.lit(flag), F.lit(False)) for flag in (in_target, in_background)]
-    texts = docs.select(docs[id_col], for_python(docs[text_col]), *counted)
-    texts = texts.toDF("doc_id", "text", *(f"in_{model}" for model in MODELS))
+    named = docs[id_col].alias("doc_id"), for_python(docs[text_col]).alias("text")
+    texts = docs.select(*named, *_marks(in_target, in_background))
     frequent = models.bigrams.orderBy(F.desc(F.col("target") + F.col("background")), "bigram")
     first_pass = _FirstPass(models, frequent.limit(frequent_bigrams).toArrow())
 
-    @F.arrow_udf("n_tokens long, target long, background long, bigram array<long>, times array<int>")
+    @F.arrow_udf(_FirstPass.RESULT)
     def score_frequent(texts: pa.Array, in_target: pa.Array, in_background: pa.Array) -> pa.Array:
         return first_pass.score(texts, np.array([in_target, in_background]))
 
@@ -141,6 +142,32 @@ def score_documents(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _marks(*counted: Column | bool) -> list[Column]:
+    marks = (F.coalesce(F.lit(flag), F.lit(False)) for flag in counted)
+    return [mark.alias(f"in_{model}") for mark, model in zip(marks, MODELS)]
+
+
+def _count_bigrams(
+    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Tally a task's bigrams, with a bit for each model that counts them, while they fit."""
+
+    def by_model(entries: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        starts, _ = runs(entries >> 2)
+        counts = (np.add.reduceat(times * (entries >> bit & 1), starts) for bit in (0, 1))
+        return pa.record_batch([entries[starts] >> 2, *counts], ["bigram", *MODELS])
+
+    held = nothing = tally(np.empty(0, np.int64))
+    for texts, in_target, in_background in (batch.columns for batch in batches):
+        bigrams, lengths = vocabulary.bigrams(texts)
+        bits = np.array(in_target) + 2 * np.array(in_background)
+        held = added(held, tally(bigrams << 2 | bits.repeat(lengths)))
+        if len(held[0]) > _HELD_BIGRAMS:
+            yield by_model(*held)
+            held = nothing
+    yield by_model(*held)
+
+
 def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -160,6 +187,8 @@ class _FirstPass:
     The second term, its saving, is all that depends on the table.
     """
 
+    RESULT = "n_tokens long, target long, background long, bigram array<long>, times array<int>"
+
     def __init__(self, models: MatchedModels, frequent: pa.Table):
         self.vocabulary = models.vocabulary
         self.priors = models.priors()
@@ -198,7 +227,8 @@ def _whole(bits: np.ndarray) -> np.ndarray:
 def _rare_savings(scored: DataFrame, models: MatchedModels) -> DataFrame:
     """What each document's rare bigrams take off its losses."""
     size = models.vocabulary.size
-    priors = pa.table([np.arange(size), *models.priors()], ["word", *(f"{m}_prior" for m in MODELS)])
+    names = ["word", *(f"{model}_prior" for model in MODELS)]
+    priors = pa.table([np.arange(size), *models.priors()], names)
     uses = scored.select(
         "doc_id", "in_target", "in_background", F.inline(F.arrays_zip("bigram", "times"))
     )
@@ -206,7 +236,8 @@ def _rare_savings(scored: DataFrame, models: MatchedModels) -> DataFrame:
     found = found.join(F.broadcast(scored.sparkSession.createDataFrame(priors)), "word")
 
     def saving(model: str) -> Column:
-        others = F.greatest(F.col(model) - F.col("times") * F.col(f"in_{model}").cast("int"), F.lit(0))
+        own = F.col("times") * F.col(f"in_{model}").cast("int")
+        others = F.greatest(F.col(model) - own, F.lit(0))
         bits = F.col("times") * F.log2(1 + others / F.col(f"{model}_prior"))
         return -F.rint(bits / _BIT_FRACTION).cast("long")
 

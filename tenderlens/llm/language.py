@@ -5,15 +5,16 @@ the one to three characters long parts of its lower-cased words, with a blank at
 word. A text is in the language in whose profile its own n-grams are least out of place.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlens.llm.arrays import find, runs, tally
+from tenderlens.llm.arrays import Tally, added, find, tally
 from tenderlens.llm.texts import blocks, for_python, per_text
 
 UNDETERMINED = "und"
@@ -104,9 +105,9 @@ def learn_profiles(
     return Profiles(languages.tolist(), language_grams, grams, offsets, numbers, ranks)
 
 
-def _count_grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _count_grams(text: bytes) -> Tally:
     """The distinct n-grams, as their code points side by side in a number, and their counts."""
-    return _added(tally(_grams(block)) for block in blocks(text or b" "))
+    return reduce(added, (tally(_grams(block)) for block in blocks(text or b" ")))
 
 
 def _grams(block: bytes) -> np.ndarray:
@@ -118,14 +119,3 @@ def _grams(block: bytes) -> np.ndarray:
     return np.concatenate(
         [points[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]]
     )
-
-
-def _added(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    tallies = iter(tallies)
-    grams, counts = next(tallies)
-    for more_grams, more_counts in tallies:
-        grams, counts = np.append(grams, more_grams), np.append(counts, more_counts)
-        order = grams.argsort()
-        starts, _ = runs(grams[order])
-        grams, counts = grams[order[starts]], np.add.reduceat(counts[order], starts)
-    return grams, counts

@@ -14,6 +14,7 @@ from tenderlens.llm.mixing import Recipe, mix_decisions
 from tenderlens.llm.neighbours import nearest_neighbours
 from tenderlens.llm.pages import url_host, visible_text
 from tenderlens.llm.quality import QualityModel, train_quality_model
+from tenderlens.llm.rows import flagged
 from tenderlens.llm.secret_scan import RULES, find_secrets
 from tenderlens.llm.simhash import near_duplicate_groups
 from tenderlens.sources.scratch import materialize, scratch_folder
@@ -45,16 +46,16 @@ def new_digest_index(spark: SparkSession) -> DigestIndex:
 
 
 def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
-    return BytePairCodec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return BytePairCodec(os.path.join(folder, VOCABULARY_FILE))
 
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
-    good = training_labels(spark, folder).where("quality = 1").select("doc_id").distinct()
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    docs = docs.join(good.withColumn("in_target", F.lit(True)), "doc_id", "left")
-    models = count_models(background=docs, target=docs.where("in_target"))
-    return score_documents(docs, models, in_target=docs["in_target"], in_background=True)
+    good = training_labels(spark, folder).where("quality = 1").select("doc_id")
+    docs = flagged(read_table(spark, folder, "documents").select("doc_id", "text"), good, "good")
+    models = count_models(background=docs, target=docs["good"])
+    return score_documents(docs, models, in_target=docs["good"], in_background=True)
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,10 +113,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, folder, "documents")
     coded = docs.select("doc_id", standard_codec().round_trip(docs["text"]).alias("coded"))
+    numerals = F.col("coded.ids").cast("array<string>")
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.array_join(numerals, ","), 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 

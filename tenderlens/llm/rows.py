@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.sources.scratch import materialize
+
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def packed(rows: DataFrame, **working_columns: Column) -> DataFrame:
     """The working columns beside the struct ``row``, inside which no name can clash with them."""
@@ -18,5 +22,19 @@ def keep_once(rows: DataFrame, key: list[Column], kept_keys: DataFrame) -> DataF
     return keyed.dropDuplicates(["key"]).join(wanted, "key", "left_semi").select("row.*")
 
 
+def flagged(
+    rows: DataFrame, ids: DataFrame, flag: str, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Add whether a row's id is in the one integer column of ``ids``, for several passes to read.
+
+    Ids that are counted to be few enough go to the rows, which then stay where they are. With
+    more, the rows are shuffled to the ids once and stored.
+    """
+    marks = materialize(ids.distinct().withColumn(flag, F.lit(True)), "ids")
+    few = marks.count() <= max_broadcast
+    joined = rows.join(F.broadcast(marks) if few else marks, ids.columns, "left")
+    return (joined if few else materialize(joined, "flagged")).fillna({flag: False})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

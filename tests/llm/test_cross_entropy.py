@@ -7,6 +7,7 @@ import pytest
 
 from tenderlens.llm import queries
 from tenderlens.llm.cross_entropy import count_models, score_documents
+from tenderlens.llm.rows import flagged
 from tests.llm.corpus import DOCS, documents, prose, with_clashing_columns
 from tests.support import data_folder, frame, tuples
 
@@ -48,11 +49,13 @@ def corpus(spark):
 def expected_rows(corpus_texts: list, texts: list, counted: bool) -> list:
     counts = Counter(word for text in corpus_texts[:15] for word in text.split())
     vocabulary = {word for word, count in counts.items() if count > 1}
-    target, background = (PlainModel(part, vocabulary) for part in (corpus_texts[:15], corpus_texts))
+    target = PlainModel(corpus_texts[:15], vocabulary)
+    background = PlainModel(corpus_texts, vocabulary)
     matched = STRENGTH * background.words.total() / target.words.total()
     rows = []
     for n, text in enumerate(texts):
-        a, b = target.loss(text, STRENGTH, counted and n < 15), background.loss(text, matched, counted)
+        a = target.loss(text, STRENGTH, counted and n < 15)
+        b = background.loss(text, matched, counted)
         rows.append(pytest.approx((n, len(target.bigrams(text)), a, b, a - b), abs=1e-5))
     return rows
 
@@ -60,7 +63,8 @@ def expected_rows(corpus_texts: list, texts: list, counted: bool) -> list:
 @pytest.mark.parametrize("frequent_bigrams", [0, 40, 10**6])
 def test_scores_match_brute_force_however_many_bigrams_are_joined(corpus, frequent_bigrams):
     texts, docs, models = corpus
-    scored = score_documents(docs, models, docs.doc_id < 15, True, frequent_bigrams=frequent_bigrams)
+    counted = {"in_target": docs.doc_id < 15, "in_background": True}
+    scored = score_documents(docs, models, frequent_bigrams=frequent_bigrams, **counted)
     assert tuples(scored) == expected_rows(texts, texts, counted=True)
 
 
@@ -84,6 +88,14 @@ def test_the_vocabulary_is_bounded_but_every_token_is_counted(corpus):
     assert models.word_counts[1].sum() == sum(len((text or "").split()) + 1 for text in texts)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_a_flagged_part_counts_like_a_corpus_of_its_own(corpus, max_broadcast, monkeypatch):
+    monkeypatch.setattr("tenderlens.llm.cross_entropy._HELD_BIGRAMS", max_broadcast)
+    _, docs, models = corpus
+    docs = flagged(docs, docs.where("doc_id < 15").select("doc_id"), "chosen", max_broadcast)
+    assert tuples(count_models(docs, docs.chosen).bigrams) == tuples(models.bigrams)
+
+
 def test_empty_corpora(spark):
     nothing = documents(spark, [])
     models = count_models(nothing, nothing)
