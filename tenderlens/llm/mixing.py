@@ -84,6 +84,8 @@ def _with_copies(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame
     slices = shuffle_partitions(rows.sparkSession)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id"), 32)
     cell = F.struct("size", F.shiftright(draw * slices, 32).alias("slice"), "source")
+    # In the type that it has once stored, so that the join and the ranking share one shuffle.
+    cell = cell.cast("struct<size long, slice long, source string>")
     cells = materialize(sizes.groupBy(cell.alias("cell")).count().select("*", "cell.*"), "cells")
 
     histogram = cells.groupBy("source", "size").agg(F.sum("count").alias("documents"))
