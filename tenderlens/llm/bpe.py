@@ -7,6 +7,8 @@ pass through as in any projection.
 """
 
 import json
+import re
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenderlens.llm.arrays import runs
 from tenderlens.llm.pair_index import GAP, Merges, PairIndex
-from tenderlens.llm.texts import for_python
+from tenderlens.llm.texts import BATCH_BYTES, BLOCK_BYTES, blocks, for_python
 from tenderlens.llm.word_cuts import WordCutter
 
 # The bytes that vocabulary files write as themselves; the others follow from U+0100 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class BytePairCodec:
@@ -40,6 +44,9 @@ class BytePairCodec:
         self._byte_ids = np.array([ids[letters[byte]] for byte in range(256)], np.int32)
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         self._cutter = WordCutter(self._added)
+        # A word always begins where white space follows a visible sign, except in added tokens.
+        spans_spaces = any(re.search(r"\S\s", token) for token in self._added)
+        self._block_edge = re.compile(rb"(?!)" if spans_spaces else rb"(?<=[!-~])\s")
 
         to_bytes = {ord(letter): byte for byte, letter in letters.items()}
         spellings = {number: text.encode() for text, number in self._added.items()}
@@ -81,11 +88,21 @@ class BytePairCodec:
         return encode_and_decode(for_python(text))
 
     def _encode_batch(self, texts: pa.Array) -> pa.ListArray:
-        words = self._cutter.cut([text.as_py().decode(errors="replace") for text in texts])
+        """Long texts go in blocks, so that the index never holds much more than a usual batch."""
+        divided = [list(blocks(text.as_py(), self._block_edge)) for text in texts]
+        parts = list(chain.from_iterable(divided))
+        starts, lengths = runs(np.cumsum([0, *map(len, parts)])[:-1] // (BATCH_BYTES + BLOCK_BYTES))
+        encoded = [self._encode_parts(parts[at : at + size]) for at, size in zip(starts, lengths)]
+        ids = pa.chunked_array(encoded, _ID_LISTS).combine_chunks()
+        first_parts = np.cumsum([0, *map(len, divided)])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
+
+    def _encode_parts(self, parts: list[bytes]) -> pa.ListArray:
+        words = self._cutter.cut([part.decode(errors="replace") for part in parts])
         # Put first, the added tokens head the dictionary of distinct words.
         added = pa.array(list(self._added), pa.binary())
         numbered = pa.concat_arrays([added, words.values]).dictionary_encode()
-        added_ids = pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))
+        added_ids = pa.array([[number] for number in self._added.values()], _ID_LISTS)
         word_ids = self._encode_words(numbered.dictionary[len(added) :])
         ids = pa.concat_arrays([added_ids, word_ids]).take(numbered.indices[len(added) :])
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)

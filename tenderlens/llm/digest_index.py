@@ -33,7 +33,7 @@ class DigestIndex:
             files.create(marker, str(buckets or shuffle_partitions(spark)))
         self.spark = spark
         self.buckets = int(files.read_text(marker))
-        self.table = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+        self.table = f"digests_{self.buckets}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT)

@@ -24,23 +24,26 @@ WINDOW_BYTES = 2**22
 OVERLAP_BYTES = 2**16
 
 # URL escapes, backslash escapes and character references. An escaped "%" or "&" that begins
-# another escape is taken with it, so a long chain of them needs no layer for each.
+# another escape is taken with it, so a long chain of them needs no layer for each. A plus is the
+# blank of a web form only beside an escaped ":" or "="; elsewhere it may be part of a key.
 _ESCAPE = re.compile(
     r"%(?:25)*(?:([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4}))"
+    r"|(?P<blank>\+)(?:(?=%3[ADad])|(?<=%3[ADad]\+))"
     r"|\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|u\{([0-9A-Fa-f]{1,6})\}"
     r"""|(?P<simple>["'/\\nrt]))"""
     r"|&(?:amp;)*(?:#[xX]0*([0-9A-Fa-f]{1,6})|#0*(?P<decimal>[0-9]{1,7})|(?P<name>\w{2,32}));"
 )
-_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
+_STAND_INS = {"n": "\n", "r": "\r", "t": "\t", "+": " "}
 
 # Either alphabet, from 12 bytes on; a line of 60 or more characters may go on in the next.
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n)*[\w+/-]++={0,2}", re.ASCII)
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 _BASE64_LINE = re.compile(r"[^\r\n=]+")
 
-# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams.
+# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams; "x^" in prose is none.
 _MAGIC = re.compile(
-    r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd"
+    r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda](?=[\t-~]{0,16}[^\t-~])"
+    r"|BZh[1-9]1AY&SY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd"
 )
 _LEGIBLE = re.compile("[ -~]{12}")
 _UTF16 = re.compile("(?:[\t-~]\x00){11,}[\t-~]")
@@ -83,7 +86,7 @@ class _Shifts:
 
 def _unescaped(text: str) -> Iterator[Layer]:
     """The whole text with its escapes replaced, since a secret may be escaped only in part."""
-    shifts, removed, leaders = _Shifts(), 0, set()
+    shifts, removed, kinds = _Shifts(), 0, set()
 
     def replace(escape: re.Match) -> str:
         nonlocal removed
@@ -92,19 +95,19 @@ def _unescaped(text: str) -> Iterator[Layer]:
             return escape[0]
         removed += len(escape[0]) - 1
         shifts.note(escape.end() - removed, escape.end())
-        leaders.add(escape[0][0])
+        kinds.add("url" if escape[0][0] in "%+" else "unicode")
         return character
 
     unescaped = _ESCAPE.sub(replace, text) if any(map(text.__contains__, "%\\&")) else text
     if removed:
-        encoding = "url" if leaders == {"%"} else "url+unicode" if "%" in leaders else "unicode"
+        encoding = "+".join(sorted(kinds))
         yield Layer(unescaped, encoding, lambda *span: tuple(map(shifts.outer, span)))
 
 
 def _escaped_character(escape: re.Match) -> str:
     value = escape[escape.lastindex]
-    if escape.lastgroup == "simple":
-        return _CONTROLS.get(value, value)
+    if escape.lastgroup in ("simple", "blank"):
+        return _STAND_INS.get(value, value)
     if escape.lastgroup == "name":
         return html5.get(f"{value};", "")
     point = int(value, 10 if escape.lastgroup == "decimal" else 16)

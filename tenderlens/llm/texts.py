@@ -52,12 +52,12 @@ def per_text(function: Callable[[bytes], object], text: Column, result_type: str
     return for_each_text(for_python(text))
 
 
-def blocks(text: bytes) -> Iterator[bytes]:
-    """The whole text in parts of about a mebibyte that split no word."""
+def blocks(text: bytes, edge: re.Pattern = _WHITE_SPACE) -> Iterator[bytes]:
+    """The whole text in parts of about a mebibyte, cut only at an ``edge`` between words."""
     start = 0
     while start < len(text):
-        space = _WHITE_SPACE.search(text, start + BLOCK_BYTES)
-        end = space.start() if space else len(text)
+        found = edge.search(text, start + BLOCK_BYTES)
+        end = found.start() if found else len(text)
         yield text[start:end]
         start = end
 

@@ -33,7 +33,11 @@ def library_ids(library, texts):
     return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-def test_random_mixtures_get_the_ids_of_the_library(codec, library):
+@pytest.mark.parametrize("block_bytes", [2, 2**20])
+def test_random_mixtures_get_the_ids_of_the_library(codec, library, monkeypatch, block_bytes):
+    monkeypatch.setattr("tenderlens.llm.texts.BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr("tenderlens.llm.bpe.BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr("tenderlens.llm.bpe.BATCH_BYTES", 10_000)
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(8000)]
     ids = codec._encode_batch(pa.array(texts, pa.binary()))

@@ -7,7 +7,7 @@ import lzma
 import random
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -100,6 +100,7 @@ def test_spans_name_their_layers_and_cover_only_the_secret():
     text = f"see ?q={quote('a b ' + ASSIGN + ' c')}&then={ACCESS}"
     found = [(kind, text[start:end], path) for kind, start, end, path in scan(text)]
     assert found == [("assign", "password%3Dmade-up", "url"), ("access", ACCESS, "")]
+    assert scan(quote_plus('token = "made+up"')) == [("assign", 0, 22, "url")]
 
     encoded = base64.encodebytes(f"{'é ' * 60}{HEX} {'. ' * 60}".encode())
     [(kind, start, end, path)] = scan(encoded)
