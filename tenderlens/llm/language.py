@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.arrays import Tally, added, find, tally
 from tenderlens.llm.texts import blocks, for_python, per_text
+from tenderlens.session import default_settings
 
 UNDETERMINED = "und"
 LANGUAGE_GRAMS = 2000
@@ -95,7 +96,10 @@ def learn_profiles(
     totals = counts.groupBy("gram", "lang").agg(F.sum("times").alias("times"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
     ranked = totals.withColumn("rank", rank).where(F.col("rank") <= language_grams)
-    entries = ranked.limit(max_languages * language_grams + 1).toArrow().sort_by("gram")
+    # Up to this rank, Spark has each task pass on only its own best n-grams of a language.
+    partial_ranking = {"spark.sql.optimizer.windowGroupLimitThreshold": str(language_grams)}
+    with default_settings(docs.sparkSession, partial_ranking):
+        entries = ranked.limit(max_languages * language_grams + 1).toArrow().sort_by("gram")
 
     languages, numbers = np.unique(entries["lang"].to_numpy(), return_inverse=True)
     if len(languages) > max_languages:
