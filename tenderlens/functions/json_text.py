@@ -1,9 +1,15 @@
-"""Reading the fields of a JSON object as the text that was sent."""
+"""Parsing JSON strictly, with every scalar as the text that was sent.
 
-from collections.abc import Iterable
+Of a repeated key the last value counts. Numbers keep their digits, however many: they are put in
+quotes first, because Spark would pass them through a double. Spark also ignores whatever follows
+the first value, so a text is parsed within a list whose other items prove that nothing does.
+"""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # From the last number on to the next one that is outside a string and not in the place of a key.
 _NEXT_NUMBER = (
@@ -20,24 +26,36 @@ _STRICT_AND_UNLIMITED = {
 
 
 def object_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named fields as text; null unless ``text`` is one well-formed JSON object.
-
-    Of a repeated key the last value counts. Numbers keep their digits, however many: they are
-    put in quotes first, because Spark would pass them through a double.
-    """
-    exact = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    # Spark ignores whatever follows the first value. Finding the text's own hash right behind it
-    # in an array proves that nothing does.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"values":['), exact, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    fields = ", ".join(f"{name} string" for name in (*names, "_seal"))
-    parsed = F.from_json(
-        sealed, f"values array<struct<{fields}>>, fault string", _STRICT_AND_UNLIMITED
-    )
-
-    def if_sound(result: Column) -> Column:
-        is_sound = result["fault"].isNull() & (F.get(result["values"], 1)["_seal"] == seal)
-        return F.when(is_sound, F.get(result["values"], 0))
+    """A struct of the named fields; null unless ``text`` is one well-formed JSON object."""
+    fields = StructType([StructField(name, StringType()) for name in (*names, "_seal")])
+    own_hash = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), own_hash, F.lit('"}'))
+
+    def is_sealed(items: Column) -> Column:
+        return (items[0]["_seal"] == own_hash) & (items[2]["_seal"] == own_hash)
+
+    return _between(seal, text, fields, is_sealed)
+
+
+def array_of_objects(text: Column, object_type: DataType) -> Column:
+    """Structs or maps; null unless ``text`` is one well-formed JSON array of objects."""
+
+    def has_objects_only(items: Column) -> Column:
+        return F.forall(items[1], F.isnotnull)
+
+    return _between(F.lit("[]"), text, ArrayType(object_type), has_objects_only)
+
+
+def _between(
+    neighbour: Column, text: Column, data_type: DataType, is_sound: Callable[[Column], Column]
+) -> Column:
+    exact, comma = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), F.lit(",")
+    listed = F.concat(F.lit('{"items":['), neighbour, comma, exact, comma, neighbour, F.lit("]}"))
+    schema = StructType().add("items", ArrayType(data_type)).add("fault", StringType())
+
+    def middle(parsed: Column) -> Column:
+        items = parsed["items"]
+        return F.when(parsed["fault"].isNull() & (F.size(items) == 3) & is_sound(items), items[1])
 
     # Handed to a lambda, the text is parsed once rather than for each use of the result.
-    return F.transform(F.array(parsed), if_sound)[0]
+    return F.transform(F.array(F.from_json(listed, schema, _STRICT_AND_UNLIMITED)), middle)[0]

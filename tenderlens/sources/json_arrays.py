@@ -1,22 +1,21 @@
 """Reading files that are one JSON array each, in parallel even if one of them is huge.
 
 Spark gives such a file to a single task. So a large one is first cut at its top-level objects,
-however its lines are laid out, and rewritten as JSON lines.
+however its lines are laid out. Files of every size are then parsed by the same parser.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
+from tenderlens.functions.json_text import array_of_objects
 from tenderlens.sources import blocks
 from tenderlens.sources.blocks import BLOCK, MAX_UNSPLIT_BYTES
 from tenderlens.sources.files import has_file_larger_than
-from tenderlens.sources.scratch import scratch_folder
 
 MAX_FIELDS = 10_000
 
-_NO_ARRAY = "is not one whole JSON array"
-_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_NO_ARRAY = "is not one whole JSON array of the expected objects"
 
 
 def read_json(
@@ -32,59 +31,38 @@ def read_json(
     it was cut short, has several pages appended or holds JSON lines.
     """
     arrays = blocks.small_files(spark, path, max_unsplit_bytes)
-    _refuse_any(arrays.where(~_is_one_array(F.col("value"))))
-    json_lines = None
     if has_file_larger_than(spark, path, max_unsplit_bytes):
-        json_lines = _as_json_lines(blocks.large_file_pieces(spark, path, max_unsplit_bytes, "}"))
-        lines = spark.read.text(json_lines)
-        arrays = arrays.select("value").union(lines.select(F.format_string("[%s]", "value")))
+        pieces = blocks.large_file_pieces(spark, path, max_unsplit_bytes, "}")
+        arrays = arrays.union(_as_arrays(_top_level_records(pieces)))
     if keep_other_fields:
         others = [name for name in _field_names(arrays) if name not in schema.names]
         schema = StructType([*schema, *(StructField(name, StringType()) for name in others)])
+    return arrays.select(F.inline(_objects(schema)))
 
-    rows = spark.read.json(path, schema, multiLine=True, recursiveFileLookup=True, **_STRICT)
-    if json_lines is None:
-        return rows
-    small = rows.where(blocks.is_small(max_unsplit_bytes))
-    return small.union(spark.read.json(json_lines, schema, **_STRICT))
 
-
-def _is_one_array(text: Column) -> Column:
-    """Spark ignores what follows the first value; finding a second one proves that nothing does."""
-    sealed = F.concat(F.lit("["), text, F.lit(",0]"))
-    return text.rlike(r"^\s*\[") & F.json_array_length(sealed).eqNullSafe(2)
-
-
-def _refuse_any(files: DataFrame) -> None:
-    if file := files.agg(F.min("file")).first()[0]:
-        raise ValueError(f"{file} {_NO_ARRAY}")
+def _objects(object_type: DataType) -> Column:
+    return F.coalesce(array_of_objects(F.col("value"), object_type), blocks.refusal(_NO_ARRAY))
 
 
 def _field_names(arrays: DataFrame) -> list[str]:
-    objects = arrays.select(F.explode(F.from_json("value", "array<map<string, string>>")))
+    objects = arrays.select(F.explode(_objects(MapType(StringType(), StringType()))))
     names = objects.select(F.explode(F.map_keys("col"))).distinct().take(MAX_FIELDS + 1)
     if len(names) > MAX_FIELDS:
         raise ValueError(f"an export has more than {MAX_FIELDS} fields")
     return sorted(name for (name,) in names)
 
 
-def _as_json_lines(pieces: DataFrame) -> str:
-    """Each object is a record that begins with the bracket or comma before it."""
-    records = _top_level_records(pieces)
+def _as_arrays(records: DataFrame) -> DataFrame:
+    """Each record as an array of its own, or as null if it cannot be part of one.
+
+    A record is an object, less its closing brace, behind the bracket or comma that precedes it.
+    The last one is the file's closing bracket.
+    """
     value, is_first = F.col("value"), F.col("is_first")
     is_object = value.rlike(r"^\s*,\s*\{") & ~is_first | value.rlike(r"^\s*\[\s*\{") & is_first
     is_end = value.rlike(r"^\s*\]\s*\z") & ~is_first | value.rlike(r"^\s*\[\s*\]\s*\z") & is_first
-    others = records.groupBy("file").agg(
-        F.count_if(~is_object).alias("all"), F.count_if(is_end).alias("ends")
-    )
-    _refuse_any(others.where("all != 1 OR ends != 1"))
-
-    folder = scratch_folder(pieces.sparkSession, "json-lines")
-    whole = F.concat(F.substr(value, F.instr(value, "{")), F.lit("}"))
-    # A tab is white space where a line break is, and just as wrong within a string.
-    line = F.replace(F.replace(whole, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-    records.where(is_object).select(line).write.text(folder, compression="snappy")
-    return folder
+    alone = F.concat(F.lit("["), F.substr(value, F.instr(value, "{")), F.lit("}]"))
+    return records.select("file", F.when(is_object, alone).when(is_end, "[]"))
 
 
 def _top_level_records(pieces: DataFrame) -> DataFrame:

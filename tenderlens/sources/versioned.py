@@ -109,7 +109,9 @@ class VersionedTable:
         """
 
     def _new_folder(self) -> str:
-        return f"data/commit=c{uuid.uuid4().hex}"
+        folder = f"data/commit=c{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
 
     def _pointer(self, version: Version) -> str:
         return f"{self.path}/versions/{version.number:012d}.json"
@@ -128,6 +130,7 @@ class VersionedTable:
         """Free what this writer itself wrote and none of its kept versions uses."""
         self._files.discard(self._pointer(self._own_versions.popleft()))
         used = {folder for version in self._own_versions for folder in version.folders.values()}
+        used |= {folder.rpartition("/")[0] for folder in used}
         for folder in self._own_folders - used:
             self._files.discard(f"{self.path}/{folder}")
         self._own_folders &= used

@@ -3,6 +3,19 @@ import pytest
 from tenderlens.session import build_session
 from tests.odd_rows import write_archive
 
+# Small jobs spend their time compiling code and starting a process for each local file.
+QUICK_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Not UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            **QUICK_SMALL_JOBS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

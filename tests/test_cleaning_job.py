@@ -166,7 +166,7 @@ def test_a_download_cut_short_fails_and_leaves_the_snapshot(spark, export, run,
     land_json(landed, [{"nit": "1"}, {"nit": "2"}])
     run(landed)
     Path(landed.path).write_text('[{"nit": "3"}, {"ni')
-    with pytest.raises(ValueError, match="not one whole JSON array"):
+    with pytest.raises(Exception, match="not one whole JSON array"):
         run(landed)
     stored = Snapshots(spark, f"{tmp_path}/typed").latest(datasets.REGISTRY)
     assert tuples(stored, "id_nit_empresa") == [("1",), ("2",)]
@@ -280,5 +280,6 @@ def test_small_and_large_json_pages_make_one_load_with_exact_numbers(spark, tmp_
 )
 def test_anything_but_one_json_array_is_refused(spark, tmp_path, text, max_unsplit_bytes):
     (tmp_path / "download.json").write_text(text)
-    with pytest.raises(ValueError, match="not one whole JSON array"):
-        read_json(spark, str(tmp_path), StructType.fromDDL("a string"), False, max_unsplit_bytes)
+    schema = StructType.fromDDL("a string")
+    with pytest.raises(Exception, match="not one whole JSON array"):
+        read_json(spark, str(tmp_path), schema, max_unsplit_bytes=max_unsplit_bytes).collect()

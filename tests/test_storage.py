@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tenderlens.cleaning.datasets import EXPOSED_PERSONS, REGISTRY
 from tenderlens.plans import registry
+from tenderlens.serving import dashboard
+from tenderlens.serving.publishing import indicator_table
 from tenderlens.sources import versioned
 from tenderlens.sources.partitioned import replace_partitions
 from tenderlens.sources.scratch import materialize, shared_folder, temporary_scratch
@@ -82,6 +84,14 @@ def test_a_failed_write_leaves_the_previous_version(spark, table):
     assert tuples(reader) == [("a", 1)]
 
 
+def test_the_named_indicator_table_shows_each_publication(spark, tmp_path):
+    table, names = indicator_table(spark, str(tmp_path)), ["first", "second"]
+    dashboard.name_indicator_table(spark, str(tmp_path))
+    for name in names:
+        table.replace(frame(spark, table.schema, [{"nombre_indicador": name}]))
+        assert tuples(spark.sql("SELECT nombre_indicador FROM batch_indicators")) == [(name,)]
+
+
 def test_partitions_are_swapped_without_rewriting_the_others(spark, table):
     rows = frame(spark, table.schema, [("a", 1), ("b", 2), ("c", 3)])
     table.replace_partitions(rows, F.col("day"), [], batch_id=0)
@@ -105,6 +115,8 @@ def test_upserts_read_alike_before_and_after_they_are_folded_in(spark, tmp_path,
     table, reader = keyed_table(spark, tmp_path), spark.newSession()
     reader.sql(f"CREATE TEMPORARY VIEW live AS {keyed_table(reader, tmp_path).live_sql()}")
     assert tuples(reader.table("live")) == []
+    # All parts of a query share one listing of the versions, so none sees another batch.
+    assert reader.table("live")._jdf.queryExecution().analyzed().toString().count("] text") == 1
     batches = [
         [("old", EARLIER, 0), ("a", CUT, 1), (None, CUT, 1), ("moves", CUT, 1)],
         [("a", CUT, None), ("b", CUT, 2), (None, CUT, 2), ("moves", LATER, 2)],
@@ -146,7 +158,7 @@ def test_a_writer_expires_only_its_own_versions(spark, table, monkeypatch):
     writer = VersionedTable(spark, table.path, table.schema)
     for value in range(4):
         writer.replace(frame(spark, table.schema, [("a", value)]))
-    assert len(list(Path(table.path, "data").glob("*/part=all"))) == 3
+    assert len(list(Path(table.path, "data").iterdir())) == 3
     assert tuples(of_another_run) == [("of another run", 0)]
     assert tuples(table.read()) == [("a", 3)]
 
