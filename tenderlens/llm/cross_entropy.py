@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.llm.arrays import Lookup, added, runs, tally
+from tenderlens.llm.rows import heaviest
 from tenderlens.llm.texts import for_python, token_hashes
 from tenderlens.sources.scratch import materialize
 
@@ -125,8 +126,8 @@ def score_documents(
     """
     named = docs[id_col].alias("doc_id"), for_python(docs[text_col]).alias("text")
     texts = docs.select(*named, *_marks(in_target, in_background))
-    frequent = models.bigrams.orderBy(F.desc(F.col("target") + F.col("background")), "bigram")
-    first_pass = _FirstPass(models, frequent.limit(frequent_bigrams).toArrow())
+    uses = F.col("target") + F.col("background")
+    first_pass = _FirstPass(models, heaviest(models.bigrams, uses, frequent_bigrams, "bigram"))
 
     @F.arrow_udf(_FirstPass.RESULT)
     def score_frequent(texts: pa.Array, in_target: pa.Array, in_background: pa.Array) -> pa.Array:
@@ -176,8 +177,8 @@ def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
 
     counts = texts.mapInArrow(count_tokens, "token long, times long")
     totals = counts.groupBy("token").agg(F.sum("times").alias("times"))
-    common = totals.where(F.col("times") >= MIN_WORD_COUNT).orderBy(F.desc("times"), "token")
-    return Vocabulary(common.limit(size).toArrow()["token"].to_numpy())
+    common = materialize(totals.where(F.col("times") >= MIN_WORD_COUNT), "words")
+    return Vocabulary(heaviest(common, F.col("times"), size, "token").toArrow()["token"].to_numpy())
 
 
 class _FirstPass:
@@ -189,7 +190,8 @@ class _FirstPass:
 
     RESULT = "n_tokens long, target long, background long, bigram array<long>, times array<int>"
 
-    def __init__(self, models: MatchedModels, frequent: pa.Table):
+    def __init__(self, models: MatchedModels, frequent_bigrams: DataFrame):
+        frequent = frequent_bigrams.toArrow()
         self.vocabulary = models.vocabulary
         self.priors = models.priors()
         # Every word of a text is also the previous word just as often.

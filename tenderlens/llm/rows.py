@@ -1,4 +1,4 @@
-"""Carrying a caller's rows through an operator, whatever their columns are called."""
+"""Choosing and marking rows, and carrying them through an operator whatever their columns."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,5 +36,19 @@ def flagged(
     return (joined if few else materialize(joined, "flagged")).fillna({flag: False})
 
 
+def heaviest(rows: DataFrame, weight: Column, limit: int, tie_break: str) -> DataFrame:
+    """The ``limit`` rows of a stored table with the greatest positive weight.
+
+    A plain top-k would send that many rows from every partition to one task. A logarithmic
+    histogram first shows how light a row can be and still belong.
+    """
+    level, lowest, above = F.floor(8 * F.log2(weight)), 0, 0
+    for lowest, size in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        above += size
+        if above >= limit:
+            break
+    return rows.where(level >= lowest).orderBy(weight.desc(), tie_break).limit(limit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
