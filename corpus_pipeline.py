@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

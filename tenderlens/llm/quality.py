@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.llm.network import Network, fit_network
+from tenderlens.llm.rows import heaviest
 from tenderlens.llm.texts import per_text
 from tenderlens.llm.word_vectors import POOLED_WIDTH, learn_word_vectors, pooled
+from tenderlens.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -52,15 +54,15 @@ def train_quality_model(
     vectors = learn_word_vectors(docs, text_col)
     texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     marks = labels.select(labels[id_col].alias("doc_id"), labels[label_col].alias("label"))
-    sample = (
+    labelled = (
         marks.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-        .orderBy("draw", "doc_id")
-        .limit(max_training_rows)
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 16) + 1)
     )
+    labelled = materialize(labelled, "labels")
+    sample = heaviest(labelled, 1 / F.col("draw"), max_training_rows, "doc_id")
     pooling = per_text(partial(pooled, vectors=vectors), F.col("text"), "array<float>")
     examples = (
         texts.join(F.broadcast(sample), "doc_id")

@@ -17,17 +17,28 @@ from tenderlens.llm.quality import QualityModel, train_quality_model
 from tenderlens.llm.rows import flagged
 from tenderlens.llm.secret_scan import RULES, find_secrets
 from tenderlens.llm.simhash import near_duplicate_groups
+from tenderlens.sources.files import Files
 from tenderlens.sources.scratch import materialize, scratch_folder
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_repeats=2)
 MIN_QUALITY = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.json"
+ROW_GROUP_BYTES = 2**27
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A single small file is usually one row group, which would leave all work to one task."""
+    rows = read_table(spark, folder, name)
+    files = rows.inputFiles()
+    if len(files) == 1 and Files(spark).total_bytes(f"{folder}/{name}.parquet") <= ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def fold(folds: int) -> Column:
     """A fixed division of documents by their id, to hold some out from learning."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -53,14 +64,14 @@ def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
     good = training_labels(spark, folder).where("quality = 1").select("doc_id")
-    docs = flagged(read_table(spark, folder, "documents").select("doc_id", "text"), good, "good")
+    docs = flagged(read_texts(spark, folder).select("doc_id", "text"), good, "good")
     models = count_models(background=docs, target=docs["good"])
     return score_documents(docs, models, in_target=docs["good"], in_background=True)
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's visible text without the lines that over 2% of its host's pages have."""
-    pages = read_table(spark, folder, "pages").select(
+    pages = read_texts(spark, folder, "pages").select(
         "page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
     )
     return drop_boilerplate_lines(materialize(pages, "page-texts"))
@@ -75,7 +86,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash in hex, and the least id that links of up to four bits reach."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_texts(spark, folder))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -94,7 +105,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good, learned without the held-out fifth's labels."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     score = quality_model(spark, docs, folder).score(docs["text"])
     scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
@@ -102,7 +113,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by profiles learned without the held-out quarter."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     held_out = fold(4) == 2
     nearest = learn_profiles(docs.where(~held_out)).identify(docs["text"])
     guesses = docs.select("doc_id", held_out.alias("held_out"), nearest.alias("nearest"))
@@ -111,7 +122,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     coded = docs.select("doc_id", standard_codec().round_trip(docs["text"]).alias("coded"))
     numerals = F.col("coded.ids").cast("array<string>")
     return coded.select(
@@ -132,7 +143,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def number_of(kind: str) -> Column:
         return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     plain = F.filter("scan.spans", lambda span: span["layers"] == "")
     return docs.select("doc_id", find_secrets(docs["text"]).alias("scan")).select(
         "doc_id",
