@@ -27,7 +27,7 @@ SCAN_TYPE = f"spans array<{_SPAN_TYPE}>, complete boolean"
 
 @dataclass(frozen=True)
 class Rule:
-    """Of a pattern's leftmost non-overlapping matches, those whose ``group`` is long enough."""
+    """In each leftmost non-overlapping match, ``group`` is the secret if it is long enough."""
 
     kind: str
     pattern: re.Pattern
@@ -55,9 +55,10 @@ def find_secrets(
 ) -> Column:
     """A struct of a whole text's ``spans`` and whether the search was ``complete``.
 
-    A span has the ``kind``, ``start`` and exclusive ``end`` of a whole match, and the ``layers``
-    that hid it, outermost first: none for a match in the text itself. Spans are in order of start,
-    rule and end, and one found in several ways is listed once, under the fewest layers.
+    A span has the ``kind``, ``start`` and exclusive ``end`` of a secret, which in an assignment
+    is the value, and the ``layers`` that hid it, outermost first: none for one in plain sight.
+    Spans are in order of start, rule and end, and one found in several ways is listed once, under
+    the fewest layers.
 
     The text itself is always scanned in full. Only a decompression bomb, which makes more than
     ``max_expansion`` times the text and 16 Mi characters, is left unfinished and marked so.
@@ -98,7 +99,7 @@ def _matches(text: str, rules: tuple[Rule, ...]) -> Iterator[tuple[int, int, int
     for number, rule in enumerate(rules):
         for match in rule.pattern.finditer(text):
             if len(match[rule.group]) >= rule.min_length:
-                yield number, *match.span()
+                yield number, *match.span(rule.group)
 
 
 def _note_matches(path: list[Layer], rules: tuple[Rule, ...], found: dict) -> None:

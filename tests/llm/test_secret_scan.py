@@ -53,7 +53,7 @@ def plain_spans(text: str) -> list[str]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = sorted(
-        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
         for number, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -99,8 +99,8 @@ def test_any_nesting_is_unwrapped_and_mapped_to_its_place(depth):
 def test_spans_name_their_layers_and_cover_only_the_secret():
     text = f"see ?q={quote('a b ' + ASSIGN + ' c')}&then={ACCESS}"
     found = [(kind, text[start:end], path) for kind, start, end, path in scan(text)]
-    assert found == [("assign", "password%3Dmade-up", "url"), ("access", ACCESS, "")]
-    assert scan(quote_plus('token = "made+up"')) == [("assign", 0, 22, "url")]
+    assert found == [("assign", "made-up", "url"), ("access", ACCESS, "")]
+    assert scan(quote_plus('token = "made+up"')) == [("assign", 13, 22, "url")]
 
     encoded = base64.encodebytes(f"{'é ' * 60}{HEX} {'. ' * 60}".encode())
     [(kind, start, end, path)] = scan(encoded)
@@ -112,8 +112,8 @@ def test_spans_name_their_layers_and_cover_only_the_secret():
 
 @pytest.mark.parametrize("prefix", ["x/", "to/", "key-", "blob_"])
 def test_base64_is_found_behind_text_of_its_own_alphabet(prefix):
-    encoded = base64.b64encode(ASSIGN.encode()).decode()
-    assert scan(prefix + encoded) == [("assign", len(prefix), len(prefix + encoded), "base64")]
+    encoded = base64.b64encode(ACCESS.encode()).decode()
+    assert scan(prefix + encoded) == [("access", len(prefix), len(prefix + encoded), "base64")]
 
 
 def test_depth_is_not_limited():
