@@ -163,7 +163,8 @@ def read_alerts(spark: SparkSession, results: str) -> DataFrame:
 
 def alert_table(spark: SparkSession, serving: str) -> UpsertTable:
     """The alerts by day. A contract's true first event can move its alerts to another day."""
-    moved_from = "part BETWEEN string(first_day) AND string(last_day)"
+    days_between = "filter(partitions, day -> day BETWEEN string(first_day) AND string(last_day))"
+    moved_from = f"if(first_day = last_day, NULL, {days_between})"
     schema, withdrawn = ALERT_TABLE.struct, f"{ALERT} IS NULL"
     return UpsertTable(spark, serving, schema, _key(), WINDOW_DAY, withdrawn, moved_from)
 

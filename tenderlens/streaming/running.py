@@ -74,7 +74,7 @@ def start_running_concentration(
 
 
 def _table(spark: SparkSession, output: str) -> UpsertTable:
-    withdrawn, moved_from = "awards_so_far IS NULL", "array_contains(shelves, part)"
+    withdrawn, moved_from = "awards_so_far IS NULL", "shelves"
     return UpsertTable(spark, output, _STORED_SCHEMA, CONTRACT, _SHELF, withdrawn, moved_from)
 
 

@@ -54,8 +54,8 @@ class UpsertTable:
     is ever joined or rewritten, so no cost grows with the table's history.
 
     ``key``, ``partition`` and ``withdrawn`` are SQL expressions; a withdrawn row removes its key.
-    Rows whose partition can change must say by ``moved_from`` whether they may have been in the
-    partition called ``part``.
+    If a row's partition can change, ``moved_from`` is the array of those it may have been in, and
+    may refer to the array of all ``partitions``.
     """
 
     def __init__(
@@ -66,7 +66,7 @@ class UpsertTable:
         key: str,
         partition: str,
         withdrawn: str = "false",
-        moved_from: str = "false",
+        moved_from: str = "NULL",
     ):
         self.spark = spark
         self.path = path
@@ -112,18 +112,15 @@ class UpsertTable:
         if self.includes(batch_id):
             return
         existing = sorted(set(map(_base, self._stored.version().folders)))
-        rows = rows.withColumns(
-            {"_existing": F.lit(existing).cast("array<string>"), "_own": F.expr(self._partition)}
-        )
-        places = f"array_union(array(_own), filter(_existing, part -> {self._moved_from}))"
-        placed = rows.selectExpr("*", f"explode({places}) AS _place").selectExpr(
-            "*",
-            f"{batch_id}L AS _batch",
-            f"_place != _own OR ({self._withdrawn}) AS _removed",
-            "array_contains(_existing, _place) AS _is_layer",
-        )
-        name = F.expr(f"if(_is_layer, _place || '{_LAYER}{batch_id}', _place)")
-        needed = placed.where("_is_layer OR NOT _removed")
+        rows = rows.withColumn("partitions", F.lit(existing).cast("array<string>"))
+        former = f"coalesce({self._moved_from}, array())"
+        places = f"explode(array_union(array({self._partition}), {former})) AS _place"
+        removed = f"_place != {self._partition} OR ({self._withdrawn}) AS _removed"
+        placed = rows.selectExpr("*", places).selectExpr("*", f"{batch_id}L AS _batch", removed)
+
+        is_layer = F.col("_place").isin(existing)
+        name = F.concat("_place", F.when(is_layer, f"{_LAYER}{batch_id}").otherwise(""))
+        needed = placed.where(is_layer | ~F.col("_removed"))
         self._stored.replace_partitions(needed, name, [], batch_id)
         if batch_id % BATCHES_PER_FOLD == 0:
             self._fold(batch_id)

@@ -106,7 +106,8 @@ def test_partitions_are_swapped_without_rewriting_the_others(spark, table):
 
 def keyed_table(spark, path) -> sinks.UpsertTable:
     schema = StructType.fromDDL("key string, day date, value int")
-    changes = {"withdrawn": "value IS NULL", "moved_from": f"key = 'moves' AND part >= '{CUT}'"}
+    moved_from = f"filter(partitions, day -> key = 'moves' AND day >= '{CUT}')"
+    changes = {"withdrawn": "value IS NULL", "moved_from": moved_from}
     return sinks.UpsertTable(spark, str(path), schema, "struct(key)", "day", **changes)
 
 
