@@ -16,9 +16,10 @@ def packed(rows: DataFrame, **working_columns: Column) -> DataFrame:
 
 def keep_once(rows: DataFrame, key: list[Column], kept_keys: DataFrame) -> DataFrame:
     """One of the rows for each of ``kept_keys``, whose columns match ``key``; nulls match too."""
-    names = kept_keys.columns
-    keyed = packed(rows, key=F.struct(*(part.alias(name) for part, name in zip(key, names))))
-    wanted = kept_keys.select(F.struct(*names).alias("key"))
+    # With one type on both sides, the join uses the shuffle that has dropped the repeats.
+    key_type = kept_keys.schema.toNullable()
+    keyed = packed(rows, key=F.struct(*key).cast(key_type))
+    wanted = kept_keys.select(F.struct("*").cast(key_type).alias("key"))
     return keyed.dropDuplicates(["key"]).join(wanted, "key", "left_semi").select("row.*")
 
 

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlens.llm.rows import heaviest
-from tests.support import frame, tuples
+from tenderlens.llm.rows import heaviest, keep_once
+from tests.support import final_plan, frame, settings, tuples
 
 
 @pytest.mark.parametrize("limit", [0, 1, 17, 150, 1000])
@@ -10,3 +10,12 @@ def test_heaviest_is_a_plain_top_k(spark, limit):
     rows = [(n, 1 + 1000 // (n % 100 + 1)) for n in range(200)]
     chosen = heaviest(frame(spark, "n int, weight int", rows), F.col("weight"), limit, "n")
     assert tuples(chosen) == sorted(sorted(rows, key=lambda row: (-row[1], row[0]))[:limit])
+
+
+def test_keeping_rows_once_shuffles_them_once(spark):
+    rows = frame(spark, "id int, key string", [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (2, "a")])
+    key = [F.xxhash64("key"), F.col("id")]
+    kept = keep_once(rows, key, rows.where("key = 'a' AND NOT id <=> 2").select(*key))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(kept).partition("Initial Plan")[0].count("Exchange") == 2
+    assert tuples(kept) == [(None, "a"), (1, "a")]
