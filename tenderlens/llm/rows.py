@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tenderlens.sources.scratch import materialize
 
-MAX_BROADCAST_IDS = 5_000_000
+# About 130 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def packed(rows: DataFrame, **working_columns: Column) -> DataFrame:
