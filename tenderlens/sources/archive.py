@@ -52,10 +52,12 @@ class Archive:
 
         def store(dataset: Dataset) -> None:
             kept = list(dict.fromkeys([*columns[dataset], CUT_DATE, *dataset.partition_by]))
-            if all_loads:
-                snapshots.write(dataset, self.all_loads(dataset).select(kept))
+            raw = self.raw(dataset.name)
+            rows = clean(raw, dataset, self.cut_date).select(kept)
+            if all_loads and CUT_DATE in raw.columns:
+                snapshots.write(dataset, rows)
             else:
-                snapshots.write(dataset, self.load(dataset).select(kept), self.cut_date)
+                snapshots.write(dataset, rows.where(rows[CUT_DATE] == self.cut_date), self.cut_date)
 
         run_each(self.spark, store, columns)
         return snapshots

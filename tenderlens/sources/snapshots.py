@@ -48,8 +48,7 @@ class Snapshots:
         arrived.
         """
         folder = self.path(dataset)
-        dated = rows.select(CUT_DATE).distinct()
-        days = [cut_date] if cut_date else [day for (day,) in dated.collect()]
+        days = [cut_date] if cut_date else _cut_dates_of(rows)
         self._files.make_folder(folder)
         new_days = set(days) - set(self.cut_dates(dataset))
         for day in new_days:
@@ -124,6 +123,10 @@ class Snapshots:
         return rows.drop(*map(_whole, levels)) if levels else rows
 
 
+def _cut_dates_of(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select(CUT_DATE).distinct().collect()]
+
+
 def _text_levels(dataset: Dataset) -> list[str]:
     return [name for name in dataset.partition_by if dataset.schema[name].dataType == StringType()]
 
