@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 # From the last number on to the next one that is outside a string and not in the place of a key.
 _NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r'\G((?>[^"0-9-]*)(?:"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"(?>[^"0-9-]*))*+)'
     r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
 _STRICT_AND_UNLIMITED = {

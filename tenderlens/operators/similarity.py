@@ -41,6 +41,9 @@ def _variants(rows: DataFrame, column: str, hash_name: str) -> DataFrame:
     """
     by_hash = rows.groupBy(F.xxhash64(column).alias(hash_name))
     texts = by_hash.agg(F.collect_set(column).alias("_all"))
+    # Adaptive execution would size the tasks by the texts, not by their many more characters.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.repartition(tasks, hash_name)
     texts = texts.select(hash_name, F.posexplode("_all").alias("_twin", "_text"))
     spelled = F.posexplode(F.array_append(F.split("_text", ""), "")).alias("_place", "_character")
     character, place = F.col("_character"), F.col("_place")

@@ -24,18 +24,15 @@ BLOCK = ("file", "block")
 def small_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     """Each ``file`` of up to ``max_bytes`` with its whole text as ``value``."""
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return texts.where(is_small(max_bytes)).select(_file(), _without_byte_order_mark())
+    value = _without_byte_order_mark(F.col("value")).alias("value")
+    return texts.where(_is_small(max_bytes)).select(_file(), value)
 
 
 def large_file_pieces(spark: SparkSession, path: str, max_bytes: int, separator: str) -> DataFrame:
     """Each ``value`` between separators in the larger files, in order within its ``block``."""
     pieces = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
     block = F.col("_metadata.file_block_start").alias("block")
-    return pieces.where(~is_small(max_bytes)).select(_file(), block, "value")
-
-
-def is_small(max_bytes: int) -> Column:
-    return F.col("_metadata.file_size") <= max_bytes
+    return pieces.where(~_is_small(max_bytes)).select(_file(), block, "value")
 
 
 def records(
@@ -96,9 +93,13 @@ def refusal(fault: str) -> Column:
     return F.raise_error(F.concat("file", F.lit(f" {fault}")))
 
 
+def _is_small(max_bytes: int) -> Column:
+    return F.col("_metadata.file_size") <= max_bytes
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _without_byte_order_mark() -> Column:
-    return F.ltrim("value", F.lit("\ufeff")).alias("value")
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)

@@ -13,10 +13,12 @@ from tenderlens.sources import blocks
 from tenderlens.sources.blocks import BLOCK, MAX_UNSPLIT_BYTES
 from tenderlens.sources.files import has_file_larger_than
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+# Java runs an atomic group around a plain repeat much faster than a possessive repeat.
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_PLAIN_TEXT = r"(?>[^,\n]*)"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_REST_OF_RECORD = rf'{_QUOTED_TEXT}"[^,\n]*+(?:,{_FIELD})*+'
+_REST_OF_RECORD = rf'{_QUOTED_TEXT}"{_PLAIN_TEXT}(?:,{_FIELD})*+'
 _CUT_SHORT = "ends inside a quoted value"
 
 
@@ -84,7 +86,8 @@ def _parsed(records: DataFrame, header: list[str]) -> DataFrame:
         for at, name in enumerate(header)
     ]
     fields = ", ".join(f"_{at} string" for at in range(len(names)))
-    record = F.rtrim("value", F.lit("\r"))
+    line = F.col("value")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     row = F.from_csv(record, fields, {"escape": '"', "multiLine": "true"})
     expected = F.struct(*(F.lit(name or None) for name in header)).cast(f"struct<{fields}>")
     differing = blocks.refusal("and other files of its load have different headers")
