@@ -20,7 +20,7 @@ import zstandard
 Span = tuple[int, int]
 
 # A stream is inflated in windows, each of which begins with the end of the one before.
-WINDOW_BYTES = 2**22
+WINDOW_BYTES = 2**24
 OVERLAP_BYTES = 2**16
 
 # URL escapes, backslash escapes and character references. An escaped "%" or "&" that begins
@@ -52,11 +52,15 @@ _FEED_CHARACTERS = 512
 
 @dataclass(frozen=True)
 class Layer:
-    """A text, the ``encoding`` it was in, and where each of its spans lies in its parent."""
+    """A text, the ``encoding`` it was in, and where each of its spans lies in its parent.
+
+    A ``severed`` one may end inside something encoded that no other layer holds whole.
+    """
 
     text: str
     encoding: str
     to_parent: Callable[[int, int], Span]
+    severed: bool = False
 
 
 def inner_layers(text: str) -> Iterator[Layer]:
@@ -157,7 +161,8 @@ def _from_streams(text: str) -> Generator[Layer, None, str]:
 def _inflated(text: str, start: int) -> Generator[Layer, None, int | None]:
     """The windows of a stream, up to its end or its first fault; returns the end, if reached.
 
-    Every span of a window lies in all of the stream that was read to make it.
+    Every span of a window lies in the whole stream. One of several windows, whose end is unknown
+    while the first is scanned, is taken to reach the end of the text.
     """
     encoding, decompressor = _decompressor(text[start])
     window, carried, end = bytearray(), 0, start
@@ -169,16 +174,28 @@ def _inflated(text: str, start: int) -> Generator[Layer, None, int | None]:
             break
         end += len(feed) - len(decompressor.unused_data)
         while len(window) > WINDOW_BYTES:
-            yield _window(window[:WINDOW_BYTES], encoding, (start, end))
-            del window[: WINDOW_BYTES - OVERLAP_BYTES]
-            carried = OVERLAP_BYTES
+            content = window[:WINDOW_BYTES].decode("latin-1")
+            restart = _safe_restart(content)
+            yield _window(content, encoding, (start, len(text)), severed=not restart)
+            carried = WINDOW_BYTES - restart if restart else OVERLAP_BYTES
+            del window[: WINDOW_BYTES - carried]
     if len(window) > carried:
-        yield _window(window, encoding, (start, end))
+        yield _window(window.decode("latin-1"), encoding, (start, len(text) if carried else end))
     return end if decompressor.eof else None
 
 
-def _window(content: bytearray, encoding: str, stream: Span) -> Layer:
-    return Layer(content.decode("latin-1"), encoding, lambda start, end: stream)
+def _safe_restart(window: str) -> int:
+    """Where the next window can begin without losing the head of anything encoded; 0 if nowhere.
+
+    Encoded text has no blanks, but a stream may reach from its first bytes to any length.
+    """
+    magic = _MAGIC.search(window)
+    last_blank = max(window.rfind(" ", 0, len(window) - OVERLAP_BYTES), 0)
+    return min(last_blank, magic.start()) if magic else last_blank
+
+
+def _window(content: str, encoding: str, stream: Span, severed: bool = False) -> Layer:
+    return Layer(content, encoding, lambda start, end: stream, severed)
 
 
 def _decompressor(first: str):

@@ -60,8 +60,9 @@ def find_secrets(
     Spans are in order of start, rule and end, and one found in several ways is listed once, under
     the fewest layers.
 
-    The text itself is always scanned in full. Only a decompression bomb, which makes more than
-    ``max_expansion`` times the text and 16 Mi characters, is left unfinished and marked so.
+    The text itself is always scanned in full. Two things are left unfinished and marked so: a
+    decompression bomb, which makes more than ``max_expansion`` times the text and 16 Mi
+    characters, and what may be an archive of over 16 MiB inside another archive.
     A null text is empty and has no spans. As in any projection, repeated rows, empty tables and
     other columns pass through.
     """
@@ -74,7 +75,7 @@ def _scan(raw: bytes, rules: tuple[Rule, ...], max_expansion: int) -> tuple[list
     allowance = MIN_ALLOWANCE + max_expansion * len(text)
     # The open layers from the outside in, and what is left to unwrap in the text and in each.
     path: list[Layer] = []
-    worklist, seen = [inner_layers(text)], set()
+    worklist, seen, severed = [inner_layers(text)], set(), False
     while worklist and allowance >= 0:
         layer = next(worklist[-1], None)
         if layer is None:
@@ -82,6 +83,7 @@ def _scan(raw: bytes, rules: tuple[Rule, ...], max_expansion: int) -> tuple[list
             continue
         path.append(layer)
         allowance -= len(layer.text)
+        severed |= layer.severed
         content = xxh3_128_intdigest(layer.text.encode(errors="surrogatepass"))
         identity = content, _in_text(path, 0, len(layer.text))
         worklist.append(iter(()) if identity in seen else inner_layers(layer.text))
@@ -92,7 +94,7 @@ def _scan(raw: bytes, rules: tuple[Rule, ...], max_expansion: int) -> tuple[list
         (rules[rule].kind, start, end, ">".join(found[start, rule, end]))
         for start, rule, end in sorted(found)
     ]
-    return spans, not worklist
+    return spans, not (worklist or severed)
 
 
 def _matches(text: str, rules: tuple[Rule, ...]) -> Iterator[tuple[int, int, int]]:

@@ -141,6 +141,32 @@ def test_a_stream_is_scanned_across_windows_and_up_to_a_cut(monkeypatch):
         assert {span[0] for span in scan(base64.b64encode(stream[:-6]))} == {"access"}
 
 
+def long_archive(encoding: str | None) -> bytes:
+    """Some kilobytes that cannot be read from the middle, with a secret at their end."""
+    filler = bytes(random.Random(0).choices(b"ghijklmnopqrstuvwxyz .", k=3000))
+    packed = gzip.compress(filler + f" {ACCESS}".encode())
+    return ENCODERS[encoding](packed) if encoding else packed
+
+
+@pytest.mark.parametrize("encoding", [None, "base64", "wrapped", "url"])
+def test_an_archive_across_the_edge_of_a_window_is_read_whole(monkeypatch, encoding):
+    monkeypatch.setattr(layers, "WINDOW_BYTES", 8000)
+    monkeypatch.setattr(layers, "OVERLAP_BYTES", 100)
+    for words in range(1200, 1700, 50):
+        stream = gzip.compress(b"word " * words + long_archive(encoding) + b" word" * 100)
+        text = base64.b64encode(stream)
+        assert [span[:3] for span in scan(text)] == [("access", 0, len(text))]
+
+
+@pytest.mark.parametrize("encoding", [None, "base64"])
+def test_an_archive_longer_than_a_window_is_reported(monkeypatch, encoding):
+    monkeypatch.setattr(layers, "WINDOW_BYTES", 1000)
+    monkeypatch.setattr(layers, "OVERLAP_BYTES", 100)
+    stream = gzip.compress(long_archive(encoding) + b" word" * 200 + f" {ASSIGN}".encode())
+    spans, complete = secret_scan._scan(base64.b64encode(stream), secret_scan.RULES, 1100)
+    assert not complete and [span[0] for span in spans] == ["assign"]
+
+
 def test_a_layer_that_holds_itself_ends_the_search(monkeypatch):
     def itself(text: str):
         yield layers.Layer(text, "gzip", lambda start, end: (0, len(text)))
