@@ -2,7 +2,7 @@
 
 The index is a Parquet table bucketed and sorted by SHA-256 digest. A new load is reduced to one
 row per digest, merged with the index by an anti-join, and what is left is appended. The index
-is never shuffled, and neither are the texts.
+is never shuffled. Verdicts need no shuffle of the texts; returning the kept rows needs one.
 """
 
 import hashlib
