@@ -25,6 +25,7 @@ from tenderlens.llm.word_cuts import WordCutter
 # The bytes that vocabulary files write as themselves; the others follow from U+0100 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _ID_LISTS = pa.list_(pa.int32())
+_DECODED_AT_ONCE = 2**18
 
 
 class BytePairCodec:
@@ -91,14 +92,18 @@ class BytePairCodec:
         """Long texts go in blocks, so that the index never holds much more than a usual batch."""
         divided = [list(blocks(text.as_py(), self._block_edge)) for text in texts]
         parts = list(chain.from_iterable(divided))
-        starts, lengths = runs(np.cumsum([0, *map(len, parts)])[:-1] // (BATCH_BYTES + BLOCK_BYTES))
-        encoded = [self._encode_parts(parts[at : at + size]) for at, size in zip(starts, lengths)]
+        batches = _stretches([*map(len, parts)], BATCH_BYTES + BLOCK_BYTES)
+        encoded = [self._encode_parts(parts[batch]) for batch in batches]
         ids = pa.chunked_array(encoded, _ID_LISTS).combine_chunks()
         first_parts = np.cumsum([0, *map(len, divided)])
         return pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
 
     def _encode_parts(self, parts: list[bytes]) -> pa.ListArray:
-        words = self._cutter.cut([part.decode(errors="replace") for part in parts])
+        """Cutting needs many bytes for each character, so it takes a block at a time."""
+        words = pa.concat_arrays(
+            self._cutter.cut([part.decode(errors="replace") for part in parts[block]])
+            for block in _stretches([*map(len, parts)], BLOCK_BYTES)
+        )
         # Put first, the added tokens head the dictionary of distinct words.
         added = pa.array(list(self._added), pa.binary())
         numbered = pa.concat_arrays([added, words.values]).dictionary_encode()
@@ -117,6 +122,11 @@ class BytePairCodec:
         return pa.ListArray.from_arrays(offsets, merged[merged != GAP])
 
     def _decode_batch(self, lists: pa.ListArray) -> pa.Array:
+        sizes = lists.value_lengths().fill_null(0).to_pylist()
+        texts = [self._decode_lists(lists[part]) for part in _stretches(sizes, _DECODED_AT_ONCE)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
+
+    def _decode_lists(self, lists: pa.ListArray) -> pa.Array:
         unknown = len(self._spellings) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()
         spelled = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
@@ -125,6 +135,12 @@ class BytePairCodec:
         return pa.array([text.as_py().decode(errors="replace") for text in joined], pa.string())
 
 
+def _stretches(sizes: list[int], total: int) -> list[slice]:
+    """Consecutive items, in groups whose ``sizes`` add up to about ``total``."""
+    starts, lengths = runs(np.cumsum([0, *sizes])[:-1] // total)
+    return list(map(slice, starts.tolist(), (starts + lengths).tolist()))
+
+
 def _byte_letters() -> dict[int, str]:
     others = sorted(set(range(256)) - set(_PRINTED_BYTES))
     moved = {byte: chr(256 + place) for place, byte in enumerate(others)}
