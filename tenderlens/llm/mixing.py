@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.llm.knapsack import fit_budget
@@ -21,6 +21,10 @@ from tenderlens.operators.combine import lookup
 from tenderlens.operators.ranking import number_rows
 from tenderlens.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 2**27
+# What a source and length takes in a hash table, beside two copies of the source's name.
+_CUTOFF_BYTES = 200
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -53,7 +57,7 @@ def mix_decisions(
     but not on partitioning. An empty table gives no rows, and other columns are ignored.
     """
     sizes = materialize(_sized(docs, id_col, text_col, source_col).drop("row"), "sizes")
-    decided = _with_copies(sizes, sizes, recipe)
+    decided = _ranked(sizes, _cells(sizes, recipe), recipe.seed)
     return decided.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -63,10 +67,25 @@ def mixed_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The mix itself: every row, with all its columns, as often as ``mix_decisions`` says."""
+    """The mix itself: every row, with all its columns, as often as ``mix_decisions`` says.
+
+    The last draw taken of each source and length is sent to the texts, which stay where they
+    are. They are shuffled and ranked instead if those cut-offs measure more than
+    ``max_broadcast_bytes``, or if one falls between rows that share an id and so a draw.
+    """
     rows = _sized(docs, id_col, text_col, source_col)
-    decided = _with_copies(rows, materialize(rows.drop("row"), "sizes"), recipe)
+    sizes = materialize(rows.drop("row"), "sizes")
+    cells = _cells(sizes, recipe)
+    cutoffs = materialize(_cutoffs(_ranked(sizes, cells, recipe.seed), recipe.seed), "cutoffs")
+    name_bytes = F.coalesce(F.octet_length("source"), F.lit(0))
+    size, tied = cutoffs.agg(F.sum(_CUTOFF_BYTES + 2 * name_bytes), F.bool_or("tied")).first()
+    if tied or (size or 0) > max_broadcast_bytes:
+        decided = _ranked(rows, cells, recipe.seed)
+    else:
+        beside = lookup(rows, F.broadcast(cutoffs), "source", "size", match_nulls=True)
+        decided = _with_copies(beside, _draw(recipe.seed) <= F.col("last_draw"))
     return decided.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -75,28 +94,52 @@ def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Data
     return packed(docs, doc_id=docs[id_col], source=source, size=word_count(docs[text_col]))
 
 
-def _with_copies(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Give one more copy to the lowest draws of each source and length, up to its quota.
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
 
-    The range of draws is cut into slices, which are counted first and ranked separately, so a
-    source and length with any number of rows is spread over all tasks.
+
+def _with_cell(rows: DataFrame, seed: int) -> DataFrame:
+    """A ``cell`` is a source, a length and a slice of the range of draws.
+
+    Cells are counted first and ranked separately, so a source and length with any number of rows
+    is spread over all tasks.
     """
-    slices = shuffle_partitions(rows.sparkSession)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id"), 32)
-    cell = F.struct("size", F.shiftright(draw * slices, 32).alias("slice"), "source")
+    scaled = F.shiftright(_draw(seed), 31) * shuffle_partitions(rows.sparkSession)
+    cell = F.struct("size", F.shiftright(scaled, 32).alias("slice"), "source")
     # In the type that it has once stored, so that the join and the ranking share one shuffle.
-    cell = cell.cast("struct<size long, slice long, source string>")
-    cells = materialize(sizes.groupBy(cell.alias("cell")).count().select("*", "cell.*"), "cells")
+    return rows.withColumn("cell", cell.cast("struct<size long, slice long, source string>"))
+
 
+def _cells(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each cell with the ``quota`` of its source and length, and their rows ``ahead`` of it."""
+    counts = _with_cell(sizes, recipe.seed).groupBy("cell").count()
+    cells = materialize(counts.select("*", "cell.*"), "cells")
     histogram = cells.groupBy("source", "size").agg(F.sum("count").alias("documents"))
     quotas = _quotas(histogram, _targets(histogram, recipe), recipe.seed)
     so_far = F.sum("count").over(Window.partitionBy("size", "source").orderBy("slice"))
     cells = cells.withColumn("ahead", so_far - F.col("count"))
-    cells = lookup(cells, quotas, "source", "size", match_nulls=True).drop("source", "size")
+    return lookup(cells, quotas, "source", "size", match_nulls=True).drop("source", "size")
+
+
+def _ranked(rows: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
+    """Give one more copy to the lowest draws of each source and length, up to its quota."""
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(_draw(seed), "doc_id"))
+    in_cells = _with_cell(rows, seed).join(cells, "cell", "left")
+    return _with_copies(in_cells, F.col("ahead") + rank <= F.col("quota"))
+
+
+def _with_copies(rows: DataFrame, is_drawn: Column) -> DataFrame:
+    return rows.withColumn("copies", F.col("passes") + is_drawn.cast("int"))
+
 
-    place = F.col("ahead") + F.row_number().over(Window.partitionBy("cell").orderBy(draw, "doc_id"))
-    copies = F.col("passes") + (place <= F.col("quota")).cast("int")
-    return rows.withColumn("cell", cell).join(cells, "cell", "left").withColumn("copies", copies)
+def _cutoffs(decided: DataFrame, seed: int) -> DataFrame:
+    """Each source and length with its ``last_draw`` taken, or -1, and if a row left is ``tied``."""
+    is_drawn = F.col("copies") > F.col("passes")
+    last_draw = F.max(F.when(is_drawn, _draw(seed)).otherwise(-1))
+    return decided.groupBy("source", "size", "passes").agg(
+        last_draw.alias("last_draw"),
+        last_draw.eqNullSafe(F.min(F.when(~is_drawn, _draw(seed)))).alias("tied"),
+    )
 
 
 def _targets(histogram: DataFrame, recipe: Recipe) -> DataFrame:

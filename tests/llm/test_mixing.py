@@ -10,7 +10,7 @@ from tenderlens.llm import queries
 from tenderlens.llm.knapsack import fit_budget
 from tenderlens.llm.mixing import Recipe, mix_decisions, mixed_documents
 from tests.llm.corpus import with_clashing_columns
-from tests.support import data_folder, frame, settings, tuples
+from tests.support import data_folder, final_plan, frame, settings, tuples
 
 SOURCED = "doc_id long, text string, source string"
 
@@ -96,5 +96,24 @@ def test_equal_lengths_are_drawn_by_the_seed_alone(spark):
     assert chosen(docs, replace(recipe, seed=1)) != first
 
 
+def test_the_mix_is_the_same_whether_its_texts_stay_or_are_shuffled(spark):
+    rows = [(n, "word " * (n % 7), ("a", "b", None)[n % 3]) for n in range(300)]
+    docs, recipe = frame(spark, SOURCED, rows), Recipe((3, 2, 1), volume=1.1, max_repeats=2)
+    decided = Counter(dict(tuples(mix_decisions(docs, recipe), "doc_id", "copies")))
+    assert set(decided.values()) == {0, 1, 2}
+    in_place = mixed_documents(docs, recipe)
+    shuffled = mixed_documents(docs, recipe, max_broadcast_bytes=0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in final_plan(in_place)
+    for mixed in (in_place, shuffled):
+        assert Counter(doc_id for (doc_id,) in tuples(mixed, "doc_id")) == decided
+
+
+def test_a_quota_may_end_among_repeated_rows(spark):
+    docs = frame(spark, SOURCED, [(1, "the same", "a")] * 10)
+    assert mixed_documents(docs, Recipe((1,), volume=0.3)).count() == 3
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     assert mix_decisions(frame(spark, SOURCED, []), queries.TRAINING_MIX).isEmpty()
+    assert mixed_documents(frame(spark, SOURCED, []), queries.TRAINING_MIX).isEmpty()
