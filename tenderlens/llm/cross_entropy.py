@@ -8,9 +8,9 @@ target's vocabulary, outside of which every token is the unknown word, and are s
 The background's k is larger by the ratio of the corpora's sizes. That matches the models as
 cutting the background down to the target's size would, but leaves no document uncounted.
 
-The bigram counts grow with the corpus and stay a table. Tasks hold only the vocabulary and the
-most frequent bigrams, which are the keys that would skew a join. All other bigrams of a document
-are joined with the table, so a score is the same wherever that line is drawn.
+The word and bigram counts grow with the corpus and stay tables. Tasks hold only the most frequent
+words and bigrams, which are the keys that would skew a join. All others of a document are joined
+with the tables, so a score is the same wherever those lines are drawn.
 """
 
 from collections.abc import Iterator
@@ -24,64 +24,63 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.arrays import Lookup, added, runs, tally
 from tenderlens.llm.rows import heaviest
-from tenderlens.llm.texts import for_python, token_hashes
+from tenderlens.llm.texts import for_python
+from tenderlens.llm.vocabulary import (
+    BOUNDARY,
+    HEAD_WORDS,
+    Vocabulary,
+    learn_vocabulary,
+    word_numbers,
+)
+from tenderlens.session import default_settings
 from tenderlens.sources.scratch import materialize
 
-VOCABULARY_WORDS = 50_000
-MIN_WORD_COUNT = 2
 PRIOR_STRENGTH = 500.0
 FREQUENT_BIGRAMS = 2**18
 
 MODELS = ("target", "background")
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
 # Losses are added up as whole multiples of this, so that no sum depends on the order of rows.
 _BIT_FRACTION = 2.0**-20
 _HELD_BIGRAMS = 2**21
-
-
-class Vocabulary:
-    """Word numbers for token hashes, after those of the text boundary and the unknown word."""
-
-    def __init__(self, hashes: np.ndarray):
-        self._known = Lookup(hashes)
-        self.size = _FIRST_WORD + len(hashes)
-
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All bigrams, as previous word * size + word, and how many of them each text has."""
-        hashes = [token_hashes(text.as_py()) for text in texts]
-        lengths = np.array([len(tokens) for tokens in hashes], np.int64)
-        words = self._known.places(np.concatenate([lengths[:0], *hashes])) + _FIRST_WORD
-        words = np.insert(words, np.append(0, lengths.cumsum()), _BOUNDARY)
-        return words[:-1] * self.size + words[1:], lengths + 1
+# Every step stores its result, after which its shuffle files would only take up disk.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """``bigrams`` has each ``bigram`` with its counts; the arrays have a row for each model."""
+    """``bigrams`` and ``words`` have each ``bigram`` and ``word`` with its counts.
+
+    The arrays have a row for each model; ``word_counts`` are those of the vocabulary's head.
+    """
 
     vocabulary: Vocabulary
     bigrams: DataFrame
+    words: DataFrame
     word_counts: np.ndarray
+    totals: np.ndarray
     strengths: np.ndarray
 
-    def priors(self) -> np.ndarray:
+    def prior(self, model: int, count: np.ndarray | Column) -> np.ndarray | Column:
         """k P(word), with a half added to every word's count."""
-        smoothed = self.word_counts + 0.5
-        return self.strengths * smoothed / smoothed.sum(axis=1, keepdims=True)
+        smoothed_total = self.totals[model] + 0.5 * self.vocabulary.n_words
+        return (count + 0.5) * float(self.strengths[model] / smoothed_total)
 
 
 def count_models(
     background: DataFrame,
     target: DataFrame | Column,
     text_col: str = "text",
-    vocabulary_words: int = VOCABULARY_WORDS,
+    head_words: int = HEAD_WORDS,
     prior_strength: float = PRIOR_STRENGTH,
 ) -> MatchedModels:
     """Count every token and bigram of both corpora, repeated rows included.
 
     The ``target`` is a corpus of its own or a condition on the background's rows. The vocabulary
-    is its ``vocabulary_words`` most frequent tokens among those that occur twice; ties go to the
-    smaller hash. An empty target knows no word, so that only a text's length is scored.
+    is all its tokens that occur twice, of which tasks hold the ``head_words`` most frequent. An
+    empty target knows no word, so that only a text's length is scored.
     """
 
     def marked(docs: DataFrame, *counted: Column | bool) -> DataFrame:
@@ -91,18 +90,10 @@ def count_models(
         texts = marked(background, target, True)
     else:
         texts = marked(target, True, False).union(marked(background, False, True))
-    vocabulary = _vocabulary(texts.where("in_target").select("text"), vocabulary_words)
-
-    counts = texts.mapInArrow(
-        partial(_count_bigrams, vocabulary), "bigram long, target long, background long"
-    )
-    bigrams = materialize(counts.groupBy("bigram").sum(*MODELS).toDF("bigram", *MODELS), "bigrams")
-
-    words, *counts = bigrams.groupBy(F.col("bigram") % vocabulary.size).sum(*MODELS).toArrow()
-    word_counts = np.zeros((len(MODELS), vocabulary.size))
-    word_counts[:, words.to_numpy()] = [column.to_numpy() for column in counts]
-    sizes = np.maximum(word_counts.sum(axis=1, keepdims=True), 1)
-    return MatchedModels(vocabulary, bigrams, word_counts, prior_strength * sizes / sizes[0])
+    with default_settings(texts.sparkSession, _SPARING_DISK):
+        vocabulary = learn_vocabulary(texts.where("in_target"), head_words)
+        with vocabulary.numbered(texts) as numbered:
+            return _count(numbered, vocabulary, prior_strength)
 
 
 def score_documents(
@@ -124,18 +115,77 @@ def score_documents(
     A null or empty text has only its end. Rows that share an id, null included, are scored as
     one document. An empty table gives no rows, and other columns are ignored.
     """
-    named = docs[id_col].alias("doc_id"), for_python(docs[text_col]).alias("text")
-    texts = docs.select(*named, *_marks(in_target, in_background))
+    texts = _named_texts(docs, id_col, text_col, in_target, in_background)
+    with default_settings(docs.sparkSession, _SPARING_DISK):
+        with models.vocabulary.numbered(texts) as numbered:
+            scored = _score_in_tasks(numbered, models, frequent_bigrams)
+        return _score_by_joins(scored, models)
+
+
+def score_corpus(
+    docs: DataFrame,
+    target: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    head_words: int = HEAD_WORDS,
+    prior_strength: float = PRIOR_STRENGTH,
+) -> DataFrame:
+    """``score_documents`` under models counted on the same rows, numbering their words once."""
+    texts = _named_texts(docs, id_col, text_col, target, True)
+    with default_settings(docs.sparkSession, _SPARING_DISK):
+        vocabulary = learn_vocabulary(texts.where("in_target"), head_words)
+        with vocabulary.numbered(texts) as numbered:
+            models = _count(numbered, vocabulary, prior_strength)
+            scored = _score_in_tasks(numbered, models, FREQUENT_BIGRAMS)
+        return _score_by_joins(scored, models)
+
+
+def _count(texts: DataFrame, vocabulary: Vocabulary, prior_strength: float) -> MatchedModels:
+    counts = texts.select("words", "in_target", "in_background").mapInArrow(
+        partial(_count_bigrams, vocabulary.size), "bigram long, target long, background long"
+    )
+    bigrams = materialize(counts.groupBy("bigram").sum(*MODELS).toDF("bigram", *MODELS), "bigrams")
+    words = bigrams.groupBy(F.col("bigram") % vocabulary.size).sum(*MODELS)
+    words = materialize(words.toDF("word", *MODELS), "word-counts")
+
+    head, *counts = words.where(F.col("word") < vocabulary.tail_start).toArrow()
+    word_counts = np.zeros((len(MODELS), vocabulary.tail_start))
+    word_counts[:, head.to_numpy()] = [column.to_numpy() for column in counts]
+    totals = np.array([total or 0 for total in words.groupBy().sum(*MODELS).first()])
+    sizes = np.maximum(totals, 1)
+    strengths = prior_strength * sizes / sizes[0]
+    return MatchedModels(vocabulary, bigrams, words, word_counts, totals, strengths)
+
+
+def _ends_in_head(vocabulary: Vocabulary) -> Column:
+    return F.col("bigram") % vocabulary.size < vocabulary.tail_start
+
+
+def _score_in_tasks(texts: DataFrame, models: MatchedModels, frequent_bigrams: int) -> DataFrame:
+    head_bigrams = models.bigrams.where(_ends_in_head(models.vocabulary))
     uses = F.col("target") + F.col("background")
-    first_pass = _FirstPass(models, heaviest(models.bigrams, uses, frequent_bigrams, "bigram"))
+    first_pass = _FirstPass(models, heaviest(head_bigrams, uses, frequent_bigrams, "bigram"))
 
     @F.arrow_udf(_FirstPass.RESULT)
     def score_frequent(texts: pa.Array, in_target: pa.Array, in_background: pa.Array) -> pa.Array:
         return first_pass.score(texts, np.array([in_target, in_background]))
 
-    scored = texts.withColumn("first", score_frequent("text", "in_target", "in_background"))
-    scored = materialize(scored.select("doc_id", "in_target", "in_background", "first.*"), "losses")
-    parts = scored.select("doc_id", "n_tokens", *MODELS).union(_rare_savings(scored, models))
+    scored = texts.withColumn("first", score_frequent("words", "in_target", "in_background"))
+    return materialize(scored.select("doc_id", "in_target", "in_background", "first.*"), "losses")
+
+
+def _score_by_joins(scored: DataFrame, models: MatchedModels) -> DataFrame:
+    ends_in_head = _ends_in_head(models.vocabulary)
+    rare = scored.select(
+        "doc_id", "in_target", "in_background", F.inline(F.arrays_zip("bigram", "times"))
+    )
+    parts = scored.select("doc_id", "n_tokens", *MODELS)
+    for part in (
+        _rare_savings(rare.where(ends_in_head), models.bigrams.where(ends_in_head), models),
+        _tail_losses(rare.where(~ends_in_head), models.bigrams.where(~ends_in_head), models),
+    ):
+        sums = materialize(part.groupBy("doc_id").sum(*MODELS).toDF("doc_id", *MODELS), "sums")
+        parts = parts.union(sums.select("doc_id", F.lit(0), *MODELS))
     losses = parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         *((F.sum(m) * _BIT_FRACTION / F.sum("n_tokens")).alias(f"{m}_loss") for m in MODELS),
@@ -143,14 +193,23 @@ def score_documents(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _named_texts(docs: DataFrame, id_col: str, text_col: str, *counted: Column | bool) -> DataFrame:
+    named = docs[id_col].alias("doc_id"), for_python(docs[text_col]).alias("text")
+    return docs.select(*named, *_marks(*counted))
+
+
 def _marks(*counted: Column | bool) -> list[Column]:
     marks = (F.coalesce(F.lit(flag), F.lit(False)) for flag in counted)
     return [mark.alias(f"in_{model}") for mark, model in zip(marks, MODELS)]
 
 
-def _count_bigrams(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _bigrams(words: pa.Scalar, size: int) -> np.ndarray:
+    """All bigrams of a text, as previous word * size + word."""
+    bounded = np.concatenate([[BOUNDARY], word_numbers(words), [BOUNDARY]])
+    return bounded[:-1] * size + bounded[1:]
+
+
+def _count_bigrams(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tally a task's bigrams, with a bit for each model that counts them, while they fit."""
 
     def by_model(entries: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
@@ -159,8 +218,9 @@ def _count_bigrams(
         return pa.record_batch([entries[starts] >> 2, *counts], ["bigram", *MODELS])
 
     held = nothing = tally(np.empty(0, np.int64))
-    for texts, in_target, in_background in (batch.columns for batch in batches):
-        bigrams, lengths = vocabulary.bigrams(texts)
+    for texts, in_target, in_background in (batch.columns for batch in filter(len, batches)):
+        by_text = [_bigrams(words, size) for words in texts]
+        bigrams, lengths = np.concatenate(by_text), list(map(len, by_text))
         bits = np.array(in_target) + 2 * np.array(in_background)
         held = added(held, tally(bigrams << 2 | bits.repeat(lengths)))
         if len(held[0]) > _HELD_BIGRAMS:
@@ -169,42 +229,34 @@ def _count_bigrams(
     yield by_model(*held)
 
 
-def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            tokens = np.concatenate([token_hashes(text.as_py()) for text in batch.column(0)])
-            yield pa.record_batch([*tally(tokens)], ["token", "times"])
-
-    counts = texts.mapInArrow(count_tokens, "token long, times long")
-    totals = counts.groupBy("token").agg(F.sum("times").alias("times"))
-    common = materialize(totals.where(F.col("times") >= MIN_WORD_COUNT), "words")
-    return Vocabulary(heaviest(common, F.col("times"), size, "token").toArrow()["token"].to_numpy())
-
-
 class _FirstPass:
     """Each text's losses as if none of its rare bigrams had been seen, and a list of those.
 
     A token's loss is log((count(previous) + k) / prior) - log(1 + count(previous, word) / prior).
-    The second term, its saving, is all that depends on the table.
+    The second term, its saving, is all that depends on the table. A bigram that ends in a word
+    of the vocabulary's tail is only listed, since tasks do not hold its prior.
     """
 
     RESULT = "n_tokens long, target long, background long, bigram array<long>, times array<int>"
 
     def __init__(self, models: MatchedModels, frequent_bigrams: DataFrame):
         frequent = frequent_bigrams.toArrow()
-        self.vocabulary = models.vocabulary
-        self.priors = models.priors()
+        self.size, self.tail_start = models.vocabulary.size, models.vocabulary.tail_start
+        priors = np.array([models.prior(*counted) for counted in enumerate(models.word_counts)])
         # Every word of a text is also the previous word just as often.
-        self.unseen_losses = np.log2((models.word_counts + models.strengths) / self.priors)
+        unseen_losses = np.log2((models.word_counts + models.strengths[:, None]) / priors)
+        # One more column stands for all words of the tail, and adds nothing.
+        self.priors = np.pad(priors, [(0, 0), (0, 1)], constant_values=1)
+        self.unseen_losses = np.pad(unseen_losses, [(0, 0), (0, 1)])
         self.frequent = Lookup(frequent["bigram"].to_numpy())
         self.counts = [np.append(frequent[model].to_numpy(), 0) for model in MODELS]
 
     def score(self, texts: pa.Array, counted: np.ndarray) -> pa.StructArray:
-        bigrams, lengths = self.vocabulary.bigrams(texts)
-        key_bits = (self.vocabulary.size**2).bit_length()
-        entries, times = tally(np.arange(len(texts)).repeat(lengths) << key_bits | bigrams)
-        owners, bigrams = entries >> key_bits, entries & ((1 << key_bits) - 1)
-        words, places = bigrams % self.vocabulary.size, self.frequent.places(bigrams)
+        bigrams, times = zip(*(tally(_bigrams(words, self.size)) for words in texts))
+        owners = np.arange(len(texts)).repeat(list(map(len, bigrams)))
+        bigrams, times = np.concatenate(bigrams), np.concatenate(times)
+        words = np.minimum(bigrams % self.size, self.tail_start)
+        places = self.frequent.places(bigrams)
 
         starts, losses = owners.searchsorted(np.arange(len(texts))), []
         for model, counts in enumerate(self.counts):
@@ -213,7 +265,7 @@ class _FirstPass:
             unseen = _whole(times * self.unseen_losses[model][words])
             losses.append(np.add.reduceat(unseen - saved, starts))
 
-        rare = places < 0
+        rare, lengths = places < 0, np.add.reduceat(times, starts)
         offsets = owners[rare].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
         lists = [bigrams[rare], times[rare].astype(np.int32)]
         return pa.StructArray.from_arrays(
@@ -226,21 +278,43 @@ def _whole(bits: np.ndarray) -> np.ndarray:
     return np.rint(bits / _BIT_FRACTION).astype(np.int64)
 
 
-def _rare_savings(scored: DataFrame, models: MatchedModels) -> DataFrame:
-    """What each document's rare bigrams take off its losses."""
-    size = models.vocabulary.size
-    names = ["word", *(f"{model}_prior" for model in MODELS)]
-    priors = pa.table([np.arange(size), *models.priors()], names)
-    uses = scored.select(
-        "doc_id", "in_target", "in_background", F.inline(F.arrays_zip("bigram", "times"))
-    )
-    found = uses.join(models.bigrams, "bigram").withColumn("word", F.col("bigram") % size)
-    found = found.join(F.broadcast(scored.sparkSession.createDataFrame(priors)), "word")
+def _rare_savings(uses: DataFrame, bigrams: DataFrame, models: MatchedModels) -> DataFrame:
+    """What rare bigrams that end in a word of the head take off each document's losses."""
+    head = models.words.where(F.col("word") < models.vocabulary.tail_start)
+    found = _with_word_counts(uses.join(bigrams, "bigram"), F.broadcast(head), models)
+    savings = ((-_saving(models, n)).alias(model) for n, model in enumerate(MODELS))
+    return found.where("target_others + background_others > 0").select("doc_id", *savings)
+
+
+def _tail_losses(uses: DataFrame, bigrams: DataFrame, models: MatchedModels) -> DataFrame:
+    """What bigrams that end in a word of the tail, seen or not, add to each document's losses."""
+    found = uses.join(bigrams, "bigram", "left").fillna(0, MODELS)
+
+    def loss(model: int) -> Column:
+        count = F.col(f"{MODELS[model]}_word")
+        unseen = (count + float(models.strengths[model])) / models.prior(model, count)
+        return (_whole_bits(unseen) - _saving(models, model)).alias(MODELS[model])
+
+    losses = map(loss, range(len(MODELS)))
+    return _with_word_counts(found, models.words, models).select("doc_id", *losses)
 
-    def saving(model: str) -> Column:
+
+def _with_word_counts(found: DataFrame, words: DataFrame, models: MatchedModels) -> DataFrame:
+    """Each use of a bigram with how often other texts have it, and with its last word's counts."""
+
+    def others(model: str) -> Column:
         own = F.col("times") * F.col(f"in_{model}").cast("int")
-        others = F.greatest(F.col(model) - own, F.lit(0))
-        bits = F.col("times") * F.log2(1 + others / F.col(f"{model}_prior"))
-        return -F.rint(bits / _BIT_FRACTION).cast("long")
+        return F.greatest(F.col(model) - own, F.lit(0)).alias(f"{model}_others")
+
+    word = (F.col("bigram") % models.vocabulary.size).alias("word")
+    counts = words.toDF("word", *(f"{model}_word" for model in MODELS))
+    return found.select("doc_id", "times", word, *map(others, MODELS)).join(counts, "word")
+
+
+def _saving(models: MatchedModels, model: int) -> Column:
+    name = MODELS[model]
+    return _whole_bits(1 + F.col(f"{name}_others") / models.prior(model, F.col(f"{name}_word")))
+
 
-    return found.select("doc_id", F.lit(0), *map(saving, MODELS))
+def _whole_bits(ratio: Column) -> Column:
+    return F.rint(F.col("times") * F.log2(ratio) / _BIT_FRACTION).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.boilerplate import drop_boilerplate_lines
 from tenderlens.llm.bpe import BytePairCodec
-from tenderlens.llm.cross_entropy import count_models, score_documents
+from tenderlens.llm.cross_entropy import score_corpus
 from tenderlens.llm.digest_index import DigestIndex
 from tenderlens.llm.language import learn_profiles
 from tenderlens.llm.mixing import Recipe, mix_decisions
@@ -65,8 +65,7 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
     good = training_labels(spark, folder).where("quality = 1").select("doc_id")
     docs = flagged(read_texts(spark, folder).select("doc_id", "text"), good, "good")
-    models = count_models(background=docs, target=docs["good"])
-    return score_documents(docs, models, in_target=docs["good"], in_background=True)
+    return score_corpus(docs, target=docs["good"])
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

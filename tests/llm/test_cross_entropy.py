@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from tenderlens.llm import queries
-from tenderlens.llm.cross_entropy import count_models, score_documents
+from tenderlens.llm.cross_entropy import count_models, score_corpus, score_documents
 from tenderlens.llm.rows import flagged
 from tests.llm.corpus import DOCS, documents, prose, with_clashing_columns
 from tests.support import data_folder, frame, tuples
@@ -81,11 +81,33 @@ def test_rows_that_share_an_id_are_one_document(spark, corpus):
     assert twice == (None, 6, *once[2:])
 
 
-def test_the_vocabulary_is_bounded_but_every_token_is_counted(corpus):
+def test_the_head_is_bounded_but_every_token_is_counted(corpus):
     texts, docs, _ = corpus
-    models = count_models(docs, docs, vocabulary_words=5)
+    models = count_models(docs, docs, head_words=5)
     assert models.word_counts.shape == (2, 7)
-    assert models.word_counts[1].sum() == sum(len((text or "").split()) + 1 for text in texts)
+    in_tail = sum(count for (count,) in tuples(models.words.where("word >= 7"), "background"))
+    tokens = sum(len((text or "").split()) + 1 for text in texts)
+    assert models.word_counts[1].sum() + in_tail == models.totals[1] == tokens
+
+
+@pytest.mark.parametrize("head_words", [0, 5])
+def test_scores_match_brute_force_however_many_words_are_joined(spark, corpus, head_words):
+    texts, docs, _ = corpus
+    settings = {"target": docs.doc_id < 15, "head_words": head_words, "prior_strength": STRENGTH}
+    assert tuples(score_corpus(docs, **settings)) == expected_rows(texts, texts, counted=True)
+    new = ["never tarimo seen momomo momomo ta before", None, "tarimo " * 70_000]
+    scored = score_documents(documents(spark, new), count_models(docs, **settings))
+    assert tuples(scored) == expected_rows(texts, new, counted=False)
+
+
+def test_a_large_vocabulary_loses_no_word(spark):
+    words = [f"w{n}" for n in range(60_000)] * 2
+    random.Random(0).shuffle(words)
+    texts = [" ".join(words[n::15]) for n in range(15)] + [" ".join(words[:500]) + " other"]
+    docs = documents(spark, texts)
+    models = count_models(docs, docs.doc_id < 15, prior_strength=STRENGTH)
+    scored = score_documents(docs, models, in_target=docs.doc_id < 15, in_background=True)
+    assert tuples(scored) == expected_rows(texts, texts, counted=True)
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
