@@ -14,9 +14,9 @@ from tenderlens.llm.texts import for_python, per_text
 from tenderlens.operators.combine import lookup
 from tenderlens.sources.scratch import materialize
 
-# Low enough for the menus and advertisements that a site shows in rotation.
+# Lines that a site shows in even rotation exceed this only if there are fewer than 50 of them.
 MAX_RATIO = 0.02
-MIN_PAGES = 3
+MIN_PAGES = 2
 
 _CLEANED = pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()})
 

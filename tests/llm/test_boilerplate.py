@@ -40,6 +40,13 @@ def test_the_ratio_is_relative_to_the_site_and_counts_pages(spark):
     assert cleaned[10] == (10, "single", "menu", 1, 0)
 
 
+@pytest.mark.parametrize(("host_pages", "dropped"), [(1, 0), (2, 2), (99, 2), (100, 0)])
+def test_a_line_on_two_pages_goes_whenever_it_exceeds_the_ratio(spark, host_pages, dropped):
+    rows = [(n, "site", f"own {n}" + "\nfooter" * (n < 2)) for n in range(host_pages)]
+    cleaned = tuples(drop_boilerplate_lines(frame(spark, PAGES, rows)), "page_id", "text")
+    assert cleaned == [(n, f"own {n}" if n < dropped else text) for n, _, text in rows]
+
+
 def test_odd_rows_match_brute_force(spark):
     rng = random.Random(0)
     lines = ["", " ", "é", " é\t", "É", "x" * 50_000, *map(str, range(40))]
