@@ -37,8 +37,12 @@ _STAND_INS = {"n": "\n", "r": "\r", "t": "\t", "+": " "}
 
 # Either alphabet, from 12 bytes on; a line of 60 or more characters may go on in the next.
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n)*[\w+/-]++={0,2}", re.ASCII)
+# Lines of any width, with any white space around their breaks.
+_BASE64_BLOCK = re.compile(
+    r"(?<![\w+/-])(?:[\w+/-]++(?:[ \t]*+[\r\n]\s*+[\w+/-]++)++|[\w+/-]{16,}+)={0,2}", re.ASCII
+)
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
-_BASE64_LINE = re.compile(r"[^\r\n=]+")
+_BASE64_LINE = re.compile(r"[^\s=]+")
 
 # The first bytes of gzip, zlib, bzip2, xz and Zstandard streams; "x^" in prose is none.
 _MAGIC = re.compile(
@@ -54,21 +58,25 @@ _FEED_CHARACTERS = 512
 class Layer:
     """A text, the ``encoding`` it was in, and where each of its spans lies in its parent.
 
-    A ``severed`` one may end inside something encoded that no other layer holds whole.
+    A ``severed`` one may end inside something encoded that no other layer holds whole. A
+    ``fragment`` is some lines of a wrapped value that another layer does hold whole. A ``joined``
+    one reads as one value what other layers read line by line.
     """
 
     text: str
     encoding: str
     to_parent: Callable[[int, int], Span]
     severed: bool = False
+    fragment: bool = False
+    joined: bool = False
 
 
 def inner_layers(text: str) -> Iterator[Layer]:
     """All that one more step of decoding makes of a text, made as it is asked for."""
     text = yield from _from_streams(text)
     yield from _unescaped(text)
-    for run in _BASE64.finditer(text):
-        yield from _from_base64(run)
+    for block in _BASE64_BLOCK.finditer(text):
+        yield from _from_base64_block(block)
     if "\x00" in text:
         yield from map(_from_utf16, _UTF16.finditer(text))
 
@@ -118,14 +126,30 @@ def _escaped_character(escape: re.Match) -> str:
     return chr(point) if point < 0x110000 else ""
 
 
-def _from_base64(run: re.Match) -> Iterator[Layer]:
+def _from_base64_block(block: re.Match) -> Iterator[Layer]:
+    """Consecutive lines may be one wrapped value or a value each, so they are read both ways."""
+    joined = not _BASE64.fullmatch(block[0])
+    if joined:
+        fragment = _is_wrapped(block[0])
+        for run in _BASE64.finditer(block.string, *block.span()):
+            yield from _from_base64(run, fragment=fragment)
+    yield from _from_base64(block, joined=joined)
+
+
+def _is_wrapped(block: str) -> bool:
+    """Whether it is whole groups of four characters, in lines of one width up to the last."""
+    *widths, last = map(len, block.split())
+    return len(set(widths)) == 1 and last <= widths[0] and (sum(widths) + last) % 4 == 0
+
+
+def _from_base64(run: re.Match, **marks: bool) -> Iterator[Layer]:
     """Other text may run into the encoded part, so each of the four alignments is tried."""
     digits = "".join(_BASE64_LINE.findall(run[0])).translate(_STANDARD_ALPHABET)
     for skipped in range(min(4, len(digits) - 15)):
         usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
         decoded = binascii.a2b_base64(digits[skipped:usable] + "==").decode("latin-1")
         if _LEGIBLE.search(decoded) or _MAGIC.search(decoded) or _UTF16.search(decoded):
-            yield Layer(decoded, "base64", _base64_positions(run, skipped))
+            yield Layer(decoded, "base64", _base64_positions(run, skipped), **marks)
 
 
 def _base64_positions(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
@@ -187,10 +211,12 @@ def _inflated(text: str, start: int) -> Generator[Layer, None, int | None]:
 def _safe_restart(window: str) -> int:
     """Where the next window can begin without losing the head of anything encoded; 0 if nowhere.
 
-    Encoded text has no blanks, but a stream may reach from its first bytes to any length.
+    Encoded text has blanks only around the line breaks of base64, but a stream may reach from its
+    first bytes to any length.
     """
     magic = _MAGIC.search(window)
-    last_blank = max(window.rfind(" ", 0, len(window) - OVERLAP_BYTES), 0)
+    masked = _BASE64_BLOCK.sub(lambda block: block[0].replace(" ", "\t"), window)
+    last_blank = max(masked.rfind(" ", 0, len(window) - OVERLAP_BYTES), 0)
     return min(last_blank, magic.start()) if magic else last_blank
 
 

@@ -58,7 +58,7 @@ def find_secrets(
     A span has the ``kind``, ``start`` and exclusive ``end`` of a secret, which in an assignment
     is the value, and the ``layers`` that hid it, outermost first: none for one in plain sight.
     Spans are in order of start, rule and end, and one found in several ways is listed once, under
-    the fewest layers.
+    the fewest layers. In evenly wrapped base64, so is a secret whose parts match on their own.
 
     The text itself is always scanned in full. Two things are left unfinished and marked so: a
     decompression bomb, which makes more than ``max_expansion`` times the text and 16 Mi
@@ -72,24 +72,27 @@ def find_secrets(
 def _scan(raw: bytes, rules: tuple[Rule, ...], max_expansion: int) -> tuple[list[tuple], bool]:
     text = raw.decode(errors="replace")
     found = {(start, rule, end): () for rule, start, end in _matches(text, rules)}
-    allowance = MIN_ALLOWANCE + max_expansion * len(text)
+    in_fragments = {}
+    # Joined layers have an allowance of their own, or an archive read both ways would count twice.
+    allowances = [MIN_ALLOWANCE + max_expansion * len(text)] * 2
     # The open layers from the outside in, and what is left to unwrap in the text and in each.
     path: list[Layer] = []
     worklist, seen, severed = [inner_layers(text)], set(), False
-    while worklist and allowance >= 0:
+    while worklist and min(allowances) >= 0:
         layer = next(worklist[-1], None)
         if layer is None:
             del worklist[-1], path[-1:]
             continue
         path.append(layer)
-        allowance -= len(layer.text)
+        allowances[any(p.joined for p in path)] -= len(layer.text)
         severed |= layer.severed
         content = xxh3_128_intdigest(layer.text.encode(errors="surrogatepass"))
         identity = content, _in_text(path, 0, len(layer.text))
         worklist.append(iter(()) if identity in seen else inner_layers(layer.text))
         if identity not in seen:
             seen.add(identity)
-            _note_matches(path, rules, found)
+            _note_matches(path, rules, in_fragments if any(p.fragment for p in path) else found)
+    _add_uncovered(in_fragments, found)
     spans = [
         (rules[rule].kind, start, end, ">".join(found[start, rule, end]))
         for start, rule, end in sorted(found)
@@ -111,6 +114,18 @@ def _note_matches(path: list[Layer], rules: tuple[Rule, ...], found: dict) -> No
         found[start, rule, end] = min(found.get((start, rule, end), encodings), encodings, key=len)
 
 
+def _add_uncovered(in_fragments: dict, found: dict) -> None:
+    """Add the spans of fragments, except those that are part of a longer one of their rule."""
+    reach = {}
+    for key in sorted(found | in_fragments, key=lambda key: (key[0], -key[2])):
+        _, rule, end = key
+        if key in found:
+            reach[rule] = max(reach.get(rule, 0), end)
+            found[key] = min(found[key], in_fragments.get(key, found[key]), key=len)
+        elif end > reach.get(rule, 0):
+            found[key] = in_fragments[key]
+
+
 def _in_text(path: list[Layer], start: int, end: int) -> Span:
     for layer in reversed(path):
         start, end = layer.to_parent(start, end)

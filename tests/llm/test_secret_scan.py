@@ -28,6 +28,7 @@ ENCODERS = {
     "base64": base64.b64encode,
     "urlsafe": lambda data: base64.urlsafe_b64encode(data).rstrip(b"="),
     "wrapped": lambda data: base64.encodebytes(data).strip(),
+    "indented": lambda data: base64.encodebytes(data).strip().replace(b"\n", b"\n    "),
 }
 COMPRESSORS = {
     "gzip": gzip.compress,
@@ -116,6 +117,39 @@ def test_base64_is_found_behind_text_of_its_own_alphabet(prefix):
     assert scan(prefix + encoded) == [("access", len(prefix), len(prefix + encoded), "base64")]
 
 
+def wrapped(data: bytes, width: int, line_break: str) -> str:
+    digits = base64.b64encode(data + b" " * (-len(data) % 3)).decode()
+    return line_break.join(digits[at : at + width] for at in range(0, len(digits), width))
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\n    ", " \r\n\t", "\n\n  "])
+@pytest.mark.parametrize("width", [1, 7, 16, 40, 76])
+def test_base64_is_joined_at_any_width_and_indentation(width, line_break):
+    block = wrapped(long_archive(None), width, line_break)
+    text = f"data: |\n    {block}\nnext: value"
+    assert scan(text) == [("access", 12, 12 + len(block), "base64>gzip")]
+
+    for padding in range(60):
+        text = wrapped(f"{'.' * padding}{HEX * 3} end".encode(), width, line_break)
+        [(kind, start, end, path)] = scan(text)
+        assert (kind, path) == ("hex", "base64")
+        covered = base64.b64decode(text[start:end]).decode()
+        assert re.fullmatch(f".?.?{HEX * 3}.?.?", covered)
+
+
+def test_consecutive_lines_are_still_read_as_a_value_each():
+    lines = [base64.b64encode(value) for value in (b"password=madeup", b"token: invented")]
+    assert ("assign", 31, 43, "base64") in scan(b"\n  ".join(lines))
+    spans = scan(b"\n".join([ENCODERS["urlsafe"](ACCESS.encode())] * 2))
+    assert {("access", 0, 27, "base64"), ("access", 28, 55, "base64")} <= set(spans)
+
+
+def test_an_archive_that_is_read_both_ways_is_no_bomb(monkeypatch):
+    monkeypatch.setattr(secret_scan, "MIN_ALLOWANCE", 0)
+    archive = base64.encodebytes(gzip.compress(b" " * 2**21 + ACCESS.encode()))
+    assert [span[0] for span in scan(b"encoding: base64\n\n" + archive)] == ["access"]
+
+
 def test_depth_is_not_limited():
     hidden = ACCESS.encode()
     for _ in range(600):
@@ -148,7 +182,7 @@ def long_archive(encoding: str | None) -> bytes:
     return ENCODERS[encoding](packed) if encoding else packed
 
 
-@pytest.mark.parametrize("encoding", [None, "base64", "wrapped", "url"])
+@pytest.mark.parametrize("encoding", [None, "base64", "wrapped", "indented", "url"])
 def test_an_archive_across_the_edge_of_a_window_is_read_whole(monkeypatch, encoding):
     monkeypatch.setattr(layers, "WINDOW_BYTES", 8000)
     monkeypatch.setattr(layers, "OVERLAP_BYTES", 100)
@@ -158,7 +192,7 @@ def test_an_archive_across_the_edge_of_a_window_is_read_whole(monkeypatch, encod
         assert [span[:3] for span in scan(text)] == [("access", 0, len(text))]
 
 
-@pytest.mark.parametrize("encoding", [None, "base64"])
+@pytest.mark.parametrize("encoding", [None, "base64", "indented"])
 def test_an_archive_longer_than_a_window_is_reported(monkeypatch, encoding):
     monkeypatch.setattr(layers, "WINDOW_BYTES", 1000)
     monkeypatch.setattr(layers, "OVERLAP_BYTES", 100)
