@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ TRAINING_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_repeats=2)
 MIN_QUALITY = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.json"
 ROW_GROUP_BYTES = 2**27
+SECRET_RULES = tuple(replace(rule, whole_match=True) for rule in RULES)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -133,7 +135,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of those in plain sight, and all spans."""
+    """Every document's secrets: counts and a digest of those in plain sight, and all spans.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def listed(spans: Column) -> Column:
         places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -144,9 +149,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = read_texts(spark, folder)
     plain = F.filter("scan.spans", lambda span: span["layers"] == "")
-    return docs.select("doc_id", find_secrets(docs["text"]).alias("scan")).select(
+    return docs.select("doc_id", find_secrets(docs["text"], SECRET_RULES).alias("scan")).select(
         "doc_id",
-        *(number_of(rule.kind) for rule in RULES),
+        *(number_of(rule.kind) for rule in SECRET_RULES),
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("scan.spans")).alias("spans"),
         (F.size("scan.spans") - F.size(plain)).cast("long").alias("n_hidden"),

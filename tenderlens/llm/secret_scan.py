@@ -27,12 +27,16 @@ SCAN_TYPE = f"spans array<{_SPAN_TYPE}>, complete boolean"
 
 @dataclass(frozen=True)
 class Rule:
-    """In each leftmost non-overlapping match, ``group`` is the secret if it is long enough."""
+    """In each leftmost non-overlapping match, ``group`` is the secret if it is long enough.
+
+    The span is that of the secret alone or, with ``whole_match``, of all that the pattern took.
+    """
 
     kind: str
     pattern: re.Pattern
     group: int = 0
     min_length: int = 0
+    whole_match: bool = False
 
 
 RULES = (
@@ -55,8 +59,9 @@ def find_secrets(
 ) -> Column:
     """A struct of a whole text's ``spans`` and whether the search was ``complete``.
 
-    A span has the ``kind``, ``start`` and exclusive ``end`` of a secret, which in an assignment
-    is the value, and the ``layers`` that hid it, outermost first: none for one in plain sight.
+    A span has the ``kind``, ``start`` and exclusive ``end`` of a secret, and the ``layers`` that
+    hid it, outermost first: none for one in plain sight. Of an assignment it covers the value,
+    unless the rule asks for the whole match.
     Spans are in order of start, rule and end, and one found in several ways is listed once, under
     the fewest layers. In evenly wrapped base64, so is a secret whose parts match on their own.
 
@@ -104,7 +109,7 @@ def _matches(text: str, rules: tuple[Rule, ...]) -> Iterator[tuple[int, int, int
     for number, rule in enumerate(rules):
         for match in rule.pattern.finditer(text):
             if len(match[rule.group]) >= rule.min_length:
-                yield number, *match.span(rule.group)
+                yield number, *match.span(0 if rule.whole_match else rule.group)
 
 
 def _note_matches(path: list[Layer], rules: tuple[Rule, ...], found: dict) -> None:

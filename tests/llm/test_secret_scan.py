@@ -54,7 +54,7 @@ def plain_spans(text: str) -> list[str]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -79,6 +79,22 @@ def test_plain_spans_match_brute_force_and_stay_among_all(spark, tmp_path):
     assert any(row[-2] for row in rows)
 
 
+def test_a_reported_assignment_runs_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    cases = {
+        f"😀 {ASSIGN}": ([1, 0, 0], "assign:2:18", "assign:2:18"),
+        f'Token = "{HEX}"': ([1, 0, 1], "assign:0:41,hex:9:41", "assign:0:41,hex:9:41"),
+        f"apikey:{ACCESS}": ([1, 1, 0], "assign:0:27,access:7:27", "assign:0:27,access:7:27"),
+        "password=short": ([0, 0, 0], "", ""),
+        quote(ASSIGN): ([0, 0, 0], "", "assign:0:18"),
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = tuples(queries.secret_spans(spark, str(tmp_path)))
+    assert [row[1:6] for row in rows] == [
+        (*counts, hashlib.sha256(plain.encode()).hexdigest(), spans)
+        for counts, plain, spans in cases.values()
+    ]
+
+
 def test_null_ids_repeated_rows_and_empty_tables_pass_through(spark):
     for rows in ([], [(None, ACCESS)] * 2):
         docs = frame(spark, DOCS, rows)
