@@ -124,8 +124,8 @@ def start_alerts(
 ) -> StreamJob:
     """Screen the contract files against the latest snapshots in ``sources``.
 
-    Each batch writes the alerts it adds or revises as JSON to ``results`` and, if ``serving`` is
-    given, brings that table up to date. Rows that break its declared schema are served as well,
+    Each batch writes the alerts it adds or revises as gzip JSON to ``results`` and, if ``serving``
+    is given, brings that table up to date. Rows that break its declared schema are served as well,
     and listed among its ``misfits``. All checks are one query, so they fail and resume together.
 
     By default an event counts however late it comes. With a ``lateness`` such as "2 days", older
@@ -166,7 +166,7 @@ def alert_table(spark: SparkSession, serving: str) -> UpsertTable:
     days_between = "filter(partitions, day -> day BETWEEN string(first_day) AND string(last_day))"
     moved_from = f"if(first_day = last_day, NULL, {days_between})"
     schema, withdrawn = ALERT_TABLE.struct, f"{ALERT} IS NULL"
-    return UpsertTable(spark, serving, schema, _key(), WINDOW_DAY, withdrawn, moved_from)
+    return UpsertTable(spark, serving, schema, _key(), WINDOW_DAY, withdrawn, moved_from, CONTRACT)
 
 
 def misfits(spark: SparkSession, serving: str) -> BatchLog:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tenderlens.serving.schemas import ALERT_TABLE
 from tenderlens.sources.files import Files
-from tenderlens.sources.partitioned import replace_partitions
+from tenderlens.sources.partitioned import COMPRESSED_JSON, replace_partitions
 from tenderlens.sources.scratch import materialize_if_any, temporary_scratch
 from tenderlens.sources.snapshots import Snapshots, Sources
 from tenderlens.streaming import alerts, messages, plain_lines
@@ -121,7 +121,7 @@ class AlertRefresh:
     def _publish(self, states: DataFrame, screen: Screen, day: date, serve: bool) -> None:
         rows = alerts.alert_rows(states, screen)
         dated = rows.select(*ALERT_TABLE.struct.names, F.lit(day).alias("event_date"))
-        replace_partitions(dated, self.results, ["event_date"], "json")
+        replace_partitions(dated, self.results, ["event_date"], "json", **COMPRESSED_JSON)
         if serve:
             alerts.report_misfits(states, screen, self.table.path, day.toordinal())
             self.table.replace(rows)

@@ -8,10 +8,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tenderlens.operators.dedupe import keep_first
 from tenderlens.sources.files import Files
-from tenderlens.sources.partitioned import read_partition, replace_partitions
+from tenderlens.sources.partitioned import COMPRESSED_JSON, read_partition, replace_partitions
 from tenderlens.sources.versioned import VersionedTable
 
 BATCHES_PER_FOLD = 30
+# Changed keys are hashed to this many values, which bounds their broadcast at any size.
+CHANGE_SLOTS = 2**22
 # Joins a partition's name and a batch's number in the name of a layer of changes.
 _LAYER = "~"
 _BASE_SQL = f"substring_index(part, '{_LAYER}', 1)"
@@ -28,7 +30,8 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
-        replace_partitions(numbered, self.path, ["batch_id"], self.file_format)
+        options = COMPRESSED_JSON if self.file_format == "json" else {}
+        replace_partitions(numbered, self.path, ["batch_id"], self.file_format, **options)
 
     def read(self) -> DataFrame:
         """Every row written, for logs whose rows are never revised."""
@@ -55,7 +58,8 @@ class UpsertTable:
 
     ``key``, ``partition`` and ``withdrawn`` are SQL expressions; a withdrawn row removes its key.
     If a row's partition can change, ``moved_from`` is the array of those it may have been in, and
-    may refer to the array of all ``partitions``.
+    may refer to the array of all ``partitions``. If rows tend to change together, ``subject`` is
+    the part of the key that they share.
     """
 
     def __init__(
@@ -67,12 +71,14 @@ class UpsertTable:
         partition: str,
         withdrawn: str = "false",
         moved_from: str = "NULL",
+        subject: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._key, self._partition = key, f"string({partition})"
         self._withdrawn, self._moved_from = withdrawn, moved_from
+        self._subject = subject or key
         marks = StructType.fromDDL("_batch long, _removed boolean")
         self._stored = VersionedTable(spark, path, StructType([*schema, *marks]))
 
@@ -135,12 +141,18 @@ class UpsertTable:
         self._stored.replace_partitions(marked, F.expr(self._partition), replaced, batch_id)
 
     def _overlay(self, older: str, newer: str) -> str:
+        """Only rows that hash like a change can be outdated, so no others are shuffled."""
+        columns = ", ".join(self.schema.names)
         identity = f"{self._key} AS _key, {_BASE_SQL} AS _base"
+        slot = f"pmod(xxhash64({self._subject}), {CHANGE_SLOTS}) AS _slot"
+        rows = f"(SELECT *, {identity}, {slot} FROM {older} WHERE NOT _removed) a"
+        changed = f"(SELECT DISTINCT {slot} FROM {newer}) c ON a._slot = c._slot"
         return f"""
-            SELECT {", ".join(self.schema.names)} FROM (SELECT *, {identity} FROM {older}) a
+            SELECT /*+ BROADCAST(c) */ {columns} FROM {rows} ANTI JOIN {changed}
+            UNION ALL
+            SELECT /*+ BROADCAST(c) */ {columns} FROM {rows} SEMI JOIN {changed}
             ANTI JOIN (SELECT _batch, {identity} FROM {newer}) b
-            ON a._key = b._key AND a._base = b._base AND a._batch < b._batch
-            WHERE NOT _removed"""
+            ON a._key = b._key AND a._base = b._base AND a._batch < b._batch"""
 
 
 def _base(name: str) -> str:

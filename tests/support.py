@@ -91,3 +91,19 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan after execution, with adaptive decisions made."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows are written to shuffles in computing a frame."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children, is_shuffle = node.children(), node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())

@@ -17,7 +17,7 @@ from tenderlens.sources.scratch import materialize, shared_folder, temporary_scr
 from tenderlens.sources.snapshots import MissingSnapshot, Snapshots
 from tenderlens.sources.versioned import VersionedTable
 from tenderlens.streaming import sinks
-from tests.support import CUT, cleaned, final_plan, frame, tuples
+from tests.support import CUT, cleaned, final_plan, frame, settings, shuffled_rows, tuples
 
 EARLIER, LATER = date(2024, 3, 24), date(2024, 4, 7)
 
@@ -152,6 +152,31 @@ def test_a_batch_writes_only_its_own_rows_and_the_sql_name_outlasts_old_versions
     assert max(between_folds) < 1.1 * min(between_folds)
 
 
+def revised_table(spark, path) -> tuple[sinks.UpsertTable, list[tuple]]:
+    """A day of 5,000 rows, of which a second batch revises or withdraws 20, and what stands."""
+    first = [(str(number), CUT, 0) for number in range(5000)]
+    second = [(str(number), CUT, 1 if number < 10 else None) for number in range(20)]
+    table = keyed_table(spark, path)
+    for batch_id, batch in enumerate((first, second)):
+        table.upsert(frame(spark, table.schema, batch), batch_id)
+    return table, sorted(second[:10] + first[20:])
+
+
+def test_readers_shuffle_the_changes_and_not_the_days_they_fall_into(spark, tmp_path):
+    table, standing = revised_table(spark, tmp_path)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for rows in (table.read(), spark.sql(table.live_sql())):
+            assert 0 < shuffled_rows(rows) < 200
+            assert tuples(rows) == standing
+
+
+@pytest.mark.parametrize("slots", [1, 64])
+def test_rows_that_only_hash_like_a_change_stay(spark, tmp_path, monkeypatch, slots):
+    monkeypatch.setattr(sinks, "CHANGE_SLOTS", slots)
+    table, standing = revised_table(spark, tmp_path)
+    assert tuples(table.read()) == tuples(spark.sql(table.live_sql())) == standing
+
+
 def test_a_writer_expires_only_its_own_versions(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     table.replace(frame(spark, table.schema, [("of another run", 0)]))

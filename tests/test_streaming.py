@@ -1,5 +1,6 @@
 """Streams cut into batches, stopped, restarted and replayed must end with the same rows."""
 
+import gzip
 import json
 import os
 import shutil
@@ -200,6 +201,22 @@ def test_alerts_that_do_not_fit_the_table_are_reported_and_served(spark, lists,
     assert tuples(reported, "id_no_contrato", "verdict") == [(ids[2], "too_long")] * 8
 
 
+@pytest.mark.parametrize("job", ["stream", "refresh"])
+def test_json_results_hold_every_alert_in_a_tenth_of_the_space(spark, lists, zones, job):
+    events = [event(number, id_nit_proveedor="9") for number in range(500)]
+    land(events, f"{zones.contracts}/event_date={CUT}")
+    locations = (zones.contracts, lists, zones.results)
+    if job == "stream":
+        alerts.start_alerts(spark, *locations, zones.checkpoints).wait()
+    else:
+        refresh.run_alert_refresh(spark, *locations, zones.serving, CUT, cycles=[1])
+    stored = b"".join(file.read_bytes() for file in Path(zones.results).rglob("part-*"))
+    lines = gzip.decompress(stored).splitlines()
+    keys = {(row["id_no_contrato"], row["nombre_indicador"]) for row in map(json.loads, lines)}
+    assert len(lines) == len(keys) == len(events) * len(CHECKS)
+    assert 10 * len(stored) < sum(map(len, lines))
+
+
 def test_the_labels_of_all_checks_fit_the_alert_table():
     labels = [text for check in CHECKS.values() for text in (check.label.group, check.label.name)]
     assert all(0 < len(label.encode()) <= 100 for label in labels)
