@@ -40,10 +40,16 @@ class Indicator:
         loads: Mapping[Dataset, DataFrame],
         run_date: date,
         current: DataFrame | None = None,
+        process_count: int | None = None,
     ) -> DataFrame:
-        """The indicator's result row. ``current`` passes process rows already deduplicated."""
+        """The indicator's result row.
+
+        ``current`` passes process rows already deduplicated, and ``process_count`` the number of
+        all process rows if they have already been counted.
+        """
         measured = self.measure(*self._arguments(loads, current))
-        return self._result(measured.withColumn(RUN_DATE, F.lit(run_date)), loads[PROCESSES])
+        dated = measured.withColumn(RUN_DATE, F.lit(run_date))
+        return self._result(dated, loads[PROCESSES], process_count)
 
     def evaluate_history(self, loads: Mapping[Dataset, DataFrame], dates: list[date]) -> DataFrame:
         """A list indicator's row for each dated load of its list, in one pass over processes."""
@@ -65,10 +71,13 @@ class Indicator:
             frames[PROCESSES] = keep_greatest(loads[PROCESSES], [self.one_row_per], order)
         return [frames[dataset].select(*columns) for dataset, columns in self.inputs.items()]
 
-    def _result(self, measured: DataFrame, processes: DataFrame) -> DataFrame:
+    def _result(
+        self, measured: DataFrame, processes: DataFrame, count: int | None = None
+    ) -> DataFrame:
         """Unless a measure has a total of its own, that is the number of process rows."""
         if "total" not in measured.columns:
-            measured = measured.withColumn("total", processes.agg(F.count("*")).scalar())
+            total = processes.agg(F.count("*")).scalar() if count is None else F.lit(count)
+            measured = measured.withColumn("total", total.cast("long"))
         return measured.select(
             F.lit(self.label.group).alias("nombre_grupo_indicador"),
             F.lit(self.label.name).alias("nombre_indicador"),

@@ -31,17 +31,18 @@ def run_indicator(
     *,
     distinct_list: bool = False,
     current: DataFrame | None = None,
+    process_count: int | None = None,
 ) -> DataFrame:
     """Compute one indicator from the snapshots of ``run_date``; store and return its row.
 
     ``sources`` is the snapshot zone, or a path for each dataset by name. ``distinct_list``
     counts a person once per process however often they are listed. ``current`` passes in
-    ``shared_current_rows``.
+    ``shared_current_rows``, and ``process_count`` the number of rows in the process snapshot.
     """
     indicator = INDICATORS[name].with_distinct_list() if distinct_list else INDICATORS[name]
     snapshots = Snapshots(spark, sources)
     loads = {dataset: snapshots.required(dataset, run_date) for dataset in indicator.inputs}
-    write_results(indicator.evaluate(loads, run_date, current), destination, name)
+    write_results(indicator.evaluate(loads, run_date, current, process_count), destination, name)
     return read_results(spark, destination, run_date, name)
 
 

@@ -75,23 +75,30 @@ def run_weekly(
             run_cleaning(spark, *arguments, export_format=exports[dataset].export_format)
             files.mark(f"{progress}/snapshot-{dataset.name}")
 
+    def snapshot(dataset: Dataset) -> DataFrame:
+        cleaned[dataset].result()
+        return Snapshots(spark, zones.snapshots).as_of(dataset, run_date)
+
+    def count(dataset: Dataset) -> int:
+        return snapshot(dataset).count()
+
     def deduplicate(key: str) -> DataFrame:
-        cleaned[PROCESSES].result()
-        processes = Snapshots(spark, zones.snapshots).as_of(PROCESSES, run_date)
-        return shared_current_rows(processes, key)
+        return shared_current_rows(snapshot(PROCESSES), key)
 
     def measure(name: str) -> None:
         indicator = INDICATORS[name]
         for dataset in indicator.inputs:
             cleaned[dataset].result()
         current = shared[indicator.one_row_per].result() if indicator.one_row_per else None
-        run_indicator(spark, name, zones.snapshots, zones.results, run_date, current=current)
+        arguments = (name, zones.snapshots, zones.results, run_date)
+        run_indicator(spark, *arguments, current=current, process_count=counted.result())
         files.mark(f"{progress}/indicator-{name}")
 
     # Steps start in the order given and wait only for earlier ones, so the pool cannot deadlock.
     with temporary_scratch(spark), ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         start = partial(submit, spark, pool)
         cleaned = {dataset: start(clean, dataset) for dataset in exports}
+        counted = start(count, PROCESSES) if pending else None
         keys = {INDICATORS[name].one_row_per for name in pending}
         shared = {key: start(deduplicate, key) for key in DEDUPE_KEYS if key in keys}
         measured = [start(measure, name) for name in pending]

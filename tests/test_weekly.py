@@ -3,7 +3,8 @@ import pytest
 from tenderlens import cli
 from tenderlens.cleaning.datasets import PROCESSES
 from tenderlens.cleaning.sql import TYPED_PROCESSES
-from tenderlens.indicators.results import read_results
+from tenderlens.indicators import job
+from tenderlens.indicators.results import read_results, write_results
 from tenderlens.indicators.sql import ALL_INDICATORS
 from tenderlens.plans import weekly
 from tenderlens.reports.sql import PROCESS_FLAGS
@@ -53,6 +54,22 @@ def test_a_failed_run_publishes_nothing_and_can_be_resumed(spark, archive, zones
     assert spark.table(dashboard.INDICATOR_VIEW).count() == 10
 
 
+@pytest.mark.parametrize("tables", ["archive", "empty_archive"])
+def test_no_indicator_counts_the_processes_again(spark, zones, monkeypatch, tables, request):
+    """The shared count includes repeated rows and those without an id, and may be zero."""
+    folder, recounts = request.getfixturevalue(tables), {}
+    land_archive(folder, zones.landing)
+
+    def noting_subqueries(rows, destination, name):
+        recounts[name] = rows._jdf.queryExecution().optimizedPlan().subqueriesAll().size()
+        write_results(rows, destination, name)
+
+    monkeypatch.setattr(job, "write_results", noting_subqueries)
+    served = weekly.run_weekly(spark, zones, CUT)
+    assert_matches_sql(served, folder, as_published(ALL_INDICATORS))
+    assert list(recounts.values()) == [0] * 10
+
+
 def test_running_twice_from_the_command_line_and_reporting(spark, archive, zones, tmp_path):
     land_archive(archive, zones.landing)
     locations = [f"--{name}={path}" for name, path in vars(zones).items()]
