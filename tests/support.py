@@ -1,6 +1,7 @@
 """Helpers for the tests: building small frames and holding results against SQL."""
 
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -93,6 +94,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_read_by_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, when the block ends, holds how many rows each of its stages read from files."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    for job in scheduler.statusTracker().getJobIdsForTag(tag):
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            counts.append(scheduler.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def shuffled_rows(rows: DataFrame) -> int:
     """How many rows are written to shuffles in computing a frame."""
 

@@ -16,7 +16,7 @@ from tenderlens.sources.landing import ExportFormat, IncompleteExport, LandedExp
 from tenderlens.sources.quoted_csv import read_csv
 from tenderlens.sources.snapshots import Snapshots
 from tests.downloads import land_csv, land_json
-from tests.support import CUT, settings, tuples
+from tests.support import CUT, rows_read_by_stage, settings, tuples
 
 SPLIT_OR_NOT = pytest.mark.parametrize("max_unsplit_bytes", [1, 10**9], ids=["split", "whole"])
 
@@ -263,6 +263,33 @@ def test_a_json_array_reads_alike_in_any_layout(spark, tmp_path, layout, max_uns
     assert (len(rows.inputFiles()) > 3) == (max_unsplit_bytes == 1)
 
 
+@pytest.mark.parametrize("kind", ["csv", "json"])
+def test_a_large_download_and_its_records_are_read_once_each(spark, tmp_path, kind):
+    count, text = 6000, "x" * 4000
+    objects = [{"a": f"{n}\n{text}", "b": {"url": "u"}} for n in range(count)]
+    lines = "a\n" + "".join(f'"{row["a"]}"\n' for row in objects)
+    (tmp_path / "download").write_text(lines if kind == "csv" else json.dumps(objects))
+    schema = StructType.fromDDL("a string")
+    two_blocks = settings(spark, {"spark.sql.files.minPartitionNum": "2"})
+    with two_blocks, rows_read_by_stage(spark) as read:
+        path = str(tmp_path)
+        rows = read_csv(spark, path) if kind == "csv" else read_json(spark, path, schema)
+        assert tuples(rows) == sorted((row["a"],) for row in objects)
+    # Each row is two pieces of the download and one stored record.
+    assert 3 * count <= sum(read) < 3.5 * count
+
+
+def test_json_blocks_that_begin_misleadingly_lose_no_row(spark, tmp_path):
+    """Texts that look like JSON and objects deeper than a block, between repeats and nulls."""
+    deep = {"a": "deep", "b": [{"c": {"d": {"e": n}}} for n in range(80)]}
+    objects = [{"a": "},{" * 400}, {"a": "1"}, {"a": "1"}, deep, {"a": None}, {}, {"a": ""}] * 3
+    (tmp_path / "odd.json").write_text(json.dumps(objects))
+    (tmp_path / "plain.json").write_text(json.dumps([{"a": "2"}] * 100))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows = read_json(spark, str(tmp_path), StructType.fromDDL("a string"), max_unsplit_bytes=1)
+    assert Counter(tuples(rows)) == Counter([(row.get("a"),) for row in objects] + [("2",)] * 100)
+
+
 def test_small_and_large_json_pages_make_one_load_with_exact_numbers(spark, tmp_path):
     numeral = "1.234567890123456789012e20"
     pages = ["[]", f'[{{"a": {numeral}}}]', f'[{{"a": {numeral}}}{" " * 50}]', f"[{' ' * 50}]"]
