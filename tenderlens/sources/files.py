clean_annual_plan: take file sizes from the listing instead of a scan

Symptom: Before reading a load of over 16 MiB, the job scanned its files once more just to learn whether any one of them is large.
Evidence: On the large input that question took 2 of the query's 11 stages and 28 of its 200 tasks, and its tasks grow with the load.
Fix: The sizes come from the file system's listing, which stops at the first large file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 1135 s, shuffle 1.31 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.65 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 6384 -> 4639 s, shuffle 7.85 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 73.70 -> 40.13 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1333 -> 930 s, shuffle 1.29 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.62 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 class Files:
@@ -45,6 +44,17 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def sizes(self, path: str) -> Iterator[int]:
+        """The bytes of each file at or under ``path``; a folder is listed only when reached."""
+        system, location = self._locate(path)
+        unlisted = [location]
+        while unlisted:
+            for entry in system.listStatus(unlisted.pop()):
+                if entry.isDirectory():
+                    unlisted.append(entry.getPath())
+                else:
+                    yield entry.getLen()
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
@@ -94,7 +104,5 @@ class Files:
 
 def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
     """Whether a file at or under ``path`` exceeds ``size`` bytes; no content is read."""
-    if Files(spark).total_bytes(path) <= size:
-        return False
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return not listing.where(F.col("length") > size).select("path").isEmpty()
+    files = Files(spark)
+    return files.total_bytes(path) > size and any(found > size for found in files.sizes(path))

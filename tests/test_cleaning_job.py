@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tenderlens.cleaning import datasets
 from tenderlens.cleaning.job import run_cleaning
+from tenderlens.sources.files import has_file_larger_than
 from tenderlens.sources.json_arrays import read_json
 from tenderlens.sources.landing import ExportFormat, IncompleteExport, LandedExport
 from tenderlens.sources.quoted_csv import read_csv
@@ -290,6 +291,24 @@ def test_json_blocks_that_begin_misleadingly_lose_no_row(spark, tmp_path):
     assert Counter(tuples(rows)) == Counter([(row.get("a"),) for row in objects] + [("2",)] * 100)
 
 
+def test_a_large_page_is_noticed_without_a_scan(spark, tmp_path):
+    for page, size in enumerate((0, 10, 20, 10)):
+        (tmp_path / f"page={page}").mkdir()
+        (tmp_path / f"page={page}/part.json").write_text(" " * size)
+    with rows_read_by_stage(spark) as stages:
+        assert has_file_larger_than(spark, str(tmp_path), 19)
+        assert has_file_larger_than(spark, f"{tmp_path}/page=1/part.json", 9)
+        assert not has_file_larger_than(spark, str(tmp_path), 20)
+    assert stages == []
+
+
+def test_a_large_hidden_draft_is_no_part_of_a_load(spark, tmp_path):
+    (tmp_path / "page.json").write_text('[{"a": "1"}, {"a": "1"}, {"a": null}, {}]')
+    (tmp_path / ".draft").write_text(json.dumps([{"a": "2"}] * 20))
+    rows = read_json(spark, str(tmp_path), StructType.fromDDL("a string"), max_unsplit_bytes=100)
+    assert tuples(rows) == [(None,), (None,), ("1",), ("1",)]
+
+
 def test_small_and_large_json_pages_make_one_load_with_exact_numbers(spark, tmp_path):
     numeral = "1.234567890123456789012e20"
     pages = ["[]", f'[{{"a": {numeral}}}]', f'[{{"a": {numeral}}}{" " * 50}]', f"[{' ' * 50}]"]
